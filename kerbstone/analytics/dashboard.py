@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kerbstone.functions.dates import in_years
 from kerbstone.functions.sql import literals
 from kerbstone.operators.joins import lookup
-from kerbstone.operators.reshape import aggregate, union_all
+from kerbstone.operators.keys import count_by_key
+from kerbstone.operators.reshape import aggregate
 from kerbstone.plans.processed import clean_children, clean_collisions, read_clean_collisions
 from kerbstone.preset import BICYCLE, CASUALTIES, COLLISIONS, DARK, RELEASE_YEARS, SEVERE_CASUALTY, VEHICLES
 from kerbstone.release import Release
@@ -38,12 +39,11 @@ def with_children(collisions: DataFrame, release: Release, wanted: Mapping[str,
 
     ``wanted`` maps the name of a count to a child table and a SQL condition on its cleaned rows.
     """
-    matches = union_all(
-        clean_children(release[spec], spec, release.rules).where(condition).selectExpr(*COLLISIONS.key, f"1 AS {name}")
+    matches = {
+        name: clean_children(release[spec], spec, release.rules).where(condition)
         for name, (spec, condition) in wanted.items()
-    )
-    counts = aggregate(matches, COLLISIONS.key, **{name: f"count({name})" for name in wanted})
-    complete = counts.where(" AND ".join(f"{name} > 0" for name in wanted))
+    }
+    complete = count_by_key(COLLISIONS.key, **matches).where(" AND ".join(f"{name} > 0" for name in wanted))
     return lookup(collisions, complete, COLLISIONS.key, "inner")
 
 

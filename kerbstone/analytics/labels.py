@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.sql import literal, literals
 from kerbstone.operators.joins import fits_broadcast, lookup
-from kerbstone.operators.keys import first_per_key
+from kerbstone.operators.dedupe import first_per_key
 from kerbstone.operators.profiling import value_counts
 from kerbstone.operators.reshape import derive, union_all
 from kerbstone.plans.processed import read_enriched_casualties
@@ -41,8 +41,6 @@ LABELLED_CASUALTY_FIELDS = (
     "urban_or_rural_area",
 )
 
-MAX_BROADCAST_LABELS = 100_000
-
 
 def current_labels(labels: DataFrame) -> DataFrame:
     """One trimmed label per listed code: from the latest edition that has one, then the smallest."""
@@ -65,12 +63,10 @@ def build_dimensions(
     )
 
 
-def apply_labels(
-    rows: DataFrame, labels: DataFrame, fields: Sequence[str], max_broadcast: int = MAX_BROADCAST_LABELS
-) -> DataFrame:
+def apply_labels(rows: DataFrame, labels: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace codes by their labels. A code without one keeps its digits, and no row is added or lost."""
     labels = checkpointed(current_labels(labels))
-    small = fits_broadcast(labels, max_broadcast)
+    small = fits_broadcast(labels)
     labelled = rows
     for name in fields:
         own = labels.where(f"field_name = {literal(name)}").selectExpr(f"code_value AS {name}", f"code_label AS _{name}")

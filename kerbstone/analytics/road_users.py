@@ -7,7 +7,8 @@ number of types, never the square of its vehicles.
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.functions.values import floor_div
-from kerbstone.operators.joins import find_hot_keys, join_on, lookup
+from kerbstone.operators.cleaning import null_sentinels
+from kerbstone.operators.joins import first_with_lookup
 from kerbstone.operators.reshape import aggregate, derive
 from kerbstone.plans.processed import clean_children, read_enriched_vehicles, unique_collisions
 from kerbstone.preset import CASUALTIES, COLLISIONS, GRADED_COLLISION, ON_FOOT, ROAD_RULES, SEVERE_COLLISION, VEHICLES
@@ -37,9 +38,14 @@ def profile_drivers(vehicles: DataFrame, rules: Rules = ROAD_RULES, band_years:
     )
 
 
+def _linked_vehicles(release: Release) -> DataFrame:
+    vehicles = clean_children(release.vehicles.where("collision_index IS NOT NULL"), VEHICLES, release.rules)
+    return vehicles.select(*VEHICLES.key, "vehicle_type")
+
+
 def fleets(vehicles: DataFrame) -> DataFrame:
     """Per collision key, its ``fleet``: each known vehicle type with its count, in order of type."""
-    known = vehicles.dropna(subset=[*COLLISIONS.key, "vehicle_type"])
+    known = vehicles.where("vehicle_type IS NOT NULL")
     counts = aggregate(known, [*COLLISIONS.key, "vehicle_type"], size="count(*)")
     return aggregate(counts, COLLISIONS.key, fleet="sort_array(collect_list(struct(vehicle_type AS type, size)))")
 
@@ -47,7 +53,7 @@ def fleets(vehicles: DataFrame) -> DataFrame:
 def count_type_pairs(release: Release) -> DataFrame:
     """Per unordered pair of vehicle types: pairs of vehicles that met, their collisions and the severe ones."""
     outcomes = unique_collisions(release.collisions, release.rules).select(*COLLISIONS.key, "collision_severity")
-    collisions = join_on(fleets(clean_children(release.vehicles, VEHICLES, release.rules)), outcomes, COLLISIONS.key, "left")
+    collisions = fleets(_linked_vehicles(release)).join(outcomes, list(COLLISIONS.key), "left")
     meetings = (
         collisions.selectExpr("collision_severity", "fleet", "posexplode(fleet) AS (place, a)")
         .selectExpr("collision_severity", "a", "explode(slice(fleet, place + 1, size(fleet))) AS b")
@@ -72,11 +78,10 @@ def count_by_other_vehicle(release: Release) -> DataFrame:
 
     For someone on foot every vehicle is another one.
     """
-    vehicles = clean_children(release.vehicles, VEHICLES, release.rules).select(*VEHICLES.key, "vehicle_type")
-    casualties = clean_children(release.casualties, CASUALTIES, release.rules).dropna(subset=list(COLLISIONS.key))
-    hot = find_hot_keys(release.without_sentinels().casualties, VEHICLES.key)
+    vehicles = _linked_vehicles(release)
+    casualties = null_sentinels(release.casualties, release.rules).where("collision_index IS NOT NULL")
     groups = aggregate(
-        lookup(casualties, vehicles, VEHICLES.key, hot=hot),
+        first_with_lookup(casualties, CASUALTIES.key, vehicles, VEHICLES.key),
         [*COLLISIONS.key, "casualty_type", "vehicle_type"],
         casualties="count(*)",
         fatal="count_if(casualty_severity = 1)",
@@ -84,7 +89,7 @@ def count_by_other_vehicle(release: Release) -> DataFrame:
     )
     is_other = f"casualty_type <=> {ON_FOOT} OR kind.size > 1 OR NOT kind.type <=> vehicle_type"
     against = derive(
-        join_on(groups, fleets(vehicles), COLLISIONS.key, "left"),
+        groups.join(fleets(vehicles), list(COLLISIONS.key), "left"),
         other_vehicle_type=f"explode_outer(filter(fleet, kind -> {is_other}).type)",
     )
     sums = {name: f"sum({name})" for name in ("casualties", "fatal", "serious")}

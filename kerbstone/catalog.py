@@ -26,7 +26,7 @@ from kerbstone.models.severity import (
     severity_odds_ratios,
 )
 from kerbstone.models.topics import narrative_topics
-from kerbstone.plans.figures import example_values, quality_gate, top_values
+from kerbstone.plans.figures import example_values, quality_gate, rule_matrix, table_sizes, top_values
 from kerbstone.plans.inspection import (
     columns_profile_csv,
     profile_json_report,
@@ -52,7 +52,13 @@ from kerbstone.quality.estimates import (
     approx_orphan_screen,
     linked_sample,
 )
-from kerbstone.quality.links import dropped_duplicates, key_integrity, orphan_rows, out_of_box_collisions
+from kerbstone.quality.links import (
+    dropped_duplicates,
+    key_integrity,
+    orphan_rows,
+    out_of_box_collisions,
+    repairable_keys,
+)
 from kerbstone.quality.quarantine import quarantine_bad_rows
 from kerbstone.quality.validation import validate_processed
 from kerbstone.spatial.clusters import duplicate_report_groups, hotspot_clusters
@@ -81,10 +87,13 @@ _ALL = (
     profile_markdown_report,
     sample_csv_export,
     quality_gate,
+    rule_matrix,
+    table_sizes,
     sentinel_audit,
     key_integrity,
     dropped_duplicates,
     orphan_rows,
+    repairable_keys,
     count_parity,
     rule_violations,
     out_of_box_collisions,

@@ -5,18 +5,12 @@ The delivery is part of every key, so all of them go through the same few shuffl
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbstone.deliveries.parsing import (
-    EXPECTED_NAMES,
-    KEY_COMPLETE,
-    Deliveries,
-    positions_of,
-    quarantine_lines,
-    typed_rows,
-)
+from kerbstone.deliveries.parsing import EXPECTED_NAMES, KEY_COMPLETE, Deliveries, quarantine_lines, typed_rows
 from kerbstone.functions.sql import first_that_applies, literal
 from kerbstone.operators.cleaning import keys_as_text, null_sentinels
 from kerbstone.operators.joins import find_hot_keys, lookup
-from kerbstone.operators.keys import first_per_key, repeated_keys
+from kerbstone.operators.dedupe import first_per_key
+from kerbstone.operators.keys import repeated_keys
 from kerbstone.operators.reshape import aggregate, derive, union_all
 from kerbstone.plans.processed import OUTPUT_NAMES, clean_collisions
 from kerbstone.preset import CASUALTIES, COLLISIONS, RELEASE_TABLES, ROAD_RULES, VEHICLES
@@ -51,8 +45,8 @@ def build_deliveries(deliveries: Deliveries, out_dir: str, rules: Rules = ROAD_R
             first_use="table_name = min(table_name) OVER (PARTITION BY file_id)",
         )
     )
-    carried = ("delivery", "table_name", "first_use", *_FILE_FLAGS, positions_of(EXPECTED_NAMES))
-    records = checkpointed(deliveries.records(headers, *carried))
+    carried = ("delivery", "table_name", "first_use", *_FILE_FLAGS)
+    records = checkpointed(deliveries.bound_records(headers, EXPECTED_NAMES, *carried))
     raw = Release(*(_rows_of_table(records, spec) for spec in RELEASE_TABLES), rules)
 
     status, crowded, _ = concurrently(

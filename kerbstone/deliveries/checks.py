@@ -2,17 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbstone.deliveries.parsing import (
-    ACCEPTED,
-    EXPECTED_NAMES,
-    KEY_COMPLETE,
-    Deliveries,
-    each_file_once,
-    positions_of,
-)
+from kerbstone.deliveries.parsing import ACCEPTED, EXPECTED_NAMES, KEY_COMPLETE, Deliveries, each_file_once
 from kerbstone.functions.csv_text import MISSING_MARKERS
 from kerbstone.functions.sql import literals, pick
-from kerbstone.functions.values import narrowest_type, parse_number, unless_in
+from kerbstone.functions.values import narrowest_type, parse_number
 from kerbstone.operators.reshape import aggregate, derive, union_all
 from kerbstone.preset import RELEASE_TABLES, ROAD_RULES, TEXT_IDENTIFIERS
 from kerbstone.rules import Rules
@@ -57,11 +50,10 @@ def check_text_cells(deliveries: Deliveries, rules: Rules = ROAD_RULES) -> DataF
     """Per table and rule: cells that are numbers, numbers that break the rule, and cells that are neither."""
     checks = [*rules.ranges, rules.speeds]
     columns = [rule.column for rule in checks]
-    records = deliveries.records(deliveries.headers(), "table_name", positions_of(f"array({literals(columns)})"))
-    wanted = f"IF({ACCEPTED}, transform(positions, position -> get(fields, position)), NULL)"
+    records = deliveries.bound_records(deliveries.headers(), f"array({literals(columns)})", "table_name")
     cells = (
-        records.selectExpr("table_name", f"posexplode({wanted}) AS (rule_no, cell)")
-        .where(f"{unless_in('cell', MISSING_MARKERS)} IS NOT NULL")
+        records.selectExpr("table_name", "posexplode_outer(cells) AS (rule_no, cell)")
+        .where("cell IS NOT NULL")
         .selectExpr("table_name", "rule_no", "cell", f"{parse_number('cell')} AS number")
     )
     branches = [

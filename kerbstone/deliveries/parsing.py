@@ -58,7 +58,7 @@ class Deliveries:
         """
         layouts = headers.selectExpr("file_id", "bigint(array_size(names)) AS header_fields", *keep)
         data_lines = self.lines.where("line_no > 1 AND line_text != ''")
-        lines = lookup(data_lines, layouts, ["file_id"], "inner", spread_by="line_no")
+        lines = lookup(data_lines, layouts, ["file_id"], "inner", spread_by=["line_no"])
         reason = first_that_applies(
             {
                 "no_header": "header_fields IS NULL",
@@ -70,6 +70,20 @@ class Deliveries:
         split = derive(lines, fields=split_fields("line_text"))
         return derive(split, line_fields="bigint(array_size(fields))", reason=reason)
 
+    def bound_records(self, headers: DataFrame, wanted: str, *keep: str) -> DataFrame:
+        """``records`` with the ``cells`` of the columns named by the SQL array ``wanted``, in its order.
+
+        A name binds to its first place in the header. Cells of absent columns, and those that spell a missing
+        value, are null. Only accepted lines have cells, and only rejected ones keep their text.
+        """
+        positions = f"transform({wanted}, name -> int(array_position(names, name)) - 1) AS positions"
+        cell = unless_in("get(fields, position)", MISSING_MARKERS)
+        return derive(
+            self.records(headers, positions, *keep),
+            cells=f"IF({ACCEPTED}, transform(positions, position -> {cell}), NULL)",
+            line_text=f"IF({ACCEPTED}, NULL, line_text)",
+        ).drop("fields", "positions")
+
 
 def per_table(values: dict[TableSpec, str]) -> str:
     """SQL that picks a value by ``table_name``."""
@@ -82,19 +96,11 @@ _KEY_NAMES = per_table({spec: f"array({literals(spec.key)})" for spec in RELEASE
 KEY_COMPLETE = f"coalesce(array_size(array_except({_KEY_NAMES}, names)) = 0, false)"
 
 
-def positions_of(wanted: str) -> str:
-    """SQL for ``positions``: where each wanted name first stands in the header, from 0, or -1."""
-    return f"transform({wanted}, name -> int(array_position(names, name)) - 1) AS positions"
-
-
 def typed_rows(records: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
-    """The accepted records as the table's typed columns. They need the ``positions`` of those columns."""
-    fields = [f"get(fields, positions[{number}]) AS {name}" for number, name in enumerate(spec.columns)]
-    typed = {
-        name: unless_in(name, MISSING_MARKERS) if dtype == "string" else parse_as(name, dtype)
-        for name, dtype in spec.columns.items()
-    }
-    return derive(records.where(ACCEPTED).selectExpr(*keep, *fields), **typed)
+    """The accepted records, which are bound to a table's columns, with those columns typed."""
+    cells = [f"cells[{number}] AS {name}" for number, name in enumerate(spec.columns)]
+    texts = records.where(ACCEPTED).selectExpr(*keep, *cells)
+    return derive(texts, **{name: parse_as(name, dtype) for name, dtype in spec.columns.items()})
 
 
 def quarantine_lines(records: DataFrame, out_dir: str | None) -> DataFrame:
@@ -115,7 +121,7 @@ def ingest_table(deliveries: Deliveries, spec: TableSpec, out_dir: str) -> DataF
     Columns bind by name: unknown ones are ignored and absent ones are null. Text is kept exactly, and
     nothing is cleaned or deduplicated.
     """
-    with cached(deliveries.records(deliveries.headers([spec]), positions_of(EXPECTED_NAMES))) as records:
+    with cached(deliveries.bound_records(deliveries.headers([spec]), EXPECTED_NAMES)) as records:
         stored, _ = concurrently(
             records.sparkSession,
             lambda: publish(typed_rows(records, spec, "file_id", "line_no"), out_dir, f"delivered_{spec.name}"),

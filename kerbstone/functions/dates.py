@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from kerbstone.functions.sql import literal
+from kerbstone.functions.sql import literal, literals
 
 _DATE = literal(r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z")
 _TIME = literal(r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]\z")
@@ -30,8 +30,8 @@ def last_day(years: range) -> str:
 
 
 def in_years(year: str, years: range) -> str:
-    """True for a year within the span."""
-    return f"({year} >= {years[0]} AND {year} <= {years[-1]})"
+    """True for a year within the span. Unlike two comparisons, a list evaluates ``year`` only once."""
+    return f"({year} IN ({literals(years)}))"
 
 
 def utc_day(timestamp: str) -> str:

@@ -45,16 +45,21 @@ def parse_number(text: str) -> str:
 def parse_integer(text: str) -> str:
     """The whole 64-bit value that a text spells (``30``, ``30.0``, ``3e1``), or null.
 
-    A number is whole if rounding it leaves its significant digits as they were. Comparing digits keeps the
-    test exact where a double would lose the fraction.
+    Plain digits take a cast alone. The rare other spellings are handled in a lambda, which keeps their long
+    expression out of the generated code.
     """
+    plain = f"try_cast({text} AS BIGINT)"
+    return f"IF(string({plain}) <=> {text}, {plain}, transform(array({text}), t -> {_spelled_integer('t')})[0])"
+
+
+def _spelled_integer(text: str) -> str:
+    """A number is whole if rounding keeps its significant digits. A double alone could lose the fraction."""
     digits = f"trim(BOTH '0' FROM regexp_replace({text}, '[eE].*|[^0-9]', ''))"
     rounded = f"try_cast(try_cast({text} AS DECIMAL(20, 0)) AS BIGINT)"
     return f"""CASE
-        WHEN {text} RLIKE {_DIGITS} THEN try_cast({text} AS BIGINT)
-        WHEN {text} IS NULL OR NOT {is_number(text)} THEN NULL
+        WHEN NOT {is_number(text)} THEN NULL
         WHEN {digits} = '' THEN 0
-        WHEN abs(try_cast({text} AS DOUBLE)) < 1 OR abs(try_cast({text} AS DOUBLE)) > 1E19 THEN NULL
+        WHEN abs(double({text})) < 1 OR abs(double({text})) > 1E19 THEN NULL
         WHEN {digits} = trim(BOTH '-0' FROM string({rounded})) THEN {rounded}
     END"""
 

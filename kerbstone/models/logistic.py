@@ -8,19 +8,19 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from kerbstone.functions.sql import literal
 from kerbstone.operators.reshape import aggregate, derive
-from kerbstone.sources.workspace import checkpointed
+from kerbstone.sources.workspace import checkpointed, small_table
 
-# The ridge penalty, as a number of rows: a trait seen much less often than this has little effect.
-PRIOR_ROWS = 50
+# The ridge penalty, as the change in log odds that a trait is expected to make. Rare traits stay near none.
+TYPICAL_EFFECT = 0.4
 MAX_TRAITS = 2_000
 
-_MIN_PENALTY = 1e-6
 _MIN_PROBABILITY = 1e-9
 _MAX_NEWTON_STEPS = 100
 
@@ -39,22 +39,25 @@ def count_patterns(rows: DataFrame, features: Mapping[str, str], by: Sequence[st
 
 def fit_logistic(patterns: DataFrame, outcome: str) -> PipelineModel:
     """Fit the chance of a SQL condition. Half a row of either outcome keeps the fit finite on any data."""
-    anchors = patterns.sparkSession.sql("SELECT array('anchor') AS traits, explode(array(0D, 1D)) AS label, 0.5D AS weight")
-    training = patterns.selectExpr("traits", f"double({outcome}) AS label", "double(weight)").union(anchors)
+    anchors = small_table(
+        patterns.sparkSession,
+        [(["anchor"], 0.0, 0.5), (["anchor"], 1.0, 0.5)],
+        "traits array<string>, label double, weight double",
+    )
+    training = patterns.selectExpr("traits", f"double({outcome}) AS label", "double(weight)").union(anchors.coalesce(1))
     (rows,) = training.selectExpr("sum(weight)").first()
     stages = [
         CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS),
-        GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=max(PRIOR_ROWS / rows, _MIN_PENALTY), tol=1e-3
-        ),
+        LogisticRegression(weightCol="weight", regParam=TYPICAL_EFFECT**-2 / rows, standardization=False, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(training)
 
 
 def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
     """Score rows that have ``traits``. Unseen traits are ignored, and no chance is exactly 0 or 1."""
-    clipped = f"least(greatest(prediction, {literal(_MIN_PROBABILITY)}), {literal(1 - _MIN_PROBABILITY)})"
-    return derive(model.transform(rows), **{name: clipped}).drop("features", "prediction")
+    scored = model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    low, high = literal(_MIN_PROBABILITY), literal(1 - _MIN_PROBABILITY)
+    return derive(scored, **{name: f"least(greatest({name}, {low}), {high})"})
 
 
 def maximum_likelihood(terms: np.ndarray, successes: np.ndarray, failures: np.ndarray) -> np.ndarray | None:

@@ -1,21 +1,27 @@
-"""Recurring topics in the officers' notes."""
+"""Recurring topics in the officers' notes, by latent Dirichlet allocation."""
 
 import numpy as np
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.functions.dates import valid_date
-from kerbstone.functions.sql import literal, pick
-from kerbstone.operators.reshape import aggregate, derive
+from kerbstone.functions.sql import literal, literals, pick
+from kerbstone.operators.reshape import aggregate
 from kerbstone.plans.processed import read_clean_collisions
 from kerbstone.sources.workspace import checkpointed, small_table
 
-TOPICS = 6
+TOPICS = 8
 TERMS_SHOWN = 8
+
+# The vocabulary, and with it the model, has a fixed size. Words in half of all notes tell no topics apart.
 MAX_VOCABULARY = 20_000
-MIN_NOTES_PER_TERM = 2
+MAX_NOTE_SHARE = 0.5
+
+# Online training takes this many steps, each on a fresh share of the notes, and so sees each note about twice.
+TRAINING_STEPS = 20
+SHARE_PER_STEP = 0.1
 
 TOPICS_SCHEMA = "month_start date, topic_id bigint, top_terms string, notes bigint, topic_share double"
 
@@ -23,23 +29,46 @@ _WORD = literal(r"\p{L}{3,}")
 
 
 def follow_topics(collisions: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
-    """Per month and topic: its leading terms, the notes that it leads, and its share of all the month's notes."""
-    notes = collisions.where("narrative IS NOT NULL").selectExpr(
-        f"trunc({valid_date('collision_date')}, 'month') AS month_start",
-        f"regexp_extract_all(lower(narrative), {_WORD}, 0) AS words",
+    """Per month and topic: its telling terms, the notes that it leads, and its share of the month's notes.
+
+    Every note is read in full. Notes without a valid date form a month of their own, which is null.
+    """
+    stop_words = literals(StopWordsRemover.loadDefaultStopWords("english"))
+    notes = checkpointed(
+        collisions.where("narrative IS NOT NULL").selectExpr(
+            f"string(trunc({valid_date('collision_date')}, 'month')) AS month",
+            f"filter(regexp_extract_all(lower(narrative), {_WORD}, 0), word -> word NOT IN ({stop_words})) AS terms",
+        )
     )
-    notes = checkpointed(StopWordsRemover(inputCol="words", outputCol="terms").transform(notes).drop("words"))
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_VOCABULARY, minDF=MIN_NOTES_PER_TERM).fit(notes)
-    vocabulary = np.array(counter.vocabulary)
-    if not len(vocabulary):
+    counter = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=MAX_VOCABULARY, minDF=0, maxDF=MAX_NOTE_SHARE
+    ).fit(notes)
+    vocabulary = counter.vocabulary
+    if not vocabulary:
         return small_table(collisions.sparkSession, [], TOPICS_SCHEMA)
+
     counted = counter.transform(notes)
-    model = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=0.1, learningOffset=2.0).fit(counted)
-    names = [", ".join(vocabulary[np.argsort(-weights)[:TERMS_SHOWN]]) for weights in model.topicsMatrix().toArray().T]
-    mixes = model.transform(counted).select("month_start", vector_to_array("topicDistribution").alias("mix"))
-    parts = mixes.selectExpr("month_start", "array_position(mix, array_max(mix)) - 1 AS leading", "posexplode(mix) AS (topic_no, part)")
-    shares = aggregate(parts, ["month_start", "topic_no"], notes="count_if(topic_no = leading)", topic_share="avg(part)")
-    return shares.selectExpr("month_start", "topic_no + 1L AS topic_id", f"{pick(names, 'topic_no')} AS top_terms", "notes", "topic_share")
+    model = LDA(k=topics, seed=seed, maxIter=TRAINING_STEPS, subsamplingRate=SHARE_PER_STEP, learningOffset=2).fit(counted)
+    parts = (
+        model.transform(counted)
+        .select("month", vector_to_array("topicDistribution").alias("mix"))
+        .selectExpr("month", "array_position(mix, array_max(mix)) - 1 AS main", "posexplode_outer(mix) AS (topic, part)")
+        .where("part > 0")
+    )
+    return aggregate(parts, ["month", "topic"], notes="count_if(topic = main)", topic_share="avg(part)").selectExpr(
+        "date(month) AS month_start",
+        "topic + 1L AS topic_id",
+        f"{pick(_telling_terms(model, vocabulary), 'topic')} AS top_terms",
+        "notes",
+        "topic_share",
+    )
+
+
+def _telling_terms(model: LDAModel, vocabulary: list[str]) -> list[str]:
+    """Per topic, the terms that are both frequent in it and found mostly in it."""
+    weights = model.topicsMatrix().toArray()
+    telling = weights**2 / weights.sum(axis=1, keepdims=True)
+    return [", ".join(vocabulary[term] for term in np.argsort(-topic)[:TERMS_SHOWN]) for topic in telling.T]
 
 
 def narrative_topics(spark: SparkSession, data_dir: str) -> DataFrame:

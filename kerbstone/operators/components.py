@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from kerbstone.operators.joins import lookup
 from kerbstone.operators.reshape import aggregate
 from kerbstone.sources.workspace import checkpointed
 
@@ -30,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         later = roots.toDF("leader", "root")
         roots = leaders.join(later, "leader", "left").selectExpr("node", "coalesce(root, leader) AS leader")
     roots = checkpointed(roots) if merges else roots
-    return roots.join(aggregate(roots, ["leader"], component="min(node)"), "leader").select("node", "component")
+    smallest = aggregate(roots, ["leader"], component="min(node)")
+    return lookup(roots, smallest, ["leader"], spread_by=["node"]).select("node", "component")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.sql import identifiers, literals, quoted
+from kerbstone.operators.dedupe import first_per_key
 from kerbstone.rules import ROW_ORDER
+from kerbstone.session import map_concurrently
+from kerbstone.sources.workspace import checkpointed
 
 ROWS_PER_SLICE = 2_000
 MAX_SLICES = 50_000
 MAX_HOT_KEYS = 1_000
 ESTIMATION_SHARE = 0.01
+
+# The bound for copying a table of keys and a few numbers to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
 # The number of slices that each hot key is cut into, by the hash of the key.
@@ -21,25 +26,39 @@ HotKeys = Mapping[int, int]
 _SLICE = "_slice"
 
 
+def _hash_of(keys: Sequence[str]) -> str:
+    return f"xxhash64({identifiers(keys)})"
+
+
 def join_on(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     suffixes: tuple[str, str] = ("_x", "_y"),
+    hash_column: str | None = None,
 ) -> DataFrame:
-    """Join on columns of the same name, nulls equal. Other names that both sides use get the suffixes."""
-    renamed = {name: f"_right_{name}" for name in keys}
+    """Join on columns of the same name and type, nulls equal. Other names on both sides get the suffixes.
+
+    Rows meet on a hash of the key, which sorts faster than text, and then the keys themselves are compared.
+    If the left side is already sorted by that hash, ``hash_column`` names it and saves a second sort.
+    """
+    if unlike := [name for name in keys if dict(left.dtypes)[name] != dict(right.dtypes)[name]]:
+        raise TypeError(f"The two sides of a join differ in the type of {', '.join(unlike)}")
+    twins = {name: f"_right_{name}" for name in keys}
     if how in ("left_semi", "left_anti"):
         right = right.selectExpr(*map(quoted, keys))
-    elif clashes := set(left.columns) & set(right.columns) - set(keys):
+    elif clashes := (set(left.columns) & set(right.columns)) - set(keys):
         left = left.withColumnsRenamed({name: name + suffixes[0] for name in clashes})
         right = right.withColumnsRenamed({name: name + suffixes[1] for name in clashes})
-    condition = " AND ".join(f"{quoted(name)} <=> {quoted(other)}" for name, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    if how == "full":
-        joined = joined.withColumns({name: F.coalesce(quoted(name), quoted(renamed[name])) for name in keys})
-    return joined.drop(*renamed.values())
+
+    pairs = [(quoted(name), quoted(twin)) for name, twin in twins.items()]
+    same_hash = f"{hash_column or _hash_of(keys)} = {_hash_of(list(twins.values()))}"
+    same_key = [f"coalesce({own} = {twin}, {own} IS NULL AND {twin} IS NULL)" for own, twin in pairs]
+    joined = left.join(right.withColumnsRenamed(twins), F.expr(" AND ".join([same_hash, *same_key])), how)
+    if how in ("right", "full"):
+        joined = joined.withColumns({name: F.coalesce(*pair) for name, pair in zip(keys, pairs, strict=True)})
+    return joined.drop(*twins.values())
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -49,13 +68,27 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     columns alone. A key that does not make the list holds at most a thousandth of the rows, and is left to
     adaptive skew handling.
     """
-    hashes = rows.selectExpr(f"xxhash64({identifiers(keys)}) AS key").sample(ESTIMATION_SHARE, seed=0)
+    hashes = rows.selectExpr(f"{_hash_of(keys)} AS key").sample(ESTIMATION_SHARE, seed=0)
     seen_per_slice = ROWS_PER_SLICE * ESTIMATION_SHARE
     crowded = hashes.groupBy("key").count().where(f"count > {seen_per_slice}")
     hottest = crowded.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
     return {key: min(math.ceil(seen / seen_per_slice), MAX_SLICES) for key, seen in hottest}
 
 
+def _sliced(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys, spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of each hot key into slices, and copy the table's row for that key to all of them."""
+    if not hot:
+        return rows.selectExpr("*", f"0 AS {_SLICE}"), table.selectExpr("*", f"0 AS {_SLICE}")
+    listed = f"map_from_arrays(array({literals(hot)}), array({literals(hot.values())}))"
+    slices = f"IF({_hash_of(keys)} IN ({literals(hot)}), {listed}[{_hash_of(keys)}], 1)"
+    return (
+        rows.selectExpr("*", f"int(pmod({_hash_of(spread_by)}, {slices})) AS {_SLICE}"),
+        table.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS {_SLICE}"),
+    )
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -63,39 +96,49 @@ def lookup(
     how: str = "left",
     *,
     hot: HotKeys | None = None,
-    spread_by: str = ROW_ORDER,
+    spread_by: Sequence[str] = (ROW_ORDER,),
     suffixes: tuple[str, str] = ("_x", "_y"),
 ) -> DataFrame:
     """Join many rows to a table with one row per key, nulls equal, cutting hot keys into slices.
 
-    The rows of a hot key are dealt out by the hash of ``spread_by``, so a retried task deals them the same
-    way, and only that key's row of ``table`` is copied to every slice. ``table`` may be of any size: it is
-    broadcast only if Spark finds it small. Pass ``hot`` when a cheaper table than ``rows`` has the same keys.
+    Rows are dealt by the hash of ``spread_by``, so a retried task deals them the same way. ``table`` may be
+    of any size: it is broadcast only if Spark finds it small. Pass ``hot`` when a table that is cheaper to
+    read than ``rows`` has the same keys.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies made for hot keys")
     hot = find_hot_keys(rows, keys) if hot is None else hot
-    if not hot:
-        return join_on(rows, table, keys, how, suffixes)
-    types = dict(rows.dtypes)
-    key = f"xxhash64({', '.join(f'try_cast({quoted(name)} AS {types[name]})' for name in keys)})"
-    listed = f"map_from_arrays(array({literals(hot)}), array({literals(hot.values())}))"
-    slices = f"IF({key} IN ({literals(hot)}), {listed}[{key}], 1)"
-    dealt = rows.selectExpr("*", f"int(pmod(xxhash64({quoted(spread_by)}), {slices})) AS {_SLICE}")
-    copied = table.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS {_SLICE}")
+    dealt, copied = _sliced(rows, table, keys, hot, spread_by)
     return join_on(dealt, copied, [*keys, _SLICE], how, suffixes).drop(_SLICE)
 
 
-def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+def first_with_lookup(rows: DataFrame, row_key: Sequence[str], table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the first row per ``row_key`` and left-join a table on a part of that key, in one shuffle.
+
+    Repeats of a row fall into the same slice, so the join's shuffle and sort serve the deduplication too.
+    Only if one ``row_key`` is itself hot are repeats removed first, where the map tasks can thin them out.
+    """
+    hot, copies = map_concurrently(rows.sparkSession, lambda key: find_hot_keys(rows, key), [keys, row_key])
+    if copies or len(hot) == MAX_HOT_KEYS:
+        return lookup(first_per_key(rows, row_key), table, keys, hot=hot)
+    dealt, copied = _sliced(rows, table, keys, hot, spread_by=row_key)
+    partition = F.expr(_hash_of([*keys, _SLICE]))
+    kept = first_per_key(dealt.repartition(partition).withColumn("_hash", partition), ["_hash", *row_key])
+    return join_on(kept, copied, [*keys, _SLICE], "left", hash_column="_hash").drop("_hash", _SLICE)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table of narrow rows is small enough to copy to every executor."""
-    return rows.count() <= max_rows
+    return rows.count() <= MAX_BROADCAST_ROWS
 
 
-def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A large table with at least its rows for the keys of a batch, to be joined to that batch.
+def lookup_rare(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` for a narrow table of exceptions, which is usually small but need not be.
 
-    A small batch filters the table as it is scanned, which saves shuffling it. A large one leaves it whole.
+    The table is computed and counted first. If it is small, the rows are matched as they are scanned and
+    never shuffled.
     """
-    if not fits_broadcast(rows):
-        return table
-    return join_on(table, F.broadcast(rows), keys, "left_semi")
+    table = checkpointed(table)
+    if fits_broadcast(table):
+        return join_on(rows, F.broadcast(table), keys, how)
+    return lookup(rows, table, keys, how)

@@ -1,4 +1,4 @@
-"""Uniqueness of keys: measuring it, and restoring it by keeping one row per key. Nulls are equal."""
+"""How unique and complete keys are, and which of them lack a parent. Nulls are equal."""
 
 from collections.abc import Sequence
 
@@ -6,25 +6,11 @@ from pyspark.sql import DataFrame
 
 from kerbstone.functions.sql import all_that_apply, any_of, identifiers, quoted
 from kerbstone.operators.cleaning import data_columns
-from kerbstone.operators.joins import lookup
-from kerbstone.operators.reshape import aggregate
+from kerbstone.operators.dedupe import first_per_key
+from kerbstone.operators.joins import lookup, lookup_rare
+from kerbstone.operators.reshape import aggregate, union_all
 from kerbstone.rules import ROW_ORDER
-
-
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int, rank: str) -> DataFrame:
-    """The first rows of each key in the given SQL order, numbered from 1 in the column ``rank``.
-
-    Spark applies the limit in every map task too, so a key reaches the shuffle ``count`` times per task at
-    most, however many rows it has.
-    """
-    window = f"PARTITION BY {identifiers(keys)} ORDER BY {order}"
-    top = rows.selectExpr("*", f"row_number() OVER ({window}) AS _place").where(f"_place <= {count}")
-    return top.selectExpr("* EXCEPT (_place)", f"bigint(_place) AS {rank}")
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = ROW_ORDER) -> DataFrame:
-    """Keep the first row of each key, even if later ones differ."""
-    return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
+from kerbstone.sources.workspace import checkpointed
 
 
 def has_null(keys: Sequence[str]) -> str:
@@ -37,6 +23,21 @@ def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(rows, keys, key_rows="count(*)")
 
 
+def count_by_key(keys: Sequence[str], **tables: DataFrame) -> DataFrame:
+    """Each key of any table, with its number of rows in each, named after the arguments.
+
+    Stacking and grouping does the work of a full outer join, but a crowded key is summed before the shuffle.
+    """
+    marked = union_all(rows.selectExpr(*map(quoted, keys), f"1 AS {name}") for name, rows in tables.items())
+    return aggregate(marked, keys, **{name: f"count({name})" for name in tables})
+
+
+def orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The child rows whose key no parent row has."""
+    lost = count_by_key(keys, children=children, parents=parents).where("parents = 0")
+    return lookup_rare(children, lost, keys, "left_semi")
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that several rows hold, which would multiply rows in a many-to-one join."""
     return key_counts(rows, keys).where("key_rows > 1")
@@ -69,11 +70,12 @@ def differing_columns(columns: Sequence[str], other: str) -> str:
 def later_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that ``first_per_key`` drops, with ``kept_source_row`` and ``differing_columns``."""
     compared = [name for name in data_columns(rows) if name not in keys]
-    kept = first_per_key(rows, keys).selectExpr(
+    involved = checkpointed(lookup_rare(rows, repeated_keys(rows, keys), keys, "left_semi"))
+    kept = first_per_key(involved, keys).selectExpr(
         *map(quoted, keys), f"struct({identifiers([ROW_ORDER, *compared])}) AS _kept"
     )
     return (
-        lookup(rows, kept, keys, "inner")
+        lookup(involved, kept, keys, "inner")
         .where(f"{ROW_ORDER} != _kept.{ROW_ORDER}")
         .selectExpr(
             "* EXCEPT (_kept)",

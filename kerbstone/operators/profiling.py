@@ -8,17 +8,54 @@ from pyspark.sql import DataFrame
 from kerbstone.functions.sql import all_that_apply, literal, pick, quoted, rows_of
 from kerbstone.functions.values import FLOAT_TYPES, as_truncated, plain_decimal
 from kerbstone.operators.cleaning import data_columns
-from kerbstone.operators.keys import top_per_key
+from kerbstone.operators.dedupe import top_per_key
 from kerbstone.operators.ordering import opening_rows
 from kerbstone.operators.reshape import aggregate, melt, union_all
-from kerbstone.rules import ROW_ORDER
+from kerbstone.rules import ROW_ORDER, Rules
 
 BYTES_PER_NUMBER = 8
+BYTES_PER_MIB = 1024 * 1024
 
 # How far into a table examples are sought before a column counts as sparse and is searched in full.
 _OPENING_ROWS = 1_000
 
 
+def _logical_bytes(value: str, dtype: str) -> str:
+    """The size of a value, whatever the storage format; null for null."""
+    return f"octet_length({value})" if dtype in ("string", "binary") else f"nvl2({value}, {BYTES_PER_NUMBER}, NULL)"
+
+
+def table_size(rows: DataFrame) -> DataFrame:
+    """One row with a table's numbers of rows and data columns, and its logical size."""
+    widths = [f"coalesce({_logical_bytes(quoted(name), dtype)}, 0L)" for name, dtype in rows.drop(ROW_ORDER).dtypes]
+    size = f"coalesce(sum({' + '.join(widths)}), 0)"
+    return aggregate(
+        rows,
+        [],
+        row_count="count(*)",
+        column_count=f"{len(widths)}L",
+        memory_bytes=size,
+        memory_mb=f"bround({size} / {BYTES_PER_MIB}, 2)",
+    )
+
+
+def count_violations(rows: DataFrame, rules: Rules) -> DataFrame:
+    """One row per rule with its bounds, the values present and those that break it, all from one pass."""
+    types = dict(rows.dtypes)
+    bounded = [(rule, rule.low, rule.high) for rule in rules.ranges] + [(rules.speeds, "NULL", "NULL")]
+    figures = [
+        (
+            literal(rule.column),
+            f"double({low})",
+            f"double({high})",
+            f"count({quoted(rule.column)})" if rule.column in types else "0L",
+            f"count_if({rule.violated(types)})",
+        )
+        for rule, low, high in bounded
+    ]
+    return rows.selectExpr(rows_of(figures, "column_name", "low_bound", "high_bound", "checked", "violations"))
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: type, non-null values, null percentage, exact distinct values and logical bytes.
 
@@ -36,10 +73,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
         names += columns
         dtypes += [dtype] * len(columns)
 
-    widths = [
-        f"octet_length({slot})" if dtype in ("string", "binary") else f"nvl2({slot}, {BYTES_PER_NUMBER}, NULL)"
-        for dtype, slot in slots.items()
-    ]
+    widths = [_logical_bytes(slot, dtype) for dtype, slot in slots.items()]
     values = aggregate(union_all(cells), ["column_no", *slots.values()], cells="count(*)").selectExpr(
         "column_no", "cells", f"coalesce({', '.join(widths)}) AS width"
     )

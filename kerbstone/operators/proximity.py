@@ -40,7 +40,7 @@ def near_pairs(
     """
     keys = [*same, *BLOCK]
     visitors = in_reached_blocks(others, reach).selectExpr(*keys, f"struct({identifiers(others.columns)}) AS near")
-    residents = derive(in_own_block(points, reach), _point="struct(x, y)")
-    candidates = lookup(residents, visitors, keys, "inner", hot=hot, spread_by="_point").drop("_point", *BLOCK)
+    residents = in_own_block(points, reach)
+    candidates = lookup(residents, visitors, keys, "inner", hot=hot, spread_by=["x", "y"]).drop(*BLOCK)
     distance = "(x - near.x) * (x - near.x) + (y - near.y) * (y - near.y)"
     return derive(candidates, squared_distance=distance).where(f"squared_distance <= {reach * reach}")

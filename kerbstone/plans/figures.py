@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone.functions.sql import literal, pick, rows_of
 from kerbstone.operators.cleaning import data_columns, has_columns, null_sentinels, present, sentinel_cells
 from kerbstone.operators.keys import key_counts
-from kerbstone.operators.profiling import column_profile, distinct_integers, first_values, most_frequent
+from kerbstone.operators.profiling import (
+    column_profile,
+    count_violations,
+    distinct_integers,
+    first_values,
+    most_frequent,
+    table_size,
+)
 from kerbstone.operators.reshape import aggregate, derive, union_all
 from kerbstone.preset import CASUALTIES, COLLISIONS, RELEASE_TABLES, VEHICLES
 from kerbstone.release import Release
-from kerbstone.rules import Rules
+from kerbstone.rules import Rules, TableSpec
 from kerbstone.sources.workspace import small_table
 
 TOP_VALUES = 12
@@ -104,7 +111,7 @@ def column_examples(release: Release, count: int = EXAMPLES) -> DataFrame:
     return release.without_sentinels().stack(lambda _, rows: first_values(rows, count))
 
 
-def tables_with_years(release: Release) -> list:
+def tables_with_years(release: Release) -> list[TableSpec]:
     """The specs of the tables that record a collision year."""
     return [spec for spec in RELEASE_TABLES if "collision_year" in release[spec].columns]
 
@@ -121,6 +128,17 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues_among(key_metrics(Release.open(spark, data_dir)))
 
 
+def rule_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for every table and rule, the values checked and those that break it, beside the rule's bounds."""
+    release = Release.from_parquet(spark, data_dir).without_sentinels()
+    return release.stack(lambda _, rows: count_violations(rows, release.rules))
+
+
+def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each table's shape and logical size in one scan, to size a cluster before the costly jobs run."""
+    return Release.from_parquet(spark, data_dir).without_sentinels().stack(lambda _, rows: table_size(rows))
+
+
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview each categorical column by its twelve most frequent values."""
     return category_previews(Release.from_parquet(spark, data_dir))

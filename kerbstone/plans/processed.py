@@ -17,14 +17,15 @@ from kerbstone.operators.cleaning import (
     restrict_to_domain,
     select_present,
 )
-from kerbstone.operators.joins import find_hot_keys, lookup
-from kerbstone.operators.keys import first_per_key, repeated_keys
+from kerbstone.operators.joins import find_hot_keys, first_with_lookup, lookup
+from kerbstone.operators.dedupe import first_per_key
+from kerbstone.operators.keys import repeated_keys
 from kerbstone.preset import CASUALTIES, COLLISIONS, ROAD_RULES, VEHICLES
 from kerbstone.release import Release
 from kerbstone.rules import Rules, TableSpec
-from kerbstone.session import map_concurrently
+from kerbstone.session import concurrently
 from kerbstone.sources.parquet import publish, read_table, table_path
-from kerbstone.sources.workspace import new_folder
+from kerbstone.sources.workspace import checkpointed, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -76,42 +77,39 @@ def enrich_vehicles(vehicles: DataFrame, context: DataFrame, rules: Rules = ROAD
 
     A name that both sides use ends in _x for the vehicle and _y for the collision.
     """
-    hot = find_hot_keys(vehicles, COLLISIONS.key)
-    enriched = lookup(clean_children(vehicles, VEHICLES, rules), context, COLLISIONS.key, hot=hot)
+    enriched = _kept_with(null_sentinels(vehicles, rules), VEHICLES, context, COLLISIONS)
     return keys_as_text(enriched, CASUALTIES.key)
 
 
 def enrich_casualties(
     casualties: DataFrame, context: DataFrame, types: DataFrame | None, rules: Rules = ROAD_RULES
 ) -> DataFrame:
-    """One row per raw casualty key, with its collision's context and its vehicle's type, or nulls."""
-    kept = clean_children(casualties, CASUALTIES, rules)
-    return add_casualty_context(kept, context, types, keys=null_sentinels(casualties, rules))
-
-
-def add_casualty_context(
-    casualties: DataFrame, context: DataFrame, types: DataFrame | None, keys: DataFrame | None = None
-) -> DataFrame:
-    """Join context and vehicle types to cleaned casualties. ``keys`` is a cheaper table to find hot keys in.
+    """One row per raw casualty key, with its collision's context and its vehicle's type, or nulls.
 
     The type is joined first, while rows are narrow, so the wide result is never shuffled.
     """
-    keys = casualties if keys is None else keys
+    rows = null_sentinels(casualties, rules)
     if types is None:
-        enriched = lookup(casualties, context, COLLISIONS.key, hot=find_hot_keys(keys, COLLISIONS.key))
-        return keys_as_text(enriched, CASUALTIES.key)
-
-    if any(types.schema[name].dataType != casualties.schema[name].dataType for name in VEHICLES.key):
-        casualties, types, keys = (keys_as_text(rows, VEHICLES.key) for rows in (casualties, types, keys))
-    hot_vehicles, hot_collisions = map_concurrently(
-        casualties.sparkSession, lambda spec: find_hot_keys(keys, spec.key), [VEHICLES, COLLISIONS]
+        return keys_as_text(_kept_with(rows, CASUALTIES, context, COLLISIONS), CASUALTIES.key)
+
+    if any(types.schema[name].dataType != rows.schema[name].dataType for name in VEHICLES.key):
+        rows, types = keys_as_text(rows, VEHICLES.key), keys_as_text(types, VEHICLES.key)
+    typed, hot = concurrently(
+        rows.sparkSession,
+        lambda: _kept_with(rows, CASUALTIES, types, VEHICLES),
+        lambda: find_hot_keys(rows, COLLISIONS.key),
     )
-    typed = lookup(casualties, types, VEHICLES.key, hot=hot_vehicles)
-    enriched = lookup(typed, context, COLLISIONS.key, hot=hot_collisions)
+    enriched = lookup(typed, context, COLLISIONS.key, hot=hot)
     type_column = quoted(typed.columns[-1])
     return keys_as_text(enriched.selectExpr(f"* EXCEPT ({type_column})", type_column), CASUALTIES.key)
 
 
+def _kept_with(rows: DataFrame, spec: TableSpec, table: DataFrame, parent: TableSpec) -> DataFrame:
+    if has_columns(rows, spec.key):
+        return first_with_lookup(rows, spec.key, table, parent.key)
+    return lookup(rows, table, parent.key)
+
+
 def read_enriched_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw vehicles, enriched as they are scanned."""
     release = Release.from_parquet(spark, data_dir)
@@ -127,11 +125,10 @@ def read_enriched_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
 def checked_context(release: Release, out_dir: str) -> DataFrame:
     """The collision context, after reporting any key that several kept collisions hold."""
     kept = context_columns(clean_collisions(release.collisions, release.rules), release.rules)
-    repeats = repeated_keys(kept, COLLISIONS.key)
-    count = repeats.count()
-    if count == 0:
+    repeats = checkpointed(repeated_keys(kept, COLLISIONS.key))
+    if repeats.isEmpty():
         return kept
-    publish(repeats, out_dir, REPEATED_KEYS_REPORT)
+    count = publish(repeats, out_dir, REPEATED_KEYS_REPORT).count()
     report = table_path(out_dir, REPEATED_KEYS_REPORT)
     log.warning("%d collision keys are repeated, and the first row of each is used; see %s", count, report)
     return collision_context(release)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from kerbstone.functions.sql import literal, literals
+from kerbstone.operators.profiling import BYTES_PER_MIB
 from kerbstone.plans import figures
 from kerbstone.preset import CASUALTIES, RELEASE_TABLES, VEHICLES
 from kerbstone.release import Release
@@ -20,7 +21,6 @@ from kerbstone.sources.workspace import small_table
 
 TABLES = tuple(spec.name for spec in RELEASE_TABLES)
 METRICS_SCHEMA = "table_name string, metric string, metric_value bigint"
-BYTES_PER_MIB = 1024 * 1024
 
 # The members of the JSON report that automated checks compare between runs.
 CHECKED_MEMBERS = ("shapes", "ranges", "years_present", "contracts", "issues", "run")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone.functions.dates import first_day, in_years, last_day, valid_date
 from kerbstone.functions.sql import any_of
 from kerbstone.operators.cleaning import present
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup_rare
+from kerbstone.operators.keys import count_by_key
 from kerbstone.operators.profiling import value_counts
 from kerbstone.operators.reshape import aggregate, derive, union_all
 from kerbstone.plans.figures import tables_with_years
@@ -60,15 +61,8 @@ def score_forces(release: Release) -> DataFrame:
     rules = release.rules
     collisions = release.without_sentinels().collisions
     types = dict(collisions.dtypes)
-    holders = union_all(
-        [
-            collisions.selectExpr(*COLLISIONS.key, "1 AS collision"),
-            release.vehicles.selectExpr(*COLLISIONS.key, "1 AS vehicle"),
-        ]
-    )
-    faulty_keys = aggregate(holders, COLLISIONS.key, reports="count(collision)", vehicles="count(vehicle)").where(
-        "reports > 1 OR vehicles = 0"
-    )
+    holders = count_by_key(COLLISIONS.key, reports=collisions, vehicles=release.vehicles)
+    faulty_keys = holders.where("reports > 1 OR vehicles = 0")
     own_defects = {
         "bad_location": f"latitude IS NULL OR longitude IS NULL OR {rules.box.violated(types)}",
         "bad_speed": f"NOT {rules.speeds.satisfied(types)}",
@@ -76,7 +70,7 @@ def score_forces(release: Release) -> DataFrame:
     }
     defects = {name: name for name in own_defects} | {"repeated_key": "reports > 1", "no_vehicles": "vehicles = 0"}
     scores = aggregate(
-        lookup(derive(collisions, **own_defects), faulty_keys, COLLISIONS.key),
+        lookup_rare(derive(collisions, **own_defects), faulty_keys, COLLISIONS.key),
         ["police_force", "collision_year"],
         row_count="count(*)",
         **{name: f"count_if({defect})" for name, defect in defects.items()},

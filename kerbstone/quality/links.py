@@ -1,15 +1,18 @@
 """The health of keys and of the links between the three tables, down to the single row."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbstone.functions.sql import first_that_applies
-from kerbstone.operators.joins import lookup
-from kerbstone.operators.keys import key_statistics, later_repeats
-from kerbstone.operators.reshape import aggregate, stack_tables, union_all
+from kerbstone.functions.values import tidy_code
+from kerbstone.operators.joins import fits_broadcast, join_on, lookup
+from kerbstone.operators.keys import count_by_key, key_statistics, later_repeats, orphans
+from kerbstone.operators.reshape import aggregate, derive, stack_tables
 from kerbstone.preset import CASUALTIES, COLLISIONS, VEHICLES
 from kerbstone.release import Release
 from kerbstone.rules import ROW_ORDER, TableSpec
 from kerbstone.session import map_concurrently
+from kerbstone.sources.workspace import checkpointed
 
 # Each link from a child table to the table whose key it holds.
 LINKS = {
@@ -41,35 +44,47 @@ def find_orphans(release: Release) -> DataFrame:
     """The raw child rows that no parent row matches, per link. A misplaced collision is still a parent."""
     nulled = release.without_sentinels()
 
-    def orphans(link: tuple[TableSpec, TableSpec]) -> DataFrame:
+    def check(link: tuple[TableSpec, TableSpec]) -> DataFrame:
         child, parent = link
-        parents = nulled[parent].select(*parent.key).distinct()
-        return lookup(nulled[child].select(ROW_ORDER, *VEHICLES.key), parents, parent.key, "left_anti")
+        return orphans(nulled[child], nulled[parent], parent.key).select(ROW_ORDER, *VEHICLES.key)
 
-    found = map_concurrently(release.spark, orphans, LINKS.values())
+    found = map_concurrently(release.spark, check, LINKS.values())
     return stack_tables(dict(zip(LINKS, found, strict=True)), "link")
 
 
+def suggest_key_repairs(release: Release) -> DataFrame:
+    """The orphaned keys that name exactly one collision once case and outer spaces are ignored."""
+    holders = count_by_key(
+        COLLISIONS.key, reports=release.collisions, vehicle_rows=release.vehicles, casualty_rows=release.casualties
+    )
+    keys = checkpointed(derive(holders, spelling=tidy_code("collision_index")))
+    candidates = aggregate(keys.where("reports > 0"), ["spelling"], repaired_index="min(collision_index)", size="count(*)")
+    return (
+        keys.where("reports = 0")
+        .join(candidates.where("size = 1"), "spelling")
+        .select(*COLLISIONS.key, "repaired_index", "vehicle_rows", "casualty_rows")
+    )
+
+
 def explain_misplaced(release: Release) -> DataFrame:
     """Each collision outside the box, with its likely cause and the rows that hang on its key."""
     rules = release.rules
     outside = rules.box.violated(dict(release.collisions.dtypes))
     misplaced = release.collisions.where(outside).select(ROW_ORDER, *COLLISIONS.key, "latitude", "longitude")
-    users = union_all(
-        [
-            release.collisions.selectExpr(*COLLISIONS.key, f"{outside} AS outside"),
-            release.vehicles.selectExpr(*COLLISIONS.key, "1 AS vehicle"),
-            release.casualties.selectExpr(*COLLISIONS.key, "1 AS casualty"),
-        ]
+    keys = checkpointed(misplaced.select(*COLLISIONS.key).distinct())
+    holders = {
+        "kept": release.collisions.where(f"NOT {outside}"),
+        "vehicle_rows": release.vehicles,
+        "casualty_rows": release.casualties,
+    }
+    if fits_broadcast(keys):
+        wanted = F.broadcast(keys)
+        holders = {name: join_on(rows, wanted, COLLISIONS.key, "left_semi") for name, rows in holders.items()}
+    dependants = (
+        count_by_key(COLLISIONS.key, dropped=keys, **holders)
+        .where("dropped > 0")
+        .selectExpr(*COLLISIONS.key, "kept > 0 AS key_survives", "vehicle_rows", "casualty_rows")
     )
-    dependants = aggregate(
-        users,
-        COLLISIONS.key,
-        affected="any(outside)",
-        key_survives="any(NOT outside)",
-        vehicle_rows="count(vehicle)",
-        casualty_rows="count(casualty)",
-    ).where("affected")
     on_globe = " AND ".join(rules.range_of(name).holds(name) for name in ("latitude", "longitude"))
     cause = first_that_applies(
         {
@@ -79,7 +94,7 @@ def explain_misplaced(release: Release) -> DataFrame:
             "elsewhere": "true",
         }
     )
-    return lookup(misplaced.selectExpr("*", f"{cause} AS cause"), dependants.drop("affected"), COLLISIONS.key)
+    return lookup(misplaced.selectExpr("*", f"{cause} AS cause"), dependants, COLLISIONS.key)
 
 
 def key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +112,11 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_orphans(Release.from_parquet(spark, data_dir))
 
 
+def repairable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orphaned keys that are only mistyped, with the collision that each one means."""
+    return suggest_key_repairs(Release.from_parquet(spark, data_dir))
+
+
 def out_of_box_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each collision that the location filter drops, and count the rows that depend on it."""
     return explain_misplaced(Release.from_parquet(spark, data_dir))

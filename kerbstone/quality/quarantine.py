@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.functions.sql import any_of, first_that_applies, identifiers
 from kerbstone.operators.cleaning import null_sentinels
-from kerbstone.operators.joins import find_hot_keys, lookup
+from kerbstone.operators.joins import lookup_rare
 from kerbstone.operators.keys import has_null
-from kerbstone.operators.reshape import aggregate, derive
+from kerbstone.operators.reshape import aggregate, derive, union_all
 from kerbstone.preset import COLLISIONS, RELEASE_TABLES
 from kerbstone.release import Release
 from kerbstone.rules import ROW_ORDER, Rules, TableSpec
-from kerbstone.session import concurrently
 from kerbstone.sources.parquet import publish
-from kerbstone.sources.workspace import checkpointed, new_folder
+from kerbstone.sources.workspace import cached, checkpointed, new_folder
 
 
 def split_release(release: Release, out_dir: str) -> Release:
@@ -23,19 +22,13 @@ def split_release(release: Release, out_dir: str) -> Release:
     have their unknown codes nulled; quarantined ones keep their raw values.
     """
     screened = release.map(lambda spec, rows: _with_own_defect(rows, spec, release.rules))
-    winners = _accepted_keys(screened)
+    irregular = screened.map(lambda spec, _: checkpointed(_irregular_keys(screened, spec)))
 
     def write(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        linked = {"no_parent": "_accepted_row IS NULL", "repeated_key": f"_accepted_row != {ROW_ORDER}"}
-        verdicts = lookup(rows, winners[spec], spec.key)
-        judged = checkpointed(verdicts.selectExpr("_raw.*", f"coalesce(_defect, {first_that_applies(linked)}) AS reason"))
-        accepted = null_sentinels(judged.where("reason IS NULL").drop("reason"), release.rules)
-        _, quarantined = concurrently(
-            release.spark,
-            lambda: publish(accepted, f"{out_dir}/accepted", spec.name),
-            lambda: publish(judged.where("reason IS NOT NULL"), f"{out_dir}/quarantine", spec.name),
-        )
-        return quarantined
+        with cached(_with_reason(rows, spec, irregular)) as judged:
+            accepted = null_sentinels(judged.where("reason IS NULL").drop("reason"), release.rules)
+            publish(accepted, f"{out_dir}/accepted", spec.name)
+            return publish(judged.where("reason IS NOT NULL"), f"{out_dir}/quarantine", spec.name)
 
     return screened.map(write)
 
@@ -54,17 +47,27 @@ def _with_own_defect(rows: DataFrame, spec: TableSpec, rules: Rules) -> DataFram
     return nulled.selectExpr(ROW_ORDER, *spec.key, "_raw", f"{defect} AS _defect")
 
 
-def _accepted_keys(screened: Release) -> dict[TableSpec, DataFrame]:
-    """The row accepted for each key, from parent to child. Only keys pass down this chain."""
-    winners = {}
-    for parent, spec in zip((None, *RELEASE_TABLES), RELEASE_TABLES):
-        sound = screened[spec].where("_defect IS NULL")
-        first = aggregate(sound, spec.key, _accepted_row=f"min({ROW_ORDER})")
-        if parent:
-            hot = find_hot_keys(sound, parent.key)
-            first = lookup(first, winners[parent], parent.key, "left_semi", hot=hot, spread_by="_accepted_row")
-        winners[spec] = checkpointed(first)
-    return winners
+def _irregular_keys(screened: Release, spec: TableSpec) -> DataFrame:
+    """The keys of a table that several sound rows hold, or that none holds although sound children use them."""
+    own, *descendants = (
+        screened[table].where("_defect IS NULL") for table in RELEASE_TABLES[RELEASE_TABLES.index(spec) :]
+    )
+    uses = union_all([own.select(*spec.key, ROW_ORDER), *(rows.select(*spec.key) for rows in descendants)])
+    holders = {f"{spec.name}_holders": f"count({ROW_ORDER})", f"{spec.name}_first": f"min({ROW_ORDER})"}
+    return aggregate(uses, spec.key, **holders).where(f"{spec.name}_holders != 1")
+
+
+def _with_reason(rows: DataFrame, spec: TableSpec, irregular: Release) -> DataFrame:
+    ancestors = RELEASE_TABLES[: RELEASE_TABLES.index(spec)]
+    for table in (*ancestors, spec):
+        rows = lookup_rare(rows, irregular[table], table.key)
+    linked = first_that_applies(
+        {
+            "no_parent": any_of(f"{table.name}_holders = 0" for table in ancestors),
+            "repeated_key": f"{spec.name}_first != {ROW_ORDER}",
+        }
+    )
+    return rows.selectExpr("_raw.*", f"coalesce(_defect, {linked}) AS reason")
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -18,11 +18,15 @@ from kerbstone.sources.parquet import publish, read_table, table_path
 from kerbstone.sources.workspace import cached, new_folder
 
 
+class MissingLink(ValueError):
+    """A table lacks the column that ties it to the collisions."""
+
+
 @dataclass(frozen=True)
 class Release:
     """The three related tables, each with a ``source_row`` column. Index it with a table's spec.
 
-    ``paths`` records where they came from, for the reports.
+    ``paths`` records where they came from, and ``from_text`` that every scan has to parse them.
     """
 
     collisions: DataFrame
@@ -30,6 +34,7 @@ class Release:
     casualties: DataFrame
     rules: Rules = ROAD_RULES
     paths: Mapping[str, str] = field(default_factory=dict)
+    from_text: bool = False
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str, rules: Rules = ROAD_RULES) -> "Release":
@@ -48,7 +53,7 @@ class Release:
         tables = map_concurrently(
             spark, lambda spec: read_csv(spark, found[spec.name], spec.columns, csv, TEXT_IDENTIFIERS), RELEASE_TABLES
         )
-        return cls(*tables, rules, {"data_root": data_dir, **paths})
+        return cls(*tables, rules, {"data_root": data_dir, **paths}, from_text=True)
 
     @classmethod
     def open(
@@ -70,7 +75,7 @@ class Release:
     def map(self, step: Callable[[TableSpec, DataFrame], DataFrame]) -> "Release":
         """The release with a step applied to each table. Steps that run Spark jobs overlap."""
         tables = map_concurrently(self.spark, lambda spec: step(spec, self[spec]), RELEASE_TABLES)
-        return Release(*tables, self.rules, self.paths)
+        return Release(*tables, self.rules, self.paths, self.from_text)
 
     def stack(
         self, report: Callable[[TableSpec, DataFrame], DataFrame], tables: Sequence[TableSpec] = RELEASE_TABLES
@@ -82,13 +87,13 @@ class Release:
     def without_sentinels(self) -> "Release":
         """The release with unknown-value codes and NaN turned into nulls."""
         tables = [null_sentinels(self[spec], self.rules) for spec in RELEASE_TABLES]
-        return Release(*tables, self.rules, self.paths)
+        return Release(*tables, self.rules, self.paths, self.from_text)
 
     def require_link(self, tables: Sequence[TableSpec] = RELEASE_TABLES) -> None:
         """Fail unless the tables have the column that links them."""
         (link,) = COLLISIONS.key
         if lacking := [spec.name for spec in tables if link not in self[spec].columns]:
-            raise ValueError(f"No {link} column in {', '.join(lacking)}")
+            raise MissingLink(f"No {link} column in {', '.join(lacking)}")
 
     def save(self, out_dir: str | None = None) -> "Release":
         """Write the tables as they are, in the layout that ``from_parquet`` reads, and return them as stored."""
@@ -97,8 +102,9 @@ class Release:
 
     @contextmanager
     def loaded(self) -> Iterator[dict[str, int]]:
-        """Parse the tables once for all actions of a block. Yields the number of rows by table name."""
+        """Parse text only once for all actions of a block. Yields the number of rows by table name."""
         with ExitStack() as stack:
-            tables = [stack.enter_context(cached(self[spec])) for spec in RELEASE_TABLES]
-            counts = map_concurrently(self.spark, lambda table: table.count(), tables)
+            for spec in RELEASE_TABLES if self.from_text else ():
+                stack.enter_context(cached(self[spec]))
+            counts = map_concurrently(self.spark, lambda spec: self[spec].count(), RELEASE_TABLES)
             yield {spec.name: count for spec, count in zip(RELEASE_TABLES, counts, strict=True)}

@@ -1,5 +1,6 @@
 """Spark sessions, and running independent actions side by side in one."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +17,16 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+# One machine wants few shuffle partitions, small file splits and a collector made for throughput.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -23,8 +34,15 @@ MAX_CONCURRENT_ACTIONS = 8
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("kerbstone").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("kerbstone").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether all tasks run in one process."""
+    return master.partition("[")[0] == "local"
 
 
 def map_concurrently(

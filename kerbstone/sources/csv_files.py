@@ -6,7 +6,6 @@ zeros, a given schema binds by position, and the writer trims text.
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -92,13 +91,14 @@ def _with_row_order(cells: DataFrame) -> DataFrame:
     file. The parts of a folder follow each other in the order of their names.
     """
     position = f"_metadata.file_block_start + {_POSITION_IN_TASK}"
-    parts = sorted(unquote(path.rpartition("/")[2]) for path in cells.inputFiles())
+    parts = sorted(path.rpartition("/")[2] for path in cells.inputFiles())
     if len(parts) == 1:
         return cells.selectExpr("*", f"string({position}) AS {ROW_ORDER}")
     starts = [(name, number << _BITS_PER_PART) for number, name in enumerate(parts)]
-    placed = cells.selectExpr("*", f"{position} AS _position", "url_decode(_metadata.file_name) AS _part")
-    return placed.join(small_table(cells.sparkSession, starts, "_part string, _start bigint"), "_part").selectExpr(
-        "*", f"string(_start + _position) AS {ROW_ORDER}"
+    return (
+        cells.selectExpr("*", f"{position} AS _position", "_metadata.file_name AS _part")
+        .join(small_table(cells.sparkSession, starts, "_part string, _start bigint"), "_part")
+        .selectExpr("*", f"string(_start + _position) AS {ROW_ORDER}")
     )
 
 

@@ -27,6 +27,10 @@ class Folder:
     def _resolve(self, name: str):
         return self._new_path(self / name)
 
+    def qualified_path(self) -> str:
+        """The path with its scheme, as Spark's file listings spell it."""
+        return self._system.makeQualified(self._resolve("")).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether a file or folder is there."""
         return self._system.exists(self._resolve(name))

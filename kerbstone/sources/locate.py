@@ -55,8 +55,9 @@ def choose_files(files: DataFrame, tables: Sequence[str]) -> DataFrame:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The path of every visible, non-empty file below a folder. No content is read."""
-    return spark.read.load(unglobbed(root), format="binaryFile", recursiveFileLookup=True).select("path")
+    """The ``path`` and ``url`` of every visible, non-empty file below a folder. No content is read."""
+    files = spark.read.load(unglobbed(root), format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("path", "_metadata.file_path AS url")
 
 
 def locate_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> dict[str, str]:

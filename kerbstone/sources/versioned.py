@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbstone.operators.joins import join_on
-from kerbstone.operators.keys import first_per_key
+from kerbstone.operators.dedupe import first_per_key
 from kerbstone.operators.reshape import union_all
 from kerbstone.sources.files import Folder, unglobbed
 from kerbstone.sources.journal import Journal

@@ -88,7 +88,7 @@ def group_reports(collisions: DataFrame, reach: int = SAME_EVENT_METRES, minutes
     links = near_pairs(sites, now_and_next, reach, same=setting).where(f"cell != near.cell AND start - near.end <= {minutes}")
     grouped = checkpointed(_with_group(sites, links).select(*setting, *_POINT, "size", "first_row", "group_id"))
     sizes = aggregate(grouped, ["group_id"], group_size="sum(size)").where("group_size > 1")
-    members = lookup(grouped, sizes, ["group_id"], "inner", spread_by="first_row")
+    members = lookup(grouped, sizes, ["group_id"], "inner", spread_by=["first_row"])
     return lookup(rows, members, [*setting, *_POINT], "inner").select(ROW_ORDER, *COLLISIONS.key, "group_id", "group_size")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone.functions.dates import in_years
 from kerbstone.functions.sql import literal, rows_of
 from kerbstone.functions.values import floor_div
-from kerbstone.operators.keys import top_per_key
+from kerbstone.operators.dedupe import top_per_key
 from kerbstone.operators.reshape import aggregate, derive
 from kerbstone.operators.statistics import Z_95
 from kerbstone.plans.processed import read_clean_collisions

@@ -48,7 +48,7 @@ def add_location_history(
     if busy.isEmpty():
         history = _by_joining(events, events, reach, days)
     else:
-        quiet = lookup(in_own_block(events, reach), busy, BLOCK, "left_anti", spread_by="day").drop(*BLOCK)
+        quiet = lookup(in_own_block(events, reach), busy, BLOCK, "left_anti", spread_by=["day"]).drop(*BLOCK)
         history = _by_joining(quiet, events, reach, days).unionByName(_by_sweeping(events, busy, reach, days))
 
     return lookup(rows, history, _EVENT).selectExpr(
@@ -83,7 +83,7 @@ def _by_sweeping(events: DataFrame, busy: DataFrame, reach: int, days: int) -> D
     """One group per busy block and period of ``days`` days, which bounds a group by its area and duration."""
 
     def groups(placed: DataFrame, period: str):
-        inside = lookup(placed, busy, BLOCK, "left_semi", spread_by="day")
+        inside = lookup(placed, busy, BLOCK, "left_semi", spread_by=["day"])
         return derive(inside, period=period).toDF(*inside.columns, "period").groupBy(*BLOCK, "period")
 
     own = floor_div("day", days)

@@ -1,12 +1,13 @@
 """Streaming jobs for a release whose files arrive piece by piece."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbstone.functions.sql import first_that_applies, quoted
 from kerbstone.operators.cleaning import keep_in_box, null_sentinels
-from kerbstone.operators.joins import narrowed_to
+from kerbstone.operators.joins import fits_broadcast, join_on
 from kerbstone.operators.reshape import aggregate, union_all
-from kerbstone.plans.processed import add_casualty_context, collision_context, vehicle_types
+from kerbstone.plans.processed import collision_context, enrich_casualties, vehicle_types
 from kerbstone.preset import CASUALTIES, COLLISIONS, ROAD_RULES, VEHICLES
 from kerbstone.release import Release
 from kerbstone.rules import ROW_ORDER, Rules
@@ -33,6 +34,7 @@ class EnrichCasualties(StreamJob):
         kept = aggregate(null_sentinels(casualties, rules), CASUALTIES.key, **first)
         super().__init__(kept.selectExpr(*map(quoted, casualties.columns)), out_dir)
 
+        self._rules = rules
         release = Release(collisions, vehicles, casualties, rules)
         self._context, self._types = concurrently(
             self.spark,
@@ -42,13 +44,15 @@ class EnrichCasualties(StreamJob):
         nobody = small_table(self.spark, [], casualties.schema)
         self.table = KeyedTable(self.spark, f"{out_dir}/casualties_current", CASUALTIES.key)
         if not self.table.exists():
-            self.table.declare(add_casualty_context(nobody, self._context, self._types).schema)
+            self.table.declare(enrich_casualties(nobody, self._context, self._types, rules).schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch = checkpointed(batch)
-        context = narrowed_to(self._context, batch, COLLISIONS.key)
-        types = narrowed_to(self._types, batch, VEHICLES.key)
-        self.table.upsert(add_casualty_context(batch, context, types), batch_id)
+        batch, context, types = checkpointed(batch), self._context, self._types
+        if fits_broadcast(batch):
+            # A small batch filters the tables at rest as they are scanned, which saves shuffling them.
+            context = join_on(context, F.broadcast(batch), COLLISIONS.key, "left_semi")
+            types = join_on(types, F.broadcast(batch), VEHICLES.key, "left_semi")
+        self.table.upsert(enrich_casualties(batch, context, types, self._rules), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone.functions.sql import first_that_applies, identifiers
 from kerbstone.operators.cleaning import null_sentinels
 from kerbstone.operators.joins import join_on
-from kerbstone.operators.keys import differing_columns, first_per_key
+from kerbstone.operators.dedupe import first_per_key
+from kerbstone.operators.keys import differing_columns
 from kerbstone.operators.ordering import state_versions
 from kerbstone.operators.profiling import column_profile
 from kerbstone.operators.reshape import derive
@@ -23,7 +24,9 @@ def describe_changes(collisions: DataFrame, decisions: DataFrame) -> DataFrame:
     """The unique collisions that deciding updates add, remove or change. Only updated keys are compared."""
     compared = [name for name in COLLISIONS.columns if name not in COLLISIONS.key]
     before = collisions.selectExpr(*COLLISIONS.key, f"struct({identifiers(compared)}) AS before")
-    paired = derive(join_on(decisions, before, COLLISIONS.key, "left"), differing=differing_columns(compared, "before"))
+    paired = derive(
+        decisions.join(before, list(COLLISIONS.key), "left"), differing=differing_columns(compared, "before")
+    )
     kind = first_that_applies({"added": "before IS NULL", "removed": "removed", "changed": "true"})
     return paired.where("IF(before IS NULL, NOT removed, removed OR differing != '')").selectExpr(
         *COLLISIONS.key,

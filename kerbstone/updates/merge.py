@@ -1,14 +1,13 @@
 """Merging the update feed into the clean collision table.
 
 For each collision the update with the latest ``changed_at``, then the greatest ``update_id``, decides. Arrival
-order and replays therefore never matter.
+order and replays therefore never matter. An update always names its collision, so plain joins suffice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.operators.cleaning import null_sentinels, restrict_to_domain
-from kerbstone.operators.joins import join_on
-from kerbstone.operators.keys import first_per_key
+from kerbstone.operators.dedupe import first_per_key
 from kerbstone.operators.reshape import union_all
 from kerbstone.plans.processed import unique_collisions
 from kerbstone.preset import COLLISIONS, ROAD_RULES, UPDATES
@@ -35,7 +34,7 @@ def deciding_updates(updates: DataFrame, rules: Rules = ROAD_RULES) -> DataFrame
 
 def apply_decisions(collisions: DataFrame, decisions: DataFrame) -> DataFrame:
     """Unique collisions after the deciding updates, without storing anything."""
-    untouched = join_on(collisions, decisions, COLLISIONS.key, "left_anti")
+    untouched = collisions.join(decisions, list(COLLISIONS.key), "left_anti")
     return union_all([untouched, decisions.where("NOT removed")]).select(*MERGED_COLUMNS)
 
 
@@ -65,7 +64,7 @@ class CollisionStore:
     def merge(self, updates: DataFrame) -> DataFrame:
         """Apply raw updates, writing only the rows that they change, and return the decisions that took effect."""
         standing = self.decisions().selectExpr(*COLLISIONS.key, f"{PRECEDENCE} AS _standing")
-        offered = join_on(deciding_updates(updates, self._rules), standing, COLLISIONS.key, "left")
+        offered = deciding_updates(updates, self._rules).join(standing, list(COLLISIONS.key), "left")
         return self.table.upsert(offered.where(f"_standing IS NULL OR {PRECEDENCE} > _standing").drop("_standing"))
 
     def decisions(self) -> DataFrame:
