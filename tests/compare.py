@@ -1,6 +1,8 @@
 """Comparing Spark results with SQL run by DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -17,6 +19,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def sorted_rows(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in an order that rounding errors cannot change."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
