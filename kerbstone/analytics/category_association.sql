@@ -4,7 +4,8 @@ WITH names AS (
 ), cells AS (
     SELECT source_row, name, value
     FROM collisions_clean UNPIVOT (value FOR name IN (
-        collision_severity, day_of_week, light_conditions, road_type, speed_limit, urban_or_rural_area, weather_conditions
+        collision_severity, day_of_week, light_conditions, road_type, speed_limit, urban_or_rural_area,
+        weather_conditions
     ))
 ), seen AS (
     SELECT a.name AS column_a, b.name AS column_b, a.value AS x, b.value AS y, count(*) AS observed
@@ -25,6 +26,7 @@ SELECT
     count(DISTINCT y) AS levels_b,
     if(least(levels_a, levels_b) > 1, sum((coalesce(observed, 0) - expected) ** 2 / expected), NULL) AS chi_square,
     sqrt(chi_square / (row_count * (least(levels_a, levels_b) - 1))) AS strength
-FROM (SELECT a.column_name AS column_a, b.column_name AS column_b FROM names a JOIN names b ON a.column_name < b.column_name)
+FROM (SELECT a.column_name AS column_a, b.column_name AS column_b
+    FROM names a JOIN names b ON a.column_name < b.column_name)
 LEFT JOIN grid USING (column_a, column_b)
 GROUP BY column_a, column_b

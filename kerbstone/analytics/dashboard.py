@@ -30,7 +30,8 @@ def total_by_filters(collisions: DataFrame, dimensions: Sequence[str] = FILTERS)
         "casualties": "sum(coalesce(number_of_casualties, 0))",
     }
     cells = aggregate(collisions, dimensions, **measures)
-    totals = cells.cube(*dimensions).agg(F.grouping_id().alias("rolled_up"), *(F.sum(name).alias(name) for name in measures))
+    sums = [F.sum(name).alias(name) for name in measures]
+    totals = cells.cube(*dimensions).agg(F.grouping_id().alias("rolled_up"), *sums)
     return totals.select("rolled_up", *dimensions, *measures)
 
 

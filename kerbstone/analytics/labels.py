@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.sql import literal, literals
-from kerbstone.operators.joins import fits_broadcast, lookup
 from kerbstone.operators.dedupe import first_per_key
+from kerbstone.operators.joins import fits_broadcast, lookup
 from kerbstone.operators.profiling import value_counts
 from kerbstone.operators.reshape import derive, union_all
 from kerbstone.plans.processed import read_enriched_casualties
@@ -69,7 +69,7 @@ def apply_labels(rows: DataFrame, labels: DataFrame, fields: Sequence[str]) -> D
     small = fits_broadcast(labels)
     labelled = rows
     for name in fields:
-        own = labels.where(f"field_name = {literal(name)}").selectExpr(f"code_value AS {name}", f"code_label AS _{name}")
+        own = labels.where(f"field_name = {literal(name)}").select("code_value", "code_label").toDF(name, f"_{name}")
         labelled = labelled.join(F.broadcast(own), name, "left") if small else lookup(labelled, own, [name])
     return derive(labelled, **{name: f"coalesce(_{name}, string({name}))" for name in fields}).select(*rows.columns)
 

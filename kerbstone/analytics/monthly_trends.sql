@@ -3,7 +3,8 @@ WITH months AS (
     SELECT f.police_force, range::DATE AS month_start, count(day) AS collisions, count(*) FILTER (is_severe) AS severe
     FROM (SELECT DISTINCT police_force FROM dated_collisions WHERE year(day) BETWEEN 2020 AND 2024) f
     CROSS JOIN range(DATE '2020-01-01', DATE '2025-01-01', INTERVAL 1 MONTH)
-    LEFT JOIN dated_collisions c ON c.police_force IS NOT DISTINCT FROM f.police_force AND date_trunc('month', day) = range
+    LEFT JOIN dated_collisions c
+        ON c.police_force IS NOT DISTINCT FROM f.police_force AND date_trunc('month', day) = range
     GROUP BY ALL
 )
 SELECT

@@ -60,7 +60,8 @@ def find_spikes(
         "collect_list(collisions) OVER (PARTITION BY police_force, dayofweek(day) ORDER BY unix_date(day) "
         f"RANGE BETWEEN {7 * weeks} PRECEDING AND 1 PRECEDING)"
     )
-    padded = derive(derive(daily, usual=earlier), usual=f"concat(array_repeat(0L, {weeks} - size(usual)), sort_array(usual))")
+    with_empty_days = f"concat(array_repeat(0L, {weeks} - size(usual)), sort_array(usual))"
+    padded = derive(derive(daily, usual=earlier), usual=with_empty_days)
     return (
         derive(padded, baseline=f"(usual[{(weeks - 1) // 2}] + usual[{weeks // 2}]) / 2")
         .where(f"day >= {first_day(years)} + {7 * weeks}")

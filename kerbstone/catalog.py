@@ -61,7 +61,8 @@ from kerbstone.quality.links import (
 )
 from kerbstone.quality.quarantine import quarantine_bad_rows
 from kerbstone.quality.validation import validate_processed
-from kerbstone.spatial.clusters import duplicate_report_groups, hotspot_clusters
+from kerbstone.spatial.clusters import hotspot_clusters
+from kerbstone.spatial.duplicates import duplicate_report_groups
 from kerbstone.spatial.grids import grid_hotspots, hotspot_significance, map_tile_counts
 from kerbstone.spatial.history import prior_collisions_nearby
 from kerbstone.spatial.zones import collision_zones

@@ -64,7 +64,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _inspect(spark: SparkSession, options: Namespace) -> int:
     """Check and profile a raw release, and write the reports."""
-    findings = inspect_release(_release(spark, options), options.out, row_cap=options.nrows, samples=options.emit_samples)
+    release = _release(spark, options)
+    findings = inspect_release(release, options.out, row_cap=options.nrows, samples=options.emit_samples)
     _show(findings.summary())
     return CHECK_FAILED if options.fail_on_issues and findings.issues() else OK
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone.deliveries.parsing import EXPECTED_NAMES, KEY_COMPLETE, Deliveries, quarantine_lines, typed_rows
 from kerbstone.functions.sql import first_that_applies, literal
 from kerbstone.operators.cleaning import keys_as_text, null_sentinels
-from kerbstone.operators.joins import find_hot_keys, lookup
 from kerbstone.operators.dedupe import first_per_key
+from kerbstone.operators.joins import find_hot_keys, lookup
 from kerbstone.operators.keys import repeated_keys
 from kerbstone.operators.reshape import aggregate, derive, union_all
 from kerbstone.plans.processed import OUTPUT_NAMES, clean_collisions
@@ -110,14 +110,14 @@ def _processed(sound: Release, raw: Release, spec: TableSpec) -> DataFrame:
 def _summary(status: DataFrame, stored: Release) -> DataFrame:
     marks = union_all(
         [
-            status,
+            status.select("delivery"),
             stored.collisions.selectExpr("delivery", "1 AS collision_rows"),
             stored.vehicles.selectExpr("delivery", "1 AS vehicle_rows"),
             stored.casualties.selectExpr("delivery", "1 AS casualty_rows", "vehicle_type AS typed_casualties"),
         ]
     )
     counted = ("collision_rows", "vehicle_rows", "casualty_rows", "typed_casualties")
-    counts = aggregate(marks.drop("status"), ["delivery"], **{name: f"count({name})" for name in counted})
+    counts = aggregate(marks, ["delivery"], **{name: f"count({name})" for name in counted})
     return derive(status.join(counts, "delivery"), **{name: f"IF(status = 'built', {name}, NULL)" for name in counted})
 
 

@@ -10,6 +10,7 @@ SELECT
     count(cell) - count(number) AS unparsable
 FROM (FROM release_tables, (FROM range_rules UNION ALL BY NAME SELECT 'speed_limit' AS column_name))
 LEFT JOIN (
-    SELECT table_name, bound_to AS column_name, cell, number FROM delivered_cells JOIN locate_input_files USING (file_id)
+    SELECT table_name, bound_to AS column_name, cell, number
+    FROM delivered_cells JOIN locate_input_files USING (file_id)
 ) USING (table_name, column_name)
 GROUP BY table_name, column_name

@@ -15,12 +15,14 @@ WITH files AS (
         max(number) FILTER (bound_to = 'latitude') AS latitude,
         max(number) FILTER (bound_to = 'longitude') AS longitude
     FROM files
-    JOIN (SELECT *, if(whole IN (-1, 97, 98, 99, 997, 998, 999), NULL, whole) AS code FROM delivered_cells) USING (file_id)
+    JOIN (SELECT *, if(whole IN (-1, 97, 98, 99, 997, 998, 999), NULL, whole) AS code FROM delivered_cells)
+        USING (file_id)
     GROUP BY ALL
 ), parents AS (
     FROM lines
     WHERE table_name = 'Collisions'
-        AND (latitude IS NULL OR longitude IS NULL OR (latitude BETWEEN 49.8 AND 60.9 AND longitude BETWEEN -8.7 AND 1.8))
+        AND (latitude IS NULL OR longitude IS NULL
+            OR (latitude BETWEEN 49.8 AND 60.9 AND longitude BETWEEN -8.7 AND 1.8))
 ), children AS (
     FROM lines
     WHERE table_name <> 'Collisions'

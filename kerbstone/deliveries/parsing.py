@@ -16,7 +16,6 @@ from kerbstone.operators.joins import lookup
 from kerbstone.operators.reshape import derive
 from kerbstone.preset import COLLISIONS, DELIVERY_FILES, DELIVERY_LINES, RELEASE_TABLES
 from kerbstone.rules import TableSpec
-from kerbstone.session import concurrently
 from kerbstone.sources.locate import choose_files
 from kerbstone.sources.parquet import publish, read_table
 from kerbstone.sources.workspace import cached, new_folder
@@ -122,12 +121,8 @@ def ingest_table(deliveries: Deliveries, spec: TableSpec, out_dir: str) -> DataF
     nothing is cleaned or deduplicated.
     """
     with cached(deliveries.bound_records(deliveries.headers([spec]), EXPECTED_NAMES)) as records:
-        stored, _ = concurrently(
-            records.sparkSession,
-            lambda: publish(typed_rows(records, spec, "file_id", "line_no"), out_dir, f"delivered_{spec.name}"),
-            lambda: quarantine_lines(records, out_dir),
-        )
-    return stored
+        quarantine_lines(records, out_dir)
+        return publish(typed_rows(records, spec, "file_id", "line_no"), out_dir, f"delivered_{spec.name}")
 
 
 def locate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:

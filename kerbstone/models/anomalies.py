@@ -39,7 +39,8 @@ def rank_unusual(vehicles: DataFrame, rules: Rules = ROAD_RULES, min_bits: float
     bands = {f"{name}_band": band for name, band in BANDS.items()}
     plausible = vehicles.where(f"NOT {any_of(rule.violated(types) for rule in rules.ranges)}")
     rows = checkpointed(derive(plausible.select(*shown), **bands))
-    odd = _score_profiles(aggregate(rows, list(bands), size="count(*)"), list(bands)).where(f"surprise_bits >= {min_bits}")
+    profiles = aggregate(rows, list(bands), size="count(*)")
+    odd = _score_profiles(profiles, list(bands)).where(f"surprise_bits >= {min_bits}")
     reported = lookup(rows, odd, list(bands), "inner").drop(*bands)
     return ranked(reported, [F.desc("surprise_bits"), ROW_ORDER], "unusual_rank")
 
@@ -52,7 +53,8 @@ def _score_profiles(profiles: DataFrame, bands: list[str]) -> DataFrame:
     )
     scored = derive(cells, bits=f"-log2({total} * {with_both} / ({with_a} * {with_b}))")
     names = [f"{a} and {b}" for a, b in combinations(BANDS, 2)]
-    return aggregate(scored, bands, oddest_pair=pick(names, "max(struct(bits, pair_no)).pair_no"), surprise_bits="max(bits)")
+    oddest = pick(names, "max(struct(bits, pair_no)).pair_no")
+    return aggregate(scored, bands, oddest_pair=oddest, surprise_bits="max(bits)")
 
 
 def unusual_vehicle_records(spark: SparkSession, data_dir: str) -> DataFrame:

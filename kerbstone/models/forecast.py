@@ -7,40 +7,37 @@ from kerbstone.operators.reshape import derive
 from kerbstone.plans.processed import read_clean_collisions
 from kerbstone.preset import RELEASE_YEARS
 
-# The weight of a year relative to the one after it.
-YEARLY_DECAY = 0.7
-
-# The collisions in a calendar month at which a force's own season counts as much as that of all forces.
+# The monthly collisions at which a force's own season counts as much as that of all forces.
 OWN_SEASON_COLLISIONS = 1_000
 
 
 def forecast_last_year(months: DataFrame, year: int) -> DataFrame:
     """Forecast one year of unbroken monthly counts from the years before it, as level times season.
 
-    Recent years weigh more. A small force borrows the season of all forces, as its own is mostly noise.
+    Both are medians over the years, so a lockdown or a reporting outage is not projected forward. A small force
+    borrows the season of all forces, as its own is mostly noise.
     """
-    force, month = "OVER (PARTITION BY police_force)", "OVER (PARTITION BY month)"
-    both = "OVER (PARTITION BY police_force, month)"
-    weighted = derive(
+
+    def usual(count: str, per: str) -> str:
+        return f"median(IF(year(month_start) < {year}, {count}, NULL)) OVER (PARTITION BY {per})"
+
+    totals = derive(
         months,
-        month="month(month_start)",
-        weight=f"IF(year(month_start) < {year}, pow({YEARLY_DECAY}, {year - 1} - year(month_start)), 0)",
-    )
-    learned = derive(
-        weighted,
         year_before="lag(collisions, 12) OVER (PARTITION BY police_force ORDER BY month_start)",
-        level=f"sum(weight * collisions) {force} / sum(weight) {force}",
-        own=f"sum(weight * collisions) {both} / sum(weight) {both}",
-        years=f"sum(weight) {both}",
-    ).where(f"year(month_start) = {year} AND level > 0")
-    blended = derive(
-        learned,
-        shared=f"level * sum(own) {month} / sum(level) {month}",
-        trust=f"level * years / (level * years + {OWN_SEASON_COLLISIONS})",
-    )
-    return blended.selectExpr(
-        "police_force", "month_start", "collisions AS actual", "year_before", "trust * own + (1 - trust) * shared AS forecast"
+        history=f"sum(IF(year(month_start) < {year}, collisions, 0)) OVER (PARTITION BY police_force)",
+        in_year="sum(collisions) OVER (PARTITION BY police_force, year(month_start))",
+        in_all_forces="sum(collisions) OVER (PARTITION BY month_start)",
     )
+    learned = derive(
+        totals,
+        level=f"{usual('in_year', 'police_force')} / 12",
+        own=usual("collisions", "police_force, month(month_start)"),
+        season=usual("in_all_forces", "police_force, month(month_start)"),
+    ).where(f"year(month_start) = {year} AND history > 0")
+    shared = "level * coalesce(try_divide(season, avg(season) OVER (PARTITION BY police_force)), 1)"
+    forecast = f"(level * own + {OWN_SEASON_COLLISIONS} * {shared}) / (level + {OWN_SEASON_COLLISIONS})"
+    columns = ["police_force", "month_start", "collisions AS actual", "year_before"]
+    return learned.selectExpr(*columns, f"{forecast} AS forecast")
 
 
 def monthly_forecast(spark: SparkSession, data_dir: str, years: range = RELEASE_YEARS) -> DataFrame:

@@ -27,7 +27,7 @@ _MAX_NEWTON_STEPS = 100
 
 def with_traits(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
     """Add ``traits``: one ``name=value`` text per feature, given as SQL. Unknown is a value of its own."""
-    traits = [f"concat({literal(f'{name}=')}, coalesce(string({value}), 'unknown'))" for name, value in features.items()]
+    traits = [f"concat({literal(f'{name}=')}, coalesce(string({sql}), 'unknown'))" for name, sql in features.items()]
     return derive(rows, traits=f"array({', '.join(traits)})")
 
 

@@ -1,6 +1,5 @@
 """How likely a collision or an injury is to be severe. Models learn from earlier years only."""
 
-import math
 from collections.abc import Mapping
 
 import numpy as np
@@ -117,7 +116,7 @@ def estimate_odds_ratios(collisions: DataFrame, terms: Mapping[str, str] = RISK_
 
     The terms must take few values: Spark counts the outcomes per combination, which is all that the fit needs.
     """
-    rows = labelled(collisions).selectExpr("is_severe", *(f"double({value}) AS {name}" for name, value in terms.items()))
+    rows = labelled(collisions).selectExpr("is_severe", *(f"double({sql}) AS {name}" for name, sql in terms.items()))
     counts = aggregate(rows.dropna(), list(terms), severe="count_if(is_severe)", slight="count_if(NOT is_severe)")
     cells = np.array(sorted(counts.collect()), float).reshape(-1, len(terms) + 2)
     coefficients = maximum_likelihood(cells[:, :-2], cells[:, -2], cells[:, -1])
@@ -132,15 +131,19 @@ def backtest(collisions: DataFrame, years: range = RELEASE_YEARS) -> DataFrame:
     patterns = count_patterns(counted, COLLISION_FEATURES, ["collision_year", "is_severe"])
     totals = aggregate(patterns, ["collision_year", "is_severe"], rows="sum(weight)").collect()
 
-    def outcomes(span: range) -> list[int]:
-        return [sum(rows for year, label, rows in totals if year in span and label == severe) for severe in (False, True)]
+    def outcomes(span: range) -> np.ndarray:
+        """The slight and the severe rows of some years."""
+        counts = np.zeros(2, int)
+        for year, is_severe, rows in totals:
+            counts[int(is_severe)] += rows if year in span else 0
+        return counts
 
     def test(year: int) -> tuple:
         past, present = range(years[0], year), range(year, year + 1)
         learned, met = outcomes(past), outcomes(present)
-        if not all(learned + met):
+        if not (learned.all() and met.all()):
             return year, sum(learned), sum(met), None, None, None
-        baseline = -sum(rows * math.log(seen / sum(learned)) for rows, seen in zip(met, learned, strict=True)) / sum(met)
+        baseline = -met @ np.log(learned / sum(learned)) / sum(met)
         model = fit_logistic(patterns.where(in_years("collision_year", past)), "is_severe")
         scored = with_probability(patterns.where(in_years("collision_year", present)), model, "chance")
         return year, sum(learned), sum(met), baseline, *_log_loss_and_auc(scored)

@@ -48,13 +48,12 @@ def follow_topics(collisions: DataFrame, topics: int = TOPICS, seed: int = 0) ->
         return small_table(collisions.sparkSession, [], TOPICS_SCHEMA)
 
     counted = counter.transform(notes)
-    model = LDA(k=topics, seed=seed, maxIter=TRAINING_STEPS, subsamplingRate=SHARE_PER_STEP, learningOffset=2).fit(counted)
-    parts = (
-        model.transform(counted)
-        .select("month", vector_to_array("topicDistribution").alias("mix"))
-        .selectExpr("month", "array_position(mix, array_max(mix)) - 1 AS main", "posexplode_outer(mix) AS (topic, part)")
-        .where("part > 0")
-    )
+    trainer = LDA(k=topics, seed=seed, maxIter=TRAINING_STEPS, subsamplingRate=SHARE_PER_STEP, learningOffset=2)
+    model = trainer.fit(counted)
+    mixes = model.transform(counted).select("month", vector_to_array("topicDistribution").alias("mix"))
+    parts = mixes.selectExpr(
+        "month", "array_position(mix, array_max(mix)) - 1 AS main", "posexplode_outer(mix) AS (topic, part)"
+    ).where("part > 0")
     return aggregate(parts, ["month", "topic"], notes="count_if(topic = main)", topic_share="avg(part)").selectExpr(
         "date(month) AS month_start",
         "topic + 1L AS topic_id",

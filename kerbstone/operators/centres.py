@@ -14,8 +14,12 @@ MAX_STEPS = 300
 
 def with_nearest_centre(rows: DataFrame, columns: Sequence[str], centres: np.ndarray) -> DataFrame:
     """Add ``centre_no``, from 0, of the nearest centre, and the ``squared_distance`` to it."""
-    gaps = [[f"({name} - {literal(float(at))})" for name, at in zip(columns, centre, strict=True)] for centre in centres]
-    distances = ", ".join(" + ".join(f"{gap} * {gap}" for gap in centre) for centre in gaps)
+
+    def distance(centre: list[float]) -> str:
+        gaps = [f"({name} - {literal(value)})" for name, value in zip(columns, centre, strict=True)]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    distances = ", ".join(map(distance, centres.tolist()))
     return derive(rows, _distances=f"array({distances})").selectExpr(
         "* EXCEPT (_distances)",
         "int(array_position(_distances, array_min(_distances))) - 1 AS centre_no",
@@ -26,11 +30,11 @@ def with_nearest_centre(rows: DataFrame, columns: Sequence[str], centres: np.nda
 def place_centres(points: np.ndarray, weights: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
     """Up to ``count`` centres for distinct weighted points: the best of several k-means++ runs."""
     generator = np.random.default_rng(seed)
-    runs = [settle(points, weights, _spread_out(points, weights, count, generator)) for _ in range(RESTARTS)]
+    runs = [_settle(points, weights, _spread_out(points, weights, count, generator)) for _ in range(RESTARTS)]
     return min(runs, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
 
 
-def settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Move centres to the mean of their points until none moves."""
     for _ in range(MAX_STEPS):
         nearest = _squared_distances(points, centres).argmin(axis=1)

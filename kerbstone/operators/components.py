@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.reshape import aggregate
-from kerbstone.sources.workspace import checkpointed
+from kerbstone.sources.parquet import publish
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,27 +14,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     share of the nodes whatever the shape of the graph, so even a long chain needs only logarithmically many
     passes, each on fewer edges. No component is ever gathered in one place.
     """
-    both_ways = edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)")
-    remaining = checkpointed(both_ways.distinct())
+    remaining = _stored(edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct())
     merges = []
     while not remaining.isEmpty():
-        priority = f"xxhash64({len(merges)}, {{}})".format
-        leader = f"IF(min({priority('b')}) < {priority('a')}, min_by(b, {priority('b')}), a)"
-        leaders = checkpointed(aggregate(remaining, ["a"], leader=leader).toDF("node", "leader"))
-        merges.append(leaders)
-        remaining = checkpointed(_contract(remaining, leaders))
+        merges.append(_stored(_leaders(remaining, seed=len(merges))))
+        remaining = _stored(_contracted(remaining, merges[-1]))
     if not merges:
         return remaining.toDF("node", "component")
 
     roots = merges.pop()
     for leaders in reversed(merges):
-        later = roots.toDF("leader", "root")
-        roots = leaders.join(later, "leader", "left").selectExpr("node", "coalesce(root, leader) AS leader")
-    roots = checkpointed(roots) if merges else roots
+        followed = leaders.join(roots.toDF("leader", "root"), "leader", "left")
+        roots = followed.selectExpr("node", "coalesce(root, leader) AS leader")
+    roots = _stored(roots) if merges else roots
     smallest = aggregate(roots, ["leader"], component="min(node)")
     return lookup(roots, smallest, ["leader"], spread_by=["node"]).select("node", "component")
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _stored(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a table. A checkpoint would carry a size estimate that is cubed in every pass."""
+    return publish(rows, None, "graph")
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    own, theirs = f"xxhash64({seed}, a)", f"xxhash64({seed}, b)"
+    return aggregate(edges, ["a"], leader=f"IF(min({theirs}) < {own}, min_by(b, {theirs}), a)").toDF("node", "leader")
+
+
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     renamed = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
     return renamed.where("new_a != new_b").selectExpr("new_a AS a", "new_b AS b").distinct()

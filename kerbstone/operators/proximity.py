@@ -1,4 +1,4 @@
-"""Distance joins between points with whole-metre coordinates ``x`` and ``y``."""
+"""Distance joins between points with whole-metre coordinates ``x`` and ``y``, and chains of near points."""
 
 import math
 from collections.abc import Sequence
@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame
 
 from kerbstone.functions.sql import identifiers, rows_of
 from kerbstone.functions.values import floor_div
+from kerbstone.operators.components import connected_components
 from kerbstone.operators.joins import HotKeys, lookup
 from kerbstone.operators.reshape import derive
 
 BLOCK = ("block_x", "block_y")
 
+# The steps from a cell to itself and its eight neighbours.
+AROUND = tuple((right, up) for right in (-1, 0, 1) for up in (-1, 0, 1))
 
-def clique_side(reach: int) -> int:
-    """The side of the largest grid cell in which any two points are within reach of each other."""
-    return math.isqrt(reach * reach // 2) + 1
+# For ``hot``, where a block or a label is known to hold a modest number of points.
+NONE_HOT: HotKeys = {}
 
 
 def in_own_block(points: DataFrame, reach: int) -> DataFrame:
@@ -36,11 +38,23 @@ def near_pairs(
     """Each point with every other within reach, as the struct ``near``, and their ``squared_distance``.
 
     Collapse rows that share a point before calling this. The grid then bounds a point's partners by the area
-    of a circle, however many rows there are. Crowded blocks are sliced over tasks, unless ``hot`` is empty.
+    of a circle, however many rows there are. Crowded blocks are sliced over several tasks.
     """
     keys = [*same, *BLOCK]
     visitors = in_reached_blocks(others, reach).selectExpr(*keys, f"struct({identifiers(others.columns)}) AS near")
-    residents = in_own_block(points, reach)
-    candidates = lookup(residents, visitors, keys, "inner", hot=hot, spread_by=["x", "y"]).drop(*BLOCK)
+    candidates = lookup(in_own_block(points, reach), visitors, keys, "inner", hot=hot, spread_by=["x", "y"])
     distance = "(x - near.x) * (x - near.x) + (y - near.y) * (y - near.y)"
-    return derive(candidates, squared_distance=distance).where(f"squared_distance <= {reach * reach}")
+    return derive(candidates.drop(*BLOCK), squared_distance=distance).where(f"squared_distance <= {reach * reach}")
+
+
+def same_cell(reach: int, same: Sequence[str] = ()) -> str:
+    """A SQL ``PARTITION BY`` for the largest grid cells in which any two points are within reach."""
+    side = math.isqrt(reach * reach // 2) + 1
+    return f"PARTITION BY {', '.join([*same, floor_div('x', side), floor_div('y', side)])}"
+
+
+def with_chains(points: DataFrame, pairs: DataFrame, label: str, hot: HotKeys | None = None) -> DataFrame:
+    """Replace each point's ``label`` by the lowest one that a chain of near pairs connects it to."""
+    lowest = connected_components(pairs.selectExpr(f"{label} AS a", f"near.{label} AS b")).toDF(label, "_lowest")
+    matched = lookup(points, lowest, [label], hot=hot, spread_by=["x", "y"])
+    return derive(matched, **{label: f"coalesce(_lowest, {label})"}).drop("_lowest")

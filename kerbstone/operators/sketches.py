@@ -22,8 +22,15 @@ _TRACKED_VALUES = 10_000
 _WORDS_PER_BLOCK = 8
 _KEYS_PER_BLOCK = 24
 
-# A block takes under 100 bytes, so this bounds a broadcast filter at about 200 MB.
-MAX_BROADCAST_BLOCKS = 2_000_000
+# A block takes under 100 bytes, so this bounds a broadcast filter at 100 MB.
+MAX_BROADCAST_BLOCKS = 1_000_000
+
+# One task merges the sketches of all the others, so their number is bounded.
+MAX_PARTIAL_SKETCHES = 8_192
+
+
+def _summarise(rows: DataFrame, measures: dict[str, str]) -> DataFrame:
+    return aggregate(rows.coalesce(MAX_PARTIAL_SKETCHES), [], **measures)
 
 
 def distinct_sketch(column: str) -> str:
@@ -43,7 +50,7 @@ def estimate_profile(rows: DataFrame) -> DataFrame:
         for number, name in enumerate(columns)
     ]
     names = ("column_name", "non_null", "null_count", "approx_distinct")
-    return aggregate(rows, [], **measures).selectExpr(rows_of(per_column, *names))
+    return _summarise(rows, measures).selectExpr(rows_of(per_column, *names))
 
 
 def estimate_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
@@ -59,7 +66,7 @@ def estimate_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequen
         for place, percent in enumerate(percents)
     ]
     names = ("column_name", "percent", "value_count", "estimate")
-    return aggregate(rows, [], **measures).selectExpr(rows_of(estimates, *names))
+    return _summarise(rows, measures).selectExpr(rows_of(estimates, *names))
 
 
 def estimate_heavy_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
@@ -74,7 +81,7 @@ def estimate_heavy_values(rows: DataFrame, columns: Sequence[str], min_share: fl
         )
     per_column = [(literal(name), f"top_{number}", f"count_{number}") for number, name in enumerate(columns)]
     return (
-        aggregate(rows, [], **measures)
+        _summarise(rows, measures)
         .selectExpr(rows_of(per_column, "column_name", "top", "non_null"))
         .selectExpr("column_name", "inline(top) AS (value_text, approx_count)", "non_null")
         .where(f"approx_count >= {literal(min_share)} * non_null")

@@ -80,8 +80,9 @@ def key_metrics(release: Release) -> DataFrame:
 
     stacked = union_all(parts)
     sums = {name: f"sum({name})" for name in stacked.columns if name not in COLLISIONS.key}
-    cells = [(literal(spec.name), literal(metric), f"coalesce({total}, 0)") for (spec, metric), total in metrics.items()]
-    return aggregate(stacked, COLLISIONS.key, **sums).selectExpr(rows_of(cells, "table_name", "metric", "metric_value"))
+    cells = [(literal(spec.name), literal(name), f"coalesce({total}, 0)") for (spec, name), total in metrics.items()]
+    by_collision = aggregate(stacked, COLLISIONS.key, **sums)
+    return by_collision.selectExpr(rows_of(cells, "table_name", "metric", "metric_value"))
 
 
 def issues_among(metrics: DataFrame) -> DataFrame:

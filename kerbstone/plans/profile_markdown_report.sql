@@ -5,7 +5,8 @@ WITH lines(section, place, line_text) AS (
     FROM release_tables JOIN inspection_metrics r USING (table_name) JOIN inspection_metrics c USING (table_name)
     WHERE r.metric = 'rows' AND c.metric = 'columns'
     UNION ALL
-    SELECT 'years', table_no, concat('- **', table_name, '**: ', string_agg(collision_year, ', ' ORDER BY collision_year))
+    SELECT 'years', table_no,
+        concat('- **', table_name, '**: ', string_agg(collision_year, ', ' ORDER BY collision_year))
     FROM release_tables LEFT JOIN year_coverage USING (table_name)
     WHERE table_name <> 'Casualties'
     GROUP BY table_no, table_name

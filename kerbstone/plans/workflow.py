@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbstone.operators.reshape import stack_tables
+from kerbstone.operators.reshape import aggregate, stack_tables
 from kerbstone.plans.figures import column_profiles
 from kerbstone.plans.inspection import PROFILE_CSV, read_profile, write_profile
 from kerbstone.plans.processed import OUTPUT_NAMES, write_processed
@@ -12,7 +12,7 @@ from kerbstone.preset import RELEASE_TABLES
 from kerbstone.release import Release
 from kerbstone.sources.files import Folder, unglobbed
 from kerbstone.sources.journal import Journal
-from kerbstone.sources.workspace import new_folder
+from kerbstone.sources.workspace import new_folder, small_table
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +22,8 @@ _TABLE_STAGES = {name: spec for spec, name in OUTPUT_NAMES.items()}
 # The stages in order, each with the output that it leaves.
 STAGES = {PROFILE_STAGE: PROFILE_CSV} | {name: f"{name}.parquet" for name in _TABLE_STAGES}
 
+_STATUS_SCHEMA = "stage_no bigint, finished_in_run bigint, row_count bigint"
+
 
 class Workflow:
     """The stages of one release in one output folder.
@@ -61,12 +63,13 @@ class Workflow:
 
     def status(self) -> DataFrame:
         """One row per stage with the run that finished it and the rows of its output; both null if unfinished."""
-        spark, finished = self._release.spark, self.finished()
+        finished = self.finished()
 
         def describe(number: int, stage: str) -> DataFrame:
-            counted = self._read(stage).selectExpr("count(*) AS n") if stage in finished else spark.sql("SELECT NULL AS n")
-            run = finished.get(stage, "NULL")
-            return counted.selectExpr(f"{number}L AS stage_no", f"bigint({run}) AS finished_in_run", "bigint(n) AS row_count")
+            if stage not in finished:
+                return small_table(self._release.spark, [(number, None, None)], _STATUS_SCHEMA)
+            known = {"stage_no": f"{number}L", "finished_in_run": f"{finished[stage]}L"}
+            return aggregate(self._read(stage), [], **known, row_count="count(*)")
 
         return stack_tables({stage: describe(number, stage) for number, stage in enumerate(STAGES, 1)}, "stage")
 
@@ -79,7 +82,7 @@ class Workflow:
     def _read(self, stage: str) -> DataFrame:
         if stage == PROFILE_STAGE:
             return read_profile(self._release.spark, self._folder)
-        return self._release.spark.read.schema("source_row bigint").parquet(unglobbed(self._folder / STAGES[stage]))
+        return self._release.spark.read.parquet(unglobbed(self._folder / STAGES[stage]))
 
     def _inputs(self) -> list[list]:
         paths = [self._release.paths.get(spec.name.lower()) for spec in RELEASE_TABLES]

@@ -5,7 +5,8 @@ WITH checks(source_row, check_name, collision_index, recorded, expected) AS (
     SELECT source_row, 'weekday', collision_index, day_of_week::VARCHAR, (dayofweek(day) + 1)::VARCHAR
     FROM dated_collisions
     UNION ALL
-    SELECT source_row, 'index', collision_index, collision_index, collision_year || collision_ref_no FROM dated_collisions
+    SELECT source_row, 'index', collision_index, collision_index, collision_year || collision_ref_no
+    FROM dated_collisions
     UNION ALL
     SELECT source_row, 'severity', collision_index, collision_severity::VARCHAR, (
         SELECT min(casualty_severity)::VARCHAR

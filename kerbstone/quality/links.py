@@ -58,7 +58,8 @@ def suggest_key_repairs(release: Release) -> DataFrame:
         COLLISIONS.key, reports=release.collisions, vehicle_rows=release.vehicles, casualty_rows=release.casualties
     )
     keys = checkpointed(derive(holders, spelling=tidy_code("collision_index")))
-    candidates = aggregate(keys.where("reports > 0"), ["spelling"], repaired_index="min(collision_index)", size="count(*)")
+    known = keys.where("reports > 0")
+    candidates = aggregate(known, ["spelling"], repaired_index="min(collision_index)", size="count(*)")
     return (
         keys.where("reports = 0")
         .join(candidates.where("size = 1"), "spelling")

@@ -20,7 +20,8 @@ WITH parents AS (
         WHEN collision_index IS NULL OR vehicle_reference IS NULL OR casualty_reference IS NULL THEN 'null_key'
         WHEN NOT EXISTS (
             FROM children v
-            WHERE v.defect IS NULL AND v.collision_index = p.collision_index AND v.vehicle_reference = p.vehicle_reference
+            WHERE v.defect IS NULL AND v.collision_index = p.collision_index
+                AND v.vehicle_reference = p.vehicle_reference
         ) THEN 'no_parent'
     END AS defect
     FROM casualties_nulled p

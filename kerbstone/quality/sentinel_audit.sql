@@ -9,7 +9,8 @@ WITH cells AS (
     SELECT 'Casualties', *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM casualties) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), totals AS (
-    SELECT table_name, column_name, count(*) AS table_rows, count(*) - count(cell) AS nulls_before FROM cells GROUP BY ALL
+    SELECT table_name, column_name, count(*) AS table_rows, count(*) - count(cell) AS nulls_before
+    FROM cells GROUP BY ALL
 )
 SELECT
     table_name,

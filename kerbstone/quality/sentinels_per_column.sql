@@ -12,6 +12,7 @@ WITH cleaned AS (
     FROM vehicles
 )
 SELECT *, len(list_filter(
-    [vehicle_reference, engine_capacity_cc, age_of_driver, vehicle_type], lambda code: code IN (97, 98, 99, 997, 998, 999)
+    [vehicle_reference, engine_capacity_cc, age_of_driver, vehicle_type],
+    lambda code: code IN (97, 98, 99, 997, 998, 999)
 )) AS rescued_cells
 FROM cleaned

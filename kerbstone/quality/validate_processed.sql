@@ -16,7 +16,8 @@ WITH flags AS (
             OR collision_year_y NOT BETWEEN 2010 AND 2100 OR age_of_driver NOT BETWEEN 0 AND 110
             OR age_of_vehicle NOT BETWEEN 0 AND 80 OR engine_capacity_cc NOT BETWEEN 0 AND 12000) AS out_of_range,
         collision_severity NOT BETWEEN 1 AND 3 AS bad_severity,
-        NOT EXISTS (FROM collisions_clean c WHERE c.collision_index IS NOT DISTINCT FROM v.collision_index) AS no_collision,
+        NOT EXISTS (FROM collisions_clean c WHERE c.collision_index IS NOT DISTINCT FROM v.collision_index)
+            AS no_collision,
         collision_year_x <> collision_year_y AS year_conflict
     FROM vehicles_enriched v
     UNION ALL BY NAME
@@ -26,7 +27,8 @@ WITH flags AS (
         count(*) OVER (PARTITION BY collision_index, vehicle_reference, casualty_reference) > 1 AS repeated_key,
         (abs(latitude) > 90 OR abs(longitude) > 180 OR collision_year NOT BETWEEN 2010 AND 2100) AS out_of_range,
         collision_severity NOT BETWEEN 1 AND 3 AS bad_severity,
-        NOT EXISTS (FROM collisions_clean c WHERE c.collision_index IS NOT DISTINCT FROM p.collision_index) AS no_collision,
+        NOT EXISTS (FROM collisions_clean c WHERE c.collision_index IS NOT DISTINCT FROM p.collision_index)
+            AS no_collision,
         NOT EXISTS (
             FROM vehicles_enriched v
             WHERE v.collision_index IS NOT DISTINCT FROM p.collision_index
@@ -43,5 +45,6 @@ WITH flags AS (
 )
 SELECT output_name, check_name, count(*) FILTER (offends) AS failures, failures = 0 AS passed
 FROM checks
-LEFT JOIN (FROM flags UNPIVOT (offends FOR check_name IN (COLUMNS(* EXCLUDE output_name)))) USING (output_name, check_name)
+LEFT JOIN (FROM flags UNPIVOT (offends FOR check_name IN (COLUMNS(* EXCLUDE output_name))))
+    USING (output_name, check_name)
 GROUP BY output_name, check_name

@@ -12,7 +12,7 @@ from kerbstone.preset import COLLISIONS, RELEASE_TABLES, ROAD_RULES, TEXT_IDENTI
 from kerbstone.rules import Rules, TableSpec
 from kerbstone.session import map_concurrently
 from kerbstone.sources.csv_files import CsvFormat, read_csv
-from kerbstone.sources.files import Folder
+from kerbstone.sources.files import Folder, unglobbed
 from kerbstone.sources.locate import locate_tables
 from kerbstone.sources.parquet import publish, read_table, table_path
 from kerbstone.sources.workspace import cached, new_folder
@@ -38,7 +38,7 @@ class Release:
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str, rules: Rules = ROAD_RULES) -> "Release":
-        """The raw tables stored as Parquet in a folder."""
+        """The raw tables stored as Parquet in a folder, with their declared columns."""
         paths = {spec.name.lower(): table_path(data_dir, spec.name) for spec in RELEASE_TABLES}
         tables = [read_table(spark, data_dir, spec) for spec in RELEASE_TABLES]
         return cls(*tables, rules, {"data_root": data_dir, **paths})
@@ -59,10 +59,12 @@ class Release:
     def open(
         cls, spark: SparkSession, data_dir: str, csv: CsvFormat = CsvFormat(), rules: Rules = ROAD_RULES
     ) -> "Release":
-        """The raw tables of a folder: as Parquet if it has them, else as CSV."""
-        if Folder(spark, table_path(data_dir, COLLISIONS.name)).exists():
-            return cls.from_parquet(spark, data_dir, rules)
-        return cls.from_csv(spark, data_dir, csv, rules)
+        """The raw tables of a folder with whatever columns they have: as Parquet if it has them, else as CSV."""
+        if not Folder(spark, table_path(data_dir, COLLISIONS.name)).exists():
+            return cls.from_csv(spark, data_dir, csv, rules)
+        paths = {spec.name.lower(): table_path(data_dir, spec.name) for spec in RELEASE_TABLES}
+        tables = map_concurrently(spark, lambda path: spark.read.parquet(unglobbed(path)), paths.values())
+        return cls(*tables, rules, {"data_root": data_dir, **paths})
 
     def __getitem__(self, spec: TableSpec) -> DataFrame:
         return getattr(self, spec.name.lower())

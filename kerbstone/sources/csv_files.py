@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from kerbstone.functions.csv_text import BYTE_ORDER_MARK, MISSING_MARKERS
 from kerbstone.functions.sql import quoted
 from kerbstone.functions.values import narrowest_type, parse_as, unless_in
-from kerbstone.operators.reshape import aggregate, melt
+from kerbstone.operators.reshape import aggregate, derive, melt
 from kerbstone.rules import ROW_ORDER, ColumnTypes
 from kerbstone.sources.files import Folder, unglobbed
 from kerbstone.sources.workspace import new_folder, small_table
@@ -73,7 +73,7 @@ def read_csv(
     )
     known = {**({} if csv.infer_types else types), **dict.fromkeys(identifiers, "string"), ROW_ORDER: "bigint"}
     known |= infer_types(cells, [name for name in names if name not in known])
-    return cells.selectExpr(*(f"{parse_as(quoted(name), known[name])} AS {quoted(name)}" for name in names))
+    return derive(cells, **{name: parse_as(quoted(name), known[name], infinite=True) for name in names})
 
 
 def infer_types(cells: DataFrame, columns: Sequence[str]) -> dict[str, str]:

@@ -13,7 +13,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """A stored table, with its declared columns."""
+    """A stored table, with its declared columns. One that the files lack is null."""
     return spark.read.schema(spec.schema).parquet(unglobbed(table_path(data_dir, spec.name)))
 
 

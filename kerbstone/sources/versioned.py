@@ -11,8 +11,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kerbstone.operators.joins import join_on
 from kerbstone.operators.dedupe import first_per_key
+from kerbstone.operators.joins import join_on
 from kerbstone.operators.reshape import union_all
 from kerbstone.sources.files import Folder, unglobbed
 from kerbstone.sources.journal import Journal
@@ -142,7 +142,7 @@ class PartitionedTable(_VersionedTable):
         """Make the listed partitions hold exactly their share of the rows, all in one step."""
         if not values:
             return
-        name = self._write(rows.where(rows[self.column].isin(*values)).hint("rebalance", self.column), self.column)
+        name = self._write(rows.where(rows[self.column].isin(*values)), self.column)
         earlier = self._partitions(self._current()["folders"]) if self.exists() else {}
         folders = [folder for value, folder in earlier.items() if value not in values]
         folders += [f"{name}/{partition}" for partition in self._folder.names(name)]

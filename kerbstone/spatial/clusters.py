@@ -1,102 +1,59 @@
-"""Groups of collisions that are linked by chains of near neighbours.
+"""Dense clusters of collisions, by exact DBSCAN.
 
-Rows that share a point count as one. Points are then put in cells so small that everything in a cell is
-linked anyway, and only links between cells enter the graph, a fixed number per cell at most.
+Rows that share a point count as one weighted point. Core points are put in cells so small that a cell is
+connected anyway, and only links between cells enter the graph, a fixed number per cell at most.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbstone.functions.dates import minute_of_day, valid_date
-from kerbstone.functions.values import floor_div
-from kerbstone.operators.components import connected_components
 from kerbstone.operators.joins import lookup
-from kerbstone.operators.proximity import clique_side, near_pairs
-from kerbstone.operators.reshape import aggregate, derive
+from kerbstone.operators.proximity import NONE_HOT, near_pairs, same_cell, with_chains
+from kerbstone.operators.reshape import aggregate, derive, union_all
 from kerbstone.plans.processed import read_clean_collisions
 from kerbstone.preset import COLLISIONS
 from kerbstone.rules import ROW_ORDER
 from kerbstone.sources.workspace import checkpointed
 
-CLUSTER_METRES = 30
+REACH_METRES = 30
 CORE_NEIGHBOURS = 5
-SAME_EVENT_METRES = 100
-SAME_EVENT_MINUTES = 30
-
-_POINT = ("x", "y")
-
-
-def _cell_name(reach: int, within: Sequence[str] = ()) -> str:
-    """SQL naming a point's cell after the lowest ``first_row`` in it."""
-    cell = [*within, *(floor_div(axis, clique_side(reach)) for axis in _POINT)]
-    return f"min(first_row) OVER (PARTITION BY {', '.join(cell)})"
 
+_POINT = ["x", "y"]
 
-def _with_group(points: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``group_id``: the lowest cell name that a point's ``cell`` is connected to."""
-    components = connected_components(links.selectExpr("cell AS a", "near.cell AS b")).toDF("cell", "component")
-    return derive(points.join(components, "cell", "left"), group_id="coalesce(component, cell)")
 
-
-def find_clusters(collisions: DataFrame, reach: int = CLUSTER_METRES, min_neighbours: int = CORE_NEIGHBOURS) -> DataFrame:
-    """Exact DBSCAN: each placed collision as a core, border or noise point, with its cluster.
+def find_clusters(collisions: DataFrame, reach: int = REACH_METRES, min_neighbours: int = CORE_NEIGHBOURS) -> DataFrame:
+    """Each placed collision as a core, border or noise point, with its neighbours, itself included.
 
     A cluster is named after its first core row. A border row joins its nearest core row, the first on a tie.
     """
-    rows = collisions.selectExpr(ROW_ORDER, *COLLISIONS.key, "easting AS x", "northing AS y").dropna(subset=list(_POINT))
+    rows = derive(collisions, x="easting", y="northing").dropna(subset=_POINT)
     points = aggregate(rows, _POINT, size="count(*)", first_row=f"min({ROW_ORDER})")
-    counted = aggregate(
-        near_pairs(points, points.drop("first_row"), reach, hot={}), [*_POINT, "first_row"], neighbours="sum(near.size)"
-    )
-    accompanied = derive(counted, core=f"neighbours >= {min_neighbours}").where("core OR neighbours > 1")
-    accompanied = checkpointed(derive(accompanied, cell=_cell_name(reach, within=["core"])))
-    cores, others = accompanied.where("core"), accompanied.where("NOT core").drop("cell")
-
-    anchors = aggregate(
-        near_pairs(others, cores, reach, hot={}), _POINT, cell="min_by(near.cell, struct(squared_distance, near.first_row))"
-    )
-    attached = derive(others.join(anchors, list(_POINT), "left"), border="cell IS NOT NULL", cell="coalesce(cell, first_row)")
-    links = near_pairs(cores, cores, reach, hot={}).where("cell < near.cell")
-    return lookup(rows, _with_group(cores.unionByName(attached, allowMissingColumns=True), links), _POINT).selectExpr(
+    pairs = near_pairs(points, points, reach, hot=NONE_HOT)
+    counted = aggregate(pairs, [*_POINT, "first_row"], neighbours="sum(near.size)")
+
+    # Most points stand alone, and those need no further work.
+    counted = checkpointed(counted.where(f"neighbours >= {min(2, min_neighbours)}"))
+    is_core = f"neighbours >= {min_neighbours}"
+    members = _cluster_members(counted.where(is_core), counted.where(f"NOT {is_core}"), reach)
+    return lookup(rows, counted.join(members, _POINT, "left"), _POINT).selectExpr(
         ROW_ORDER,
         *COLLISIONS.key,
         "coalesce(neighbours, 1) AS neighbours",
-        "CASE WHEN core THEN 'core' WHEN border THEN 'border' ELSE 'noise' END AS point_kind",
-        "IF(core OR border, group_id, NULL) AS cluster_id",
+        f"CASE WHEN {is_core} THEN 'core' WHEN cluster_id IS NOT NULL THEN 'border' ELSE 'noise' END AS point_kind",
+        "cluster_id",
     )
 
 
-def group_reports(collisions: DataFrame, reach: int = SAME_EVENT_METRES, minutes: int = SAME_EVENT_MINUTES) -> DataFrame:
-    """Reports of one force that are chained together in place and time, in groups of two or more.
-
-    Time is cut into spans within which any two reports are close enough. Across neighbouring spans only the
-    last and the first minute at a point matter.
-    """
-    minute = f"1440L * unix_date({valid_date('collision_date')}) + {minute_of_day('collision_time')}"
-    timed = collisions.selectExpr(
-        ROW_ORDER, *COLLISIONS.key, "police_force", "easting AS x", "northing AS y", f"{minute} AS minute"
-    ).dropna(subset=["police_force", *_POINT, "minute"])
-    rows = derive(timed, span=floor_div("minute", minutes + 1))
-    setting = ["police_force", "span"]
-    sites = aggregate(
-        rows, [*setting, *_POINT], size="count(*)", first_row=f"min({ROW_ORDER})", start="min(minute)", end="max(minute)"
+def _cluster_members(cores: DataFrame, others: DataFrame, reach: int) -> DataFrame:
+    cores = checkpointed(derive(cores, cluster_id=f"min(first_row) OVER ({same_cell(reach)})"))
+    borders = aggregate(
+        near_pairs(others, cores, reach, hot=NONE_HOT),
+        _POINT,
+        cluster_id="min_by(near.cluster_id, struct(squared_distance, near.first_row))",
     )
-    sites = checkpointed(derive(sites, cell=_cell_name(reach, within=setting)))
-
-    now_and_next = derive(sites, span="explode(array(span, span + 1))").drop("size", "first_row", "start")
-    links = near_pairs(sites, now_and_next, reach, same=setting).where(f"cell != near.cell AND start - near.end <= {minutes}")
-    grouped = checkpointed(_with_group(sites, links).select(*setting, *_POINT, "size", "first_row", "group_id"))
-    sizes = aggregate(grouped, ["group_id"], group_size="sum(size)").where("group_size > 1")
-    members = lookup(grouped, sizes, ["group_id"], "inner", spread_by=["first_row"])
-    return lookup(rows, members, [*setting, *_POINT], "inner").select(ROW_ORDER, *COLLISIONS.key, "group_id", "group_size")
+    links = near_pairs(cores, cores, reach, hot=NONE_HOT).where("cluster_id < near.cluster_id")
+    return with_chains(union_all([cores.select(*borders.columns), borders]), links, "cluster_id", NONE_HOT)
 
 
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group collisions into dense clusters of any shape, to find dangerous junctions and stretches."""
     return find_clusters(read_clean_collisions(spark, data_dir))
-
-
-def duplicate_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find collisions that were probably reported under several keys. ``group_id`` is the report to keep."""
-    return group_reports(read_clean_collisions(spark, data_dir))

@@ -9,6 +9,7 @@ from kerbstone.functions.dates import in_years
 from kerbstone.functions.sql import literal, rows_of
 from kerbstone.functions.values import floor_div
 from kerbstone.operators.dedupe import top_per_key
+from kerbstone.operators.proximity import AROUND
 from kerbstone.operators.reshape import aggregate, derive
 from kerbstone.operators.statistics import Z_95
 from kerbstone.plans.processed import read_clean_collisions
@@ -57,9 +58,7 @@ def worst_cells(
 def score_cells(collisions: DataFrame, metres: int = SIGNIFICANCE_CELL_METRES, threshold: float = Z_95) -> DataFrame:
     """The Getis-Ord Gi* score of every occupied cell, over the occupied cells of its 3 by 3 block."""
     cells = aggregate(on_grid(collisions, metres), _CELL, size="count(*)")
-    around = [
-        (f"cell_x + {right}", f"cell_y + {up}", "size", str(right == up == 0)) for right in (-1, 0, 1) for up in (-1, 0, 1)
-    ]
+    around = [(f"cell_x + {right}", f"cell_y + {up}", "size", str(right == up == 0)) for right, up in AROUND]
     blocks = aggregate(
         cells.selectExpr(rows_of(around, *_CELL, "size", "central")),
         _CELL,

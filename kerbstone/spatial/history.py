@@ -5,29 +5,27 @@ Where a block is crowded that would be quadratic, so a task sweeps through its d
 fixed cost per event. Both ways are exact.
 """
 
-from functools import partial
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from kerbstone.functions.dates import valid_date
 from kerbstone.functions.sql import rows_of
 from kerbstone.functions.values import floor_div
 from kerbstone.operators.joins import lookup
-from kerbstone.operators.proximity import BLOCK, in_own_block, in_reached_blocks, near_pairs
+from kerbstone.operators.proximity import AROUND, BLOCK, NONE_HOT, in_own_block, in_reached_blocks, near_pairs
 from kerbstone.operators.reshape import aggregate, derive
 from kerbstone.plans.processed import read_clean_collisions
 from kerbstone.preset import COLLISIONS, SEVERE_COLLISION
 from kerbstone.rules import ROW_ORDER
 from kerbstone.sources.workspace import checkpointed
+from kerbstone.spatial import raster
+from kerbstone.spatial.raster import EVENT, HISTORY, sweep_block
 
 REACH_METRES = 50
 LOOKBACK_DAYS = 365
 CROWDED_EVENTS = 2_000
 
-_EVENT = ("x", "y", "day")
-_HISTORY = ("priors", "severe_priors", "last_day", "squared_distance")
+cloudpickle.register_pickle_by_value(raster)
 
 
 def add_location_history(
@@ -41,17 +39,17 @@ def add_location_history(
         "easting AS x",
         "northing AS y",
         f"bigint(unix_date({valid_date('collision_date')})) AS day",
-    ).dropna(subset=list(_EVENT))
-    events = checkpointed(aggregate(rows, _EVENT, size="count(*)", severe=f"count_if({SEVERE_COLLISION})"))
+    ).dropna(subset=list(EVENT))
+    events = checkpointed(aggregate(rows, EVENT, size="count(*)", severe=f"count_if({SEVERE_COLLISION})"))
 
     busy = checkpointed(_busy_blocks(events, reach, crowded))
     if busy.isEmpty():
         history = _by_joining(events, events, reach, days)
     else:
-        quiet = lookup(in_own_block(events, reach), busy, BLOCK, "left_anti", spread_by=["day"]).drop(*BLOCK)
+        quiet = lookup(in_own_block(events, reach), busy, BLOCK, "left_anti", spread_by=EVENT).drop(*BLOCK)
         history = _by_joining(quiet, events, reach, days).unionByName(_by_sweeping(events, busy, reach, days))
 
-    return lookup(rows, history, _EVENT).selectExpr(
+    return lookup(rows, history, EVENT).selectExpr(
         ROW_ORDER,
         *COLLISIONS.key,
         "coalesce(priors, 0) AS prior_collisions",
@@ -64,14 +62,14 @@ def add_location_history(
 def _busy_blocks(events: DataFrame, reach: int, crowded: int) -> DataFrame:
     """The blocks with more than ``crowded`` events, and the blocks around them."""
     full = aggregate(in_own_block(events, reach), BLOCK, events="count(*)").where(f"events > {crowded}")
-    around = [(f"block_x + {right}", f"block_y + {up}") for right in (-1, 0, 1) for up in (-1, 0, 1)]
+    around = [(f"block_x + {right}", f"block_y + {up}") for right, up in AROUND]
     return full.selectExpr(rows_of(around, *BLOCK)).distinct()
 
 
 def _by_joining(events: DataFrame, all_events: DataFrame, reach: int, days: int) -> DataFrame:
     return aggregate(
-        near_pairs(events, all_events, reach, hot={}).where(f"day - near.day BETWEEN 1 AND {days}"),
-        _EVENT,
+        near_pairs(events, all_events, reach, hot=NONE_HOT).where(f"day - near.day BETWEEN 1 AND {days}"),
+        EVENT,
         priors="sum(near.size)",
         severe_priors="sum(near.severe)",
         last_day="max(near.day)",
@@ -82,77 +80,16 @@ def _by_joining(events: DataFrame, all_events: DataFrame, reach: int, days: int)
 def _by_sweeping(events: DataFrame, busy: DataFrame, reach: int, days: int) -> DataFrame:
     """One group per busy block and period of ``days`` days, which bounds a group by its area and duration."""
 
-    def groups(placed: DataFrame, period: str):
-        inside = lookup(placed, busy, BLOCK, "left_semi", spread_by=["day"])
-        return derive(inside, period=period).toDF(*inside.columns, "period").groupBy(*BLOCK, "period")
+    def groups(placed: DataFrame, period: str) -> GroupedData:
+        inside = derive(lookup(placed, busy, BLOCK, "left_semi", spread_by=EVENT), period=period)
+        # Both sides come from one table, and a cogroup tells them apart only by freshly named columns.
+        return inside.toDF(*inside.columns).groupBy(*BLOCK, "period")
 
     own = floor_div("day", days)
     asking = groups(in_own_block(events, reach), own)
     earlier = groups(in_reached_blocks(events, reach), f"explode(array({own}, {own} + 1))")
-    schema = ", ".join(f"{name} bigint" for name in (*_EVENT, *_HISTORY))
-    sweep = partial(sweep_block, reach=reach, days=days)
-    return asking.cogroup(earlier).applyInPandas(lambda left, right: sweep(left, right), schema)
-
-
-def sweep_block(asking: pd.DataFrame, earlier: pd.DataFrame, reach: int, days: int) -> pd.DataFrame:
-    """The history of one block's events, given all events within reach of the block."""
-    answers = [np.empty((0, len(_EVENT) + len(_HISTORY)), np.int64)]
-    if len(asking):
-        corner = asking[list(BLOCK)].to_numpy()[0] * 2 * reach - reach
-        earlier = earlier.sort_values("day")
-        dates, places = earlier["day"].to_numpy(), earlier[["x", "y"]].to_numpy() - corner
-        counts = earlier[["size", "severe"]].to_numpy()
-        raster, start, end = _Raster(reach), 0, 0
-        for day, today in asking.groupby("day"):
-            new_start, new_end = np.searchsorted(dates, [day - days, day])
-            raster.add(places[end:new_end], counts[end:new_end], dates[end:new_end])
-            raster.add(places[start:new_start], -counts[start:new_start], dates[start:new_start])
-            start, end = new_start, new_end
-            events = today[list(_EVENT)].to_numpy()
-            answers.append(np.column_stack([events, raster.around(events[:, :2] - corner)]))
-    history = pd.DataFrame(np.concatenate(answers), columns=[*_EVENT, *_HISTORY])
-    return history[history["priors"] > 0]
-
-
-class _Raster:
-    """Counts and latest day per square metre of a block and its margin. A circle is read as one strip per x."""
-
-    def __init__(self, reach: int):
-        self._side = 4 * reach
-        self._counts = np.zeros((self._side, self._side, 2), np.int64)
-        self._latest = np.full((self._side, self._side), np.iinfo(np.int32).min, np.int32)
-        self._offsets = np.arange(-reach, reach + 1)
-        self._half_lengths = np.sqrt(reach**2 - self._offsets**2).astype(np.int64)
-
-    def add(self, places: np.ndarray, counts: np.ndarray, dates: np.ndarray) -> None:
-        """Count events in, or out again with negative counts."""
-        np.add.at(self._counts, tuple(places.T), counts)
-        np.maximum.at(self._latest, tuple(places.T), dates)
-
-    def around(self, places: np.ndarray) -> np.ndarray:
-        """Per place: both counts within reach, the latest day there, and the squared distance to the nearest."""
-        x, y = places[:, :1] + self._offsets, places[:, 1:]
-        low, high = y - self._half_lengths, y + self._half_lengths
-        running = self._counts.cumsum(axis=1)
-        totals = (running[x, high] - running[x, low] + self._counts[x, low]).sum(axis=1)
-        nearest = (self._offsets**2 + self._gaps()[x, y] ** 2).min(axis=1)
-        return np.column_stack([totals, self._latest_in_strips(x, low, high), nearest])
-
-    def _gaps(self) -> np.ndarray:
-        """The distance along y from each square to an occupied one."""
-        y, occupied = np.arange(self._side), self._counts[:, :, 0] > 0
-        below = np.maximum.accumulate(np.where(occupied, y, -self._side), axis=1)
-        above = np.minimum.accumulate(np.where(occupied, y, 2 * self._side)[:, ::-1], axis=1)[:, ::-1]
-        return np.minimum(y - below, above - y)
-
-    def _latest_in_strips(self, x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """Any strip is covered by two stretches whose length is a power of two."""
-        levels = np.log2(2 * self._half_lengths + 1).astype(np.int64)
-        stretches = [self._latest]
-        for level in range(levels.max()):
-            stretches.append(np.maximum(stretches[-1], np.roll(stretches[-1], -(2**level), axis=1)))
-        latest = np.stack(stretches)
-        return np.maximum(latest[levels, x, low], latest[levels, x, high + 1 - 2**levels]).max(axis=1)
+    schema = ", ".join(f"{name} bigint" for name in (*EVENT, *HISTORY))
+    return asking.cogroup(earlier).applyInPandas(lambda left, right: sweep_block(left, right, reach, days), schema)
 
 
 def prior_collisions_nearby(spark: SparkSession, data_dir: str) -> DataFrame:

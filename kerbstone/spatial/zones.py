@@ -32,7 +32,8 @@ def assign_zones(collisions: DataFrame, zones: int = ZONES, tolerance: float = T
     return with_nearest_centre(rows, _POINT, centres).selectExpr(
         *rows.columns,
         "centre_no + 1L AS zone_id",
-        *(f"{pick(values.tolist(), 'centre_no')} AS centre_{axis}" for axis, values in zip(_POINT, centres.T, strict=True)),
+        f"{pick(centres[:, 0], 'centre_no')} AS centre_easting",
+        f"{pick(centres[:, 1], 'centre_no')} AS centre_northing",
     )
 
 

@@ -67,7 +67,8 @@ class QualityMonitor(StoredAggregate):
         flags = null_sentinels(updates.where("NOT withdrawn"), rules, exclude=UPDATES.key).selectExpr(
             "update_id", "received_at", *(f"{defect} AS {name}" for name, defect in defects.items())
         )
-        in_periods = without_replays(flags).withColumn("period", F.window("received_at", f"{period_days} days", "1 day"))
+        period = F.window("received_at", f"{period_days} days", "1 day")
+        in_periods = without_replays(flags).withColumn("period", period)
         figures = aggregate(
             in_periods.withColumn("period_start", F.expr(utc_day("period.start"))),
             ["period_start"],
@@ -131,7 +132,9 @@ class HotspotCells(StreamJob):
 
     def _counts_after(self, moves: DataFrame) -> DataFrame:
         steps = moves.selectExpr("explode(map(1, place, -1, place_before)) AS (step, spot)").where("spot IS NOT NULL")
-        changes = aggregate(steps.select("step", "spot.*"), self._CELL, more="sum(step)", more_severe="sum(step * severe)")
+        changes = aggregate(
+            steps.select("step", "spot.*"), self._CELL, more="sum(step)", more_severe="sum(step * severe)"
+        )
         return join_on(changes, self.cells.read(), self._CELL, "left").selectExpr(
             *self._CELL, "coalesce(collisions, 0) + more AS collisions", "coalesce(severe, 0) + more_severe AS severe"
         )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.functions.sql import first_that_applies, identifiers
 from kerbstone.operators.cleaning import null_sentinels
-from kerbstone.operators.joins import join_on
 from kerbstone.operators.dedupe import first_per_key
+from kerbstone.operators.joins import join_on
 from kerbstone.operators.keys import differing_columns
 from kerbstone.operators.ordering import state_versions
 from kerbstone.operators.profiling import column_profile
@@ -47,7 +47,9 @@ def compare_profiles(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def track_history(updates: DataFrame, tracked: tuple[str, ...] = TRACKED_COLUMNS, rules: Rules = ROAD_RULES) -> DataFrame:
+def track_history(
+    updates: DataFrame, tracked: tuple[str, ...] = TRACKED_COLUMNS, rules: Rules = ROAD_RULES
+) -> DataFrame:
     """One dated version per change of a collision's tracked columns or withdrawal, without gaps or overlaps.
 
     Of several updates at one instant only the greatest ``update_id`` counts.

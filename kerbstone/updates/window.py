@@ -22,7 +22,8 @@ def roll_window(store: PartitionedTable, collisions: DataFrame, old_years: range
     wanted = collisions.where(in_years(YEAR, new_years)).select(*before.columns)
     signed = union_all([before.selectExpr("*", "-1 AS _sign"), wanted.selectExpr("*", "1 AS _sign")])
     balance = aggregate(signed, before.columns, surplus="sum(_sign)").where("surplus != 0")
-    moves = aggregate(balance, [YEAR], removed="sum(greatest(-surplus, 0))", added="sum(greatest(surplus, 0))").collect()
+    totals = aggregate(balance, [YEAR], removed="sum(greatest(-surplus, 0))", added="sum(greatest(surplus, 0))")
+    moves = totals.collect()
     store.replace_partitions(wanted, [row[YEAR] for row in moves])
 
     quiet_years = [(year, 0, 0) for year in {*old_years, *new_years}]

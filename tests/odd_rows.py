@@ -102,7 +102,9 @@ _DELIVERIES = {
     "unnumbered_casualties": {**_SOUND_FILES, "Casualties.csv": ["collision_index,casualty_reference", "a,1", "a,1"]},
     "bad_header": {**_SOUND_FILES, "Vehicles.csv": ['collision_index,"x', "a,1", 'a"']},
     "blank_header": {**_SOUND_FILES, "Vehicles.csv": ["\N{BYTE ORDER MARK}", "a"], "Casualties.csv": []},
-    "one_file": {"collisions_vehicles_casualties.CSV": ["collision_index,vehicle_reference,vehicle_type", "a,1,2", "b"]},
+    "one_file": {
+        "collisions_vehicles_casualties.CSV": ["collision_index,vehicle_reference,vehicle_type", "a,1,2", "b"],
+    },
     "no_tables": {"Collisions.csv/notes.txt": ["x"], "Vehicles.Csv": ["x"]},
     "cells": {
         "a/COLLISIONS.csv": [
@@ -132,7 +134,8 @@ ODD_ROWS = {
     CASUALTIES: _CASUALTIES,
     UPDATES: _UPDATES,
     DELIVERY_FILES: [
-        {"file_id": file_id, "delivery": name, "file_path": path} for file_id, (name, path, _) in enumerate(_FILES, 9000)
+        {"file_id": file_id, "delivery": name, "file_path": path}
+        for file_id, (name, path, _) in enumerate(_FILES, 9000)
     ],
     DELIVERY_LINES: [
         {"file_id": file_id, "line_no": line_no, "line_text": line}
@@ -144,8 +147,11 @@ ODD_ROWS = {
         {"district_code": "ODD2", "district_name": "Nullwick", "population": 0},
     ],
     CODE_LABELS: [
-        {"field_name": "vehicle_type", "code_value": 77, "code_label": label, "edition": edition}
-        for label, edition in [(" ", 2030), (None, 2030), (" b ", 2020), ("c", 2020), ("a", None)]
-    ]
-    + [{"field_name": "Vehicle_Type", "code_value": 78, "code_label": "x"}, {"field_name": "road_type", "code_value": 55}],
+        *(
+            {"field_name": "vehicle_type", "code_value": 77, "code_label": label, "edition": edition}
+            for label, edition in [(" ", 2030), (None, 2030), (" b ", 2020), ("c", 2020), ("a", None)]
+        ),
+        {"field_name": "Vehicle_Type", "code_value": 78, "code_label": "x"},
+        {"field_name": "road_type", "code_value": 55},
+    ],
 }

@@ -10,7 +10,6 @@ from kerbstone.operators.sketches import KeyFilter, estimate_heavy_values, estim
 from kerbstone.preset import RELEASE_TABLES
 from kerbstone.quality import estimates
 from kerbstone.release import Release
-from kerbstone.sources.workspace import small_table
 from kerbstone.statements import resolve, statement
 from tests.compare import assert_same_table, run_sql, sorted_rows
 

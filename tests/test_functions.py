@@ -30,7 +30,8 @@ def many(values: st.SearchStrategy) -> st.SearchStrategy:
 
 
 @given(many(st.text("0019.-+e d\t", max_size=5)))
-@example(["9223372036854775807", "9223372036854775808", "-9223372036854775808.0", "1.00000000000000000000001", "120e-1"])
+@example(["9223372036854775807", "9223372036854775808", "-9223372036854775808.0"])
+@example(["1.00000000000000000000001", "120e-1", "+007", " 40 "])
 def test_numbers_are_read_exactly_or_not_at_all(spark, texts):
     numbers = [Fraction(text) if NUMBER.fullmatch(text) else None for text in texts]
     whole = [int(n) if n is not None and n.is_integer() and -(2**63) <= n < 2**63 else None for n in numbers]

@@ -41,7 +41,8 @@ def test_the_reports_and_their_replacement_by_a_capped_run(spark, tmp_path):
 
     lines = (out / MARKDOWN_REPORT).read_text(encoding="utf-8").splitlines()
     assert "- Collisions.collision_index unique: ✅" in lines
-    assert "- Speed limits not in [5, 10, 15, 20, 30, 40, 50, 60, 70, 80]: Collisions=1, Vehicles=0, Casualties=0" in lines
+    speeds = "[5, 10, 15, 20, 30, 40, 50, 60, 70, 80]"
+    assert f"- Speed limits not in {speeds}: Collisions=1, Vehicles=0, Casualties=0" in lines
     header, *profiles = csv.reader((out / PROFILE_CSV).read_text(encoding="utf-8").splitlines())
     assert header == ["table", "column", "dtype", "non_null", "null_pct", "nunique", "memory_bytes"]
     assert len(profiles) == 28
@@ -49,7 +50,8 @@ def test_the_reports_and_their_replacement_by_a_capped_run(spark, tmp_path):
     assert not (out / "_profile/samples").exists()
 
     capped = run_inspection(spark, data_dir, str(out), row_cap=2, samples=True)
-    assert capped.by_table("rows") == capped.by_table("sample_rows") == {"Collisions": 2, "Vehicles": 2, "Casualties": 2}
+    assert capped.by_table("sample_rows") == capped.by_table("rows")
+    assert capped.by_table("rows") == {"Collisions": 2, "Vehicles": 2, "Casualties": 2}
     assert json.loads((out / JSON_REPORT).read_text(encoding="utf-8"))["run"] == {"nrows": 2, "emit_samples": True}
     assert (out / MARKDOWN_REPORT).read_text(encoding="utf-8").endswith("- None detected.\n")
     assert (out / "_profile/samples/vehicles_sample_1000.csv").read_text(encoding="utf-8").splitlines() == [

@@ -49,7 +49,8 @@ def test_the_saved_collision_model_beats_a_constant_and_agrees_with_the_backtest
 
 def test_a_year_with_one_outcome_is_not_scored(spark):
     rows = [collision("a", collision_year=year, collision_severity=grade) for year, grade in [(2020, 3), (2021, 1)]]
-    assert severity.backtest(table(spark, COLLISIONS, rows), range(2020, 2022)).collect() == [(2021, 1, 1, None, None, None)]
+    years = severity.backtest(table(spark, COLLISIONS, rows), range(2020, 2022))
+    assert years.collect() == [(2021, 1, 1, None, None, None)]
 
 
 def test_injury_grades_beat_a_constant(spark, medium_dir):
@@ -78,8 +79,9 @@ def test_odds_ratios_solve_the_likelihood_equations(spark, odd_dir):
     ratios = severity.severity_odds_ratios(spark, odd_dir).collect()
     used = ["speed_limit", "urban_or_rural_area", "light_conditions", "weather_conditions", "number_of_vehicles"]
     graded = read_clean_collisions(spark, odd_dir).where("collision_severity BETWEEN 1 AND 3")
-    grade, speed, area, light, weather, vehicles = np.array(graded.select("collision_severity", *used).dropna().collect()).T
-    terms = np.column_stack([np.ones(len(grade)), (speed - 30) / 10, area == 2, light != 1, weather != 1, vehicles == 1])
+    rows = graded.select("collision_severity", *used).dropna().collect()
+    grade, speed, area, light, weather, count = np.array(rows).T
+    terms = np.column_stack([np.ones(len(grade)), (speed - 30) / 10, area == 2, light != 1, weather != 1, count == 1])
     chance = 1 / (1 + np.exp(-terms @ np.log([row.odds_ratio for row in ratios])))
     assert {row.row_count for row in ratios} == {len(grade)}
     assert terms.T @ ((grade < 3) - chance) == pytest.approx(0, abs=1e-6)
@@ -119,14 +121,15 @@ def test_the_forecast_beats_last_years_counts(spark, medium_dir):
     assert sum(abs(row.actual - row.forecast) for row in rows) < sum(abs(row.actual - row.year_before) for row in rows)
 
 
-def test_the_forecast_learns_a_season_and_nothing_from_its_own_year(spark):
+def test_the_forecast_learns_a_season_but_nothing_from_an_outage_or_its_own_year(spark):
     months = [
-        (force, date(year, month, 1), 10**6 if year == 2024 else force * month)
+        (force, date(year, month, 1), {2022: 0, 2024: 10**6}.get(year, force * month))
         for force in (0, 1, 5)
         for year in range(2020, 2025)
         for month in range(1, 13)
     ]
-    rows = forecast_last_year(small_table(spark, months, "police_force bigint, month_start date, collisions bigint"), 2024)
+    counts = small_table(spark, months, "police_force bigint, month_start date, collisions bigint")
+    rows = forecast_last_year(counts, 2024)
     expected = [force * month for force in (1, 5) for month in range(1, 13)]
     assert [forecast for *_, forecast in sorted_rows(rows)] == pytest.approx(expected)
 

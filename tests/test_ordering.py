@@ -35,7 +35,7 @@ def test_ranks_and_running_shares_continue_across_ranges(spark):
 def test_versions_of_a_busy_key_are_stitched_across_ranges(spark):
     chance = random.Random(2)
     states = {
-        "busy": [chance.choice([None, 1]) for _ in range(300)] + [1] * 400 + [chance.choice([1, 2]) for _ in range(300)],
+        "busy": chance.choices([None, 1], k=300) + [1] * 400 + chance.choices([1, 2], k=300),
         "quiet": [None],
         None: [1, 1, 2],
     }
@@ -46,7 +46,8 @@ def test_versions_of_a_busy_key_are_stitched_across_ranges(spark):
         spans = zip(starts, [*starts[1:], None], strict=True)
         expected += [(key, start, own[start], number, start, end) for number, (start, end) in enumerate(spans, 1)]
     rows = small_table(spark, chance.sample(events, len(events)), "key string, time bigint, state bigint")
-    assert sorted(map(tuple, state_versions(rows, ["key"], "time", ["state"]).collect()), key=str) == sorted(expected, key=str)
+    versions = state_versions(rows, ["key"], "time", ["state"]).collect()
+    assert sorted(map(tuple, versions), key=str) == sorted(expected, key=str)
 
 
 def test_examples_of_a_sparse_column_are_found_at_the_end_of_the_table(spark):

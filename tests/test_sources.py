@@ -56,7 +56,9 @@ def test_a_line_with_surplus_fields_fails_the_read(spark, tmp_path):
         read_csv(spark, str(tmp_path / "t.csv"), {"a": "bigint", "b": "bigint"}).collect()
 
 
-@pytest.mark.parametrize("parts", [{"t.csv": range(2000)}, {"t.csv/a b.csv": range(10), "t.csv/c+.csv": range(10, 2000)}])
+@pytest.mark.parametrize(
+    "parts", [{"t.csv": range(2000)}, {"t.csv/a b.csv": range(10), "t.csv/c+.csv": range(10, 2000)}]
+)
 def test_row_order_follows_the_file_across_splits_and_parts(spark, tmp_path, parts):
     write_files(tmp_path, {name: "n\n" + "".join(f"{n}\n" for n in numbers) for name, numbers in parts.items()})
     with default_settings(spark, SMALL_SPLITS):

@@ -9,7 +9,8 @@ import pytest
 from kerbstone.operators.components import connected_components
 from kerbstone.preset import COLLISIONS
 from kerbstone.sources.workspace import small_table
-from kerbstone.spatial.clusters import find_clusters, group_reports
+from kerbstone.spatial.clusters import find_clusters
+from kerbstone.spatial.duplicates import group_reports
 from kerbstone.spatial.history import add_location_history
 from kerbstone.spatial.zones import assign_zones, collision_zones
 from tests.compare import assert_same_table, sorted_rows
@@ -78,15 +79,15 @@ def test_dense_clusters(spark):
     assert sorted_rows(find_clusters(as_collisions(spark, events))) == expected
 
 
-@pytest.mark.parametrize(("metres", "minutes"), [(300, 3000), (1500, 70)])
-def test_groups_of_duplicate_reports(spark, metres, minutes):
+@pytest.mark.parametrize(("metres", "minutes", "scouts"), [(300, 3000, 32), (1500, 70, 32), (700, 70, 1)])
+def test_groups_of_duplicate_reports(spark, metres, minutes, scouts):
     events = scatter(1200, metres, minutes)
     groups = lowest_reachable(
         (squared_distances(events) <= 100**2) & (abs(np.subtract.outer(events[:, 2], events[:, 2])) <= 30)
     )
     sizes = np.bincount(groups)
     expected = [(row, "key", group, sizes[group]) for row, group in enumerate(groups) if sizes[group] > 1]
-    assert sorted_rows(group_reports(as_collisions(spark, events))) == expected
+    assert sorted_rows(group_reports(as_collisions(spark, events), scouts=scouts)) == expected
 
 
 def test_a_long_chain_and_a_large_star_are_each_one_component(spark):

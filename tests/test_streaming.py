@@ -126,7 +126,8 @@ def test_an_earlier_casualty_row_replaces_one_that_arrived_before_it(spark, inbo
 def test_a_collision_leaves_the_open_list_when_its_vehicles_are_complete(inbox, out):
     collisions = [collision("a", number_of_vehicles=2, source_row=5), collision("c", source_row=6), collision(None)]
     streams = inbox(COLLISIONS, collisions), inbox(VEHICLES, [vehicle("a"), vehicle("b"), vehicle("c")])
-    assert sorted_rows(VehicleParity(*streams, out).catch_up()) == [("a", 2, 1, "waiting"), ("b", None, 1, "no_collision")]
+    result = VehicleParity(*streams, out).catch_up()
+    assert sorted_rows(result) == [("a", 2, 1, "waiting"), ("b", None, 1, "no_collision")]
 
     inbox(COLLISIONS, [collision("b", number_of_vehicles=99), collision("c", number_of_vehicles=0)])
     inbox(VEHICLES, [vehicle("a"), vehicle("a", None), vehicle("a", -1)])
