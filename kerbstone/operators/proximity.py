@@ -12,6 +12,12 @@ from kerbstone.operators.joins import HotKeys, lookup
 from kerbstone.operators.reshape import derive
 
 BLOCK = ("block_x", "block_y")
+SAME_CELL = "PARTITION BY cell_x, cell_y"
+
+# True for the outermost points of each row and column of a cell. One of them is nearest to any point outside.
+ON_CELL_RIM = " OR ".join(
+    f"{axis} = {end}({axis}) OVER ({SAME_CELL}, {line})" for axis, line in ("xy", "yx") for end in ("min", "max")
+)
 
 # The steps from a cell to itself and its eight neighbours.
 AROUND = tuple((right, up) for right in (-1, 0, 1) for up in (-1, 0, 1))
@@ -47,10 +53,10 @@ def near_pairs(
     return derive(candidates.drop(*BLOCK), squared_distance=distance).where(f"squared_distance <= {reach * reach}")
 
 
-def same_cell(reach: int, same: Sequence[str] = ()) -> str:
-    """A SQL ``PARTITION BY`` for the largest grid cells in which any two points are within reach."""
+def in_cell(points: DataFrame, reach: int) -> DataFrame:
+    """Each point with its cell on the coarsest grid in which any two points of a cell are within reach."""
     side = math.isqrt(reach * reach // 2) + 1
-    return f"PARTITION BY {', '.join([*same, floor_div('x', side), floor_div('y', side)])}"
+    return derive(points, cell_x=floor_div("x", side), cell_y=floor_div("y", side))
 
 
 def with_chains(points: DataFrame, pairs: DataFrame, label: str, hot: HotKeys | None = None) -> DataFrame:

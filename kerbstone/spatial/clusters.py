@@ -1,13 +1,13 @@
 """Dense clusters of collisions, by exact DBSCAN.
 
 Rows that share a point count as one weighted point. Core points are put in cells so small that a cell is
-connected anyway, and only links between cells enter the graph, a fixed number per cell at most.
+connected anyway, and only links between the rims of cells enter the graph, a fixed number per cell at most.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.operators.joins import lookup
-from kerbstone.operators.proximity import NONE_HOT, near_pairs, same_cell, with_chains
+from kerbstone.operators.proximity import NONE_HOT, ON_CELL_RIM, SAME_CELL, in_cell, near_pairs, with_chains
 from kerbstone.operators.reshape import aggregate, derive, union_all
 from kerbstone.plans.processed import read_clean_collisions
 from kerbstone.preset import COLLISIONS
@@ -44,13 +44,15 @@ def find_clusters(collisions: DataFrame, reach: int = REACH_METRES, min_neighbou
 
 
 def _cluster_members(cores: DataFrame, others: DataFrame, reach: int) -> DataFrame:
-    cores = checkpointed(derive(cores, cluster_id=f"min(first_row) OVER ({same_cell(reach)})"))
+    cores = derive(in_cell(cores, reach), cluster_id=f"min(first_row) OVER ({SAME_CELL})", on_rim=ON_CELL_RIM)
+    cores = checkpointed(cores.select(*_POINT, "first_row", "cluster_id", "on_rim"))
     borders = aggregate(
         near_pairs(others, cores, reach, hot=NONE_HOT),
         _POINT,
         cluster_id="min_by(near.cluster_id, struct(squared_distance, near.first_row))",
     )
-    links = near_pairs(cores, cores, reach, hot=NONE_HOT).where("cluster_id < near.cluster_id")
+    rims = cores.where("on_rim")
+    links = near_pairs(rims, rims, reach, hot=NONE_HOT).where("cluster_id < near.cluster_id")
     return with_chains(union_all([cores.select(*borders.columns), borders]), links, "cluster_id", NONE_HOT)
 
 

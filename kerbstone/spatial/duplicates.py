@@ -8,9 +8,18 @@ matter. What remains is to find out which cells touch.
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.functions.dates import minute_of_day, valid_date
+from kerbstone.functions.sql import identifiers
 from kerbstone.functions.values import floor_div
 from kerbstone.operators.joins import HotKeys, lookup
-from kerbstone.operators.proximity import BLOCK, NONE_HOT, in_reached_blocks, near_pairs, same_cell, with_chains
+from kerbstone.operators.proximity import (
+    BLOCK,
+    NONE_HOT,
+    SAME_CELL,
+    in_cell,
+    in_reached_blocks,
+    near_pairs,
+    with_chains,
+)
 from kerbstone.operators.reshape import aggregate, derive, union_all
 from kerbstone.plans.processed import read_clean_collisions
 from kerbstone.preset import COLLISIONS
@@ -39,8 +48,9 @@ def group_reports(
     rows = derive(timed.where("minute IS NOT NULL"), span=floor_div("minute", minutes + 1))
 
     sites = aggregate(rows, _SITE, size="count(*)", site=f"min({ROW_ORDER})", start="min(minute)", end="max(minute)")
-    in_cell = f"OVER ({same_cell(reach, _SETTING)} ORDER BY site)"
-    sites = checkpointed(derive(sites, group_id=f"first(site) {in_cell}", scout=f"row_number() {in_cell} <= {scouts}"))
+    mates = f"OVER ({SAME_CELL}, {identifiers(_SETTING)} ORDER BY site)"
+    sites = derive(in_cell(sites, reach), group_id=f"first(site) {mates}", scout=f"row_number() {mates} <= {scouts}")
+    sites = checkpointed(sites.drop("cell_x", "cell_y"))
     sent = sites.where("scout")
     grouped = checkpointed(with_chains(sites, _links(sent, sent, reach, minutes, NONE_HOT), "group_id", NONE_HOT))
     if not sites.where("NOT scout").isEmpty():

@@ -23,7 +23,7 @@ from kerbstone.spatial.raster import EVENT, HISTORY, sweep_block
 
 REACH_METRES = 50
 LOOKBACK_DAYS = 365
-CROWDED_EVENTS = 2_000
+CROWDED_EVENTS = 5_000
 
 cloudpickle.register_pickle_by_value(raster)
 
@@ -79,11 +79,13 @@ def _by_joining(events: DataFrame, all_events: DataFrame, reach: int, days: int)
 
 def _by_sweeping(events: DataFrame, busy: DataFrame, reach: int, days: int) -> DataFrame:
     """One group per busy block and period of ``days`` days, which bounds a group by its area and duration."""
+    # A group is small in bytes but long in work, so its partition must not be merged with others.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def groups(placed: DataFrame, period: str) -> GroupedData:
         inside = derive(lookup(placed, busy, BLOCK, "left_semi", spread_by=EVENT), period=period)
         # Both sides come from one table, and a cogroup tells them apart only by freshly named columns.
-        return inside.toDF(*inside.columns).groupBy(*BLOCK, "period")
+        return inside.toDF(*inside.columns).repartition(tasks, *BLOCK, "period").groupBy(*BLOCK, "period")
 
     own = floor_div("day", days)
     asking = groups(in_own_block(events, reach), own)
