@@ -72,16 +72,16 @@ def labelled(collisions: DataFrame) -> DataFrame:
     return derive(collisions.where(GRADED_COLLISION), is_severe=SEVERE_COLLISION)
 
 
-def train_collision_model(collisions: DataFrame, path: str) -> None:
-    """Learn the chance of a severe collision from clean collisions, and save the model."""
+def train_collision_model(collisions: DataFrame, out_dir: str) -> None:
+    """Learn the chance of a severe collision from clean collisions, and save the model in a folder."""
     patterns = count_patterns(labelled(collisions), COLLISION_FEATURES, ["is_severe"])
-    fit_logistic(patterns, "is_severe").write().overwrite().save(path)
+    fit_logistic(patterns, "is_severe").write().overwrite().save(f"{out_dir}/{COLLISION_MODEL}")
 
 
-def score_collisions(collisions: DataFrame, path: str) -> DataFrame:
-    """Add ``severe_probability`` to clean collisions, with a saved model."""
-    described = with_traits(collisions, COLLISION_FEATURES)
-    return with_probability(described, PipelineModel.load(path), "severe_probability").drop("traits")
+def score_collisions(collisions: DataFrame, out_dir: str) -> DataFrame:
+    """Add ``severe_probability`` to clean collisions, with the model saved in a folder."""
+    model = PipelineModel.load(f"{out_dir}/{COLLISION_MODEL}")
+    return with_probability(with_traits(collisions, COLLISION_FEATURES), model, "severe_probability").drop("traits")
 
 
 def grade_injuries(casualties: DataFrame, years: range = RELEASE_YEARS) -> DataFrame:
@@ -160,11 +160,11 @@ def _log_loss_and_auc(scored: DataFrame) -> tuple[float, float]:
 
 def collision_severity_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from earlier years how likely a collision is to be severe, save the model and score the last."""
-    path = f"{out_dir or new_folder(spark)}/{COLLISION_MODEL}"
+    out_dir = out_dir or new_folder(spark)
     collisions = read_clean_collisions(spark, data_dir)
-    train_collision_model(collisions.where(in_years("collision_year", RELEASE_YEARS[:-1])), path)
+    train_collision_model(collisions.where(in_years("collision_year", RELEASE_YEARS[:-1])), out_dir)
     latest = labelled(collisions.where(in_years("collision_year", RELEASE_YEARS[-1:])))
-    return score_collisions(latest, path).select(ROW_ORDER, *COLLISIONS.key, "is_severe", "severe_probability")
+    return score_collisions(latest, out_dir).select(ROW_ORDER, *COLLISIONS.key, "is_severe", "severe_probability")
 
 
 def casualty_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Equi-joins in which null matches null, and in which no key can overload a task."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -132,7 +132,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.count() <= MAX_BROADCAST_ROWS
 
 
-def lookup_rare(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_rare(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", spread_by: Sequence[str] = (ROW_ORDER,)
+) -> DataFrame:
     """``lookup`` for a narrow table of exceptions, which is usually small but need not be.
 
     The table is computed and counted first. If it is small, the rows are matched as they are scanned and
@@ -141,4 +143,15 @@ def lookup_rare(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     table = checkpointed(table)
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how)
-    return lookup(rows, table, keys, how)
+    return lookup(rows, table, keys, how, spread_by=spread_by)
+
+
+def narrowing_to(rows: DataFrame) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
+    """A step that prepares large tables for meeting some checkpointed rows on given keys.
+
+    If the rows are few, it filters a table by their keys as it is scanned, which saves shuffling it. If they
+    are many, it leaves the table whole.
+    """
+    if not fits_broadcast(rows):
+        return lambda table, keys: table
+    return lambda table, keys: join_on(table, F.broadcast(rows), keys, "left_semi")

@@ -19,6 +19,7 @@ from kerbstone.preset import CASUALTIES, COLLISIONS, RELEASE_YEARS, ROAD_RULES,
 from kerbstone.release import Release
 from kerbstone.rules import ROW_ORDER, TableSpec
 from kerbstone.sources.parquet import publish, read_table
+from kerbstone.sources.workspace import new_folder
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 SAMPLE_SHARE = 0.05
@@ -108,5 +109,6 @@ def approx_orphan_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a repeatable 5% sample of collisions with all their vehicles and casualties."""
-    sample = sample_release(Release.from_parquet(spark, data_dir)).save(out_dir)
-    return sample.stack(lambda _, rows: rows.select(ROW_ORDER, *COLLISIONS.key))
+    folder = f"{out_dir or new_folder(spark)}/sample"
+    sample = sample_release(Release.from_parquet(spark, data_dir))
+    return sample.stack(lambda spec, rows: publish(rows, folder, spec.name).select(ROW_ORDER, *COLLISIONS.key))

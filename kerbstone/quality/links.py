@@ -1,11 +1,10 @@
 """The health of keys and of the links between the three tables, down to the single row."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbstone.functions.sql import first_that_applies
 from kerbstone.functions.values import tidy_code
-from kerbstone.operators.joins import fits_broadcast, join_on, lookup
+from kerbstone.operators.joins import lookup, narrowing_to
 from kerbstone.operators.keys import count_by_key, key_statistics, later_repeats, orphans
 from kerbstone.operators.reshape import aggregate, derive, stack_tables
 from kerbstone.preset import CASUALTIES, COLLISIONS, VEHICLES
@@ -73,18 +72,16 @@ def explain_misplaced(release: Release) -> DataFrame:
     outside = rules.box.violated(dict(release.collisions.dtypes))
     misplaced = release.collisions.where(outside).select(ROW_ORDER, *COLLISIONS.key, "latitude", "longitude")
     keys = checkpointed(misplaced.select(*COLLISIONS.key).distinct())
-    holders = {
-        "kept": release.collisions.where(f"NOT {outside}"),
-        "vehicle_rows": release.vehicles,
-        "casualty_rows": release.casualties,
-    }
-    if fits_broadcast(keys):
-        wanted = F.broadcast(keys)
-        holders = {name: join_on(rows, wanted, COLLISIONS.key, "left_semi") for name, rows in holders.items()}
-    dependants = (
-        count_by_key(COLLISIONS.key, dropped=keys, **holders)
-        .where("dropped > 0")
-        .selectExpr(*COLLISIONS.key, "kept > 0 AS key_survives", "vehicle_rows", "casualty_rows")
+    narrow = narrowing_to(keys)
+    holders = count_by_key(
+        COLLISIONS.key,
+        dropped=keys,
+        kept=narrow(release.collisions.where(f"NOT {outside}"), COLLISIONS.key),
+        vehicle_rows=narrow(release.vehicles, COLLISIONS.key),
+        casualty_rows=narrow(release.casualties, COLLISIONS.key),
+    )
+    dependants = holders.where("dropped > 0").selectExpr(
+        *COLLISIONS.key, "kept > 0 AS key_survives", "vehicle_rows", "casualty_rows"
     )
     on_globe = " AND ".join(rules.range_of(name).holds(name) for name in ("latitude", "longitude"))
     cause = first_that_applies(

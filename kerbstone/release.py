@@ -14,8 +14,8 @@ from kerbstone.session import map_concurrently
 from kerbstone.sources.csv_files import CsvFormat, read_csv
 from kerbstone.sources.files import Folder, unglobbed
 from kerbstone.sources.locate import locate_tables
-from kerbstone.sources.parquet import publish, read_table, table_path
-from kerbstone.sources.workspace import cached, new_folder
+from kerbstone.sources.parquet import read_table, table_path
+from kerbstone.sources.workspace import cached
 
 
 class MissingLink(ValueError):
@@ -97,10 +97,11 @@ class Release:
         if lacking := [spec.name for spec in tables if link not in self[spec].columns]:
             raise MissingLink(f"No {link} column in {', '.join(lacking)}")
 
-    def save(self, out_dir: str | None = None) -> "Release":
-        """Write the tables as they are, in the layout that ``from_parquet`` reads, and return them as stored."""
-        out_dir = out_dir or new_folder(self.spark)
-        return self.map(lambda spec, rows: publish(rows, out_dir, spec.name))
+    def save(self, data_dir: str) -> None:
+        """Write the tables as they are, in the layout that ``from_parquet`` reads. Fails if one is there."""
+        map_concurrently(
+            self.spark, lambda spec: self[spec].write.parquet(table_path(data_dir, spec.name)), RELEASE_TABLES
+        )
 
     @contextmanager
     def loaded(self) -> Iterator[dict[str, int]]:

@@ -18,14 +18,13 @@ from kerbstone.rules import ROW_ORDER, ColumnTypes
 from kerbstone.sources.files import Folder, unglobbed
 from kerbstone.sources.workspace import new_folder, small_table
 
-# With a null marker that no text uses, an empty field reads as null while "" stays empty text.
-READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\uffff", "mode": "FAILFAST"}
-WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# A code point that Unicode keeps out of text. As the null marker it lets an empty field read as null while ""
+# stays empty text; as the second escape it replaces a default that would swallow NUL characters.
+_NEVER_IN_TEXT = "\uffff"
+
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": _NEVER_IN_TEXT}
+READ_OPTIONS = {**_DIALECT, "nullValue": _NEVER_IN_TEXT, "mode": "FAILFAST"}
+WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # monotonically_increasing_id() holds a row's position within its task in the low 33 bits.
 _POSITION_IN_TASK = "monotonically_increasing_id() % shiftleft(1L, 33)"

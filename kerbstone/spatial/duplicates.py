@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone.functions.dates import minute_of_day, valid_date
 from kerbstone.functions.sql import identifiers
 from kerbstone.functions.values import floor_div
-from kerbstone.operators.joins import HotKeys, lookup
+from kerbstone.operators.joins import HotKeys, lookup, lookup_rare
 from kerbstone.operators.proximity import (
     BLOCK,
     NONE_HOT,
@@ -57,8 +57,8 @@ def group_reports(
         grouped = checkpointed(_with_missed_links(grouped, reach, minutes))
 
     sizes = aggregate(grouped, ["group_id"], group_size="sum(size)").where("group_size > 1")
-    members = lookup(grouped, sizes, ["group_id"], "inner", spread_by=["site"])
-    return lookup(rows, members, _SITE, "inner").select(ROW_ORDER, *COLLISIONS.key, "group_id", "group_size")
+    members = lookup_rare(grouped, sizes, ["group_id"], "inner", spread_by=["site"])
+    return lookup_rare(rows, members, _SITE, "inner").select(ROW_ORDER, *COLLISIONS.key, "group_id", "group_size")
 
 
 def _in_this_and_next_span(sites: DataFrame) -> DataFrame:

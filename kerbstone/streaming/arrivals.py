@@ -1,11 +1,10 @@
 """Streaming jobs for a release whose files arrive piece by piece."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbstone.functions.sql import first_that_applies, quoted
 from kerbstone.operators.cleaning import keep_in_box, null_sentinels
-from kerbstone.operators.joins import fits_broadcast, join_on
+from kerbstone.operators.joins import narrowing_to
 from kerbstone.operators.reshape import aggregate, union_all
 from kerbstone.plans.processed import collision_context, enrich_casualties, vehicle_types
 from kerbstone.preset import CASUALTIES, COLLISIONS, ROAD_RULES, VEHICLES
@@ -41,17 +40,15 @@ class EnrichCasualties(StreamJob):
             lambda: self._prepared("collision_context", COLLISIONS.key, collision_context(release)),
             lambda: self._prepared("vehicle_types", VEHICLES.key, vehicle_types(release)),
         )
-        nobody = small_table(self.spark, [], casualties.schema)
         self.table = KeyedTable(self.spark, f"{out_dir}/casualties_current", CASUALTIES.key)
         if not self.table.exists():
+            nobody = small_table(self.spark, [], casualties.schema)
             self.table.declare(enrich_casualties(nobody, self._context, self._types, rules).schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch, context, types = checkpointed(batch), self._context, self._types
-        if fits_broadcast(batch):
-            # A small batch filters the tables at rest as they are scanned, which saves shuffling them.
-            context = join_on(context, F.broadcast(batch), COLLISIONS.key, "left_semi")
-            types = join_on(types, F.broadcast(batch), VEHICLES.key, "left_semi")
+        batch = checkpointed(batch)
+        narrow = narrowing_to(batch)
+        context, types = narrow(self._context, COLLISIONS.key), narrow(self._types, VEHICLES.key)
         self.table.upsert(enrich_casualties(batch, context, types, self._rules), batch_id)
 
     def result(self) -> DataFrame:

@@ -8,7 +8,7 @@ from kerbstone.functions.dates import utc_day
 from kerbstone.functions.sql import any_of
 from kerbstone.functions.values import floor_div
 from kerbstone.operators.cleaning import null_sentinels
-from kerbstone.operators.joins import join_on
+from kerbstone.operators.joins import join_on, narrowing_to
 from kerbstone.operators.reshape import aggregate
 from kerbstone.preset import COLLISIONS, ROAD_RULES, SEVERE_COLLISION, UPDATES
 from kerbstone.rules import Rules
@@ -110,7 +110,9 @@ class HotspotCells(StreamJob):
         self.cells.declare(StructType.fromDDL("cell_x bigint, cell_y bigint, collisions bigint, severe bigint"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        offered = join_on(self._places_in(batch), self.places.read(), COLLISIONS.key, "left", ("", "_before"))
+        latest = checkpointed(self._places_in(batch))
+        standing = narrowing_to(latest)(self.places.read(), COLLISIONS.key)
+        offered = join_on(latest, standing, COLLISIONS.key, "left", ("", "_before"))
         moves = checkpointed(offered.where("precedence_before IS NULL OR precedence > precedence_before"))
         if not self.cells.has_batch(batch_id):
             self.cells.upsert(self._counts_after(moves), batch_id)

@@ -99,7 +99,7 @@ def test_a_key_filter_misses_few_absent_keys_whether_broadcast_or_joined(spark,
 def test_the_sample_keeps_families_whole_and_ignores_other_rows(spark, medium_dir, tmp_path):
     whole = Release.from_parquet(spark, medium_dir)
     listed = estimates.linked_sample(spark, medium_dir, str(tmp_path))
-    sample = Release.from_parquet(spark, str(tmp_path))
+    sample = Release.from_parquet(spark, str(tmp_path / "sample"))
     keys = sample.collisions.select("collision_index").distinct()
     total = whole.collisions.select("collision_index").dropna().distinct().count()
     assert abs(keys.count() - 0.05 * total) <= 1 + 5 * math.sqrt(0.0475 * total)

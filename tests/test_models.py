@@ -43,7 +43,7 @@ def test_the_saved_collision_model_beats_a_constant_and_agrees_with_the_backtest
     assert years[-1][-2:] == pytest.approx((log_loss, auc), abs=2e-3)
 
     strange = table(spark, COLLISIONS, [{"collision_index": "blank"}, collision("unseen", road_type=12345)])
-    rescored = severity.score_collisions(strange, str(tmp_path / severity.COLLISION_MODEL)).collect()
+    rescored = severity.score_collisions(strange, str(tmp_path)).collect()
     assert [0 < row.severe_probability < 1 for row in rescored] == [True, True]
 
 

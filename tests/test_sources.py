@@ -1,5 +1,6 @@
 """Finding, reading and writing files."""
 
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -70,7 +71,8 @@ def test_row_order_follows_the_file_across_splits_and_parts(spark, tmp_path, par
 
 
 def test_any_text_survives_being_written_and_read(spark, tmp_path):
-    rows = small_table(spark, list(enumerate([*ODD_TEXTS, None])), "source_row bigint, text string")
+    awkward = map("".join, product('a ,"\\#\0\r\n', repeat=3))
+    rows = small_table(spark, list(enumerate([*ODD_TEXTS, *awkward, None])), "source_row bigint, text string")
     folder = Folder(spark, str(tmp_path))
     write_csv_file(rows, folder, "out.csv", order=["source_row"])
     assert_same_table(read_csv_file(spark, folder / "out.csv", rows.schema), rows)
