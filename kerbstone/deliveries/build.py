@@ -9,16 +9,16 @@ from kerbstone.deliveries.parsing import EXPECTED_NAMES, KEY_COMPLETE, Deliverie
 from kerbstone.functions.sql import first_that_applies, literal
 from kerbstone.operators.cleaning import keys_as_text, null_sentinels
 from kerbstone.operators.dedupe import first_per_key
-from kerbstone.operators.joins import find_hot_keys, lookup
+from kerbstone.operators.joins import find_hot_keys, first_with_lookup, lookup, lookup_rare
 from kerbstone.operators.keys import repeated_keys
 from kerbstone.operators.reshape import aggregate, derive, union_all
 from kerbstone.plans.processed import OUTPUT_NAMES, clean_collisions
 from kerbstone.preset import CASUALTIES, COLLISIONS, RELEASE_TABLES, ROAD_RULES, VEHICLES
 from kerbstone.release import Release
 from kerbstone.rules import ROW_ORDER, Rules, TableSpec
-from kerbstone.session import concurrently
-from kerbstone.sources.parquet import publish
-from kerbstone.sources.workspace import checkpointed, new_folder
+from kerbstone.session import map_concurrently
+from kerbstone.sources.parquet import publish, working_table
+from kerbstone.sources.workspace import cached, checkpointed, new_folder
 
 STATUS_TABLE = "delivery_status"
 
@@ -36,37 +36,35 @@ def build_deliveries(deliveries: Deliveries, out_dir: str, rules: Rules = ROAD_R
     or if its kept collisions repeat a key (``refused``). Within a built one, a step that needs an absent
     column is skipped. Malformed lines of all deliveries are quarantined.
     """
-    spark = deliveries.files.sparkSession
-    headers = checkpointed(
-        derive(
-            deliveries.headers(),
-            key_complete=KEY_COMPLETE,
-            names_vehicles="array_contains(names, 'vehicle_reference')",
-            first_use="table_name = min(table_name) OVER (PARTITION BY file_id)",
-        )
-    )
-    carried = ("delivery", "table_name", "first_use", *_FILE_FLAGS)
-    records = checkpointed(deliveries.bound_records(headers, EXPECTED_NAMES, *carried))
-    raw = Release(*(_rows_of_table(records, spec) for spec in RELEASE_TABLES), rules)
-
-    status, crowded, _ = concurrently(
-        spark,
-        lambda: publish(_judge(deliveries, headers, raw), out_dir, STATUS_TABLE),
-        lambda: find_hot_keys(records, ["delivery"]),
-        lambda: quarantine_lines(records.where("first_use"), out_dir),
-    )
+    headers = checkpointed(deliveries.headers())
+    raw = _parse(deliveries, headers, out_dir, rules)
+    status = publish(_statuses(deliveries, headers, raw), out_dir, STATUS_TABLE)
     turned_down = status.where("status != 'built'")
-    sound = raw.map(lambda _, rows: lookup(rows, turned_down, ["delivery"], "left_anti", hot=crowded))
-    stored = sound.map(lambda spec, _: publish(_processed(sound, raw, spec), out_dir, OUTPUT_NAMES[spec]))
+    sound = raw.map(lambda _, rows: lookup_rare(rows, turned_down, ["delivery"], "left_anti"))
+    stored = sound.map(lambda spec, _: publish(_processed(sound, spec), out_dir, OUTPUT_NAMES[spec]))
     return _summary(status, stored)
 
 
-def _rows_of_table(records: DataFrame, spec: TableSpec) -> DataFrame:
-    own = records.where(f"table_name = {literal(spec.name)}")
-    return typed_rows(own, spec, "delivery", f"line_no AS {ROW_ORDER}", *_FILE_FLAGS)
+def _parse(deliveries: Deliveries, headers: DataFrame, out_dir: str, rules: Rules) -> Release:
+    """Read every line once: into the quarantine, or into one of three typed tables that span all deliveries."""
+    flagged = derive(
+        headers,
+        key_complete=KEY_COMPLETE,
+        names_vehicles="array_contains(names, 'vehicle_reference')",
+        first_use="table_name = min(table_name) OVER (PARTITION BY file_id)",
+    )
+    carried = ("delivery", "table_name", "first_use", *_FILE_FLAGS)
+    with cached(deliveries.bound_records(flagged, EXPECTED_NAMES, *carried)) as records:
+        quarantine_lines(records.where("first_use"), out_dir)
+
+        def typed(spec: TableSpec) -> DataFrame:
+            own = records.where(f"table_name = {literal(spec.name)}")
+            return working_table(typed_rows(own, spec, "delivery", f"line_no AS {ROW_ORDER}", *_FILE_FLAGS))
+
+        return Release(*map_concurrently(records.sparkSession, typed, RELEASE_TABLES), rules)
 
 
-def _judge(deliveries: Deliveries, headers: DataFrame, raw: Release) -> DataFrame:
+def _statuses(deliveries: Deliveries, headers: DataFrame, raw: Release) -> DataFrame:
     repeats = repeated_keys(clean_collisions(raw.collisions, raw.rules), _BY_COLLISION)
     evidence = union_all(
         [
@@ -86,25 +84,24 @@ def _judge(deliveries: Deliveries, headers: DataFrame, raw: Release) -> DataFram
     return aggregate(evidence, ["delivery"], status=status)
 
 
-def _deduplicated(release: Release, spec: TableSpec) -> DataFrame:
-    """The first row per key. In a file without the whole key, every line is a key of its own."""
+def _keyed(release: Release, spec: TableSpec) -> tuple[DataFrame, list[str]]:
+    """A nulled child table and its key. In a file without the whole key, every line is a key of its own."""
     rows = derive(null_sentinels(release[spec], release.rules), _line=f"IF(key_complete, NULL, {ROW_ORDER})")
-    return first_per_key(rows, ["delivery", *spec.key, "_line"]).drop("_line")
+    return rows, ["delivery", *spec.key, "_line"]
 
 
-def _processed(sound: Release, raw: Release, spec: TableSpec) -> DataFrame:
-    collisions = clean_collisions(sound.collisions, sound.rules)
+def _processed(release: Release, spec: TableSpec) -> DataFrame:
+    collisions = clean_collisions(release.collisions, release.rules)
     if spec is COLLISIONS:
         return collisions.drop(*_FILE_FLAGS)
-    keys = null_sentinels(raw[spec], raw.rules)
-    context = collisions.select(*_BY_COLLISION, *sound.rules.context)
-    rows = lookup(_deduplicated(sound, spec), context, _BY_COLLISION, hot=find_hot_keys(keys, _BY_COLLISION))
+    children, key = _keyed(release, spec)
+    rows = first_with_lookup(children, key, collisions.select(*_BY_COLLISION, *release.rules.context), _BY_COLLISION)
     if spec is CASUALTIES:
         # Only files that name their vehicles take part, on either side.
         link = [*_BY_VEHICLE, "names_vehicles"]
-        types = _deduplicated(sound, VEHICLES).where("names_vehicles").select(*link, "vehicle_type")
-        rows = lookup(rows, types, link, hot=find_hot_keys(keys, link))
-    return keys_as_text(rows.drop(*_FILE_FLAGS), spec.key)
+        types = first_per_key(*_keyed(release, VEHICLES)).where("names_vehicles").select(*link, "vehicle_type")
+        rows = lookup(rows, types, link, hot=find_hot_keys(children, link))
+    return keys_as_text(rows.drop("_line", *_FILE_FLAGS), spec.key)
 
 
 def _summary(status: DataFrame, stored: Release) -> DataFrame:

@@ -12,11 +12,14 @@ from kerbstone.plans.processed import read_clean_collisions
 from kerbstone.preset import RELEASE_YEARS
 from kerbstone.rules import ROW_ORDER
 
+# A road number starts with the letter of its class.
+ROAD_CLASS = f"left({tidy_code('road_name')}, 1)"
+
 # Ways in which two collisions can be alike, from the same spot down to having nothing in common.
 LIKENESSES = (
     (floor_div("easting", 100), floor_div("northing", 100)),
     (tidy_code("district_code"), tidy_code("road_name"), "urban_or_rural_area", "road_type"),
-    (f"left({tidy_code('road_name')}, 1)", "urban_or_rural_area", "road_type"),
+    (ROAD_CLASS, "urban_or_rural_area", "road_type"),
     ("urban_or_rural_area", "road_type"),
     ("urban_or_rural_area",),
     (),

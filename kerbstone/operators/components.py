@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.reshape import aggregate
-from kerbstone.sources.parquet import publish
+from kerbstone.sources.parquet import working_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,11 +14,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     share of the nodes whatever the shape of the graph, so even a long chain needs only logarithmically many
     passes, each on fewer edges. No component is ever gathered in one place.
     """
-    remaining = _stored(edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct())
+    # Tables cut the lineage here, because a checkpoint keeps a size estimate that every pass would cube.
+    remaining = working_table(edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct())
     merges = []
     while not remaining.isEmpty():
-        merges.append(_stored(_leaders(remaining, seed=len(merges))))
-        remaining = _stored(_contracted(remaining, merges[-1]))
+        merges.append(working_table(_leaders(remaining, seed=len(merges))))
+        remaining = working_table(_contracted(remaining, merges[-1]))
     if not merges:
         return remaining.toDF("node", "component")
 
@@ -26,16 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for leaders in reversed(merges):
         followed = leaders.join(roots.toDF("leader", "root"), "leader", "left")
         roots = followed.selectExpr("node", "coalesce(root, leader) AS leader")
-    roots = _stored(roots) if merges else roots
+    roots = working_table(roots) if merges else roots
     smallest = aggregate(roots, ["leader"], component="min(node)")
     return lookup(roots, smallest, ["leader"], spread_by=["node"]).select("node", "component")
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """Cut the lineage with a table. A checkpoint would carry a size estimate that is cubed in every pass."""
-    return publish(rows, None, "graph")
-
-
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     own, theirs = f"xxhash64({seed}, a)", f"xxhash64({seed}, b)"
     return aggregate(edges, ["a"], leader=f"IF(min({theirs}) < {own}, min_by(b, {theirs}), a)").toDF("node", "leader")

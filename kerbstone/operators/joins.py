@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.sql import identifiers, literals, quoted
 from kerbstone.operators.dedupe import first_per_key
+from kerbstone.operators.reshape import aggregate
 from kerbstone.rules import ROW_ORDER
 from kerbstone.session import map_concurrently
 from kerbstone.sources.workspace import checkpointed
@@ -116,11 +117,16 @@ def first_with_lookup(rows: DataFrame, row_key: Sequence[str], table: DataFrame,
     """Keep the first row per ``row_key`` and left-join a table on a part of that key, in one shuffle.
 
     Repeats of a row fall into the same slice, so the join's shuffle and sort serve the deduplication too.
-    Only if one ``row_key`` is itself hot are repeats removed first, where the map tasks can thin them out.
+    The repeats of a ``row_key`` that is itself hot would swamp their slice, and are dropped at the scan.
     """
     hot, copies = map_concurrently(rows.sparkSession, lambda key: find_hot_keys(rows, key), [keys, row_key])
-    if copies or len(hot) == MAX_HOT_KEYS:
+    if MAX_HOT_KEYS in (len(hot), len(copies)):
+        # There may be more hot keys than were listed, and adaptive skew handling needs a shuffle of its own.
         return lookup(first_per_key(rows, row_key), table, keys, hot=hot)
+    if copies:
+        repeated = rows.where(f"{_hash_of(row_key)} IN ({literals(copies)})")
+        marked = lookup_rare(rows, aggregate(repeated, row_key, _first=f"min({ROW_ORDER})"), row_key)
+        rows = marked.where(f"_first IS NULL OR _first = {ROW_ORDER}").drop("_first")
     dealt, copied = _sliced(rows, table, keys, hot, spread_by=row_key)
     partition = F.expr(_hash_of([*keys, _SLICE]))
     kept = first_per_key(dealt.repartition(partition).withColumn("_hash", partition), ["_hash", *row_key])

@@ -27,3 +27,11 @@ def publish(rows: DataFrame, out_dir: str | None, name: str, partition_by: str |
     rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     stored = spark.read.schema(rows.schema).parquet(unglobbed(path))
     return stored.select(*rows.columns) if partition_by else stored
+
+
+def working_table(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into the shared folder.
+
+    Unlike a checkpoint, the result is read column by column, and Spark knows its true size.
+    """
+    return publish(rows, None, "working")

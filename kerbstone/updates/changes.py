@@ -13,8 +13,8 @@ from kerbstone.operators.reshape import derive
 from kerbstone.preset import COLLISIONS, ROAD_RULES, UPDATES
 from kerbstone.rules import Rules
 from kerbstone.session import map_concurrently
-from kerbstone.sources.parquet import publish, read_table
-from kerbstone.sources.workspace import checkpointed, new_folder
+from kerbstone.sources.parquet import publish, read_table, working_table
+from kerbstone.sources.workspace import new_folder
 from kerbstone.updates.merge import apply_decisions, read_release_and_decisions
 
 TRACKED_COLUMNS = ("collision_severity", "number_of_casualties")
@@ -74,7 +74,7 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store column profiles of the collisions before and after the updates, and compare them."""
     out_dir = out_dir or new_folder(spark)
-    collisions, decisions = map_concurrently(spark, checkpointed, read_release_and_decisions(spark, data_dir))
+    collisions, decisions = map_concurrently(spark, working_table, read_release_and_decisions(spark, data_dir))
     versions = {"before": collisions, "after": apply_decisions(collisions, decisions).select(*COLLISIONS.columns)}
     stored = map_concurrently(
         spark, lambda name: publish(column_profile(versions[name]), out_dir, f"collision_profile_{name}"), versions

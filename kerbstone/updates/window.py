@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone.functions.dates import in_years
 from kerbstone.operators.reshape import aggregate, union_all
 from kerbstone.preset import COLLISIONS, RELEASE_YEARS
+from kerbstone.session import map_concurrently
+from kerbstone.sources.parquet import working_table
 from kerbstone.sources.versioned import PartitionedTable
-from kerbstone.sources.workspace import checkpointed, new_folder, small_table
+from kerbstone.sources.workspace import new_folder, small_table
 from kerbstone.updates.merge import apply_decisions, read_release_and_decisions
 
 YEAR = "collision_year"
@@ -49,9 +51,8 @@ def roll_five_year_window(
 ) -> DataFrame:
     """Roll the year-partitioned store forward by one year, rewriting only the years that changed."""
     store = PartitionedTable(spark, f"{out_dir or new_folder(spark)}/collisions_by_year", YEAR)
-    collisions, decisions = read_release_and_decisions(spark, data_dir)
-    collisions = checkpointed(collisions)
+    collisions, decisions = map_concurrently(spark, working_table, read_release_and_decisions(spark, data_dir))
     if not store.exists():
         store.replace_partitions(collisions, years)
-    merged = apply_decisions(collisions, checkpointed(decisions)).select(*COLLISIONS.columns)
+    merged = apply_decisions(collisions, decisions).select(*COLLISIONS.columns)
     return roll_window(store, merged, years, range(years.start + 1, years.stop + 1))

@@ -46,8 +46,11 @@ def test_no_task_gets_a_whole_hot_key(spark):
     assert largest_partition(first_with_lookup(rows, ["key", "member"], table, ["key"])) < ROWS / 5
 
 
-@pytest.mark.parametrize(("member", "shuffles"), [("id div 7", 2), ("IF(id % 2 = 0, NULL, id)", 3)])
-def test_deduplication_shares_the_joins_shuffle_unless_copies_are_hot(spark, member, shuffles):
+@pytest.mark.parametrize(
+    ("member", "listed", "shuffles"), [("id div 7", 9, 2), ("nullif(id % 2, 0) * id", 9, 2), ("id div 7", 1, 3)]
+)
+def test_deduplication_shares_the_joins_shuffle_if_all_hot_keys_are_known(spark, monkeypatch, member, listed, shuffles):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", listed)
     rows, table = skewed(spark, "'hot'", member), parents(spark)
     fused = first_with_lookup(rows, ["key", "member"], table, ["key"])
     assert physical_plan(fused).count("Exchange hashpartitioning") == shuffles
