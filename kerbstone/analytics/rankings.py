@@ -59,7 +59,8 @@ def rank_roads(collisions: DataFrame) -> DataFrame:
 
 def district_casualty_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare districts by casualties per 100,000 inhabitants, year by year."""
-    return rate_districts(Release.from_parquet(spark, data_dir), read_table(spark, data_dir, DISTRICTS))
+    release = Release.from_parquet(spark, data_dir, COLLISIONS, CASUALTIES)
+    return rate_districts(release, read_table(spark, data_dir, DISTRICTS))
 
 
 def road_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,9 +103,9 @@ def driver_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_type_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which types of vehicle meet in the same collision, and how often the outcome is severe."""
-    return count_type_pairs(Release.from_parquet(spark, data_dir))
+    return count_type_pairs(Release.from_parquet(spark, data_dir, COLLISIONS, VEHICLES))
 
 
 def casualties_by_other_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show who gets hurt by what: casualty types against the types of the other vehicles involved."""
-    return count_by_other_vehicle(Release.from_parquet(spark, data_dir))
+    return count_by_other_vehicle(Release.from_parquet(spark, data_dir, VEHICLES, CASUALTIES))

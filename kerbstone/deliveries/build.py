@@ -16,7 +16,6 @@ from kerbstone.plans.processed import OUTPUT_NAMES, clean_collisions
 from kerbstone.preset import CASUALTIES, COLLISIONS, RELEASE_TABLES, ROAD_RULES, VEHICLES
 from kerbstone.release import Release
 from kerbstone.rules import ROW_ORDER, Rules, TableSpec
-from kerbstone.session import map_concurrently
 from kerbstone.sources.parquet import publish, working_table
 from kerbstone.sources.workspace import cached, checkpointed, new_folder
 
@@ -61,7 +60,7 @@ def _parse(deliveries: Deliveries, headers: DataFrame, out_dir: str, rules: Rule
             own = records.where(f"table_name = {literal(spec.name)}")
             return working_table(typed_rows(own, spec, "delivery", f"line_no AS {ROW_ORDER}", *_FILE_FLAGS))
 
-        return Release(*map_concurrently(records.sparkSession, typed, RELEASE_TABLES), rules)
+        return Release.assemble(records.sparkSession, typed, rules)
 
 
 def _statuses(deliveries: Deliveries, headers: DataFrame, raw: Release) -> DataFrame:

@@ -127,7 +127,7 @@ def ingest_table(deliveries: Deliveries, spec: TableSpec, out_dir: str) -> DataF
 
 def locate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each table's CSV file in every delivery, and show which are missing."""
-    return Deliveries.from_parquet(spark, data_dir).chosen()
+    return choose_files(read_table(spark, data_dir, DELIVERY_FILES), [spec.name for spec in RELEASE_TABLES])
 
 
 def csv_ingest_collisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

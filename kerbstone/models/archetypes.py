@@ -26,6 +26,7 @@ from kerbstone.rules import ROW_ORDER
 from kerbstone.sources.workspace import checkpointed
 
 ARCHETYPES = 8
+RESTARTS = 50
 
 # A collision has a trait if it, or any of its vehicles or casualties, meets the condition.
 TRAITS = {
@@ -48,6 +49,9 @@ TRAITS = {
 }
 TRAIT_NAMES = tuple(name for traits in TRAITS.values() for name in traits)
 
+# How an archetype is described when most of its members lack one of these traits.
+_OPPOSITES = {"rural": "urban", "dark": "daylight", "single_vehicle": "several vehicles"}
+
 
 def collision_traits(release: Release) -> DataFrame:
     """Each clean collision with a 0 or 1 per trait. What is unknown counts as 0."""
@@ -71,11 +75,15 @@ def assign_archetypes(release: Release, count: int = ARCHETYPES) -> DataFrame:
     """Each clean collision with its archetype, named after the traits that most of its members have.
 
     Spark counts the collisions per combination of traits, of which there are 1,024 at most. K-means on those
-    counts equals k-means on all rows. Severity is no trait, so it can be compared between archetypes.
+    counts equals k-means on all rows. Archetype 1 is the commonest. Severity is no trait, so it can be compared
+    between archetypes.
     """
     rows = checkpointed(collision_traits(release))
     counts = np.array(sorted(aggregate(rows, TRAIT_NAMES, size="count(*)").collect()), float)
-    centres = place_centres(counts[:, :-1], counts[:, -1], count) if len(counts) else np.zeros((1, len(TRAIT_NAMES)))
+    if len(counts):
+        centres = place_centres(counts[:, :-1], counts[:, -1], count, RESTARTS)
+    else:
+        centres = np.zeros((1, len(TRAIT_NAMES)))
     return with_nearest_centre(rows, TRAIT_NAMES, centres).selectExpr(
         ROW_ORDER,
         *COLLISIONS.key,
@@ -87,8 +95,9 @@ def assign_archetypes(release: Release, count: int = ARCHETYPES) -> DataFrame:
 
 
 def _describe(centre: np.ndarray) -> str:
-    usual = [name.replace("_", " ") for name, share in zip(TRAIT_NAMES, centre, strict=True) if share > 0.5]
-    return ", ".join(usual) or "no marked trait"
+    shares = dict(zip(TRAIT_NAMES, centre, strict=True))
+    words = [name.replace("_", " ") if share > 0.5 else _OPPOSITES.get(name) for name, share in shares.items()]
+    return ", ".join(filter(None, words))
 
 
 def collision_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from kerbstone.functions.sql import literal
 from kerbstone.operators.reshape import derive
 
-RESTARTS = 6
 MAX_STEPS = 300
 
 
@@ -27,11 +26,13 @@ def with_nearest_centre(rows: DataFrame, columns: Sequence[str], centres: np.nda
     )
 
 
-def place_centres(points: np.ndarray, weights: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
-    """Up to ``count`` centres for distinct weighted points: the best of several k-means++ runs."""
+def place_centres(points: np.ndarray, weights: np.ndarray, count: int, restarts: int, seed: int = 0) -> np.ndarray:
+    """Up to ``count`` centres for distinct weighted points, heaviest first: the best of several k-means++ runs."""
     generator = np.random.default_rng(seed)
-    runs = [_settle(points, weights, _spread_out(points, weights, count, generator)) for _ in range(RESTARTS)]
-    return min(runs, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
+    runs = [_settle(points, weights, _spread_out(points, weights, count, generator)) for _ in range(restarts)]
+    best = min(runs, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
+    mass = np.bincount(_squared_distances(points, best).argmin(axis=1), weights, len(best))
+    return best[np.argsort(-mass, kind="stable")]
 
 
 def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:

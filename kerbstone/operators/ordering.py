@@ -23,12 +23,12 @@ def opening_rows(rows: DataFrame, count: int) -> DataFrame:
     if count < 1:
         return rows.limit(0)
     spans = rows.groupBy(F.expr(f"{ROW_ORDER} - pmod({ROW_ORDER}, {count}) AS start")).count()
-    seen = 0
+    seen = end = 0
     for start, size in spans.orderBy("start").limit(count).collect():
-        seen += size
+        seen, end = seen + size, start + count
         if seen >= count:
-            return rows.where(f"{ROW_ORDER} < {start + count}")
-    return rows
+            break
+    return rows.where(f"{ROW_ORDER} < {end}")
 
 
 def head(rows: DataFrame, count: int) -> DataFrame:

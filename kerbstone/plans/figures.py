@@ -62,7 +62,7 @@ def key_metrics(release: Release) -> DataFrame:
 
     All three tables meet in one grouping by collision, after the children are counted by their whole key.
     """
-    release.require_link([COLLISIONS])
+    release.only([COLLISIONS]).require_link()
     nulled = release.without_sentinels()
     parts = [nulled.collisions.selectExpr(*COLLISIONS.key, "1L AS parents")]
     metrics = {(COLLISIONS, "surplus_rows"): "sum(parents - 1)"}
@@ -121,7 +121,7 @@ def years_present(release: Release) -> DataFrame:
     """The distinct known years, as ``value``, of each table that records them."""
     if not (tables := tables_with_years(release)):
         return small_table(release.spark, [], "table_name string, value bigint")
-    return release.without_sentinels().stack(lambda _, rows: distinct_integers(rows, "collision_year"), tables)
+    return release.only(tables).without_sentinels().stack(lambda _, rows: distinct_integers(rows, "collision_year"))
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

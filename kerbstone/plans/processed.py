@@ -24,6 +24,7 @@ from kerbstone.preset import CASUALTIES, COLLISIONS, ROAD_RULES, VEHICLES
 from kerbstone.release import Release
 from kerbstone.rules import Rules, TableSpec
 from kerbstone.session import concurrently
+from kerbstone.sources.files import Folder
 from kerbstone.sources.parquet import publish, read_table, table_path
 from kerbstone.sources.workspace import checkpointed, new_folder
 
@@ -112,7 +113,7 @@ def _kept_with(rows: DataFrame, spec: TableSpec, table: DataFrame, parent: Table
 
 def read_enriched_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw vehicles, enriched as they are scanned."""
-    release = Release.from_parquet(spark, data_dir)
+    release = Release.from_parquet(spark, data_dir, COLLISIONS, VEHICLES)
     return enrich_vehicles(release.vehicles, collision_context(release))
 
 
@@ -126,10 +127,12 @@ def checked_context(release: Release, out_dir: str) -> DataFrame:
     """The collision context, after reporting any key that several kept collisions hold."""
     kept = context_columns(clean_collisions(release.collisions, release.rules), release.rules)
     repeats = checkpointed(repeated_keys(kept, COLLISIONS.key))
-    if repeats.isEmpty():
-        return kept
-    count = publish(repeats, out_dir, REPEATED_KEYS_REPORT).count()
     report = table_path(out_dir, REPEATED_KEYS_REPORT)
+    count = repeats.count()
+    if count or Folder(release.spark, report).exists():
+        publish(repeats, out_dir, REPEATED_KEYS_REPORT)
+    if not count:
+        return kept
     log.warning("%d collision keys are repeated, and the first row of each is used; see %s", count, report)
     return collision_context(release)
 
@@ -151,12 +154,12 @@ def write_processed(
 
 def collisions_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the collisions with unknown codes nulled, misplaced points dropped and speed limits normalised."""
-    return write_processed(Release.from_parquet(spark, data_dir), COLLISIONS, out_dir)
+    return write_processed(Release.from_parquet(spark, data_dir, COLLISIONS), COLLISIONS, out_dir)
 
 
 def vehicles_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one row per vehicle with the context of its collision."""
-    return write_processed(Release.from_parquet(spark, data_dir), VEHICLES, out_dir)
+    return write_processed(Release.from_parquet(spark, data_dir, COLLISIONS, VEHICLES), VEHICLES, out_dir)
 
 
 def casualties_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -116,12 +116,12 @@ def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     release = Release.from_parquet(spark, data_dir).without_sentinels()
     ruled = {rule.column for rule in (*release.rules.ranges, release.rules.speeds)}
     tables = [spec for spec in RELEASE_TABLES if ruled & set(release[spec].columns)]
-    return release.stack(lambda _, rows: find_violations(rows), tables)
+    return release.only(tables).stack(lambda _, rows: find_violations(rows))
 
 
 def cross_field_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find collisions whose fields contradict each other or their casualties."""
-    return find_contradictions(Release.from_parquet(spark, data_dir))
+    return find_contradictions(Release.from_parquet(spark, data_dir, COLLISIONS, CASUALTIES))
 
 
 def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

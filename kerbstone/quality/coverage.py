@@ -11,9 +11,8 @@ from kerbstone.operators.joins import lookup_rare
 from kerbstone.operators.keys import count_by_key
 from kerbstone.operators.profiling import value_counts
 from kerbstone.operators.reshape import aggregate, derive, union_all
-from kerbstone.plans.figures import tables_with_years
 from kerbstone.plans.processed import read_clean_collisions
-from kerbstone.preset import COLLISIONS, RELEASE_YEARS, ROAD_RULES
+from kerbstone.preset import COLLISIONS, RELEASE_YEARS, ROAD_RULES, VEHICLES
 from kerbstone.release import Release
 from kerbstone.rules import Rules
 
@@ -102,8 +101,8 @@ def measure_drift(rows: DataFrame, columns: Sequence[str], years: range = RELEAS
 
 def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the years in each table and flag partial ones, to choose training and test periods."""
-    release = Release.from_parquet(spark, data_dir).without_sentinels()
-    return release.stack(lambda _, rows: summarise_years(rows), tables_with_years(release))
+    release = Release.from_parquet(spark, data_dir, COLLISIONS, VEHICLES).without_sentinels()
+    return release.stack(lambda _, rows: summarise_years(rows))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,11 +112,10 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def force_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank police forces by the quality of their collision records, year by year."""
-    return score_forces(Release.from_parquet(spark, data_dir))
+    return score_forces(Release.from_parquet(spark, data_dir, COLLISIONS, VEHICLES))
 
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect changes in coding or mix by comparing each categorical column with the year before."""
-    release = Release.from_parquet(spark, data_dir).without_sentinels()
-    tables = [release[spec] for spec in tables_with_years(release)]
-    return union_all(measure_drift(rows, present(rows, release.rules.categorical)) for rows in tables)
+    release = Release.from_parquet(spark, data_dir, COLLISIONS, VEHICLES).without_sentinels()
+    return union_all(measure_drift(rows, present(rows, release.rules.categorical)) for rows in release.tables.values())

@@ -80,11 +80,9 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quantiles of every range-checked column, to judge whether its bounds fit the data."""
-    release = Release.from_parquet(spark, data_dir).without_sentinels()
+    release = Release.from_parquet(spark, data_dir, COLLISIONS, VEHICLES).without_sentinels()
     ruled = [rule.column for rule in release.rules.ranges]
-    return release.stack(
-        lambda _, rows: estimate_quantiles(rows, present(rows, ruled), PERCENTS), [COLLISIONS, VEHICLES]
-    )
+    return release.stack(lambda _, rows: estimate_quantiles(rows, present(rows, ruled), PERCENTS))
 
 
 def approx_heavy_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +101,7 @@ def approx_orphan_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the child tables for missing collisions, with a few misses but no false alarms."""
     release = Release.from_parquet(spark, data_dir)
     known = KeyFilter(release.collisions, "collision_index")
-    orphans = release.stack(lambda _, rows: known.absent_keys(rows), [VEHICLES, CASUALTIES])
+    orphans = release.only([VEHICLES, CASUALTIES]).stack(lambda _, rows: known.absent_keys(rows))
     return orphans.withColumnRenamed("key_rows", "child_rows")
 
 

@@ -34,9 +34,8 @@ def measure_keys(release: Release) -> DataFrame:
 def find_dropped_duplicates(release: Release) -> DataFrame:
     """The child rows that the build discards, each with the row kept and the columns in which they differ."""
     columns = [ROW_ORDER, *COLLISIONS.key, f"kept_{ROW_ORDER}", "differing_columns"]
-    return release.without_sentinels().stack(
-        lambda spec, rows: later_repeats(rows, spec.key).select(*columns), [VEHICLES, CASUALTIES]
-    )
+    children = release.only([VEHICLES, CASUALTIES]).without_sentinels()
+    return children.stack(lambda spec, rows: later_repeats(rows, spec.key).select(*columns))
 
 
 def find_orphans(release: Release) -> DataFrame:
@@ -102,7 +101,7 @@ def key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that keep-first deduplication discards, and where they disagree with the row kept."""
-    return find_dropped_duplicates(Release.from_parquet(spark, data_dir))
+    return find_dropped_duplicates(Release.from_parquet(spark, data_dir, VEHICLES, CASUALTIES))
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,10 +25,10 @@ def split_release(release: Release, out_dir: str) -> Release:
     irregular = screened.map(lambda spec, _: checkpointed(_irregular_keys(screened, spec)))
 
     def write(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        with cached(_with_reason(rows, spec, irregular)) as judged:
-            accepted = null_sentinels(judged.where("reason IS NULL").drop("reason"), release.rules)
+        with cached(_with_reason(rows, spec, irregular)) as sorted_out:
+            accepted = null_sentinels(sorted_out.where("reason IS NULL").drop("reason"), release.rules)
             publish(accepted, f"{out_dir}/accepted", spec.name)
-            return publish(judged.where("reason IS NOT NULL"), f"{out_dir}/quarantine", spec.name)
+            return publish(sorted_out.where("reason IS NOT NULL"), f"{out_dir}/quarantine", spec.name)
 
     return screened.map(write)
 

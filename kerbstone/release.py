@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.operators.cleaning import null_sentinels
 from kerbstone.operators.reshape import stack_tables
-from kerbstone.preset import COLLISIONS, RELEASE_TABLES, ROAD_RULES, TEXT_IDENTIFIERS
+from kerbstone.preset import CASUALTIES, COLLISIONS, RELEASE_TABLES, ROAD_RULES, TEXT_IDENTIFIERS, VEHICLES
 from kerbstone.rules import Rules, TableSpec
 from kerbstone.session import map_concurrently
 from kerbstone.sources.csv_files import CsvFormat, read_csv
@@ -17,6 +18,8 @@ from kerbstone.sources.locate import locate_tables
 from kerbstone.sources.parquet import read_table, table_path
 from kerbstone.sources.workspace import cached
 
+TableStep = Callable[[TableSpec, DataFrame], DataFrame]
+
 
 class MissingLink(ValueError):
     """A table lacks the column that ties it to the collisions."""
@@ -24,90 +27,109 @@ class MissingLink(ValueError):
 
 @dataclass(frozen=True)
 class Release:
-    """The three related tables, each with a ``source_row`` column. Index it with a table's spec.
+    """The related tables by their spec, each with a ``source_row`` column.
 
-    ``paths`` records where they came from, and ``from_text`` that every scan has to parse them.
+    A job needs only those that it reads. ``paths`` records where they came from, and ``from_text`` that every
+    scan has to parse them.
     """
 
-    collisions: DataFrame
-    vehicles: DataFrame
-    casualties: DataFrame
+    tables: Mapping[TableSpec, DataFrame]
     rules: Rules = ROAD_RULES
     paths: Mapping[str, str] = field(default_factory=dict)
     from_text: bool = False
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, data_dir: str, rules: Rules = ROAD_RULES) -> "Release":
-        """The raw tables stored as Parquet in a folder, with their declared columns."""
-        paths = {spec.name.lower(): table_path(data_dir, spec.name) for spec in RELEASE_TABLES}
-        tables = [read_table(spark, data_dir, spec) for spec in RELEASE_TABLES]
-        return cls(*tables, rules, {"data_root": data_dir, **paths})
+    def from_parquet(cls, spark: SparkSession, data_dir: str, *only: TableSpec, rules: Rules = ROAD_RULES) -> Self:
+        """The raw tables stored as Parquet in a folder, all or only some, with their declared columns."""
+        tables = {spec: read_table(spark, data_dir, spec) for spec in only or RELEASE_TABLES}
+        return cls(tables, rules, _paths(data_dir, {spec.name: table_path(data_dir, spec.name) for spec in tables}))
 
     @classmethod
     def from_csv(
         cls, spark: SparkSession, data_dir: str, csv: CsvFormat = CsvFormat(), rules: Rules = ROAD_RULES
-    ) -> "Release":
+    ) -> Self:
         """The raw tables in CSV files anywhere below a folder. Fails naming every missing file."""
         found = locate_tables(spark, data_dir, [spec.name for spec in RELEASE_TABLES])
-        paths = {spec.name.lower(): found[spec.name] for spec in RELEASE_TABLES}
-        tables = map_concurrently(
-            spark, lambda spec: read_csv(spark, found[spec.name], spec.columns, csv, TEXT_IDENTIFIERS), RELEASE_TABLES
-        )
-        return cls(*tables, rules, {"data_root": data_dir, **paths}, from_text=True)
+
+        def read(spec: TableSpec) -> DataFrame:
+            return read_csv(spark, found[spec.name], spec.columns, csv, TEXT_IDENTIFIERS)
+
+        return replace(cls.assemble(spark, read, rules), paths=_paths(data_dir, found), from_text=True)
 
     @classmethod
-    def open(
-        cls, spark: SparkSession, data_dir: str, csv: CsvFormat = CsvFormat(), rules: Rules = ROAD_RULES
-    ) -> "Release":
+    def open(cls, spark: SparkSession, data_dir: str, csv: CsvFormat = CsvFormat(), rules: Rules = ROAD_RULES) -> Self:
         """The raw tables of a folder with whatever columns they have: as Parquet if it has them, else as CSV."""
-        if not Folder(spark, table_path(data_dir, COLLISIONS.name)).exists():
+        found = {spec.name: table_path(data_dir, spec.name) for spec in RELEASE_TABLES}
+        if not Folder(spark, found[COLLISIONS.name]).exists():
             return cls.from_csv(spark, data_dir, csv, rules)
-        paths = {spec.name.lower(): table_path(data_dir, spec.name) for spec in RELEASE_TABLES}
-        tables = map_concurrently(spark, lambda path: spark.read.parquet(unglobbed(path)), paths.values())
-        return cls(*tables, rules, {"data_root": data_dir, **paths})
+        release = cls.assemble(spark, lambda spec: spark.read.parquet(unglobbed(found[spec.name])), rules)
+        return replace(release, paths=_paths(data_dir, found))
+
+    @classmethod
+    def assemble(cls, spark: SparkSession, make: Callable[[TableSpec], DataFrame], rules: Rules = ROAD_RULES) -> Self:
+        """A release whose three tables are made side by side."""
+        return cls(dict(zip(RELEASE_TABLES, map_concurrently(spark, make, RELEASE_TABLES), strict=True)), rules)
 
     def __getitem__(self, spec: TableSpec) -> DataFrame:
-        return getattr(self, spec.name.lower())
+        return self.tables[spec]
+
+    @property
+    def collisions(self) -> DataFrame:
+        """One row per collision report."""
+        return self[COLLISIONS]
+
+    @property
+    def vehicles(self) -> DataFrame:
+        """One row per vehicle in a collision."""
+        return self[VEHICLES]
+
+    @property
+    def casualties(self) -> DataFrame:
+        """One row per person hurt."""
+        return self[CASUALTIES]
 
     @property
     def spark(self) -> SparkSession:
         """The session that the tables belong to."""
-        return self.collisions.sparkSession
+        return next(iter(self.tables.values())).sparkSession
 
-    def map(self, step: Callable[[TableSpec, DataFrame], DataFrame]) -> "Release":
+    def only(self, specs: Sequence[TableSpec]) -> Self:
+        """The release without its other tables."""
+        return replace(self, tables={spec: self[spec] for spec in specs})
+
+    def map(self, step: TableStep) -> Self:
         """The release with a step applied to each table. Steps that run Spark jobs overlap."""
-        tables = map_concurrently(self.spark, lambda spec: step(spec, self[spec]), RELEASE_TABLES)
-        return Release(*tables, self.rules, self.paths, self.from_text)
+        results = map_concurrently(self.spark, lambda spec: step(spec, self[spec]), self.tables)
+        return replace(self, tables=dict(zip(self.tables, results, strict=True)))
 
-    def stack(
-        self, report: Callable[[TableSpec, DataFrame], DataFrame], tables: Sequence[TableSpec] = RELEASE_TABLES
-    ) -> DataFrame:
+    def stack(self, report: TableStep) -> DataFrame:
         """A report on each table, stacked under a ``table_name`` column."""
-        reports = map_concurrently(self.spark, lambda spec: report(spec, self[spec]), tables)
-        return stack_tables({spec.name: rows for spec, rows in zip(tables, reports, strict=True)})
+        return stack_tables({spec.name: rows for spec, rows in self.map(report).tables.items()})
 
-    def without_sentinels(self) -> "Release":
+    def without_sentinels(self) -> Self:
         """The release with unknown-value codes and NaN turned into nulls."""
-        tables = [null_sentinels(self[spec], self.rules) for spec in RELEASE_TABLES]
-        return Release(*tables, self.rules, self.paths, self.from_text)
+        return replace(self, tables={spec: null_sentinels(rows, self.rules) for spec, rows in self.tables.items()})
 
-    def require_link(self, tables: Sequence[TableSpec] = RELEASE_TABLES) -> None:
-        """Fail unless the tables have the column that links them."""
+    def require_link(self) -> None:
+        """Fail unless all tables have the column that links them."""
         (link,) = COLLISIONS.key
-        if lacking := [spec.name for spec in tables if link not in self[spec].columns]:
+        if lacking := [spec.name for spec, rows in self.tables.items() if link not in rows.columns]:
             raise MissingLink(f"No {link} column in {', '.join(lacking)}")
 
     def save(self, data_dir: str) -> None:
         """Write the tables as they are, in the layout that ``from_parquet`` reads. Fails if one is there."""
-        map_concurrently(
-            self.spark, lambda spec: self[spec].write.parquet(table_path(data_dir, spec.name)), RELEASE_TABLES
-        )
+        paths = {spec: table_path(data_dir, spec.name) for spec in self.tables}
+        map_concurrently(self.spark, lambda spec: self[spec].write.parquet(paths[spec]), paths)
 
     @contextmanager
     def loaded(self) -> Iterator[dict[str, int]]:
         """Parse text only once for all actions of a block. Yields the number of rows by table name."""
         with ExitStack() as stack:
-            for spec in RELEASE_TABLES if self.from_text else ():
-                stack.enter_context(cached(self[spec]))
-            counts = map_concurrently(self.spark, lambda spec: self[spec].count(), RELEASE_TABLES)
-            yield {spec.name: count for spec, count in zip(RELEASE_TABLES, counts, strict=True)}
+            if self.from_text:
+                for rows in self.tables.values():
+                    stack.enter_context(cached(rows))
+            yield dict(map_concurrently(self.spark, lambda spec: (spec.name, self[spec].count()), self.tables))
+
+
+def _paths(data_dir: str, found: Mapping[str, str]) -> dict[str, str]:
+    return {"data_root": data_dir} | {name.lower(): path for name, path in found.items()}

@@ -58,10 +58,12 @@ def read_csv(
 ) -> DataFrame:
     """A CSV file with a header, or a folder of such parts, typed by name and led by its row order.
 
-    Declared columns that the header lacks stay absent. Other columns pass through with an inferred type.
+    Declared columns that the header lacks stay absent. Other columns pass through with an inferred type. Parts
+    whose headers differ fail the read.
     """
+    one_header = Folder(spark, path).is_file()
     cells = spark.read.csv(
-        unglobbed(path), multiLine=csv.multiline, lineSep=csv.line_end, enforceSchema=False, **READ_OPTIONS
+        unglobbed(path), multiLine=csv.multiline, lineSep=csv.line_end, enforceSchema=one_header, **READ_OPTIONS
     )
     names = {name.removeprefix(BYTE_ORDER_MARK): name for name in cells.columns}
     if ROW_ORDER not in names:

@@ -35,6 +35,10 @@ class Folder:
         """Whether a file or folder is there."""
         return self._system.exists(self._resolve(name))
 
+    def is_file(self, name: str = "") -> bool:
+        """Whether what is there is a single file."""
+        return self._system.getFileStatus(self._resolve(name)).isFile()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in a subfolder, without hidden ones. Empty if it is absent."""
         if not self.exists(subfolder):

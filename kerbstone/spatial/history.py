@@ -23,7 +23,7 @@ from kerbstone.spatial.raster import EVENT, HISTORY, sweep_block
 
 REACH_METRES = 50
 LOOKBACK_DAYS = 365
-CROWDED_EVENTS = 5_000
+CROWDED_EVENTS = 1_000
 
 cloudpickle.register_pickle_by_value(raster)
 

@@ -9,41 +9,64 @@ import pandas as pd
 EVENT = ("x", "y", "day")
 HISTORY = ("priors", "severe_priors", "last_day", "squared_distance")
 
+# Comparisons that take about as long as reading the raster for one day.
+COMPARISONS_PER_DAY = 200_000
+
+_NEVER = np.iinfo(np.int32).min
+
 
 def sweep_block(asking: pd.DataFrame, earlier: pd.DataFrame, reach: int, days: int) -> pd.DataFrame:
-    """The history of one block's events, given all events within reach of the block."""
+    """The history of one block's events, given all events within reach of the block.
+
+    The days are taken in order. A quiet day's events are compared with the trailing ones directly, and a busy
+    day's are read off a raster of them, so no day costs more than a fixed amount plus one per event.
+    """
     answers = [np.empty((0, len(EVENT) + len(HISTORY)), np.int64)]
     if len(asking):
-        corner = asking[["x", "y"]].to_numpy()[0] // (2 * reach) * (2 * reach) - reach
-        earlier = earlier.sort_values("day")
-        dates, places = earlier["day"].to_numpy(), earlier[["x", "y"]].to_numpy() - corner
-        counts = earlier[["size", "severe"]].to_numpy()
-        raster, start, end = _Raster(reach), 0, 0
-        for day, today in asking.groupby("day"):
-            new_start, new_end = np.searchsorted(dates, [day - days, day])
-            raster.add(places[end:new_end], counts[end:new_end], dates[end:new_end])
-            raster.add(places[start:new_start], -counts[start:new_start], dates[start:new_start])
-            start, end = new_start, new_end
-            events = today[list(EVENT)].to_numpy()
-            answers.append(np.column_stack([events, raster.around(events[:, :2] - corner)]))
+        events, past = asking.sort_values("day")[list(EVENT)].to_numpy(), earlier.sort_values("day")
+        corner = events[0, :2] // (2 * reach) * (2 * reach) - reach
+        columns = past[["x", "y"]].to_numpy() - corner, past[["size", "severe"]].to_numpy(), past["day"].to_numpy()
+        raster = _Raster(reach, *columns)
+        for today in np.split(events, np.flatnonzero(np.diff(events[:, 2])) + 1):
+            start, end = np.searchsorted(columns[-1], [today[0, 2] - days, today[0, 2]])
+            places = today[:, :2] - corner
+            if len(today) * (end - start) <= COMPARISONS_PER_DAY:
+                found = _compare(places, reach, *(column[start:end] for column in columns))
+            else:
+                found = raster.advanced_to(start, end).around(places)
+            answers.append(np.column_stack([today, found]))
     history = pd.DataFrame(np.concatenate(answers), columns=[*EVENT, *HISTORY])
     return history[history["priors"] > 0]
 
 
+def _compare(places: np.ndarray, reach: int, others: np.ndarray, counts: np.ndarray, dates: np.ndarray) -> np.ndarray:
+    distances = (places[:, :1] - others[:, 0]) ** 2 + (places[:, 1:] - others[:, 1]) ** 2
+    near = distances <= reach**2
+    latest = np.where(near, dates, _NEVER).max(axis=1, initial=_NEVER)
+    return np.column_stack([near @ counts, latest, distances.min(axis=1, initial=reach**2)])
+
+
 class _Raster:
     """Counts and latest day per square metre of a block and its margin. A circle is read as one strip per x."""
 
-    def __init__(self, reach: int):
+    def __init__(self, reach: int, places: np.ndarray, counts: np.ndarray, dates: np.ndarray):
+        self._events = places, counts, dates
+        self._start = self._end = 0
         self._side = 4 * reach
         self._counts = np.zeros((self._side, self._side, 2), np.int64)
-        self._latest = np.full((self._side, self._side), np.iinfo(np.int32).min, np.int32)
+        self._latest = np.full((self._side, self._side), _NEVER, np.int32)
         self._offsets = np.arange(-reach, reach + 1)
         self._half_lengths = np.sqrt(reach**2 - self._offsets**2).astype(np.int64)
 
-    def add(self, places: np.ndarray, counts: np.ndarray, dates: np.ndarray) -> None:
-        """Count events in, or out again with negative counts."""
+    def advanced_to(self, start: int, end: int) -> "_Raster":
+        """Count in the events up to ``end``, and count out again those before ``start``."""
+        places, counts, dates = (column[self._end : end] for column in self._events)
         np.add.at(self._counts, tuple(places.T), counts)
         np.maximum.at(self._latest, tuple(places.T), dates)
+        places, counts, _ = (column[self._start : start] for column in self._events)
+        np.subtract.at(self._counts, tuple(places.T), counts)
+        self._start, self._end = start, end
+        return self
 
     def around(self, places: np.ndarray) -> np.ndarray:
         """Per place: both counts within reach, the latest day there, and the squared distance to the nearest."""

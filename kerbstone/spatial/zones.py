@@ -18,6 +18,7 @@ from kerbstone.rules import ROW_ORDER
 ZONES = 20
 TOLERANCE_METRES = 900
 HISTOGRAM_SIDE = 128
+RESTARTS = 4
 
 _POINT = ("easting", "northing")
 
@@ -43,7 +44,7 @@ def _settled_centres(rows: DataFrame, zones: int, tolerance: float) -> np.ndarra
         return np.zeros((1, len(_POINT)))
     width = max(east - west, north - south) // HISTOGRAM_SIDE + 1
     cells = derive(rows, cell=f"struct({floor_div('easting', width)}, {floor_div('northing', width)})")
-    centres = place_centres(*_means(cells, "cell"), zones)
+    centres = place_centres(*_means(cells, "cell"), zones, RESTARTS)
     while True:
         assigned = with_nearest_centre(rows, _POINT, centres)
         means, _ = _means(assigned, "centre_no")

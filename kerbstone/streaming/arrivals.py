@@ -34,7 +34,7 @@ class EnrichCasualties(StreamJob):
         super().__init__(kept.selectExpr(*map(quoted, casualties.columns)), out_dir)
 
         self._rules = rules
-        release = Release(collisions, vehicles, casualties, rules)
+        release = Release({COLLISIONS: collisions, VEHICLES: vehicles, CASUALTIES: casualties}, rules)
         self._context, self._types = concurrently(
             self.spark,
             lambda: self._prepared("collision_context", COLLISIONS.key, collision_context(release)),

@@ -70,4 +70,4 @@ def table(spark: SparkSession, spec: TableSpec, rows: Iterable[dict]) -> DataFra
 
 def release(spark: SparkSession, collisions=(), vehicles=(), casualties=()) -> Release:
     rows = (collisions, vehicles, casualties)
-    return Release(*(table(spark, spec, own) for spec, own in zip(RELEASE_TABLES, rows, strict=True)))
+    return Release({spec: table(spark, spec, own) for spec, own in zip(RELEASE_TABLES, rows, strict=True)})

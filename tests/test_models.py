@@ -142,8 +142,8 @@ def test_planted_kinds_of_collision_are_told_apart(spark):
     children = [casualty(f"street{key}", age_of_casualty=9) for key in keys]
     assigned = assign_archetypes(release(spark, lanes + streets, bicycles, children), count=2).collect()
     assert Counter((row.collision_index[:-1], row.archetype) for row in assigned) == {
-        ("lane", "rural, fast road, single vehicle"): 10,
-        ("street", "bicycle, child hurt"): 10,
+        ("lane", "rural, fast road, daylight, single vehicle"): 10,
+        ("street", "urban, daylight, several vehicles, bicycle, child hurt"): 10,
     }
 
 

@@ -1,16 +1,15 @@
 """What the quality and delivery jobs leave on disk."""
 
-from dataclasses import replace
-
 import pytest
 
 from kerbstone.catalog import QUERIES
 from kerbstone.deliveries.build import deliveries_clean_enrich
 from kerbstone.deliveries.parsing import REJECTED_LINES
 from kerbstone.operators import joins
+from kerbstone.operators.reshape import derive
 from kerbstone.plans.figures import issues_among, key_metrics
 from kerbstone.plans.processed import write_processed
-from kerbstone.preset import RELEASE_TABLES
+from kerbstone.preset import RELEASE_TABLES, VEHICLES
 from kerbstone.quality.links import find_orphans
 from kerbstone.quality.quarantine import split_release
 from kerbstone.quality.validation import SchemaMismatch, validate_outputs
@@ -33,7 +32,7 @@ def test_accepted_tables_are_sound_and_make_up_the_input_with_the_quarantine(spa
 
 def test_validation_names_a_column_of_the_wrong_type(spark, tmp_path):
     sound = release(spark, [collision("a")], [vehicle("a")], [casualty("a")])
-    changed = replace(sound, vehicles=sound.vehicles.selectExpr("* EXCEPT (make_model)", "0 AS make_model"))
+    changed = Release({**sound.tables, VEHICLES: derive(sound.vehicles, make_model="0")})
     changed.map(lambda spec, _: write_processed(changed, spec, str(tmp_path)))
     with pytest.raises(SchemaMismatch, match="vehicles_enriched lacks make_model string"):
         validate_outputs(spark, str(tmp_path))

@@ -51,6 +51,18 @@ def test_columns_bind_by_name_and_unknown_ones_are_inferred(spark, tmp_path):
     assert sorted_rows(inferred.select("id", "speed")) == [("010219808", 30.7), ("20201E12", 30.0)]
 
 
+def test_a_column_without_a_name_passes_through(spark, tmp_path):
+    write_files(tmp_path, {"t.csv": ",a\r\n0,5\r\n\r\n1,-inf\r\n"})
+    rows = read_csv(spark, str(tmp_path / "t.csv"), {"a": "double"}).drop("source_row")
+    assert sorted_rows(rows) == [(0, 5.0), (1, float("-inf"))]
+
+
+def test_parts_with_different_headers_fail_the_read(spark, tmp_path):
+    write_files(tmp_path, {"t.csv/part-0.csv": "a,b\n1,2\n", "t.csv/part-1.csv": "b,a\n2,1\n"})
+    with pytest.raises(Py4JJavaError, match="header"):
+        read_csv(spark, str(tmp_path / "t.csv"), {"a": "bigint", "b": "bigint"}).collect()
+
+
 def test_a_line_with_surplus_fields_fails_the_read(spark, tmp_path):
     write_files(tmp_path, {"t.csv": "a,b\n1,2,3\n"})
     with pytest.raises(Py4JJavaError, match="MALFORMED"):

@@ -9,6 +9,7 @@ import pytest
 from kerbstone.operators.components import connected_components
 from kerbstone.preset import COLLISIONS
 from kerbstone.sources.workspace import small_table
+from kerbstone.spatial import raster
 from kerbstone.spatial.clusters import find_clusters
 from kerbstone.spatial.duplicates import group_reports
 from kerbstone.spatial.history import add_location_history
@@ -52,7 +53,8 @@ def lowest_reachable(linked: np.ndarray) -> np.ndarray:
 
 
 @pytest.mark.parametrize("crowded", [0, 200, 10_000], ids=["swept", "mixed", "joined"])
-def test_location_history(spark, crowded):
+def test_location_history(spark, monkeypatch, crowded):
+    monkeypatch.setattr(raster, "COMPARISONS_PER_DAY", crowded)
     events = scatter(1200, 260, 1440 * 900)
     distances, gaps = squared_distances(events), np.subtract.outer(events[:, 2] // 1440, events[:, 2] // 1440)
     expected = []
