@@ -91,7 +91,7 @@ def _workflow(spark: SparkSession, options: Namespace) -> int:
 
 def _validate(spark: SparkSession, options: Namespace) -> int:
     """Validate the processed tables of an output folder."""
-    report = validate_outputs(spark, options.out)
+    report = validate_outputs(spark, options.out, all_columns=options.all_columns)
     _show(report)
     return CHECK_FAILED if options.fail_on_issues and not report.where("NOT passed").isEmpty() else OK
 
@@ -129,7 +129,8 @@ def _stream(spark: SparkSession, options: Namespace) -> int:
 
 def _release(spark: SparkSession, options: Namespace) -> Release:
     markers = () if options.keep_markers else MISSING_MARKERS
-    return Release.open(spark, options.data, CsvFormat(markers, options.multiline, infer_types=options.infer_types))
+    csv = CsvFormat(markers, multiline=options.multiline, ragged=options.ragged, infer_types=options.infer_types)
+    return Release.open(spark, options.data, csv)
 
 
 def _show(result: DataFrame) -> int:
@@ -146,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--data", default="data/raw", help="input folder (default: %(default)s)")
     out.add_argument("--out", default="data/processed", help="output folder (default: %(default)s)")
     csv.add_argument("--multiline", action="store_true", help="allow line breaks in quoted text; one task per file")
+    csv.add_argument("--ragged", action="store_true", help="pad short lines and cut long ones instead of failing")
     csv.add_argument("--infer-types", action="store_true", help="type columns by their values, not by the schema")
     csv.add_argument("--keep-markers", action="store_true", help="read NA, null and the like as text")
     strict.add_argument("--fail-on-issues", action="store_true", help="exit with status 1 if a check fails")
@@ -168,7 +170,8 @@ def _parser() -> argparse.ArgumentParser:
     build = command(_build, data, out, csv)
     build.add_argument("--refuse-null-keys", action="store_true", help="refuse children without a collision key")
     command(_workflow, data, out, csv).add_argument("--until", choices=STAGES, help="stop after this stage")
-    command(_validate, out, strict)
+    validation = command(_validate, out, strict)
+    validation.add_argument("--all-columns", action="store_true", help="require the optional declared columns too")
     command(_convert, data, csv).add_argument("target", help="folder for the Parquet tables")
     command(_deliveries, data, out)
 

@@ -36,7 +36,7 @@ REPEATED_KEYS_REPORT = "_audit/repeated_collision_keys"
 
 def clean_collisions(collisions: DataFrame, rules: Rules = ROAD_RULES) -> DataFrame:
     """Null unknown codes and odd speed limits, and drop points outside the box. Repeated keys stay."""
-    return restrict_to_domain(null_sentinels(keep_in_box(collisions, rules.box), rules), rules.speeds)
+    return restrict_to_domain(keep_in_box(null_sentinels(collisions, rules), rules.box), rules.speeds)
 
 
 def unique_collisions(collisions: DataFrame, rules: Rules = ROAD_RULES) -> DataFrame:

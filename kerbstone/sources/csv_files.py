@@ -4,6 +4,7 @@ Spark's defaults damage this kind of data: schema inference reads ``20201E12`` a
 zeros, a given schema binds by position, and the writer trims text.
 """
 
+import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -28,20 +29,27 @@ WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWh
 
 # monotonically_increasing_id() holds a row's position within its task in the low 33 bits.
 _POSITION_IN_TASK = "monotonically_increasing_id() % shiftleft(1L, 33)"
+
+# Room for the byte offsets of one part of a table, which may so be up to a terabyte long.
 _BITS_PER_PART = 40
 
+# Spark's listings spell the start of a URL in more than one way.
+_SCHEME = "^[^/]*:/+"
+
 
 @dataclass(frozen=True)
 class CsvFormat:
     """How to read the cells of a CSV file.
 
-    ``multiline`` allows line breaks in quoted text, at the price of one task per file. ``infer_types`` lets
-    the values, not the declared schema, decide the type of every column but the identifiers.
+    ``multiline`` allows line breaks in quoted text, at the price of one task per file. ``ragged`` pads or cuts a
+    line with the wrong number of fields, which otherwise fails the read. ``infer_types`` lets the values, not the
+    declared schema, decide the type of every column but the identifiers.
     """
 
     missing_markers: tuple[str, ...] = MISSING_MARKERS
     multiline: bool = False
     line_end: str | None = None
+    ragged: bool = False
     infer_types: bool = False
 
 
@@ -61,9 +69,10 @@ def read_csv(
     Declared columns that the header lacks stay absent. Other columns pass through with an inferred type. Parts
     whose headers differ fail the read.
     """
+    options = READ_OPTIONS | ({"mode": "PERMISSIVE"} if csv.ragged else {})
     one_header = Folder(spark, path).is_file()
     cells = spark.read.csv(
-        unglobbed(path), multiLine=csv.multiline, lineSep=csv.line_end, enforceSchema=one_header, **READ_OPTIONS
+        unglobbed(path), multiLine=csv.multiline, lineSep=csv.line_end, enforceSchema=one_header, **options
     )
     names = {name.removeprefix(BYTE_ORDER_MARK): name for name in cells.columns}
     if ROW_ORDER not in names:
@@ -92,20 +101,18 @@ def _with_row_order(cells: DataFrame) -> DataFrame:
     file. The parts of a folder follow each other in the order of their names.
     """
     position = f"_metadata.file_block_start + {_POSITION_IN_TASK}"
-    parts = sorted(path.rpartition("/")[2] for path in cells.inputFiles())
+    parts = sorted(re.sub(_SCHEME, "", path) for path in cells.inputFiles())
     if len(parts) == 1:
         return cells.selectExpr("*", f"string({position}) AS {ROW_ORDER}")
     starts = [(name, number << _BITS_PER_PART) for number, name in enumerate(parts)]
     return (
-        cells.selectExpr("*", f"{position} AS _position", "_metadata.file_name AS _part")
-        .join(small_table(cells.sparkSession, starts, "_part string, _start bigint"), "_part")
-        .selectExpr("*", f"string(_start + _position) AS {ROW_ORDER}")
+        cells.selectExpr("*", f"{position} AS _place", f"regexp_replace(_metadata.file_path, '{_SCHEME}', '') AS _part")
+        .join(small_table(cells.sparkSession, starts, "_part string, _start bigint"), "_part", "left")
+        .selectExpr("*", f"string(nvl(_start, raise_error(_part)) + _place) AS {ROW_ORDER}")
     )
 
 
-def write_csv_file(
-    rows: DataFrame, folder: Folder, name: str, order: Sequence[str], omit: Sequence[str] = ()
-) -> None:
+def write_csv_file(rows: DataFrame, folder: Folder, name: str, order: Sequence[str], omit: Sequence[str] = ()) -> None:
     """Write a report-sized table as one sorted CSV file, replacing an earlier one."""
     draft = Folder(rows.sparkSession, new_folder(rows.sparkSession))
     rows.repartition(1).sortWithinPartitions(*order).drop(*omit).write.csv(draft.path, **WRITE_OPTIONS)

@@ -34,6 +34,7 @@ def test_a_converted_release_can_be_queried_built_and_validated(spark, tmp_path)
     assert pq.read_table(tmp_path / "out/results/count_parity.parquet").num_rows == 7
     assert main(["workflow", "--data", tables, *out], spark) == OK
     assert main(["validate", *out, "--fail-on-issues"], spark) == CHECK_FAILED
+    assert main(["validate", *out, "--all-columns"], spark) == BAD_INPUT
 
 
 def test_delivered_folders_are_built_one_by_one(spark, tmp_path):

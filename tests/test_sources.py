@@ -63,10 +63,12 @@ def test_parts_with_different_headers_fail_the_read(spark, tmp_path):
         read_csv(spark, str(tmp_path / "t.csv"), {"a": "bigint", "b": "bigint"}).collect()
 
 
-def test_a_line_with_surplus_fields_fails_the_read(spark, tmp_path):
-    write_files(tmp_path, {"t.csv": "a,b\n1,2,3\n"})
+def test_a_line_with_the_wrong_number_of_fields_fails_the_read_unless_allowed(spark, tmp_path):
+    write_files(tmp_path, {"t.csv": "a,b\n1,2,3\n4\n"})
+    path, types = str(tmp_path / "t.csv"), {"a": "bigint", "b": "bigint"}
     with pytest.raises(Py4JJavaError, match="MALFORMED"):
-        read_csv(spark, str(tmp_path / "t.csv"), {"a": "bigint", "b": "bigint"}).collect()
+        read_csv(spark, path, types).collect()
+    assert sorted_rows(read_csv(spark, path, types, CsvFormat(ragged=True)).drop("source_row")) == [(1, 2), (4, None)]
 
 
 @pytest.mark.parametrize(
