@@ -8,7 +8,7 @@ from kerbstone.functions.values import tidy_code
 from kerbstone.operators.joins import join_on
 from kerbstone.operators.ordering import ranked
 from kerbstone.operators.reshape import aggregate, derive
-from kerbstone.plans.processed import clean_children, read_clean_collisions, unique_collisions
+from kerbstone.plans.processed import clean_children, first_collisions, read_clean_collisions
 from kerbstone.preset import CASUALTIES, COLLISIONS, DISTRICTS, RELEASE_YEARS, SEVERE_CASUALTY, SEVERE_COLLISION
 from kerbstone.release import Release
 from kerbstone.sources.parquet import read_table
@@ -23,7 +23,7 @@ def rate_districts(release: Release, districts: DataFrame, years: range = RELEAS
     """
     casualties = clean_children(release.casualties, CASUALTIES, release.rules)
     hurt = aggregate(casualties, COLLISIONS.key, hurt="count(*)", badly_hurt=f"count_if({SEVERE_CASUALTY})")
-    places = derive(unique_collisions(release.collisions, release.rules), district_code=tidy_code("district_code"))
+    places = derive(first_collisions(release), district_code=tidy_code("district_code"))
     totals = aggregate(
         join_on(places.where(in_years("collision_year", years)), hurt, COLLISIONS.key),
         ["district_code", "collision_year"],

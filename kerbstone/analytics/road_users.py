@@ -10,7 +10,7 @@ from kerbstone.functions.values import floor_div
 from kerbstone.operators.cleaning import null_sentinels
 from kerbstone.operators.joins import first_with_lookup
 from kerbstone.operators.reshape import aggregate, derive
-from kerbstone.plans.processed import clean_children, read_enriched_vehicles, unique_collisions
+from kerbstone.plans.processed import clean_children, first_collisions, read_enriched_vehicles
 from kerbstone.preset import CASUALTIES, COLLISIONS, GRADED_COLLISION, ON_FOOT, ROAD_RULES, SEVERE_COLLISION, VEHICLES
 from kerbstone.release import Release
 from kerbstone.rules import Rules
@@ -52,8 +52,7 @@ def fleets(vehicles: DataFrame) -> DataFrame:
 
 def count_type_pairs(release: Release) -> DataFrame:
     """Per unordered pair of vehicle types: pairs of vehicles that met, their collisions and the severe ones."""
-    outcomes = unique_collisions(release.collisions, release.rules).select(*COLLISIONS.key, "collision_severity")
-    collisions = fleets(_linked_vehicles(release)).join(outcomes, list(COLLISIONS.key), "left")
+    collisions = fleets(_linked_vehicles(release)).join(first_collisions(release), list(COLLISIONS.key), "left")
     meetings = (
         collisions.selectExpr("collision_severity", "fleet", "posexplode(fleet) AS (place, a)")
         .selectExpr("collision_severity", "a", "explode(slice(fleet, place + 1, size(fleet))) AS b")

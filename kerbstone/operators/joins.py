@@ -13,6 +13,7 @@ from kerbstone.rules import ROW_ORDER
 from kerbstone.session import map_concurrently
 from kerbstone.sources.workspace import checkpointed
 
+# A key is hot if it seems to fill more than one slice. Only the hottest keys are listed.
 ROWS_PER_SLICE = 2_000
 MAX_SLICES = 50_000
 MAX_HOT_KEYS = 1_000
@@ -125,8 +126,7 @@ def first_with_lookup(rows: DataFrame, row_key: Sequence[str], table: DataFrame,
         return lookup(first_per_key(rows, row_key), table, keys, hot=hot)
     if copies:
         repeated = rows.where(f"{_hash_of(row_key)} IN ({literals(copies)})")
-        marked = lookup_rare(rows, aggregate(repeated, row_key, _first=f"min({ROW_ORDER})"), row_key)
-        rows = marked.where(f"_first IS NULL OR _first = {ROW_ORDER}").drop("_first")
+        rows = drop_later_rows(rows, aggregate(repeated, row_key, first_row=f"min({ROW_ORDER})"), row_key)
     dealt, copied = _sliced(rows, table, keys, hot, spread_by=row_key)
     partition = F.expr(_hash_of([*keys, _SLICE]))
     kept = first_per_key(dealt.repartition(partition).withColumn("_hash", partition), ["_hash", *row_key])
@@ -152,8 +152,14 @@ def lookup_rare(
     return lookup(rows, table, keys, how, spread_by=spread_by)
 
 
+def drop_later_rows(rows: DataFrame, repeats: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep only the ``first_row`` of each key in ``repeats``. Few repeats cost no shuffle of the rows."""
+    marked = lookup_rare(rows, repeats.selectExpr(*map(quoted, keys), "first_row AS _first"), keys)
+    return marked.where(f"_first IS NULL OR _first = {ROW_ORDER}").drop("_first")
+
+
 def narrowing_to(rows: DataFrame) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
-    """A step that prepares large tables for meeting some checkpointed rows on given keys.
+    """A step that prepares large tables for meeting some stored rows on given keys.
 
     If the rows are few, it filters a table by their keys as it is scanned, which saves shuffling it. If they
     are many, it leaves the table whole.

@@ -39,8 +39,8 @@ def orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that several rows hold, which would multiply rows in a many-to-one join."""
-    return key_counts(rows, keys).where("key_rows > 1")
+    """The keys that would multiply rows in a many-to-one join, each with its ``key_rows`` and ``first_row``."""
+    return aggregate(rows, keys, key_rows="count(*)", first_row=f"min({ROW_ORDER})").where("key_rows > 1")
 
 
 def key_statistics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

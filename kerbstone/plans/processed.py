@@ -18,7 +18,7 @@ from kerbstone.operators.cleaning import (
     select_present,
 )
 from kerbstone.operators.dedupe import first_per_key
-from kerbstone.operators.joins import find_hot_keys, first_with_lookup, lookup
+from kerbstone.operators.joins import drop_later_rows, find_hot_keys, first_with_lookup, lookup
 from kerbstone.operators.keys import repeated_keys
 from kerbstone.preset import CASUALTIES, COLLISIONS, ROAD_RULES, VEHICLES
 from kerbstone.release import Release
@@ -40,8 +40,18 @@ def clean_collisions(collisions: DataFrame, rules: Rules = ROAD_RULES) -> DataFr
 
 
 def unique_collisions(collisions: DataFrame, rules: Rules = ROAD_RULES) -> DataFrame:
-    """The clean collisions, keeping the first row of a repeated key."""
-    return first_per_key(clean_collisions(collisions, rules), COLLISIONS.key)
+    """The clean collisions, keeping the first row of a repeated key.
+
+    Collisions are wide and seldom repeated, so only their keys are shuffled. For a few of their columns
+    ``first_collisions`` is cheaper.
+    """
+    kept = clean_collisions(collisions, rules)
+    return drop_later_rows(kept, repeated_keys(kept, COLLISIONS.key), COLLISIONS.key)
+
+
+def first_collisions(release: Release) -> DataFrame:
+    """The rows of ``unique_collisions`` from a single pass, which shuffles whatever columns are used."""
+    return first_per_key(clean_collisions(release.collisions, release.rules), COLLISIONS.key)
 
 
 def read_clean_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +72,7 @@ def context_columns(collisions: DataFrame, rules: Rules = ROAD_RULES) -> DataFra
 
 def collision_context(release: Release) -> DataFrame:
     """One row of context per kept collision key."""
-    return context_columns(unique_collisions(release.collisions, release.rules), release.rules)
+    return context_columns(first_collisions(release), release.rules)
 
 
 def vehicle_types(release: Release) -> DataFrame | None:
@@ -125,16 +135,15 @@ def read_enriched_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked_context(release: Release, out_dir: str) -> DataFrame:
     """The collision context, after reporting any key that several kept collisions hold."""
-    kept = context_columns(clean_collisions(release.collisions, release.rules), release.rules)
+    kept = clean_collisions(release.collisions, release.rules)
     repeats = checkpointed(repeated_keys(kept, COLLISIONS.key))
     report = table_path(out_dir, REPEATED_KEYS_REPORT)
-    count = repeats.count()
+    if count := repeats.count():
+        log.warning("%d collision keys are repeated, and the first row of each is used; see %s", count, report)
+        kept = drop_later_rows(kept, repeats, COLLISIONS.key)
     if count or Folder(release.spark, report).exists():
         publish(repeats, out_dir, REPEATED_KEYS_REPORT)
-    if not count:
-        return kept
-    log.warning("%d collision keys are repeated, and the first row of each is used; see %s", count, report)
-    return collision_context(release)
+    return context_columns(kept, release.rules)
 
 
 def write_processed(

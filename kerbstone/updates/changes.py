@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone.functions.sql import first_that_applies, identifiers
 from kerbstone.operators.cleaning import null_sentinels
 from kerbstone.operators.dedupe import first_per_key
-from kerbstone.operators.joins import join_on
+from kerbstone.operators.joins import join_on, narrowing_to
 from kerbstone.operators.keys import differing_columns
 from kerbstone.operators.ordering import state_versions
 from kerbstone.operators.profiling import column_profile
@@ -13,7 +13,7 @@ from kerbstone.operators.reshape import derive
 from kerbstone.preset import COLLISIONS, ROAD_RULES, UPDATES
 from kerbstone.rules import Rules
 from kerbstone.session import map_concurrently
-from kerbstone.sources.parquet import publish, read_table, working_table
+from kerbstone.sources.parquet import publish, read_table
 from kerbstone.sources.workspace import new_folder
 from kerbstone.updates.merge import apply_decisions, read_release_and_decisions
 
@@ -23,7 +23,8 @@ TRACKED_COLUMNS = ("collision_severity", "number_of_casualties")
 def describe_changes(collisions: DataFrame, decisions: DataFrame) -> DataFrame:
     """The unique collisions that deciding updates add, remove or change. Only updated keys are compared."""
     compared = [name for name in COLLISIONS.columns if name not in COLLISIONS.key]
-    before = collisions.selectExpr(*COLLISIONS.key, f"struct({identifiers(compared)}) AS before")
+    updated = narrowing_to(decisions)(collisions, COLLISIONS.key)
+    before = updated.selectExpr(*COLLISIONS.key, f"struct({identifiers(compared)}) AS before")
     paired = derive(
         decisions.join(before, list(COLLISIONS.key), "left"), differing=differing_columns(compared, "before")
     )
@@ -74,7 +75,7 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store column profiles of the collisions before and after the updates, and compare them."""
     out_dir = out_dir or new_folder(spark)
-    collisions, decisions = map_concurrently(spark, working_table, read_release_and_decisions(spark, data_dir))
+    collisions, decisions = read_release_and_decisions(spark, data_dir)
     versions = {"before": collisions, "after": apply_decisions(collisions, decisions).select(*COLLISIONS.columns)}
     stored = map_concurrently(
         spark, lambda name: publish(column_profile(versions[name]), out_dir, f"collision_profile_{name}"), versions

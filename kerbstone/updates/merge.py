@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.operators.cleaning import null_sentinels, restrict_to_domain
 from kerbstone.operators.dedupe import first_per_key
+from kerbstone.operators.joins import lookup_rare
 from kerbstone.operators.reshape import union_all
 from kerbstone.plans.processed import unique_collisions
 from kerbstone.preset import COLLISIONS, ROAD_RULES, UPDATES
 from kerbstone.rules import Rules
-from kerbstone.sources.parquet import read_table
+from kerbstone.session import concurrently
+from kerbstone.sources.parquet import read_table, working_table
 from kerbstone.sources.versioned import KeyedTable
 from kerbstone.sources.workspace import new_folder
 
@@ -34,14 +36,18 @@ def deciding_updates(updates: DataFrame, rules: Rules = ROAD_RULES) -> DataFrame
 
 def apply_decisions(collisions: DataFrame, decisions: DataFrame) -> DataFrame:
     """Unique collisions after the deciding updates, without storing anything."""
-    untouched = collisions.join(decisions, list(COLLISIONS.key), "left_anti")
+    untouched = lookup_rare(collisions, decisions.select(*COLLISIONS.key), COLLISIONS.key, "left_anti", COLLISIONS.key)
     return union_all([untouched, decisions.where("NOT removed")]).select(*MERGED_COLUMNS)
 
 
 def read_release_and_decisions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The unique clean collisions of a folder, and the deciding updates of its feed."""
-    collisions = unique_collisions(read_table(spark, data_dir, COLLISIONS)).select(*COLLISIONS.columns)
-    return collisions, deciding_updates(read_table(spark, data_dir, UPDATES))
+    collisions, decisions = concurrently(
+        spark,
+        lambda: unique_collisions(read_table(spark, data_dir, COLLISIONS)),
+        lambda: working_table(deciding_updates(read_table(spark, data_dir, UPDATES))),
+    )
+    return collisions.select(*COLLISIONS.columns), decisions
 
 
 class CollisionStore:
