@@ -13,6 +13,7 @@ from kerbstone.plans.processed import read_clean_collisions
 from kerbstone.preset import COLLISIONS
 from kerbstone.rules import ROW_ORDER
 from kerbstone.sources.workspace import checkpointed
+from kerbstone.spatial.surroundings import CROWDED_EVENTS, count_neighbours
 
 REACH_METRES = 30
 CORE_NEIGHBOURS = 5
@@ -20,18 +21,22 @@ CORE_NEIGHBOURS = 5
 _POINT = ["x", "y"]
 
 
-def find_clusters(collisions: DataFrame, reach: int = REACH_METRES, min_neighbours: int = CORE_NEIGHBOURS) -> DataFrame:
+def find_clusters(
+    collisions: DataFrame,
+    reach: int = REACH_METRES,
+    min_neighbours: int = CORE_NEIGHBOURS,
+    crowded: int = CROWDED_EVENTS,
+) -> DataFrame:
     """Each placed collision as a core, border or noise point, with its neighbours, itself included.
 
     A cluster is named after its first core row. A border row joins its nearest core row, the first on a tie.
     """
     rows = derive(collisions, x="easting", y="northing").dropna(subset=_POINT)
-    points = aggregate(rows, _POINT, size="count(*)", first_row=f"min({ROW_ORDER})")
-    pairs = near_pairs(points, points, reach, hot=NONE_HOT)
-    counted = aggregate(pairs, [*_POINT, "first_row"], neighbours="sum(near.size)")
+    points = checkpointed(aggregate(rows, _POINT, size="count(*)", first_row=f"min({ROW_ORDER})"))
 
     # Most points stand alone, and those need no further work.
-    counted = checkpointed(counted.where(f"neighbours >= {min(2, min_neighbours)}"))
+    accompanied = count_neighbours(points, reach, crowded).where(f"neighbours >= {min(2, min_neighbours)}")
+    counted = checkpointed(points.join(accompanied, _POINT))
     is_core = f"neighbours >= {min_neighbours}"
     members = _cluster_members(counted.where(is_core), counted.where(f"NOT {is_core}"), reach)
     return lookup(rows, counted.join(members, _POINT, "left"), _POINT).selectExpr(

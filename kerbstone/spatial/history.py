@@ -1,31 +1,19 @@
-"""The recent history of each collision's location.
+"""The recent history of each collision's location."""
 
-Rows that share a point and a day are one event. Events in ordinary places are joined to their neighbours.
-Where a block is crowded that would be quadratic, so a task sweeps through its days on a raster instead, at a
-fixed cost per event. Both ways are exact.
-"""
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.functions.dates import valid_date
-from kerbstone.functions.sql import rows_of
-from kerbstone.functions.values import floor_div
 from kerbstone.operators.joins import lookup
-from kerbstone.operators.proximity import AROUND, BLOCK, NONE_HOT, in_own_block, in_reached_blocks, near_pairs
-from kerbstone.operators.reshape import aggregate, derive
+from kerbstone.operators.reshape import aggregate
 from kerbstone.plans.processed import read_clean_collisions
 from kerbstone.preset import COLLISIONS, SEVERE_COLLISION
 from kerbstone.rules import ROW_ORDER
 from kerbstone.sources.workspace import checkpointed
-from kerbstone.spatial import raster
-from kerbstone.spatial.raster import EVENT, HISTORY, sweep_block
+from kerbstone.spatial.raster import EVENT
+from kerbstone.spatial.surroundings import CROWDED_EVENTS, look_back
 
 REACH_METRES = 50
 LOOKBACK_DAYS = 365
-CROWDED_EVENTS = 1_000
-
-cloudpickle.register_pickle_by_value(raster)
 
 
 def add_location_history(
@@ -41,15 +29,7 @@ def add_location_history(
         f"bigint(unix_date({valid_date('collision_date')})) AS day",
     ).dropna(subset=list(EVENT))
     events = checkpointed(aggregate(rows, EVENT, size="count(*)", severe=f"count_if({SEVERE_COLLISION})"))
-
-    busy = checkpointed(_busy_blocks(events, reach, crowded))
-    if busy.isEmpty():
-        history = _by_joining(events, events, reach, days)
-    else:
-        quiet = lookup(in_own_block(events, reach), busy, BLOCK, "left_anti", spread_by=EVENT).drop(*BLOCK)
-        history = _by_joining(quiet, events, reach, days).unionByName(_by_sweeping(events, busy, reach, days))
-
-    return lookup(rows, history, EVENT).selectExpr(
+    return lookup(rows, look_back(events, events, reach, days, crowded), EVENT).selectExpr(
         ROW_ORDER,
         *COLLISIONS.key,
         "coalesce(priors, 0) AS prior_collisions",
@@ -59,41 +39,6 @@ def add_location_history(
     )
 
 
-def _busy_blocks(events: DataFrame, reach: int, crowded: int) -> DataFrame:
-    """The blocks with more than ``crowded`` events, and the blocks around them."""
-    full = aggregate(in_own_block(events, reach), BLOCK, events="count(*)").where(f"events > {crowded}")
-    around = [(f"block_x + {right}", f"block_y + {up}") for right, up in AROUND]
-    return full.selectExpr(rows_of(around, *BLOCK)).distinct()
-
-
-def _by_joining(events: DataFrame, all_events: DataFrame, reach: int, days: int) -> DataFrame:
-    return aggregate(
-        near_pairs(events, all_events, reach, hot=NONE_HOT).where(f"day - near.day BETWEEN 1 AND {days}"),
-        EVENT,
-        priors="sum(near.size)",
-        severe_priors="sum(near.severe)",
-        last_day="max(near.day)",
-        squared_distance="min(squared_distance)",
-    )
-
-
-def _by_sweeping(events: DataFrame, busy: DataFrame, reach: int, days: int) -> DataFrame:
-    """One group per busy block and period of ``days`` days, which bounds a group by its area and duration."""
-    # A group is small in bytes but long in work, so its partition must not be merged with others.
-    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def groups(placed: DataFrame, period: str) -> GroupedData:
-        inside = derive(lookup(placed, busy, BLOCK, "left_semi", spread_by=EVENT), period=period)
-        # Both sides come from one table, and a cogroup tells them apart only by freshly named columns.
-        return inside.toDF(*inside.columns).repartition(tasks, *BLOCK, "period").groupBy(*BLOCK, "period")
-
-    own = floor_div("day", days)
-    asking = groups(in_own_block(events, reach), own)
-    earlier = groups(in_reached_blocks(events, reach), f"explode(array({own}, {own} + 1))")
-    schema = ", ".join(f"{name} bigint" for name in (*EVENT, *HISTORY))
-    return asking.cogroup(earlier).applyInPandas(lambda left, right: sweep_block(left, right, reach, days), schema)
-
-
 def prior_collisions_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each collision the earlier collisions within 50 metres in the past year."""
     return add_location_history(read_clean_collisions(spark, data_dir))

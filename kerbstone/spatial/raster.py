@@ -1,4 +1,4 @@
-"""What one task does for one crowded block of the location history.
+"""What one task does to look back from the points of one crowded block.
 
 This module is shipped with the task, so it imports nothing else from the package.
 """

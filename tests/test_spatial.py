@@ -64,7 +64,8 @@ def test_location_history(spark, monkeypatch, crowded):
     assert sorted_rows(add_location_history(as_collisions(spark, events), crowded=crowded)) == expected
 
 
-def test_dense_clusters(spark):
+@pytest.mark.parametrize("crowded", [9, 10_000], ids=["mixed", "joined"])
+def test_dense_clusters(spark, crowded):
     events = scatter(1200, 400, 1)
     distances = squared_distances(events)
     near = distances <= 30**2
@@ -78,7 +79,15 @@ def test_dense_clusters(spark):
         for row, anchor in enumerate(anchors)
     ]
     assert {kind for *_, kind, _ in expected} == {"core", "border", "noise"}
-    assert sorted_rows(find_clusters(as_collisions(spark, events))) == expected
+    assert sorted_rows(find_clusters(as_collisions(spark, events), crowded=crowded)) == expected
+
+
+def test_filled_squares_are_one_cluster_only_if_their_rims_are_within_reach(spark):
+    corners = [0, 65, 131]
+    events = np.array([(corner + x, y + 100, 0) for corner in corners for x in range(36) for y in range(36)])
+    rows = sorted_rows(find_clusters(as_collisions(spark, events), crowded=500))
+    assert [row[2] for row in rows] == (squared_distances(events) <= 30**2).sum(axis=1).tolist()
+    assert [row[-1] for row in rows] == [0] * 2 * 36**2 + [2 * 36**2] * 36**2
 
 
 @pytest.mark.parametrize(("metres", "minutes", "scouts"), [(300, 3000, 32), (1500, 70, 32), (700, 70, 1)])
