@@ -5,10 +5,12 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.catalog import QUERIES
+from kerbstone.config import parse_rules
 from kerbstone.deliveries.build import build_deliveries
 from kerbstone.deliveries.folders import scan_deliveries
 from kerbstone.functions.csv_text import MISSING_MARKERS
@@ -16,10 +18,10 @@ from kerbstone.plans.build import BuildRefused, build_release
 from kerbstone.plans.figures import issues_among, key_metrics
 from kerbstone.plans.inspection import inspect_release
 from kerbstone.plans.workflow import STAGES, Workflow
-from kerbstone.preset import CASUALTIES, COLLISIONS, UPDATES, VEHICLES
+from kerbstone.preset import CASUALTIES, COLLISIONS, ROAD_RULES, UPDATES, VEHICLES
 from kerbstone.quality.validation import SchemaMismatch, validate_outputs
 from kerbstone.release import MissingLink, Release
-from kerbstone.rules import TableSpec
+from kerbstone.rules import Rules, TableSpec
 from kerbstone.session import build_session
 from kerbstone.sources.csv_files import CsvFormat
 from kerbstone.sources.locate import MissingTables
@@ -64,7 +66,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _inspect(spark: SparkSession, options: Namespace) -> int:
     """Check and profile a raw release, and write the reports."""
-    release = _release(spark, options)
+    release = _release(spark, options, rows_needed=options.nrows)
     findings = inspect_release(release, options.out, row_cap=options.nrows, samples=options.emit_samples)
     _show(findings.summary())
     return CHECK_FAILED if options.fail_on_issues and findings.issues() else OK
@@ -91,7 +93,7 @@ def _workflow(spark: SparkSession, options: Namespace) -> int:
 
 def _validate(spark: SparkSession, options: Namespace) -> int:
     """Validate the processed tables of an output folder."""
-    report = validate_outputs(spark, options.out, all_columns=options.all_columns)
+    report = validate_outputs(spark, options.out, options.rules, options.all_columns)
     _show(report)
     return CHECK_FAILED if options.fail_on_issues and not report.where("NOT passed").isEmpty() else OK
 
@@ -104,7 +106,7 @@ def _convert(spark: SparkSession, options: Namespace) -> int:
 
 def _deliveries(spark: SparkSession, options: Namespace) -> int:
     """Build every folder below the data folder as a delivery of its own."""
-    return _show(build_deliveries(scan_deliveries(spark, options.data), options.out))
+    return _show(build_deliveries(scan_deliveries(spark, options.data), options.out, options.rules))
 
 
 def _query(spark: SparkSession, options: Namespace) -> int:
@@ -122,15 +124,28 @@ def _stream(spark: SparkSession, options: Namespace) -> int:
     def stream(spec: TableSpec) -> DataFrame:
         return file_stream(spark, f"{options.inbox}/{spec.name.lower()}", spec, options.files_per_batch)
 
-    job = job_type(*map(stream, arriving), *(read_table(spark, options.data, spec) for spec in at_rest), options.out)
+    stored = [read_table(spark, options.data, spec) for spec in at_rest]
+    job = job_type(*map(stream, arriving), *stored, options.out, options.rules)
     job.start(options.interval).awaitTermination()
     return _show(job.result())
 
 
-def _release(spark: SparkSession, options: Namespace) -> Release:
-    markers = () if options.keep_markers else MISSING_MARKERS
-    csv = CsvFormat(markers, multiline=options.multiline, ragged=options.ragged, infer_types=options.infer_types)
-    return Release.open(spark, options.data, csv)
+def _release(spark: SparkSession, options: Namespace, rows_needed: int | None = None) -> Release:
+    csv = CsvFormat(
+        missing_markers=() if options.keep_markers else MISSING_MARKERS,
+        multiline=options.multiline,
+        ragged=options.ragged,
+        infer_types=options.infer_types,
+        rows_needed=rows_needed,
+    )
+    return Release.open(spark, options.data, csv, options.rules)
+
+
+def _rules_file(path: str) -> Rules:
+    try:
+        return parse_rules(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from problem
 
 
 def _show(result: DataFrame) -> int:
@@ -141,11 +156,13 @@ def _show(result: DataFrame) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbstone", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
+    parser.set_defaults(rules=ROAD_RULES)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    data, out, csv, strict = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    data, out, rules, csv, strict = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", default="data/raw", help="input folder (default: %(default)s)")
     out.add_argument("--out", default="data/processed", help="output folder (default: %(default)s)")
+    rules.add_argument("--rules", type=_rules_file, default=ROAD_RULES, help="TOML file that changes the preset rules")
     csv.add_argument("--multiline", action="store_true", help="allow line breaks in quoted text; one task per file")
     csv.add_argument("--ragged", action="store_true", help="pad short lines and cut long ones instead of failing")
     csv.add_argument("--infer-types", action="store_true", help="type columns by their values, not by the schema")
@@ -163,24 +180,24 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=run)
         return added
 
-    inspection = command(_inspect, data, out, csv, strict)
+    inspection = command(_inspect, data, out, rules, csv, strict)
     inspection.add_argument("--nrows", type=int, help="look only at the first rows of each table")
     inspection.add_argument("--emit-samples", action="store_true", help="also write each table's first rows as CSV")
-    command(_gate, data, csv, strict)
-    build = command(_build, data, out, csv)
+    command(_gate, data, rules, csv, strict)
+    build = command(_build, data, out, rules, csv)
     build.add_argument("--refuse-null-keys", action="store_true", help="refuse children without a collision key")
-    command(_workflow, data, out, csv).add_argument("--until", choices=STAGES, help="stop after this stage")
-    validation = command(_validate, out, strict)
+    command(_workflow, data, out, rules, csv).add_argument("--until", choices=STAGES, help="stop after this stage")
+    validation = command(_validate, out, rules, strict)
     validation.add_argument("--all-columns", action="store_true", help="require the optional declared columns too")
     command(_convert, data, csv).add_argument("target", help="folder for the Parquet tables")
-    command(_deliveries, data, out)
+    command(_deliveries, data, out, rules)
 
     query = command(_query, data, out)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     purposes = (f"  {name}: {run.__doc__.splitlines()[0]}" for name, run in QUERIES.items())
     query.epilog = "\n".join(purposes).replace("%", "%%")
 
-    stream = command(_stream, data, out)
+    stream = command(_stream, data, out, rules)
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("inbox", help="folder with one subfolder per arriving table")
     stream.add_argument("--interval", help='keep running, and look for files this often, such as "1 minute"')

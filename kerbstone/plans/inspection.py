@@ -101,7 +101,8 @@ def run_inspection(
     rules: Rules = ROAD_RULES,
 ) -> Findings:
     """Find the three CSV files below ``data_dir``, inspect them and write the reports to ``out_dir``."""
-    return inspect_release(Release.from_csv(spark, data_dir, csv, rules), out_dir, row_cap=row_cap, samples=samples)
+    release = Release.from_csv(spark, data_dir, replace(csv, rows_needed=row_cap), rules)
+    return inspect_release(release, out_dir, row_cap=row_cap, samples=samples)
 
 
 def columns_profile_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Inspection and build as one workflow that resumes after a stop without redoing finished stages."""
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ class Workflow:
     """The stages of one release in one output folder.
 
     A journal entry marks a stage as started before its output is touched, and another as finished once it is
-    complete. Only the latter counts, and only while the output is there and the input files are the same.
+    complete. Only the latter counts, and only while the output is there and input files and rules are the same.
     """
 
     def __init__(self, release: Release, out_dir: str):
@@ -84,10 +85,11 @@ class Workflow:
             return read_profile(self._release.spark, self._folder)
         return self._release.spark.read.parquet(unglobbed(self._folder / STAGES[stage]))
 
-    def _inputs(self) -> list[list]:
+    def _inputs(self) -> str:
         paths = [self._release.paths.get(spec.name.lower()) for spec in RELEASE_TABLES]
         files = [Folder(self._release.spark, path) for path in paths if path]
-        return [[file.path, file.size(), file.modified()] for file in files]
+        described = [(file.path, file.size(), file.modified()) for file in files], self._release.rules
+        return hashlib.sha256(repr(described).encode()).hexdigest()
 
 
 def inspect_then_build_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -43,7 +43,8 @@ class CsvFormat:
 
     ``multiline`` allows line breaks in quoted text, at the price of one task per file. ``ragged`` pads or cuts a
     line with the wrong number of fields, which otherwise fails the read. ``infer_types`` lets the values, not the
-    declared schema, decide the type of every column but the identifiers.
+    declared schema, decide the type of every column but the identifiers. ``rows_needed`` says that only so many
+    first rows will be looked at, which lets the reader of a single file stop there.
     """
 
     missing_markers: tuple[str, ...] = MISSING_MARKERS
@@ -51,6 +52,7 @@ class CsvFormat:
     line_end: str | None = None
     ragged: bool = False
     infer_types: bool = False
+    rows_needed: int | None = None
 
 
 # The format of files written with WRITE_OPTIONS, in which every text is a value.
@@ -69,13 +71,16 @@ def read_csv(
     Declared columns that the header lacks stay absent. Other columns pass through with an inferred type. Parts
     whose headers differ fail the read.
     """
-    options = READ_OPTIONS | ({"mode": "PERMISSIVE"} if csv.ragged else {})
-    one_header = Folder(spark, path).is_file()
-    cells = spark.read.csv(
-        unglobbed(path), multiLine=csv.multiline, lineSep=csv.line_end, enforceSchema=one_header, **options
-    )
+    one_file = Folder(spark, path).is_file()
+    options = {**READ_OPTIONS, "lineSep": csv.line_end, "enforceSchema": one_file}
+    options |= {"mode": "PERMISSIVE"} if csv.ragged else {}
+    cells = spark.read.csv(unglobbed(path), multiLine=csv.multiline, **options)
     names = {name.removeprefix(BYTE_ORDER_MARK): name for name in cells.columns}
-    if ROW_ORDER not in names:
+    if ROW_ORDER not in names and one_file and csv.rows_needed is not None:
+        # Read as one split, the file yields its first rows first, and the rest of it is never touched.
+        from_the_top = spark.read.csv(unglobbed(path), cells.schema, multiLine=True, **options)
+        cells = _with_row_order(from_the_top).limit(csv.rows_needed).repartition(ROW_ORDER)
+    elif ROW_ORDER not in names:
         cells = _with_row_order(cells)
     names = {ROW_ORDER: ROW_ORDER, **names}
     cells = cells.selectExpr(

@@ -1,9 +1,13 @@
 """The command line, from raw files to results."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from kerbstone.cli import BAD_INPUT, CHECK_FAILED, OK, main
-from kerbstone.preset import UPDATES
+from kerbstone.config import parse_rules
+from kerbstone.preset import ROAD_RULES, UPDATES
+from kerbstone.rules import Range
+from tests.compare import sorted_rows
 from tests.rows import arrow_table, update
 from tests.sample_release import FILES, edited, write_files
 
@@ -49,3 +53,19 @@ def test_a_stream_catches_up_with_its_inbox(spark, tmp_path, capsys):
     pq.write_table(arrow_table(UPDATES, [update(1, "a")]), tmp_path / "inbox/collision_updates/1.parquet")
     assert main(["stream", "daily-counts", str(tmp_path / "inbox"), "--out", str(tmp_path / "out")], spark) == OK
     assert "2025-01-01" in capsys.readouterr().out
+
+
+def test_a_rules_file_changes_what_a_build_keeps(spark, tmp_path):
+    rules = "speeds = [25]\n[box]\nlatitude = [50, 60]\n[column_sentinels]\npolice_force = []"
+    write_files(tmp_path, {"rules.toml": rules})
+    folders = ["--data", write_files(tmp_path / "raw", FILES), "--out", str(tmp_path / "out")]
+    assert main(["build", *folders, "--rules", str(tmp_path / "rules.toml")], spark) == OK
+    kept = pq.read_table(tmp_path / "out/collisions_clean.parquet", columns=["police_force", "speed_limit"])
+    assert sorted_rows(kept) == [(1, None), (4, 25), (4, None), (97, None)]
+
+
+def test_rule_files_add_ranges_and_reject_misspelt_settings():
+    assert parse_rules("") == ROAD_RULES
+    assert parse_rules("[ranges]\nseats = [1, 9]").ranges == (*ROAD_RULES.ranges, Range("seats", 1, 9))
+    with pytest.raises(ValueError, match="sentinals"):
+        parse_rules("sentinals = []")

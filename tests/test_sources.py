@@ -84,6 +84,14 @@ def test_row_order_follows_the_file_across_splits_and_parts(spark, tmp_path, par
     assert len(dict(numbered)) == 2000
 
 
+def test_a_capped_read_takes_the_first_rows_and_never_reaches_the_end(spark, tmp_path):
+    lines = ["\N{BYTE ORDER MARK}n,m", "", *(f"{n},x" for n in range(5000)), "a,line,broken,on,purpose"]
+    write_files(tmp_path, {"t.csv": "\r\n".join(lines)})
+    with default_settings(spark, SMALL_SPLITS):
+        rows = sorted_rows(read_csv(spark, str(tmp_path / "t.csv"), {}, CsvFormat(rows_needed=300)))
+    assert [row[1:] for row in rows] == [(n, "x") for n in range(300)]
+
+
 def test_any_text_survives_being_written_and_read(spark, tmp_path):
     awkward = map("".join, product('a ,"\\#\0\r\n', repeat=3))
     rows = small_table(spark, list(enumerate([*ODD_TEXTS, *awkward, None])), "source_row bigint, text string")

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from kerbstone.catalog import QUERIES
+from kerbstone.session import default_settings
 from kerbstone.statements import has_statement, statement
 from tests.compare import assert_same_table, physical_plan, run_sql
 
@@ -24,3 +25,14 @@ def test_query_copes_with_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir).toArrow()
     if has_statement(name):
         assert_same_table(result, run_sql(statement(name), empty_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [("filtered_collisions", "In(collision_year"), ("example_values", "LessThan(source_row"), ("dashboard_cube", "")],
+)
+def test_filters_and_column_choices_reach_the_scan(spark, medium_dir, name, pushed):
+    with default_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = physical_plan(QUERIES[name](spark, medium_dir))
+    assert any(pushed in filters for filters in re.findall(r"PushedFilters: (.*?), ReadSchema", plan))
+    assert ("narrative" in plan) == (name == "example_values")
