@@ -46,9 +46,10 @@ def fit_logistic(patterns: DataFrame, outcome: str) -> PipelineModel:
     )
     training = patterns.selectExpr("traits", f"double({outcome}) AS label", "double(weight)").union(anchors.coalesce(1))
     (rows,) = training.selectExpr("sum(weight)").first()
+    penalty = TYPICAL_EFFECT**-2 / rows
     stages = [
         CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS),
-        LogisticRegression(weightCol="weight", regParam=TYPICAL_EFFECT**-2 / rows, standardization=False, tol=1e-4),
+        LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4, maxIter=40),
     ]
     return Pipeline(stages=stages).fit(training)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from kerbstone.functions.sql import identifiers, rows_of
+from kerbstone.functions.sql import identifiers
 from kerbstone.functions.values import floor_div
 from kerbstone.operators.components import connected_components
 from kerbstone.operators.joins import HotKeys, lookup
@@ -26,29 +26,42 @@ AROUND = tuple((right, up) for right in (-1, 0, 1) for up in (-1, 0, 1))
 NONE_HOT: HotKeys = {}
 
 
-def in_own_block(points: DataFrame, reach: int) -> DataFrame:
-    """Each point with the square block, twice the reach wide, that it lies in."""
-    return derive(points, block_x=floor_div("x", 2 * reach), block_y=floor_div("y", 2 * reach))
+def in_own_block(points: DataFrame, reach: int, width: int = 2) -> DataFrame:
+    """Each point with the square block that it lies in. A block is ``width`` reaches wide, two at least."""
+    return derive(points, block_x=floor_div("x", width * reach), block_y=floor_div("y", width * reach))
 
 
-def in_reached_blocks(points: DataFrame, reach: int) -> DataFrame:
-    """Each point once for each of the four blocks that its surroundings touch."""
-    left, bottom = (f"{floor_div(axis, 2 * reach)} - IF(pmod({axis}, {2 * reach}) < {reach}, 1, 0)" for axis in "xy")
-    corners = [(f"_left + {right}", f"_bottom + {up}") for right in (0, 1) for up in (0, 1)]
-    return derive(points, _left=left, _bottom=bottom).selectExpr("* EXCEPT (_left, _bottom)", rows_of(corners, *BLOCK))
+def in_reached_blocks(points: DataFrame, reach: int, width: int = 2) -> DataFrame:
+    """Each point once for each block that its surroundings touch: four at most, and fewer with wider blocks."""
+    side = width * reach
+    for axis, block in zip("xy", BLOCK, strict=True):
+        offset = f"pmod({axis}, {side})"
+        steps = f"""CASE
+            WHEN {offset} < {reach} THEN array(-1, 0) WHEN {offset} >= {side - reach} THEN array(0, 1) ELSE array(0)
+        END"""
+        stepped = points.selectExpr("*", f"explode_outer({steps}) AS _step")
+        points = stepped.selectExpr("* EXCEPT (_step)", f"{floor_div(axis, side)} + _step AS {block}")
+    return points
 
 
 def near_pairs(
-    points: DataFrame, others: DataFrame, reach: int, same: Sequence[str] = (), hot: HotKeys | None = None
+    points: DataFrame,
+    others: DataFrame,
+    reach: int,
+    same: Sequence[str] = (),
+    hot: HotKeys | None = None,
+    width: int = 2,
 ) -> DataFrame:
     """Each point with every other within reach, as the struct ``near``, and their ``squared_distance``.
 
     Collapse rows that share a point before calling this. The grid then bounds a point's partners by the area
-    of a circle, however many rows there are. Crowded blocks are sliced over several tasks.
+    of a circle, however many rows there are. Crowded blocks are sliced over several tasks. Wider blocks suit
+    sparse points: they shuffle fewer copies and compare more candidates.
     """
     keys = [*same, *BLOCK]
-    visitors = in_reached_blocks(others, reach).selectExpr(*keys, f"struct({identifiers(others.columns)}) AS near")
-    candidates = lookup(in_own_block(points, reach), visitors, keys, "inner", hot=hot, spread_by=["x", "y"])
+    near = f"struct({identifiers(others.columns)}) AS near"
+    visitors = in_reached_blocks(others, reach, width).selectExpr(*keys, near)
+    candidates = lookup(in_own_block(points, reach, width), visitors, keys, "inner", hot=hot, spread_by=["x", "y"])
     distance = "(x - near.x) * (x - near.x) + (y - near.y) * (y - near.y)"
     return derive(candidates.drop(*BLOCK), squared_distance=distance).where(f"squared_distance <= {reach * reach}")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone.functions.dates import minute_of_day, valid_date
 from kerbstone.functions.sql import identifiers
 from kerbstone.functions.values import floor_div
-from kerbstone.operators.joins import HotKeys, lookup, lookup_rare
+from kerbstone.operators.joins import lookup, lookup_rare
 from kerbstone.operators.proximity import (
     BLOCK,
     NONE_HOT,
@@ -30,6 +30,9 @@ REACH_METRES = 100
 REACH_MINUTES = 30
 SCOUTS_PER_CELL = 32
 
+# Few scouts share a force and a span, so their blocks can be wide.
+_SCOUT_BLOCK_WIDTH = 6
+
 _SETTING = ["police_force", "span"]
 _SITE = [*_SETTING, "x", "y"]
 
@@ -52,7 +55,8 @@ def group_reports(
     sites = derive(in_cell(sites, reach), group_id=f"first(site) {mates}", scout=f"row_number() {mates} <= {scouts}")
     sites = checkpointed(sites.drop("cell_x", "cell_y"))
     sent = sites.where("scout")
-    grouped = checkpointed(with_chains(sites, _links(sent, sent, reach, minutes, NONE_HOT), "group_id", NONE_HOT))
+    links = _links(sent, sent, reach, minutes, hot=NONE_HOT, width=_SCOUT_BLOCK_WIDTH)
+    grouped = checkpointed(with_chains(sites, links, "group_id", NONE_HOT))
     if not sites.where("NOT scout").isEmpty():
         grouped = checkpointed(_with_missed_links(grouped, reach, minutes))
 
@@ -65,8 +69,8 @@ def _in_this_and_next_span(sites: DataFrame) -> DataFrame:
     return derive(sites, span="explode(array(span, span + 1))")
 
 
-def _links(later: DataFrame, earlier: DataFrame, reach: int, minutes: int, hot: HotKeys | None = None) -> DataFrame:
-    pairs = near_pairs(later, _in_this_and_next_span(earlier), reach, _SETTING, hot)
+def _links(later: DataFrame, earlier: DataFrame, reach: int, minutes: int, **blocking) -> DataFrame:
+    pairs = near_pairs(later, _in_this_and_next_span(earlier), reach, _SETTING, **blocking)
     return pairs.where(f"group_id != near.group_id AND start - near.end <= {minutes}")
 
 
