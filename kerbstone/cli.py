@@ -122,7 +122,10 @@ def _stream(spark: SparkSession, options: Namespace) -> int:
     job_type, arriving, at_rest = STREAM_JOBS[options.name]
 
     def stream(spec: TableSpec) -> DataFrame:
-        return file_stream(spark, f"{options.inbox}/{spec.name.lower()}", spec, options.files_per_batch)
+        rows = file_stream(spark, f"{options.inbox}/{spec.name.lower()}", spec, options.files_per_batch)
+        if spec is UPDATES and options.forget_after:
+            return rows.withWatermark("received_at", options.forget_after)
+        return rows
 
     stored = [read_table(spark, options.data, spec) for spec in at_rest]
     job = job_type(*map(stream, arriving), *stored, options.out, options.rules)
@@ -201,5 +204,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("inbox", help="folder with one subfolder per arriving table")
     stream.add_argument("--interval", help='keep running, and look for files this often, such as "1 minute"')
+    stream.add_argument("--forget-after", help='take updates received this long ago for replays, such as "30 days"')
     stream.add_argument("--files-per-batch", type=int, help="most files that one batch takes")
     return parser

@@ -6,7 +6,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.functions.dates import valid_date
-from kerbstone.functions.sql import any_of, first_that_applies, literal, literals, pick, quoted, rows_of
+from kerbstone.functions.sql import any_of, literal, literals, pick, quoted, rows_of
+from kerbstone.functions.values import as_number
 from kerbstone.operators.cleaning import null_sentinels, sentinel_cells, sentinels_by_column
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.profiling import null_patterns
@@ -14,7 +15,7 @@ from kerbstone.operators.reshape import aggregate, derive, melt
 from kerbstone.plans.processed import clean_children, clean_collisions
 from kerbstone.preset import CASUALTIES, COLLISIONS, GRADED_CASUALTY, RELEASE_TABLES, ROAD_RULES, VEHICLES
 from kerbstone.release import Release
-from kerbstone.rules import ROW_ORDER, Rules
+from kerbstone.rules import ROW_ORDER, Domain, Range, Rules
 from kerbstone.sources.parquet import read_table
 
 # Narrower sets of unknown-value codes for the vehicle columns in which 97 to 999 can be real values.
@@ -54,25 +55,22 @@ def null_by_column(rows: DataFrame, codes: Mapping[str, tuple[int, ...]], rules:
 
 
 def find_violations(rows: DataFrame, rules: Rules = ROAD_RULES) -> DataFrame:
-    """One row per numeric cell that breaks a range or speed rule. Unknown codes must be nulled already."""
+    """One row per cell that breaks a range or speed rule. Unknown codes must be nulled already."""
     types = dict(rows.dtypes)
-    cells = []
-    for rule in rules.ranges:
-        if rule.column in types:
-            value = quoted(rule.column)
-            side = first_that_applies({"too_low": f"{value} < {rule.low}", "too_high": f"{value} > {rule.high}"})
-            cells.append((rule.column, side, rule.low, rule.high))
-    if rules.speeds.column in types:
-        cells.append((rules.speeds.column, f"IF({rules.speeds.violated(types)}, 'not_allowed', NULL)", "NULL", "NULL"))
-    per_cell = rows_of(
-        [
-            (literal(name), *COLLISIONS.key, f"double({quoted(name)})", verdict, f"bigint({low})", f"bigint({high})")
-            for name, verdict, low, high in cells
-        ],
-        *("column_name", *COLLISIONS.key, "bad_value", "violation", "low_bound", "high_bound"),
-    )
-    offending = rows.where(any_of(rule.violated(types) for rule in (*rules.ranges, rules.speeds)))
-    return offending.selectExpr(ROW_ORDER, per_cell).where("violation IS NOT NULL")
+    applicable = [rule for rule in (*rules.ranges, rules.speeds) if rule.column in types]
+
+    def cell(rule: Range | Domain) -> tuple[str, ...]:
+        value = f"double({as_number(quoted(rule.column), types[rule.column])})"
+        if isinstance(rule, Range):
+            kind, bounds = f"IF({value} < {literal(rule.low)}, 'too_low', 'too_high')", (rule.low, rule.high)
+        else:
+            kind, bounds = "'not_allowed'", ("NULL", "NULL")
+        violation = f"IF({rule.violated(types)}, {kind}, NULL)"
+        return literal(rule.column), "collision_index", value, violation, *(f"bigint({bound})" for bound in bounds)
+
+    columns = ("column_name", "collision_index", "bad_value", "violation", "low_bound", "high_bound")
+    offending = rows.where(any_of(rule.violated(types) for rule in applicable))
+    return offending.selectExpr(ROW_ORDER, rows_of(map(cell, applicable), *columns)).where("violation IS NOT NULL")
 
 
 def find_contradictions(release: Release) -> DataFrame:
@@ -86,17 +84,14 @@ def find_contradictions(release: Release) -> DataFrame:
         "index": ("collision_index", "concat(string(collision_year), collision_ref_no)"),
         "severity": ("collision_severity", "worst_injury"),
     }
-    per_check = rows_of(
-        [
-            (literal(name), "collision_index", f"string({recorded})", f"string({expected})")
-            for name, (recorded, expected) in recorded_and_expected.items()
-        ],
-        *("check_name", "collision_index", "recorded", "expected"),
-    )
+    checks = [
+        (literal(name), "collision_index", f"string({recorded})", f"string({expected})")
+        for name, (recorded, expected) in recorded_and_expected.items()
+    ]
     return (
         lookup(collisions, worst, COLLISIONS.key)
         .where(any_of(f"{recorded} != {expected}" for recorded, expected in recorded_and_expected.values()))
-        .selectExpr(ROW_ORDER, per_check)
+        .selectExpr(ROW_ORDER, rows_of(checks, "check_name", "collision_index", "recorded", "expected"))
         .where("recorded != expected")
     )
 

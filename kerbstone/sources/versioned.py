@@ -1,4 +1,4 @@
-"""Parquet tables that change in place of being rewritten, and stay readable while they do.
+"""Parquet tables that change without being rewritten, and stay readable while they do.
 
 New rows always go to a new folder, and count only once a journal entry lists that folder. A run that stops
 halfway therefore leaves the earlier table as it was. Superseded folders are kept; ``live_folders`` tells a

@@ -11,8 +11,12 @@ from kerbstone.updates.merge import CollisionStore, clean_updates
 
 
 def without_replays(updates: DataFrame) -> DataFrame:
-    """Each update once, however late its replay arrives."""
-    return updates.dropDuplicates(list(UPDATES.key))
+    """Each update once, however late its replay arrives.
+
+    A replay repeats its original's ``received_at``. Where files come roughly in that order, a watermark on it
+    bounds the state: a row that lies behind the watermark is then taken for a replay.
+    """
+    return updates.dropDuplicates([*UPDATES.key, "received_at"])
 
 
 class CleanUpdates(StreamJob):

@@ -9,7 +9,7 @@ from kerbstone.rules import TableSpec
 from kerbstone.session import default_settings
 from kerbstone.sources.versioned import KeyedTable
 
-# A replay or a late row may come at any time, so no watermark expires state. RocksDB keeps it off the heap.
+# A replay or a late row may come at any time, so by default no state expires. RocksDB keeps it off the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

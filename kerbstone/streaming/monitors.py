@@ -35,6 +35,7 @@ class DailyCounts(StoredAggregate):
         delay = "unix_micros(received_at) - unix_micros(changed_at)"
         facts = null_sentinels(updates, rules, exclude=UPDATES.key).selectExpr(
             "update_id",
+            "received_at",
             f"{utc_day('changed_at')} AS change_date",
             "police_force",
             "withdrawn",

@@ -8,7 +8,7 @@ from kerbstone.deliveries.parsing import REJECTED_LINES
 from kerbstone.operators import joins
 from kerbstone.operators.reshape import derive
 from kerbstone.plans.figures import issues_among, key_metrics
-from kerbstone.plans.processed import write_processed
+from kerbstone.plans.processed import REPEATED_KEYS_REPORT, write_processed
 from kerbstone.preset import RELEASE_TABLES, VEHICLES
 from kerbstone.quality.links import find_orphans
 from kerbstone.quality.quarantine import split_release
@@ -30,6 +30,16 @@ def test_accepted_tables_are_sound_and_make_up_the_input_with_the_quarantine(spa
         assert_same_table(quarantine[spec].drop("reason"), raw[spec].join(accepted[spec], "source_row", "left_anti"))
 
 
+def test_repeated_collision_keys_are_reported_until_they_are_gone(spark, tmp_path):
+    def reported(collisions: list[dict]) -> list[tuple]:
+        enriched = write_processed(release(spark, collisions, [vehicle("a")]), VEHICLES, str(tmp_path))
+        assert [row.speed_limit for row in enriched.collect()] == [30]
+        return sorted_rows(spark.read.parquet(table_path(str(tmp_path), REPEATED_KEYS_REPORT)))
+
+    assert reported([collision("a"), collision("a", speed_limit=60)]) == [("a", 2, 1)]
+    assert reported([collision("a")]) == []
+
+
 def test_validation_names_a_column_of_the_wrong_type(spark, tmp_path):
     sound = release(spark, [collision("a")], [vehicle("a")], [casualty("a")])
     changed = Release({**sound.tables, VEHICLES: derive(sound.vehicles, make_model="0")})

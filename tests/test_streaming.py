@@ -97,6 +97,17 @@ def test_daily_counts_go_by_the_utc_day_of_the_change(inbox, out):
     ]
 
 
+@pytest.mark.parametrize(("job_type", "periods"), [(DailyCounts, 1), (QualityMonitor, 7)])
+def test_a_watermark_expires_old_ids_and_their_replays_still_count_once(inbox, out, job_type, periods):
+    updates = inbox(UPDATES, [update(1, "a"), update(2, "b", hour=24 * 40)]).withWatermark("received_at", "30 days")
+    query = job_type(updates, out).start()
+    query.awaitTermination()
+    assert sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators) == 1
+
+    inbox(UPDATES, [update(1, "a"), update(3, "c", delay=timedelta(days=41))])
+    assert sum(row.updates for row in job_type(updates, out).catch_up().collect()) == 3 * periods
+
+
 def test_an_update_counts_in_seven_periods(inbox, out):
     periods = through_the_feed(inbox, lambda updates: QualityMonitor(updates, out)).result().collect()
     assert sum(period.updates for period in periods) == 7 * 7
