@@ -51,11 +51,12 @@ def test_heavy_values(spark, odd_dir):
     for spec, columns in estimates.WIDE_COLUMNS.items():
         for column in columns:
             exact = Counter(run_sql(f"FROM {spec.name}", odd_dir)[column].drop_null().to_pylist())
+            total = exact.total()
             found = {row.value_text: row.approx_count for row in reported if row[:2] == (spec.name, column)}
-            assert {value for value, count in exact.items() if count >= 0.005 * exact.total()} <= found.keys()
+            assert {value for value, count in exact.items() if count >= 0.005 * total} <= found.keys()
             for value, count in found.items():
-                assert exact[value] >= 0.004 * exact.total()
-                assert abs(count - exact[value]) <= 0.001 * exact.total()
+                assert exact[value] >= 0.004 * total
+                assert abs(count - exact[value]) <= 0.001 * total
 
 
 def test_heavy_values_among_more_than_the_sketch_can_track(spark):
