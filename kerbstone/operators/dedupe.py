@@ -1,7 +1,9 @@
 """Keeping the first rows of each key. Nulls are equal."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbstone.functions.sql import identifiers
@@ -22,3 +24,20 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int, ra
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = ROW_ORDER) -> DataFrame:
     """Keep the first row of each key, even if later ones differ."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of a stream in which rows with the same key are interchangeable.
+
+    Streaming deduplication has no map-side step, so a flood of copies would all reach one task. Each Arrow
+    batch therefore drops its own copies before the shuffle.
+    """
+    keys = list(keys)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_place", [np.arange(batch.num_rows)])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from kerbstone.functions.sql import first_that_applies, quoted
 from kerbstone.operators.cleaning import keep_in_box, null_sentinels
+from kerbstone.operators.dedupe import without_copies
 from kerbstone.operators.joins import narrowing_to
 from kerbstone.operators.reshape import aggregate, union_all
 from kerbstone.plans.processed import collision_context, enrich_casualties, vehicle_types
@@ -70,7 +71,7 @@ class VehicleParity(StoredAggregate):
 
     def __init__(self, collisions: DataFrame, vehicles: DataFrame, out_dir: str, rules: Rules = ROAD_RULES):
         declarations = null_sentinels(keep_in_box(collisions, rules.box), rules)
-        sightings = null_sentinels(vehicles, rules).select(*VEHICLES.key).dropDuplicates()
+        sightings = without_copies(null_sentinels(vehicles, rules).select(*VEHICLES.key), VEHICLES.key)
         evidence = union_all(
             [
                 declarations.select(*COLLISIONS.key, ROW_ORDER, "number_of_vehicles"),

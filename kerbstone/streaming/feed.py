@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from kerbstone.operators.dedupe import without_copies
 from kerbstone.preset import COLLISIONS, ROAD_RULES, UPDATES
 from kerbstone.rules import Rules
 from kerbstone.sources.files import Folder, unglobbed
@@ -16,7 +17,7 @@ def without_replays(updates: DataFrame) -> DataFrame:
     A replay repeats its original's ``received_at``. Where files come roughly in that order, a watermark on it
     bounds the state: a row that lies behind the watermark is then taken for a replay.
     """
-    return updates.dropDuplicates([*UPDATES.key, "received_at"])
+    return without_copies(updates, [*UPDATES.key, "received_at"])
 
 
 class CleanUpdates(StreamJob):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbstone.operators import joins
-from kerbstone.operators.dedupe import first_per_key
+from kerbstone.operators.dedupe import first_per_key, without_copies
 from kerbstone.operators.joins import find_hot_keys, first_with_lookup, join_on, lookup, lookup_rare
 from kerbstone.operators.keys import key_statistics
 from kerbstone.sources.workspace import small_table
@@ -62,6 +62,11 @@ def test_repeats_are_thinned_before_the_shuffle(spark):
     assert "Partial" in physical_plan(first_per_key(skewed(spark, "'hot'"), ["key"]))
 
 
+def test_thinning_out_copies_loses_no_key(spark):
+    rows = skewed(spark, "NULL", member="nullif(id % 2, 0)").drop("source_row")
+    assert_same_table(without_copies(rows, ["key", "member"]), rows.distinct())
+
+
 @pytest.mark.parametrize(("bound", "broadcast"), [(4000, True), (3999, False)])
 def test_a_table_of_exceptions_is_broadcast_only_within_the_bound(spark, monkeypatch, bound, broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", bound)
