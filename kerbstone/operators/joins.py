@@ -138,6 +138,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.count() <= MAX_BROADCAST_ROWS
 
 
+def lookup_counted(
+    rows: DataFrame,
+    table: DataFrame,
+    count: int,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    hot: HotKeys | None = None,
+    spread_by: Sequence[str] = (ROW_ORDER,),
+) -> DataFrame:
+    """``lookup`` for a stored table of ``count`` narrow entries. If they are few, the rows are not shuffled."""
+    if count <= MAX_BROADCAST_ROWS:
+        return join_on(rows, F.broadcast(table), keys, how)
+    return lookup(rows, table, keys, how, hot=hot, spread_by=spread_by)
+
+
 def lookup_rare(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", spread_by: Sequence[str] = (ROW_ORDER,)
 ) -> DataFrame:
@@ -147,9 +163,7 @@ def lookup_rare(
     never shuffled.
     """
     table = checkpointed(table)
-    if fits_broadcast(table):
-        return join_on(rows, F.broadcast(table), keys, how)
-    return lookup(rows, table, keys, how, spread_by=spread_by)
+    return lookup_counted(rows, table, table.count(), keys, how, spread_by=spread_by)
 
 
 def drop_later_rows(rows: DataFrame, repeats: DataFrame, keys: Sequence[str]) -> DataFrame:

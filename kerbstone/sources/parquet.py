@@ -1,6 +1,7 @@
 """Parquet tables in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from kerbstone.rules import TableSpec
 from kerbstone.sources.files import unglobbed
@@ -35,3 +36,10 @@ def working_table(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result is read column by column, and Spark knows its true size.
     """
     return publish(rows, None, "working")
+
+
+def measured_table(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, int]:
+    """A ``working_table`` and a count or sum over its rows, taken while they are written."""
+    observation = Observation()
+    stored = working_table(rows.observe(observation, F.expr(measure).alias("measure")))
+    return stored, observation.get["measure"] or 0
