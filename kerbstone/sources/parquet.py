@@ -38,8 +38,13 @@ def working_table(rows: DataFrame) -> DataFrame:
     return publish(rows, None, "working")
 
 
-def measured_table(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, int]:
-    """A ``working_table`` and a count or sum over its rows, taken while they are written."""
+def measured_table(rows: DataFrame, *measures: str) -> tuple[DataFrame, *tuple[float, ...]]:
+    """A ``working_table``, followed by its row count or by other SQL aggregates, with zero for null.
+
+    They are taken while the rows are written, which saves a job.
+    """
+    named = {f"measure_{number}": measure for number, measure in enumerate(measures or ["count(*)"])}
     observation = Observation()
-    stored = working_table(rows.observe(observation, F.expr(measure).alias("measure")))
-    return stored, observation.get["measure"] or 0
+    stored = working_table(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in named.items())))
+    observed = observation.get
+    return stored, *(observed[name] or 0 for name in named)
