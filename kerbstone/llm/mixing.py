@@ -11,13 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from kerbstone.llm.groups import unused_name, with_offsets
-from kerbstone.operators.joins import join_on, lookup_counted
+from kerbstone.operators.joins import lookup_counted
 from kerbstone.operators.reshape import aggregate, derive
 from kerbstone.sources.parquet import measured_table, working_table
 
 SWAP_ROUNDS = 32
 
-_SPACE = r"\\x20\\x09-\\x0D"
+_SPACE = " \t\n\v\f\r"
 _KEY = "struct(doc_id AS doc_id, xxhash64(source, text IS NULL, text) AS content)"
 _DRAWS_PER_ROW = 4_096
 
@@ -48,7 +48,8 @@ def measure(docs: DataFrame) -> DataFrame:
     copies, all of which count. Null is an id and a source like any other.
     """
     size = f"bigint(coalesce(regexp_count(text, '[^{_SPACE}]+'), 0)) AS size"
-    return working_table(aggregate(docs.selectExpr(f"{_KEY} AS key", "source", size), ["key", "source", "size"], copies="count(*)"))
+    sized = docs.selectExpr(f"{_KEY} AS key", "source", size)
+    return working_table(aggregate(sized, sized.columns, copies="count(*)"))
 
 
 def source_sizes(measured: DataFrame) -> DataFrame:
@@ -67,7 +68,8 @@ def capped_targets(sources: DataFrame, budget: float = 1.0, max_epochs: int = 3)
     order = "ORDER BY try_divide(cap, weight) {0}, source {0}"
     filled = f"sum(cap) OVER ({order.format('ASC')} ROWS UNBOUNDED PRECEDING) - cap"
     open_weight = f"sum(weight) OVER ({order.format('DESC')} ROWS UNBOUNDED PRECEDING)"
-    levels = derive(rated, level=f"try_divide({float(budget)!r}D * sum(source_size) OVER () - ({filled}), {open_weight})")
+    wanted = f"{float(budget)!r}D * sum(source_size) OVER ()"
+    levels = derive(rated, level=f"try_divide({wanted} - ({filled}), {open_weight})")
     return derive(levels, target="least(double(cap), weight * max(level) OVER ())").drop("cap", "level")
 
 
@@ -96,7 +98,8 @@ class Mixture:
         size = packing.block_words
         blocks = f"(source_size + {size - 1}) DIV {size}"
         draws = f"IF(words > 0, words DIV source_size * ({blocks}) + (words % source_size + {size - 1}) DIV {size}, 0)"
-        ticketed = derive(derive(numbered, blocks=blocks, draws=draws), first="sum(draws) OVER (ORDER BY source_no) - draws")
+        counted = derive(numbered, blocks=blocks, draws=draws)
+        ticketed = derive(counted, first="sum(draws) OVER (ORDER BY source_no) - draws")
         sources, count, all_draws = measured_table(ticketed, "count(*)", "sum(draws)")
 
         copies = measured.selectExpr("key", "source", "size", "explode(sequence(1, copies)) AS copy")
@@ -105,10 +108,11 @@ class Mixture:
         documents = working_table(with_offsets(sourced, ["source_no"], "key, copy", "size", packing.seed))
         drawn = _draws(_shard_counts(sources, all_draws, packing))
         facts = sources.select("source_no", "source_size", "words", "blocks")
-        return cls(documents, _blocks(lookup_counted(drawn, facts, count, ["source_no"], spread_by=["draw"]), packing), packing)
+        drawn = lookup_counted(drawn, facts, count, ["source_no"], spread_by=["draw"])
+        return cls(documents, _blocks(drawn, packing), packing)
 
     def pieces(self) -> DataFrame:
-        """What fills each ``shard`` and ``slot``: words ``first_word`` to ``end_word`` of a document, in an ``epoch``."""
+        """What fills each ``shard`` and ``slot``: words ``first_word`` to ``end_word`` of the document ``key``."""
         size = self.packing.block_words
         spanned = f"explode(sequence(offset DIV {size}, (offset + size - 1) DIV {size})) AS block"
         packed = self.documents.where("size > 0").selectExpr("key", "copy", "source_no", "offset", "size", spanned)
@@ -138,19 +142,29 @@ class Mixture:
         A document that is taken whole is unchanged, and repeats with every epoch. Otherwise ``text`` is the
         stretch, with its own white space. All other columns stay, and documents without words are never taken.
         """
-        before = "lag(end_word) OVER (PARTITION BY key ORDER BY copy, epoch, first_word)"
-        same_visit = "lag(struct(copy, epoch)) OVER (PARTITION BY key ORDER BY copy, epoch, first_word) = struct(copy, epoch)"
-        marked = derive(self.pieces(), opens=f"IF({same_visit} AND {before} = first_word, 0, 1)")
-        numbered = derive(marked, stretch="sum(opens) OVER (PARTITION BY key ORDER BY copy, epoch, first_word)")
-        stretches = aggregate(numbered, ["key", "stretch", "size"], first="min(first_word)", words="sum(end_word - first_word)")
-
-        key, cuts, words, cut = (unused_name(docs, name) for name in ("_key", "_cuts", "_words", "_cut"))
-        listed = aggregate(stretches, ["key"], cuts="collect_list(struct(int(first) AS first, int(words) AS words, words = size AS whole))")
-        taken = join_on(docs.selectExpr("*", f"{_KEY} AS {key}"), listed.toDF(key, cuts), [key])
-        split = f"IF(array_contains({cuts}.whole, false), regexp_extract_all(text, '[^{_SPACE}]+[{_SPACE}]*', 0), NULL)"
-        stretch = f"trim(TRAILING ' \\t\\n\\u000B\\u000C\\r' FROM array_join(slice({words}, {cut}.first + 1, {cut}.words), ''))"
-        texts = f"flatten(transform(array({split}), {words} -> transform({cuts}, {cut} -> IF({cut}.whole, text, {stretch}))))"
-        return derive(taken, text=f"explode({texts})").drop(key, cuts)
+        key, cuts, words = (unused_name(docs, name) for name in ("_key", "_cuts", "_words"))
+        taken = docs.selectExpr("*", f"{_KEY} AS {key}").join(self._stretches().toDF(key, cuts), key)
+        copy = unused_name(docs, "_copy")
+        numbered = taken.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {key}) AS {copy}")
+
+        split = f"regexp_extract_all(IF(array_min({cuts}.whole), NULL, text), '[^{_SPACE}]+[{_SPACE}]*', 0)"
+        stretch = f"trim(TRAILING '{_SPACE}' FROM array_join(slice({words}, cut.first + 1, cut.words), ''))"
+        own = f"transform(filter({cuts}, cut -> cut.copy = {copy}), cut -> IF(cut.whole, text, {stretch}))"
+        texts = derive(numbered, text=f"flatten(transform(array({split}), {words} -> {own}))").drop(key, cuts, copy)
+        return derive(texts, text="explode_outer(text)").where("text IS NOT NULL")
+
+    def _stretches(self) -> DataFrame:
+        """Each ``key`` that is drawn from, with a list of its pieces in which adjacent ones are merged."""
+        in_order = "OVER (PARTITION BY key ORDER BY copy, epoch, first_word)"
+        continues = f"lag(array(copy, epoch, end_word)) {in_order} <=> array(copy, epoch, first_word)"
+        marked = derive(self.pieces(), opens=f"NOT {continues}")
+        stretches = aggregate(
+            derive(marked, stretch=f"count_if(opens) {in_order}"),
+            ["key", "copy", "stretch", "size"],
+            first="int(min(first_word))",
+            words="int(sum(end_word - first_word))",
+        )
+        return aggregate(stretches, ["key"], cuts="collect_list(struct(copy, first, words, words = size AS whole))")
 
 
 def _shard_counts(sources: DataFrame, all_draws: int, packing: Packing) -> DataFrame:
@@ -160,20 +174,23 @@ def _shard_counts(sources: DataFrame, all_draws: int, packing: Packing) -> DataF
     are thus multinomial, conditioned on adding up to each source's total.
     """
     runs = sources.where("draws > 0").selectExpr(
-        "source_no", "first + draws - 1 AS last", f"explode(sequence(first, first + draws - 1, {_DRAWS_PER_ROW})) AS start"
+        "source_no",
+        "first + draws - 1 AS last",
+        f"explode(sequence(first, first + draws - 1, {_DRAWS_PER_ROW})) AS start",
     )
     spread = runs.repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "start")
-    tickets = spread.selectExpr("source_no", f"explode(sequence(start, least(start + {_DRAWS_PER_ROW - 1}, last))) AS ticket")
-    dealt = tickets.selectExpr("source_no", f"{permuted('ticket', f'{max(all_draws, 1)}L', str(packing.seed))} AS place")
-    slots = dealt.selectExpr("source_no", f"place DIV {packing.shard_blocks} AS shard", f"int(place % {packing.shard_blocks}) AS slot")
-    return working_table(aggregate(slots, ["shard", "source_no"], count="count(*)", slots="sort_array(collect_list(slot))"))
+    tickets = derive(spread, ticket=f"explode(sequence(start, least(start + {_DRAWS_PER_ROW - 1}, last)))")
+    dealt = derive(tickets, place=permuted("ticket", f"{max(all_draws, 1)}L", str(packing.seed)))
+    slots = derive(dealt, shard=f"place DIV {packing.shard_blocks}", slot=f"int(place % {packing.shard_blocks})")
+    counts = aggregate(slots, ["shard", "source_no"], count="count(*)", slots="sort_array(collect_list(slot))")
+    return working_table(counts)
 
 
 def _draws(counts: DataFrame) -> DataFrame:
     """Number each source's slots in the order of the output. The running count goes by ranges of shards."""
     ranged = derive(counts, range="shard DIV 1024")
     totals = aggregate(ranged, ["source_no", "range"], count="sum(count)")
-    starts = totals.selectExpr("source_no", "range", "sum(count) OVER (PARTITION BY source_no ORDER BY range) - count AS start")
+    starts = derive(totals, start="sum(count) OVER (PARTITION BY source_no ORDER BY range) - count").drop("count")
     first = "start + sum(count) OVER (PARTITION BY source_no, range ORDER BY shard) - count"
     numbered = derive(ranged.join(starts, ["source_no", "range"]), first=first)
     slots = numbered.selectExpr("shard", "source_no", "first", "posexplode(slots) AS (later, slot)")
