@@ -21,8 +21,8 @@ SIZE = "bigint(coalesce(octet_length(text), 0) + 1)"
 
 # Quotas are settled on a table of applications by old shard, new shard and ticket, with at most so many cells.
 MAX_QUOTA_CELLS = 1 << 22
-GAIN_CLASSES = 4
-MAX_SHARDS = math.isqrt(MAX_QUOTA_CELLS // GAIN_CLASSES)
+TICKET_CLASSES = 16
+MAX_SHARDS = math.isqrt(MAX_QUOTA_CELLS // TICKET_CLASSES)
 
 _NODE = "xxhash64(doc_id, xxhash64(text))"
 
@@ -53,7 +53,7 @@ def assign_shards(docs: DataFrame, links: DataFrame | None = None, plan: Propaga
     null one, and text count as one larger document and get adjacent slots. Ties go by hash, so reruns agree. An
     empty table gives an empty one.
     """
-    rows = docs.selectExpr(f"{_NODE} AS node", "doc_id", "nvl2(text, xxhash64(text), NULL) AS content", f"{SIZE} AS size")
+    rows = derive(docs.select("doc_id", "text"), node=_NODE, content="nvl2(text, xxhash64(text), NULL)", size=SIZE)
     nodes = aggregate(rows, ["node"], doc_id="min(doc_id)", content="min(content)", size="sum(size)", copies="count(*)")
     nodes = working_table(nodes)
     edges = _between_equal_texts(nodes) if links is None else _between_ids(nodes, links)
@@ -62,7 +62,8 @@ def assign_shards(docs: DataFrame, links: DataFrame | None = None, plan: Propaga
     node, place = unused_name(docs, "_node"), unused_name(docs, "_place")
     slotted = with_offsets(placed, ["shard"], "node", "copies", seed=1)
     places = slotted.selectExpr(f"node AS {node}", f"struct(shard, offset) AS {place}")
-    joined = docs.drop("size", "shard", "slot").selectExpr("*", f"{SIZE} AS size", f"{_NODE} AS {node}").join(places, node)
+    sized = docs.drop("size", "shard", "slot").selectExpr("*", f"{SIZE} AS size", f"{_NODE} AS {node}")
+    joined = sized.join(places, node)
     copy = f"row_number() OVER (PARTITION BY {node} ORDER BY {node}) - 1"
     return joined.selectExpr("*", f"{place}.shard AS shard", f"{place}.offset + {copy} AS slot").drop(node, place)
 
@@ -123,7 +124,8 @@ def _applications(nodes: DataFrame, arcs: DataFrame, hot: HotKeys, shards: int,
     """The nodes, those that would rather move with the shard ``wanted``, their ``gain`` and a ``ticket``.
 
     Neighbours that moved towards each other at once would only trade places. So a node follows only to a shard
-    that holds a neighbour of higher standing: more edges, give or take a draw that is new in each pass.
+    that holds a neighbour of higher standing: more edges, give or take a draw that is new in each pass. Early
+    tickets go to moves that gain much for that standing, so small groups gather before a huge one fills a shard.
     """
     draw = f"xxhash64({number}, node)"
     ranked = derive(nodes, standing=f"degree * (1 + {draw} / pow(2, 65))")
@@ -136,13 +138,13 @@ def _applications(nodes: DataFrame, arcs: DataFrame, hot: HotKeys, shards: int,
         best="array_max(filter(options, option -> option.standing > standing))",
         present="coalesce(get(filter(options, option -> option.shard = shard), 0).edges, 0)",
     )
-    lots = min(MAX_QUOTA_CELLS // GAIN_CLASSES // shards**2, 256)
-    gain = "IF(best.edges > present, best.edges - present, NULL)"
-    return chosen.selectExpr(
+    lots = min(MAX_QUOTA_CELLS // TICKET_CLASSES // shards**2, 256)
+    rank = f"least(greatest(floor(log2(best.standing / gain)), 0), {TICKET_CLASSES - 1})"
+    return derive(chosen, gain="best.edges - present").selectExpr(
         *nodes.columns,
         "coalesce(best.shard, shard) AS wanted",
-        f"{gain} AS gain",
-        f"nvl2({gain}, greatest({GAIN_CLASSES - 1} - floor(log2({gain})), 0) * {lots} + pmod({draw}, {lots}), NULL) AS ticket",
+        "gain",
+        f"IF(gain > 0, {rank} * {lots} + pmod({draw}, {lots}), NULL) AS ticket",
     )
 
 
