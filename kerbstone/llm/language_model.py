@@ -5,19 +5,21 @@ shards in compressed parcels, once to be counted and again to be scored, so no t
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm.arrays import owners_of, records, run_offsets, scrambled
-from kerbstone.llm.batches import runs_by, text_function, text_slices
+from kerbstone.llm.arrays import offsets_of, records, run_offsets, scrambled
+from kerbstone.llm.batches import runs_by, text_function
+from kerbstone.llm.parcels import dealt, pack, summed, unpacked
 from kerbstone.llm.trigram_trie import Smoothing, TrigramTrie
-from kerbstone.llm.vocabulary import BROADCAST_TOKENS, Encoder, Unigrams, Vocabulary
-from kerbstone.operators.reshape import aggregate
+from kerbstone.llm.vocabulary import BROADCAST_TOKENS, Trigrams, Unigrams, Vocabulary, listed_trigrams
+from kerbstone.operators.reshape import aggregate, derive, union_all
+from kerbstone.session import default_settings
 from kerbstone.sources.files import Folder
 from kerbstone.sources.workspace import new_folder
 
@@ -27,9 +29,13 @@ SHARD_TOKENS = 600_000
 # A frequent word's trigrams are dealt to several shards, in slices of which this many fill one shard.
 SLICES_PER_SHARD = 16
 
-_PARCEL_TEXT_BYTES = 4 << 20
-_PARCELS = "shard bigint, trigrams binary"
-_KEYS = ["id_hash", "text_hash"]
+# Training stores all its results, so its shuffle files can go at once instead of at some garbage collection.
+_EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_TOKENS_AT_ONCE = 1 << 16
+_SUMS_AT_ONCE = 1 << 19
+
+Packer = Callable[[Iterable[Trigrams]], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -49,19 +55,47 @@ class LanguageModel:
         is empty and has only its end token. Null and repeated ids are carried along, other columns are
         ignored, and an empty table gives an empty one.
         """
-        keyed = docs.selectExpr("doc_id", "text", "xxhash64(doc_id) AS id_hash", "bigint(hash(text)) AS text_hash")
-        texts = self.vocabulary.with_rare_tokens(keyed, _KEYS)
-        figures = text_function(self.shards.base_scores, "struct<n_tokens: long, n_known: long, base_score: double>")
-        base = texts.select("doc_id", *_KEYS, figures("text", "rare").alias("base"))
+        keyed = docs.selectExpr("doc_id", "text", f"{_text_key(docs)} AS key")
+        base = keyed.select("doc_id", "key", self._base_scores().alias("base")).select("doc_id", "key", "base.*")
         if not self.trigrams:
-            return base.selectExpr("doc_id", "base.*", "base.base_score AS score")
+            return derive(base, score="base_score").drop("key")
 
-        parcels = texts.drop("doc_id").mapInArrow(self.shards.ask, f"{_PARCELS}, askers binary")
+        texts, shards = keyed.drop("doc_id"), self.shards
+        rare = self.vocabulary.rare_trigrams(texts)
+        questions = _parcels(self.vocabulary, texts, rare, shards.ask, "shard long, trigrams binary, askers binary")
         # Any task can open any shard, so Spark is free to split the questions to a busy one.
-        sorted_parcels = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
-        answers = sorted_parcels.mapInArrow(self.shards.answer, "id_hash long, text_hash long, asked long, part double")
-        totals = aggregate(answers, _KEYS, asked="sum(asked)", total="sum(part)")
-        return base.join(totals, _KEYS).selectExpr("doc_id", "base.*", "total / (asked / base.n_tokens) AS score")
+        questions = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
+        desks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        answers = questions.mapInArrow(lambda batches: shards.answer(batches, desks), "desk long, sums binary")
+        sums = answers.repartition("desk").mapInArrow(_added_up, "key long, asked long, steps long")
+        parts = [derive(sums, rare_count="bigint(NULL)"), *([] if rare is None else [rare.drop("ids").dropna()])]
+        totals = aggregate(
+            union_all(parts),
+            ["key"],
+            asked="sum(asked)",
+            steps="sum(steps)",
+            more_known="count(rare_count)",
+            more_base="coalesce(sum(log10(rare_count + 1)), 0)",
+        )
+        return derive(base.join(totals, "key"), copies="asked DIV n_tokens").selectExpr(
+            "doc_id",
+            "n_tokens",
+            "n_known + more_known DIV copies AS n_known",
+            "base_score + more_base / copies AS base_score",
+            f"steps / copies / {shards.smoothing.steps_per_decade} AS score",
+        )
+
+    def _base_scores(self) -> Column:
+        """The figures of ``text`` that unigrams decide, taking the tokens that were not broadcast for unseen."""
+        encoder, unigrams = self.vocabulary.encoder, self.vocabulary.unigrams
+
+        def figures(texts: pa.Array) -> pa.StructArray:
+            _, ids, places, offsets = encoder.encode(texts)
+            logarithms = np.log10(unigrams.probabilities(unigrams.counts(ids)))
+            known, score = (np.add.reduceat(values[places], offsets[:-1]) for values in (np.sign(ids), logarithms))
+            return records({"n_tokens": np.diff(offsets), "n_known": known, "base_score": score})
+
+        return text_function(figures, "struct<n_tokens: long, n_known: long, base_score: double>")("text")
 
 
 def train_language_model(
@@ -76,28 +110,48 @@ def train_language_model(
     ``shard_tokens`` and ``broadcast_tokens`` bound the memory of tasks and do not change any score. Tasks map
     the tries into memory if the shared folder is mounted, and otherwise fetch them one at a time.
     """
-    spark = docs.sparkSession
-    vocabulary = Vocabulary.of(docs, broadcast_tokens)
-    folder = Folder(spark, new_folder(spark)).qualified_path()
-    shards = _Shards(folder, shard_tokens, vocabulary.encoder, vocabulary.unigrams, smoothing)
-
-    keyed = docs.selectExpr("text", "xxhash64(doc_id, text) AS key")
-    parcels = vocabulary.with_rare_tokens(keyed, ["key"]).drop("key").mapInArrow(shards.count, _PARCELS)
-    # A trigram of an unused id gives every shard a file, so that a missing one is an error and not an empty trie.
-    unused = _pack(np.array([[vocabulary.unigrams.distinct + 1]] * 3 + [[0]]))
-    parcels = parcels.union(spark.range(shards.number).select("id", F.lit(unused)))
-    built = parcels.repartition("shard").sortWithinPartitions("shard").mapInArrow(shards.build, "grams long, size long")
-    trigrams, size = built.selectExpr("coalesce(sum(grams - 1), 0)", "coalesce(sum(size), 0)").first()
+    spark, texts = docs.sparkSession, docs.selectExpr("text", "0L AS key")
+    with default_settings(spark, _EARLY_CLEANUP):
+        vocabulary = Vocabulary.of(texts, broadcast_tokens)
+        folder = Folder(spark, new_folder(spark)).qualified_path()
+        shards = _Shards(folder, shard_tokens, vocabulary.unigrams, smoothing)
+        rare = vocabulary.rare_trigrams(texts)
+        parcels = _parcels(vocabulary, texts, rare, shards.count, "shard long, counts binary")
+        # A trigram of an unused id gives every shard a file, so that a missing one is an error, not an empty trie.
+        unused = pack(np.array([[vocabulary.unigrams.distinct + 1]] * 3 + [[0]]))
+        parcels = parcels.union(spark.range(shards.number).select("id", F.lit(unused))).repartition("shard")
+        built = parcels.sortWithinPartitions("shard").mapInArrow(shards.build, "trigrams long, size long")
+        ((trigrams, size),) = built.selectExpr("coalesce(sum(trigrams - 1), 0)", "coalesce(sum(size), 0)").collect()
     return LanguageModel(vocabulary, shards, trigrams, size)
 
 
+def _text_key(docs: DataFrame) -> str:
+    """SQL for a number that only copies of a row share. Ids that are unique serve, and compress far better."""
+    (unique,) = docs.selectExpr("count(DISTINCT try_cast(doc_id AS bigint)) = count(*)").first()
+    return "try_cast(doc_id AS bigint)" if unique else "xxhash64(doc_id, text)"
+
+
+def _parcels(
+    vocabulary: Vocabulary, texts: DataFrame, rare: DataFrame | None, packer: Packer, schema: str
+) -> DataFrame:
+    encoder = vocabulary.encoder
+    parcels = texts.mapInArrow(lambda batches: packer(encoder.known_trigrams(batches)), schema)
+    if rare is None:
+        return parcels
+    return parcels.union(rare.select("key", "ids").mapInArrow(lambda batches: packer(listed_trigrams(batches)), schema))
+
+
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (sums,) in unpacked(batches, ["sums"], _SUMS_AT_ONCE):
+        yield pa.record_batch(list(summed(sums, keys=1)), ["key", "asked", "steps"])
+
+
 @dataclass(frozen=True)
 class _Shards:
     """What tasks do to fill the shards and to consult them."""
 
     folder: str
     shard_tokens: int
-    encoder: Encoder
     unigrams: Unigrams
     smoothing: Smoothing
 
@@ -106,121 +160,56 @@ class _Shards:
         """How many shards there are."""
         return math.ceil(self.unigrams.tokens / self.shard_tokens)
 
-    def base_scores(self, texts: pa.Array, rare: pa.ListArray) -> pa.StructArray:
-        """The figures of each text that unigrams decide."""
-        ids, codes, offsets = self.encoder.encode(texts, rare)
-        logarithms = np.log10(self.unigrams.probabilities(self.unigrams.counts(ids)))
-        known, score = (np.add.reduceat(values[codes], offsets[:-1]) for values in (np.sign(ids), logarithms))
-        return records({"n_tokens": np.diff(offsets), "n_known": known, "base_score": score})
-
-    def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(self, portions: Iterable[Trigrams]) -> Iterator[pa.RecordBatch]:
         """Parcels of counted trigrams for the shards."""
-        for batch in _parcel_sized(batches):
-            shards, trigrams, _ = self._trigrams(batch)
-            numbers, parts = _dealt(shards)
-            counted = (_summed(np.vstack([trigrams.take(part, axis=1), np.ones_like(part)])) for part in parts)
-            yield pa.record_batch({"shard": numbers, "trigrams": [_pack(rows) for rows in counted]})
+        for shards, parts, trigrams, _ in self._routed(portions):
+            counted = (summed(np.vstack([trigrams.take(part, axis=1), np.ones_like(part)]), keys=3) for part in parts)
+            yield pa.record_batch({"shard": shards, "counts": [pack(rows, rising=1) for rows in counted]})
 
     def build(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add up the parcels of each shard and write its trie."""
         for shard, parcels in runs_by(batches, "shard"):
             trigrams = np.empty((4, 0), np.int64)
-            for (more,) in _unpacked(parcels, ["trigrams"], self.shard_tokens * 3 // 2):
-                trigrams = _summed(np.hstack([trigrams, more]))
+            for (more,) in unpacked(parcels, ["counts"], self.shard_tokens * 3 // 2):
+                trigrams = summed(np.hstack([trigrams, more]), keys=3)
             size = TrigramTrie.write(self._path(shard), trigrams, self.unigrams, self.smoothing)
-            yield pa.record_batch({"grams": [trigrams.shape[1]], "size": [size]})
+            yield pa.record_batch({"trigrams": [trigrams.shape[1]], "size": [size]})
 
-    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(self, portions: Iterable[Trigrams]) -> Iterator[pa.RecordBatch]:
         """Parcels of trigrams to be scored, each with the keys of the asking texts and their numbers of tokens."""
-        for batch in _parcel_sized(batches):
-            shards, trigrams, offsets = self._trigrams(batch)
-            keys, owners = np.stack([batch[key].to_numpy() for key in _KEYS]), owners_of(np.diff(offsets))
-            numbers, parts = _dealt(shards)
+        for shards, parts, trigrams, keys in self._routed(portions):
             askers = []
             for part in parts:
-                runs = run_offsets(owners[part])
-                askers.append(_pack(np.vstack([keys[:, owners[part[runs[:-1]]]], np.diff(runs)])))
-            packed = [_pack(trigrams.take(part, axis=1)) for part in parts]
-            yield pa.record_batch({"shard": numbers, "trigrams": packed, "askers": askers})
-
-    def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each text and shard, the number of tokens asked for and the sum of their scores."""
+                runs = run_offsets(keys[part])
+                askers.append(pack(np.stack([keys[part[runs[:-1]]], np.diff(runs)]), rising=1))
+            packed = [pack(trigrams.take(part, axis=1)) for part in parts]
+            yield pa.record_batch({"shard": shards, "trigrams": packed, "askers": askers})
+
+    def answer(self, batches: Iterator[pa.RecordBatch], desks: int) -> Iterator[pa.RecordBatch]:
+        """Parcels of keys, tokens asked for and summed scores. All that concerns a key goes to one desk."""
+        for sums in self._sums(batches):
+            addresses, parts = dealt((scrambled(sums[0]) % np.uint64(desks)).astype(np.int64))
+            yield pa.record_batch({"desk": addresses, "sums": [pack(sums[:, part], rising=1) for part in parts]})
+
+    def _sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        held = []
         for shard, parcels in runs_by(batches, "shard"):
             trie = TrigramTrie(self._path(shard), self.unigrams, self.smoothing)
-            for trigrams, askers in _unpacked(parcels, ["trigrams", "askers"], 1 << 16):
-                sums = np.bincount(owners_of(askers[-1]), trie.scores(*trigrams))
-                yield pa.record_batch([*askers, sums], [*_KEYS, "asked", "part"])
+            for trigrams, askers in unpacked(parcels, ["trigrams", "askers"], _TOKENS_AT_ONCE):
+                held.append(np.vstack([askers, np.add.reduceat(trie.scores(*trigrams), offsets_of(askers[1])[:-1])]))
+                if sum(part.shape[1] for part in held) >= _SUMS_AT_ONCE:
+                    yield summed(np.hstack(held), keys=1)
+                    held = []
+        if held:
+            yield summed(np.hstack(held), keys=1)
 
     def _path(self, shard: int) -> str:
         return f"{self.folder}/{shard // 1000}/{shard}.arrow"
 
-    def _trigrams(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's shard; the rows previous, token and earlier; and the offsets of the texts."""
-        ids, codes, offsets = self.encoder.encode(batch["text"], batch["rare"])
-        # Every text closes with the end token, so rolling puts one in front of every text too.
-        before = np.roll(codes, 1)
-        trigrams = np.stack([ids[before], ids[codes], ids[np.roll(before, 1)]])
-        trigrams[2, offsets[:-1]] = self.unigrams.end_id
-        slices = self.unigrams.counts(ids) * SLICES_PER_SHARD // self.shard_tokens + 1
-        homes = (scrambled(ids) >> np.uint64(2)).astype(np.int64)
-        return (homes[before] + homes[codes] % slices[before]) % self.number, trigrams, offsets
-
-
-def _parcel_sized(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in text_slices(batch["text"], _PARCEL_TEXT_BYTES))
-
-
-def _dealt(shards: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The shards that occur, and for each the ascending places of its tokens."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-    offsets = run_offsets(shards[order])
-    return shards[order[offsets[:-1]]], np.split(order, offsets[1:-1])
-
-
-def _summed(trigrams: np.ndarray) -> np.ndarray:
-    """Sort counted trigrams, and add up the counts of equal ones."""
-    bits = int(trigrams[:3].max()).bit_length()
-    if 3 * bits < 64:
-        order = np.argsort((trigrams[0] << bits | trigrams[1]) << bits | trigrams[2])
-    else:
-        order = np.lexsort(trigrams[2::-1])
-    firsts = run_offsets(*(row[order] for row in trigrams[:3]))[:-1]
-    summed = trigrams.take(order[firsts], axis=1)
-    summed[3] = np.add.reduceat(trigrams[3, order], firsts)
-    return summed
-
-
-def _pack(rows: np.ndarray) -> bytes:
-    """Compress rows of integers byte plane by byte plane, since the upper bytes are mostly zero."""
-    width = 8 if rows.min() < 0 else (int(rows.max()).bit_length() + 7) // 8
-    planes = np.ascontiguousarray(rows, "<i8").view(np.uint8).reshape(*rows.shape, 8).transpose(2, 0, 1)[:width]
-    return np.array(planes.shape, "<u4").tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(parcel: bytes) -> np.ndarray:
-    width, *shape = np.frombuffer(parcel, "<u4", 3).tolist()
-    planes = np.frombuffer(pa.decompress(parcel[12:], width * math.prod(shape), "zstd"), np.uint8)
-    octets = np.zeros((*shape, 8), np.uint8)
-    for place, plane in enumerate(planes.reshape(width, *shape)):
-        octets[..., place] = plane
-    return octets.view("<i8").reshape(shape)
-
-
-def _unpacked(batches: Iterable[pa.RecordBatch], columns: list[str], tokens: int) -> Iterator[list[np.ndarray]]:
-    """The contents of parcels, joined until they hold about that many tokens."""
-    held, count = [], 0
-
-    def joined() -> list[np.ndarray]:
-        contents = [np.hstack(parts) for parts in zip(*held, strict=True)]
-        held.clear()
-        return contents
-
-    for batch in batches:
-        for parcel in zip(*(batch[column] for column in columns), strict=True):
-            held.append([_unpack(part.as_py()) for part in parcel])
-            count += held[-1][0].shape[1]
-            if count >= tokens:
-                count = 0
-                yield joined()
-    if held:
-        yield joined()
+    def _routed(self, portions: Iterable[Trigrams]) -> Iterator[tuple[np.ndarray, list, np.ndarray, np.ndarray]]:
+        """For each portion: its shards, the places of each shard's trigrams, their ids and their keys."""
+        for ids, places, keys in portions:
+            slices = self.unigrams.counts(ids) * SLICES_PER_SHARD // self.shard_tokens + 1
+            homes, (previous, tokens, _) = (scrambled(ids) >> np.uint64(2)).astype(np.int64), places
+            if len(keys):
+                yield *dealt((homes[previous] + homes[tokens] % slices[previous]) % self.number), ids[places], keys

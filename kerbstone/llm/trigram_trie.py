@@ -90,7 +90,7 @@ class TrigramTrie:
         return batch.nbytes
 
     def scores(self, previous: np.ndarray, tokens: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        """What each token adds to the log10 probability of its text."""
+        """What each token adds to the log10 probability of its text, in quantised steps."""
         words, word_of = coded(previous)
         pairs = self._pairs.children(self._words.children(np.zeros_like(words), words)[word_of], tokens)
         triples = self._triples.children(pairs, earlier)
@@ -102,10 +102,10 @@ class TrigramTrie:
         steps[pair_only] = self._pair_scores[pairs[pair_only]]
         steps[has_pair] += self._backoffs[pairs[has_pair]]
 
-        scores, unseen = steps / self._smoothing.steps_per_decade, np.flatnonzero(pairs < 0)
+        smoothing, unseen = self._smoothing, np.flatnonzero(pairs < 0)
         counts = self._unigrams.counts(previous[unseen])
-        scores[unseen] = np.log10(self._smoothing.bigram_probabilities(self._unigrams, counts, tokens[unseen], 0))
-        return scores
+        steps[unseen] = smoothing.quantised(smoothing.bigram_probabilities(self._unigrams, counts, tokens[unseen], 0))
+        return steps
 
 
 def _resolve(path: str) -> tuple[FileSystem, str]:

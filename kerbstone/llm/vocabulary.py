@@ -1,7 +1,8 @@
 """All tokens of a corpus, numbered by falling frequency."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.llm.arrays import coded, lists, offsets_of, places_in
-from kerbstone.llm.batches import text_function, text_slices
+from kerbstone.llm.batches import text_slices
 from kerbstone.llm.words import AT_WHITE_SPACE, Words
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.ordering import ranked
@@ -21,6 +22,7 @@ from kerbstone.sources.parquet import working_table
 BROADCAST_TOKENS = 3_000_000
 
 _END_HASH = 0
+_SLICE_BYTES = 4 << 20
 
 
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,12 +39,6 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"hash": known, "count": np.bincount(codes, np.concatenate(counts)).astype(np.int64)})
 
 
-def _by_hash(hashes: pa.Array, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A lookup table whose last id, 0, answers for the hashes that it lacks."""
-    order = np.argsort(hashes.to_numpy())
-    return hashes.to_numpy()[order], np.append(ids.to_numpy()[order], 0)
-
-
 @dataclass(frozen=True)
 class Unigrams:
     """The count of every token id. Id 0 stands for tokens never seen.
@@ -66,25 +62,57 @@ class Unigrams:
         return (counts + 1) / (self.tokens + self.distinct + 1)
 
 
+class Trigrams(NamedTuple):
+    """The ids of some distinct tokens; the rows previous, token and earlier as places among them; and text keys."""
+
+    ids: np.ndarray
+    places: np.ndarray
+    keys: np.ndarray
+
+
 @dataclass(frozen=True)
 class Encoder:
-    """Turns texts into token ids inside tasks."""
+    """Turns texts into token ids inside tasks, as far as the broadcast tokens go. All others get id 0."""
 
     frequent: Broadcast
+    complete: bool
 
-    def encode(self, texts: pa.Array, rare: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of the distinct tokens, each token's place among them, and the offsets of the texts."""
-        hashes, offsets = _token_hashes(texts)
-        seen, codes = coded(hashes)
-        tables = (self.frequent.value, _by_hash(*rare.flatten().flatten()))
-        return np.maximum(*(ids[places_in(known, seen)] for known, ids in tables)), codes, offsets
-
-    def infrequent(self, texts: pa.Array) -> pa.ListArray:
-        """The hashes of each text's tokens that are not among the frequent ones."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The hashes and ids of the distinct tokens, each token's place among them, and the offsets of the texts."""
         hashes, offsets = _token_hashes(texts)
-        seen, codes = coded(hashes)
-        missing = np.flatnonzero((places_in(self.frequent.value[0], seen) < 0)[codes])
-        return lists(hashes[missing], np.searchsorted(missing, offsets))
+        (seen, places), (known, ids) = coded(hashes), self.frequent.value
+        return seen, ids[places_in(known, seen)], places, offsets
+
+    def known_trigrams(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Trigrams]:
+        """The trigrams of texts that need no further id."""
+        for _, (ids, places, keys) in self._trigrams(batches):
+            known = slice(None) if self.complete else (ids > 0)[places].all(axis=0)
+            yield Trigrams(ids, np.stack([row[known] for row in places]), keys[known])
+
+    def open_trigrams(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The other trigrams, each as a row with its text's ``key``, its ``ids`` and the ``hashes`` that lack one."""
+        for hashes, (ids, places, keys) in self._trigrams(batches):
+            lacking = np.flatnonzero((ids == 0)[places].any(axis=0))
+            own, thirds = places[:, lacking].T.ravel(), 3 * np.arange(len(lacking) + 1)
+            wanted = pa.array(hashes[own], mask=ids[own] > 0)
+            columns = [keys[lacking], lists(ids[own], thirds), lists(wanted, thirds)]
+            yield pa.record_batch(columns, ["key", "ids", "hashes"])
+
+    def _trigrams(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Trigrams]]:
+        for batch in batches:
+            for part in text_slices(batch["text"], _SLICE_BYTES):
+                hashes, ids, tokens, offsets = self.encode(batch["text"][part])
+                # Every text closes with the end token, so rolling puts one in front of every text too.
+                places = np.stack([np.roll(tokens, 1), tokens, np.roll(tokens, 2)])
+                places[2, offsets[:-1]] = tokens[-1]
+                yield hashes, Trigrams(ids, places, np.repeat(batch["key"][part].to_numpy(), np.diff(offsets)))
+
+
+def listed_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[Trigrams]:
+    """The trigrams of rows with a ``key`` and three ``ids``."""
+    for batch in batches:
+        ids, places = coded(batch["ids"].flatten().to_numpy())
+        yield Trigrams(ids, places.reshape(-1, 3).T, batch["key"].to_numpy())
 
 
 @dataclass(frozen=True)
@@ -106,18 +134,25 @@ class Vocabulary:
         steps = aggregate(table, ["count"], first_id="min(id)", words="count(*)").toArrow().sort_by("first_id")
         step_counts, first_ids, words = (np.append(0, column.to_numpy()) for column in steps.columns)
         frequent = table.where(f"id <= {broadcast_tokens} OR hash = {_END_HASH}").select("hash", "id").toArrow()
-        known, ids = _by_hash(*frequent.columns)
+        order = np.argsort(frequent["hash"].to_numpy())
+        known, ids = frequent["hash"].to_numpy()[order], np.append(frequent["id"].to_numpy()[order], 0)
         (end_id,) = ids[places_in(known, np.array([_END_HASH]))].tolist()
         unigrams = Unigrams(first_ids, step_counts, int(step_counts @ words), int(words.sum()), end_id)
-        return cls(table, unigrams, Encoder(docs.sparkSession.sparkContext.broadcast((known, ids))), broadcast_tokens)
-
-    def with_rare_tokens(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Add ``rare``: the hashes and ids of the text's tokens that were not broadcast. Keys identify a text."""
-        if self.unigrams.distinct <= self.broadcast_tokens:
-            return rows.withColumn("rare", F.lit(None).cast("array<struct<hash: bigint, id: bigint>>"))
-        infrequent = text_function(self.encoder.infrequent, "array<bigint>")("text")
-        listed = rows.select(*keys, infrequent.alias("hashes"))
-        wanted = working_table(listed.selectExpr(*keys, "explode(array_distinct(hashes)) AS hash"))
-        tail = self.table.where(f"id > {self.broadcast_tokens}").select("hash", "id")
-        found = lookup(wanted, tail, ["hash"], "inner", spread_by=keys)
-        return rows.join(aggregate(found, keys, rare="collect_set(struct(hash, id))"), keys, "left")
+        encoder = Encoder(docs.sparkSession.sparkContext.broadcast((known, ids)), len(known) == unigrams.distinct)
+        return cls(table, unigrams, encoder, broadcast_tokens)
+
+    def rare_trigrams(self, texts: DataFrame) -> DataFrame | None:
+        """A stored table of the trigrams with a token that was not broadcast, if there are such tokens at all.
+
+        Each has its text's ``key``, its three ``ids``, and as ``rare_count`` the count of its predicted token if
+        that came by the join. Only these few trigrams are shuffled for it, never the texts.
+        """
+        if self.encoder.complete:
+            return None
+        listed = texts.mapInArrow(self.encoder.open_trigrams, "key long, ids array<long>, hashes array<long>")
+        listed = working_table(listed.withColumn("entry", F.monotonically_increasing_id()))
+        wanted = listed.selectExpr("entry", "key", "ids", "posexplode(hashes) AS (slot, hash)").dropna()
+        found = lookup(wanted, self.table.where(f"id > {self.broadcast_tokens}"), ["hash"], spread_by=["entry"])
+        ids = ", ".join(f"max(greatest(ids[{slot}], IF(slot = {slot}, id, 0)))" for slot in range(3))
+        completed = aggregate(found, ["entry", "key"], ids=f"array({ids})", rare_count="max(IF(slot = 1, count, NULL))")
+        return working_table(completed.sortWithinPartitions("key").drop("entry"))
