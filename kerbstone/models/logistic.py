@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
@@ -19,7 +19,9 @@ from kerbstone.sources.workspace import checkpointed, small_table
 
 # The ridge penalty, as the change in log odds that a trait is expected to make. Rare traits stay near none.
 TYPICAL_EFFECT = 0.4
-MAX_TRAITS = 2_000
+
+# Every trait is hashed to one of so many coefficients, so the model has a fixed size and leaves none out.
+COEFFICIENTS = 1 << 16
 
 _MIN_PROBABILITY = 1e-9
 _MAX_NEWTON_STEPS = 100
@@ -48,7 +50,7 @@ def fit_logistic(patterns: DataFrame, outcome: str) -> PipelineModel:
     (rows,) = training.selectExpr("sum(weight)").first()
     penalty = TYPICAL_EFFECT**-2 / rows
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS),
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=COEFFICIENTS),
         LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4, maxIter=40),
     ]
     return Pipeline(stages=stages).fit(training)

@@ -1,73 +1,127 @@
-"""Recurring topics in the officers' notes, by latent Dirichlet allocation."""
+"""Recurring topics in the officers' notes: a mixture of topics per note, fitted by expectation maximisation.
+
+Every word of every note is in every pass. Words are hashed to a fixed number of buckets, so the model has a fixed
+size whatever the vocabulary, and topics are named afterwards from a count of the words themselves.
+"""
+
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbstone.functions.dates import valid_date
-from kerbstone.functions.sql import literal, literals, pick
-from kerbstone.operators.reshape import aggregate
+from kerbstone.functions.sql import literal, literals
+from kerbstone.operators.dedupe import top_per_key
+from kerbstone.operators.reshape import aggregate, derive
 from kerbstone.plans.processed import read_clean_collisions
-from kerbstone.sources.workspace import checkpointed, small_table
+from kerbstone.sources.parquet import working_table
+from kerbstone.sources.workspace import small_table
 
 TOPICS = 8
 TERMS_SHOWN = 8
+WORD_BUCKETS = 1 << 14
 
-# The vocabulary, and with it the model, has a fixed size. Words in half of all notes tell no topics apart.
-MAX_VOCABULARY = 20_000
-MAX_NOTE_SHARE = 0.5
-
-# Online training takes this many steps, each on a fresh share of the notes, and so sees each note about twice.
-TRAINING_STEPS = 20
-SHARE_PER_STEP = 0.1
-
-TOPICS_SCHEMA = "month_start date, topic_id bigint, top_terms string, notes bigint, topic_share double"
+# Passes over all notes, and the steps in which each pass refines a note's mix.
+PASSES = 12
+MIX_STEPS = 10
 
 _WORD = literal(r"\p{L}{3,}")
+_BUCKET = f"int(pmod(xxhash64(word), {WORD_BUCKETS}))"
+_NOTES_AT_ONCE = 500
+
+# For the buckets of some notes: each note's mix, and each distinct bucket of a note with its words per topic.
+Explainer = Callable[[pa.ListArray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def follow_topics(collisions: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
     """Per month and topic: its telling terms, the notes that it leads, and its share of the month's notes.
 
-    Every note is read in full. Notes without a valid date form a month of their own, which is null.
+    Notes without any word but stop words belong to a null topic, so ``notes`` adds up to all notes of a month and
+    the shares to one. Notes without a valid date form a month of their own, which is null.
     """
     stop_words = literals(StopWordsRemover.loadDefaultStopWords("english"))
-    notes = checkpointed(
-        collisions.where("narrative IS NOT NULL").selectExpr(
-            f"string(trunc({valid_date('collision_date')}, 'month')) AS month",
-            f"filter(regexp_extract_all(lower(narrative), {_WORD}, 0), word -> word NOT IN ({stop_words})) AS terms",
-        )
+    notes = collisions.where("narrative IS NOT NULL").selectExpr(
+        f"string(trunc({valid_date('collision_date')}, 'month')) AS month",
+        f"filter(regexp_extract_all(lower(narrative), {_WORD}, 0), word -> word NOT IN ({stop_words})) AS words",
     )
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=MAX_VOCABULARY, minDF=0, maxDF=MAX_NOTE_SHARE
-    ).fit(notes)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return small_table(collisions.sparkSession, [], TOPICS_SCHEMA)
-
-    counted = counter.transform(notes)
-    trainer = LDA(k=topics, seed=seed, maxIter=TRAINING_STEPS, subsamplingRate=SHARE_PER_STEP, learningOffset=2)
-    model = trainer.fit(counted)
-    mixes = model.transform(counted).select("month", vector_to_array("topicDistribution").alias("mix"))
-    parts = mixes.selectExpr(
+    notes = working_table(derive(notes, buckets=f"transform(words, word -> {_BUCKET})"))
+    weights = np.random.default_rng(seed).exponential(size=(topics, WORD_BUCKETS))
+    for _ in range(PASSES):
+        weights = _words_per_topic(notes, _explainer(weights), topics)
+
+    parts = _mixes(notes, _explainer(weights)).selectExpr(
         "month", "array_position(mix, array_max(mix)) - 1 AS main", "posexplode_outer(mix) AS (topic, part)"
-    ).where("part > 0")
-    return aggregate(parts, ["month", "topic"], notes="count_if(topic = main)", topic_share="avg(part)").selectExpr(
+    )
+    totals = aggregate(parts, ["month", "topic"], notes="count_if(topic <=> main)", part="sum(coalesce(part, 1))")
+    return totals.join(_telling_terms(notes, weights), "topic", "left").selectExpr(
         "date(month) AS month_start",
         "topic + 1L AS topic_id",
-        f"{pick(_telling_terms(model, vocabulary), 'topic')} AS top_terms",
+        "top_terms",
         "notes",
-        "topic_share",
+        "part / sum(notes) OVER (PARTITION BY month) AS topic_share",
     )
 
 
-def _telling_terms(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    """Per topic, the terms that are both frequent in it and found mostly in it."""
-    weights = model.topicsMatrix().toArray()
-    telling = weights**2 / weights.sum(axis=1, keepdims=True)
-    return [", ".join(vocabulary[term] for term in np.argsort(-topic)[:TERMS_SHOWN]) for topic in telling.T]
+def _explainer(weights: np.ndarray) -> Explainer:
+    """What tasks run to share the words of notes among topics with the given weights per bucket."""
+    chances = (weights + 0.01) / (weights + 0.01).sum(axis=1, keepdims=True)
+
+    def explain(notes: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        owners = np.repeat(np.arange(len(notes)), notes.value_lengths().to_numpy())
+        pairs, counts = np.unique(owners * WORD_BUCKETS + notes.flatten().to_numpy(), return_counts=True)
+        owners, buckets = np.divmod(pairs, WORD_BUCKETS)
+        mixes, likelihoods = np.ones((len(chances), len(notes))), chances[:, buckets]
+        for _ in range(MIX_STEPS):
+            shared = mixes[:, owners] * likelihoods
+            shared *= counts / shared.sum(axis=0)
+            mixes = np.stack([np.bincount(owners, words, len(notes)) for words in shared]) + 1e-6
+        return (mixes / mixes.sum(axis=0)).T, buckets, shared
+
+    return explain
+
+
+def _words_per_topic(notes: DataFrame, explain: Explainer, topics: int) -> np.ndarray:
+    """One pass: how many words of each bucket every topic explains. A task returns one table of fixed size."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((topics, WORD_BUCKETS))
+        for batch in batches:
+            for first in range(0, len(batch), _NOTES_AT_ONCE):
+                _, buckets, shared = explain(batch["buckets"].slice(first, _NOTES_AT_ONCE))
+                totals += [np.bincount(buckets, words, WORD_BUCKETS) for words in shared]
+        yield pa.record_batch({"cell": np.flatnonzero(totals), "words": totals[totals != 0]})
+
+    counted = notes.select("buckets").mapInArrow(count, "cell bigint, words double")
+    cells, words = (column.to_numpy() for column in aggregate(counted, ["cell"], words="sum(words)").toArrow().columns)
+    return np.bincount(cells, words, topics * WORD_BUCKETS).reshape(topics, -1)
+
+
+def _mixes(notes: DataFrame, explain: Explainer) -> DataFrame:
+    """Each note's ``month`` and ``mix`` of topics, which is null if it has no words."""
+
+    def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pa.table(batch).to_batches(_NOTES_AT_ONCE):
+                wordless = part["buckets"].value_lengths().to_numpy() == 0
+                mixes = pa.array(explain(part["buckets"])[0].tolist(), pa.list_(pa.float64()), wordless)
+                yield pa.record_batch({"month": part["month"], "mix": mixes})
+
+    return notes.select("month", "buckets").mapInArrow(mix, "month string, mix array<double>")
+
+
+def _telling_terms(notes: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Per ``topic``, the ``top_terms``: words that are both frequent in it and found mostly in it."""
+    used = np.flatnonzero(weights.sum(axis=0))
+    shares = zip(used.tolist(), (weights[:, used] / weights[:, used].sum(axis=0)).T.tolist(), strict=True)
+    by_bucket = small_table(notes.sparkSession, shares, "bucket int, shares array<double>")
+    counted = derive(aggregate(notes.selectExpr("explode(words) AS word"), ["word"], uses="count(*)"), bucket=_BUCKET)
+    shared = counted.join(F.broadcast(by_bucket), "bucket")
+    credited = shared.selectExpr("word", "uses", "posexplode(shares) AS (topic, share)")
+    telling = top_per_key(credited, ["topic"], "uses * share * share DESC, word", TERMS_SHOWN, "place")
+    return aggregate(telling, ["topic"], top_terms="array_join(sort_array(collect_list((place, word))).word, ', ')")
 
 
 def narrative_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Models by their accuracy on a held-out year, and on data with a planted answer."""
 
+import itertools
 import math
 import random
 from collections import Counter
@@ -170,4 +171,22 @@ def test_planted_topics_are_found_in_their_months(spark):
         leading = max(shares, key=lambda row: row.topic_share)
         assert set(leading.top_terms.split(", ")[:4]) == set(own.split())
         assert sum(row.topic_share for row in shares) == pytest.approx(1)
-        assert sum(row.notes for row in shares) == 150
+        assert sum(row.notes for row in shares if row.topic_id) == 150
+    assert [(row.month_start.month, row.notes) for row in topics if row.topic_id is None] == [(6, 2)]
+
+
+def test_no_note_is_lost_however_many_words_there_are(spark):
+    words = iter(map("".join, itertools.product("bcdfgklmnpqrstvw", repeat=4)))
+    notes = [
+        collision("a", collision_date=f"01/{1 + number % 7:02}/2022", narrative=" ".join(itertools.islice(words, 40)))
+        for number in range(700)
+    ]
+    months = follow_topics(table(spark, COLLISIONS, notes).coalesce(1)).where("topic_id > 0").groupBy("month_start")
+    assert [row[1] for row in months.sum("notes").collect()] == [100] * 7
+
+
+def test_a_model_learns_from_thousands_of_traits(spark):
+    numbers = spark.range(0, 3_000, 1, 1)
+    patterns = numbers.selectExpr("array(string(id)) AS traits", "id % 2 = 0 AS outcome", "50 AS weight")
+    scored = with_probability(patterns, fit_logistic(patterns, "outcome"), "chance")
+    assert scored.where("abs(chance - int(outcome)) < 0.4").count() > 2_850
