@@ -79,6 +79,10 @@ class Folder:
         if self.exists(name) or not self._system.rename(self._resolve(draft), target):
             raise FileExistsError(f"{self / name} was written by another run")
 
+    def remove(self, name: str = "", with_contents: bool = True) -> None:
+        """Remove a folder that this run has made."""
+        self._system.delete(self._resolve(name), with_contents)
+
     def copy_from(self, source: "Folder", source_name: str, name: str) -> None:
         """Copy one file here, replacing an earlier one."""
         origin, target = source._resolve(source_name), self._resolve(name)

@@ -1,12 +1,17 @@
 """Parquet tables in a data folder."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.rules import TableSpec
-from kerbstone.sources.files import unglobbed
+from kerbstone.sources.files import Folder, unglobbed
 from kerbstone.sources.workspace import new_folder
 
+# For each open ``working_tables_removed`` block, the folders made since it began.
+_LEDGERS: list[list[str]] = []
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps the table of that name."""
@@ -35,16 +40,29 @@ def working_table(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the result is read column by column, and Spark knows its true size.
     """
-    return publish(rows, None, "working")
+    folder = new_folder(rows.sparkSession)
+    for made in _LEDGERS:
+        made.append(folder)
+    return publish(rows, folder, "working")
+
+
+@contextmanager
+def working_tables_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables that this process writes during the block. Store results before it ends."""
+    _LEDGERS.append([])
+    try:
+        yield
+    finally:
+        for folder in _LEDGERS.pop():
+            Folder(spark, folder).remove()
 
 
 def measured_table(rows: DataFrame, *measures: str) -> tuple[DataFrame, *tuple[float, ...]]:
     """A ``working_table``, followed by its row count or by other SQL aggregates, with zero for null.
 
-    They are taken while the rows are written, which saves a job.
+    They are read from the stored columns, or for a count from the file footers. An ``Observation`` would save that
+    small job, but in Spark 4.1 it leaves the session unable to ship any MLlib model that has a training summary.
     """
-    named = {f"measure_{number}": measure for number, measure in enumerate(measures or ["count(*)"])}
-    observation = Observation()
-    stored = working_table(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in named.items())))
-    observed = observation.get
-    return stored, *(observed[name] or 0 for name in named)
+    stored = working_table(rows)
+    (figures,) = stored.selectExpr(*measures or ["count(*)"]).collect()
+    return stored, *(figure or 0 for figure in figures)
