@@ -1,42 +1,73 @@
-"""Connected components of a graph, by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components of a graph, by contracting what each task sees of it."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup_counted
 from kerbstone.operators.reshape import aggregate
-from kerbstone.sources.parquet import working_table
+from kerbstone.sources.parquet import measured_table, working_table
+
+# A task resolves the components of so many edges at a time.
+EDGES_AT_ONCE = 500_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """For edges ``a`` to ``b``: every linked ``node`` with the smallest node of its ``component``.
 
-    In each pass every node merges into the neighbour with the smallest hash, or stays. That removes a fixed
-    share of the nodes whatever the shape of the graph, so even a long chain needs only logarithmically many
-    passes, each on fewer edges. No component is ever gathered in one place.
+    In each pass every task merges the nodes that its own edges connect, and only links between the results of
+    different tasks remain. Where near edges lie together, as on a map, two or three passes suffice. At worst a
+    node merges into its neighbour with the smallest hash, which still removes a fixed share of the nodes per pass
+    (Bögeholz, Brand and Todor, 2020). No component is gathered in one place, and hubs are sliced in every join.
     """
-    # Tables cut the lineage here, because a checkpoint keeps a size estimate that every pass would cube.
-    remaining = working_table(edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct())
-    merges = []
-    while not remaining.isEmpty():
-        merges.append(working_table(_leaders(remaining, seed=len(merges))))
-        remaining = working_table(_contracted(remaining, merges[-1]))
-    if not merges:
-        return remaining.toDF("node", "component")
-
-    roots = merges.pop()
-    for leaders in reversed(merges):
-        followed = leaders.join(roots.toDF("leader", "root"), "leader", "left")
-        roots = followed.selectExpr("node", "coalesce(root, leader) AS leader")
-    roots = working_table(roots) if merges else roots
+    remaining, merges = edges.where("a != b"), []
+    while remaining is not None:
+        stars, spokes = measured_table(_local_stars(remaining, len(merges), edges_at_once))
+        leaders, nodes = measured_table(aggregate(stars, ["node"], leader=f"min_by(hub, xxhash64({len(merges)}, hub))"))
+        merges.append((leaders, nodes))
+        remaining = _contracted(stars, leaders, nodes) if spokes > nodes else None
+
+    roots, count = merges.pop()
+    for leaders, nodes in reversed(merges):
+        followed = lookup_counted(leaders, roots.toDF("leader", "root"), count, ["leader"], spread_by=["node"])
+        roots, count = working_table(followed.selectExpr("node", "coalesce(root, leader) AS leader")), nodes
     smallest = aggregate(roots, ["leader"], component="min(node)")
-    return lookup(roots, smallest, ["leader"], spread_by=["node"]).select("node", "component")
+    return lookup_counted(roots, smallest, count, ["leader"], spread_by=["node"]).select("node", "component")
+
+
+def _local_stars(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
+    """Each ``node`` of a portion of edges with its ``hub``: the node of least hash that the portion links it to."""
+
+    def stars(portion: pa.Table) -> pa.RecordBatch:
+        nodes, hashes = (np.concatenate([portion[end + part].to_numpy() for end in "ab"]) for part in ("", "_hash"))
+        _, firsts, ends = np.unique(hashes, return_index=True, return_inverse=True)
+        hubs, ends = np.arange(len(firsts)), ends.reshape(2, -1)
+        while ends.size:
+            np.minimum.at(hubs, ends.max(axis=0), ends.min(axis=0))
+            while (hubs != hubs[hubs]).any():
+                hubs = hubs[hubs]
+            ends = hubs[ends[:, hubs[ends[0]] != hubs[ends[1]]]]
+        return pa.record_batch({"node": nodes[firsts], "hub": nodes[firsts[hubs]]})
 
+    def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= edges_at_once:
+                yield stars(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield stars(pa.Table.from_batches(held))
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    own, theirs = f"xxhash64({seed}, a)", f"xxhash64({seed}, b)"
-    return aggregate(edges, ["a"], leader=f"IF(min({theirs}) < {own}, min_by(b, {theirs}), a)").toDF("node", "leader")
+    ends = edges.selectExpr("bigint(a) AS a", "bigint(b) AS b")
+    hashed = ends.selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_hash" for end in "ab"))
+    return hashed.mapInArrow(in_portions, "node bigint, hub bigint")
 
 
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    renamed = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
-    return renamed.where("new_a != new_b").selectExpr("new_a AS a", "new_b AS b").distinct()
+def _contracted(stars: DataFrame, leaders: DataFrame, count: int) -> DataFrame:
+    """The links between leaders. A node is in few stars, one per portion at most, but a hub may be in many."""
+    led = lookup_counted(stars, leaders.toDF("hub", "theirs"), count, ["hub"], "inner", spread_by=["node"])
+    led = lookup_counted(led, leaders, count, ["node"], "inner", hot={}).where("leader != theirs")
+    return led.selectExpr("least(leader, theirs) AS a", "greatest(leader, theirs) AS b").distinct()

@@ -3,73 +3,69 @@
 This module is shipped with the task, so it imports nothing else from the package.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 EVENT = ("x", "y", "day")
 HISTORY = ("priors", "severe_priors", "last_day", "squared_distance")
 
+# A step counts an event in, counts it out again (a negative size), or asks about a point (size 0).
+STEP = ("block_x", "block_y", "period", *EVENT, "size", "severe")
+
 # Comparisons that take about as long as reading the raster for one day.
 COMPARISONS_PER_DAY = 200_000
 
 _NEVER = np.iinfo(np.int32).min
 
 
-def sweep_block(asking: pd.DataFrame, earlier: pd.DataFrame, reach: int, days: int) -> pd.DataFrame:
-    """The history of one block's events, given all events within reach of the block.
+def sweep(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+    """Answer the questions among steps that come sorted by block, period and time.
 
-    The days are taken in order. A quiet day's events are compared with the trailing ones directly, and a busy
-    day's are read off a raster of them, so no day costs more than a fixed amount plus one per event.
+    Only one block's raster is held, so memory does not depend on how many steps a block has.
     """
-    answers = [np.empty((0, len(EVENT) + len(HISTORY)), np.int64)]
-    if len(asking):
-        events, past = asking.sort_values("day")[list(EVENT)].to_numpy(), earlier.sort_values("day")
-        corner = events[0, :2] // (2 * reach) * (2 * reach) - reach
-        columns = past[["x", "y"]].to_numpy() - corner, past[["size", "severe"]].to_numpy(), past["day"].to_numpy()
-        raster = _Raster(reach, *columns)
-        for today in np.split(events, np.flatnonzero(np.diff(events[:, 2])) + 1):
-            start, end = np.searchsorted(columns[-1], [today[0, 2] - days, today[0, 2]])
-            places = today[:, :2] - corner
-            if len(today) * (end - start) <= COMPARISONS_PER_DAY:
-                found = _compare(places, reach, *(column[start:end] for column in columns))
+    raster = group = None
+    for batch in batches:
+        steps = np.column_stack([batch[name].to_numpy() for name in STEP])
+        asks = steps[:, 6] == 0
+        runs = np.column_stack([steps[:, :3], asks, asks * steps[:, 5]])
+        answers = [np.empty((0, len(EVENT) + len(HISTORY)), np.int64)]
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(runs, axis=0).any(axis=1)) + 1, len(steps)]):
+            run = steps[start:end]
+            if group != tuple(run[0, :3]):
+                raster, group = _Raster(reach), tuple(run[0, :3])
+            places = run[:, 3:5] - (2 * run[0, :2] - 1) * reach
+            if asks[start]:
+                answers.append(np.column_stack([run[:, 3:6], raster.around(places)]))
             else:
-                found = raster.advanced_to(start, end).around(places)
-            answers.append(np.column_stack([today, found]))
-    history = pd.DataFrame(np.concatenate(answers), columns=[*EVENT, *HISTORY])
-    return history[history["priors"] > 0]
-
-
-def _compare(places: np.ndarray, reach: int, others: np.ndarray, counts: np.ndarray, dates: np.ndarray) -> np.ndarray:
-    distances = (places[:, :1] - others[:, 0]) ** 2 + (places[:, 1:] - others[:, 1]) ** 2
-    near = distances <= reach**2
-    latest = np.where(near, dates, _NEVER).max(axis=1, initial=_NEVER)
-    return np.column_stack([near @ counts, latest, distances.min(axis=1, initial=reach**2)])
+                raster.count(places, run[:, 6:], run[:, 5])
+        history = np.concatenate(answers)
+        yield pa.record_batch(list(history[history[:, len(EVENT)] > 0].T), [*EVENT, *HISTORY])
 
 
 class _Raster:
     """Counts and latest day per square metre of a block and its margin. A circle is read as one strip per x."""
 
-    def __init__(self, reach: int, places: np.ndarray, counts: np.ndarray, dates: np.ndarray):
-        self._events = places, counts, dates
-        self._start = self._end = 0
+    def __init__(self, reach: int):
+        self._reach = reach
         self._side = 4 * reach
         self._counts = np.zeros((self._side, self._side, 2), np.int64)
         self._latest = np.full((self._side, self._side), _NEVER, np.int32)
         self._offsets = np.arange(-reach, reach + 1)
         self._half_lengths = np.sqrt(reach**2 - self._offsets**2).astype(np.int64)
 
-    def advanced_to(self, start: int, end: int) -> "_Raster":
-        """Count in the events up to ``end``, and count out again those before ``start``."""
-        places, counts, dates = (column[self._end : end] for column in self._events)
+    def count(self, places: np.ndarray, counts: np.ndarray, dates: np.ndarray) -> None:
+        """Count events in, or out again."""
         np.add.at(self._counts, tuple(places.T), counts)
         np.maximum.at(self._latest, tuple(places.T), dates)
-        places, counts, _ = (column[self._start : start] for column in self._events)
-        np.subtract.at(self._counts, tuple(places.T), counts)
-        self._start, self._end = start, end
-        return self
 
     def around(self, places: np.ndarray) -> np.ndarray:
         """Per place: both counts within reach, the latest day there, and the squared distance to the nearest."""
+        occupied = np.divmod(np.flatnonzero(self._counts[:, :, 0] > 0), self._side)
+        if len(places) * len(occupied[0]) <= COMPARISONS_PER_DAY:
+            return self._compared(places, *occupied)
         x, y = places[:, :1] + self._offsets, places[:, 1:]
         low, high = y - self._half_lengths, y + self._half_lengths
         running = self._counts.cumsum(axis=1)
@@ -77,6 +73,12 @@ class _Raster:
         nearest = (self._offsets**2 + self._gaps()[x, y] ** 2).min(axis=1)
         return np.column_stack([totals, self._latest_in_strips(x, low, high), nearest])
 
+    def _compared(self, places: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        distances = (places[:, :1] - x) ** 2 + (places[:, 1:] - y) ** 2
+        near = distances <= self._reach**2
+        latest = np.where(near, self._latest[x, y], _NEVER).max(axis=1, initial=_NEVER)
+        return np.column_stack([near @ self._counts[x, y], latest, distances.min(axis=1, initial=self._reach**2)])
+
     def _gaps(self) -> np.ndarray:
         """The distance along y from each square to an occupied one."""
         y, occupied = np.arange(self._side), self._counts[:, :, 0] > 0

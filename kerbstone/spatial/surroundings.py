@@ -5,16 +5,17 @@ task sweeps through it on a raster instead, at a fixed cost per point. Both ways
 """
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbstone.functions.sql import rows_of
 from kerbstone.functions.values import floor_div
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup_rare
 from kerbstone.operators.proximity import AROUND, BLOCK, NONE_HOT, in_own_block, in_reached_blocks, near_pairs
 from kerbstone.operators.reshape import aggregate, derive
-from kerbstone.sources.workspace import checkpointed
+from kerbstone.sources.parquet import measured_table
 from kerbstone.spatial import raster
-from kerbstone.spatial.raster import EVENT, HISTORY, sweep_block
+from kerbstone.spatial.raster import EVENT, HISTORY, STEP, sweep
 
 CROWDED_EVENTS = 1_000
 
@@ -27,10 +28,10 @@ def look_back(asking: DataFrame, events: DataFrame, reach: int, days: int, crowd
     An event is all rows of one point and day, with their ``size`` and how many are ``severe``. Both tables are
     read several times and should be checkpointed.
     """
-    busy = checkpointed(_busy_blocks(events, reach, crowded))
-    if busy.isEmpty():
+    busy, count = measured_table(_busy_blocks(events, reach, crowded))
+    if not count:
         return _by_joining(asking, events, reach, days)
-    quiet = lookup(in_own_block(asking, reach), busy, BLOCK, "left_anti", spread_by=EVENT).drop(*BLOCK)
+    quiet = lookup_rare(in_own_block(asking, reach), busy, BLOCK, "left_anti", spread_by=EVENT).drop(*BLOCK)
     return _by_joining(quiet, events, reach, days).unionByName(_by_sweeping(asking, events, busy, reach, days))
 
 
@@ -50,9 +51,20 @@ def _busy_blocks(events: DataFrame, reach: int, crowded: int) -> DataFrame:
     return full.selectExpr(rows_of(around, *BLOCK)).distinct()
 
 
+def _in_own_period(points: DataFrame, days: int) -> DataFrame:
+    return derive(points, period=floor_div("day", days))
+
+
+def _in_periods_that_see_it(events: DataFrame, days: int) -> DataFrame:
+    """Each event once for each period of ``days`` days from which it can be seen: two at most."""
+    first, last = (floor_div(f"(day + {step})", days) for step in (1, days))
+    return derive(events, period=f"explode(sequence({first}, {last}))")
+
+
 def _by_joining(asking: DataFrame, events: DataFrame, reach: int, days: int) -> DataFrame:
+    pairs = near_pairs(_in_own_period(asking, days), _in_periods_that_see_it(events, days), reach, ["period"], NONE_HOT)
     return aggregate(
-        near_pairs(asking, events, reach, hot=NONE_HOT).where(f"day - near.day BETWEEN 1 AND {days}"),
+        pairs.where(f"day - near.day BETWEEN 1 AND {days}"),
         EVENT,
         priors="sum(near.size)",
         severe_priors="sum(near.severe)",
@@ -62,17 +74,18 @@ def _by_joining(asking: DataFrame, events: DataFrame, reach: int, days: int) ->
 
 
 def _by_sweeping(asking: DataFrame, events: DataFrame, busy: DataFrame, reach: int, days: int) -> DataFrame:
-    """One group per busy block and period of ``days`` days, which bounds a group by its area and duration."""
-    # A group is small in bytes but long in work, so its partition must not be merged with others.
-    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Sort what happens in each busy block and period by time, and stream it through the tasks."""
 
-    def groups(placed: DataFrame, period: str) -> GroupedData:
-        inside = derive(lookup(placed, busy, BLOCK, "left_semi", spread_by=EVENT), period=period)
-        # Both sides come from one table, and a cogroup tells them apart only by freshly named columns.
-        return inside.toDF(*inside.columns).repartition(tasks, *BLOCK, "period").groupBy(*BLOCK, "period")
+    def in_busy(placed: DataFrame) -> DataFrame:
+        return lookup_rare(placed, busy, BLOCK, "left_semi", spread_by=EVENT)
 
-    own = floor_div("day", days)
-    residents = groups(in_own_block(asking, reach), own)
-    earlier = groups(in_reached_blocks(events, reach), f"explode(array({own}, {own} + 1))")
+    questions = derive(_in_own_period(in_busy(in_own_block(asking, reach)), days), time="day", size="0L", severe="0L")
+    seen = _in_periods_that_see_it(in_busy(in_reached_blocks(events, reach)), days)
+    in_and_out = rows_of([("day + 1", "size", "severe"), (f"day + {days + 1}", "-size", "-severe")], "time", *STEP[-2:])
+    changes = seen.selectExpr(*STEP[:-2], in_and_out).where(f"time < (period + 1) * {days}")
+    # A group is small in bytes but long in work, so its partition must not be merged with others.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = changes.unionByName(questions.select(*changes.columns)).repartition(tasks, *BLOCK, "period")
+    ordered = steps.sortWithinPartitions(*BLOCK, "period", "time", F.expr("size = 0")).select(*STEP)
     schema = ", ".join(f"{name} bigint" for name in (*EVENT, *HISTORY))
-    return residents.cogroup(earlier).applyInPandas(lambda left, right: sweep_block(left, right, reach, days), schema)
+    return ordered.mapInArrow(lambda batches: sweep(batches, reach), schema)

@@ -1,23 +1,23 @@
 """Compact zones that follow where collisions happen, by k-means over all rows.
 
-Centres are first placed on a histogram of fixed size, which brings them so close to their final places that
-one or two passes over the rows settle them. Sums are exact and the seed is fixed, so reruns agree.
+Centres are first placed on a histogram of bounded size, which brings them so close to their final places that a
+few passes over the distinct points settle them. Only occupied cells count towards that size, so a far-off point
+does not coarsen the histogram. Sums are exact and the seed is fixed, so reruns agree.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbstone.functions.sql import pick
-from kerbstone.functions.values import floor_div
 from kerbstone.operators.centres import place_centres, with_nearest_centre
 from kerbstone.operators.reshape import aggregate, derive
 from kerbstone.plans.processed import read_clean_collisions
 from kerbstone.rules import ROW_ORDER
+from kerbstone.sources.parquet import measured_table
 
 ZONES = 20
 TOLERANCE_METRES = 900
-HISTOGRAM_SIDE = 128
+HISTOGRAM_CELLS = 12_000
 RESTARTS = 4
 
 _POINT = ("easting", "northing")
@@ -39,34 +39,46 @@ def assign_zones(collisions: DataFrame, zones: int = ZONES, tolerance: float = T
 
 
 def _settled_centres(rows: DataFrame, zones: int, tolerance: float) -> np.ndarray:
-    west, east, south, north = rows.selectExpr(*(f"{end}({axis})" for axis in _POINT for end in ("min", "max"))).first()
-    if west is None:
+    points, count, *extents = measured_table(
+        aggregate(rows, _POINT, weight="count(*)"),
+        "count(*)",
+        *(f"max({axis}) - double(min({axis}))" for axis in _POINT),
+    )
+    if not count:
         return np.zeros((1, len(_POINT)))
-    width = max(east - west, north - south) // HISTOGRAM_SIDE + 1
-    cells = derive(rows, cell=f"struct({floor_div('easting', width)}, {floor_div('northing', width)})")
-    centres = place_centres(*_means(cells, "cell"), zones, RESTARTS)
+    cells = derive(points, cell=_cell(_finest_grid(points, max(extents))), squared_distance="0D")
+    centres = place_centres(*_summaries(cells, "cell")[:2], zones, RESTARTS)
     while True:
-        assigned = with_nearest_centre(rows, _POINT, centres)
-        means, _ = _means(assigned, "centre_no")
-        spare = _farthest_points(assigned, zones - len(means))
+        means, _, outliers = _summaries(with_nearest_centre(points, _POINT, centres), "centre_no")
+        spare = outliers[: zones - len(means)]
         if not spare and len(means) == len(centres) and np.hypot(*(means - centres).T).max() <= tolerance:
             return centres
         centres = np.array([*means, *spare], float)
 
 
-def _means(rows: DataFrame, group: str) -> tuple[np.ndarray, np.ndarray]:
-    """The mean position and the number of rows of each of a bounded number of groups, in their order."""
-    sums = {axis: f"double(sum(cast({axis} AS DECIMAL(28, 0))))" for axis in _POINT}
-    totals = np.array([row[1:] for row in sorted(aggregate(rows, [group], size="count(*)", **sums).collect())])
-    return totals[:, 1:] / totals[:, :1], totals[:, 0]
+def _cell(level: int) -> str:
+    return f"struct({', '.join(f'shiftright({axis}, {level})' for axis in _POINT)})"
+
+
+def _finest_grid(points: DataFrame, extent: float) -> int:
+    """The smallest power of two that, as the side of a cell, leaves about ``HISTOGRAM_CELLS`` occupied at most."""
+    levels = range(min(int(extent).bit_length(), 63) + 1)
+    placed = points.selectExpr(f"posexplode(array({', '.join(f'xxhash64({_cell(level)})' for level in levels)}))")
+    occupied = aggregate(placed, ["pos"], cells="approx_count_distinct(col)").collect()
+    return min(level for level, cells in occupied if cells <= HISTOGRAM_CELLS)
 
 
-def _farthest_points(assigned: DataFrame, wanted: int) -> list:
-    """Places for centres that are missing: the points that the present ones serve worst."""
-    if not wanted:
-        return []
-    points = assigned.where("squared_distance > 0").select("squared_distance", *_POINT).distinct()
-    return points.orderBy(F.desc("squared_distance"), *_POINT).limit(wanted).select(*_POINT).collect()
+def _summaries(points: DataFrame, group: str) -> tuple[np.ndarray, np.ndarray, list]:
+    """The mean and the weight of each of a bounded number of groups, in their order.
+
+    Also each group's worst-served point, the worst first. Missing centres go there, so no two share a zone.
+    """
+    sums = {axis: f"double(sum(cast({axis} AS DECIMAL(20, 0)) * cast(weight AS DECIMAL(17, 0))))" for axis in _POINT}
+    worst = f"max(struct(squared_distance, {', '.join(_POINT)}))"
+    groups = sorted(aggregate(points, [group], worst=worst, size="sum(weight)", **sums).collect())
+    totals = np.array([row[2:] for row in groups])
+    outliers = sorted((row.worst for row in groups if row.worst.squared_distance > 0), reverse=True)
+    return totals[:, 1:] / totals[:, :1], totals[:, 0], [point[1:] for point in outliers]
 
 
 def collision_zones(spark: SparkSession, data_dir: str) -> DataFrame:

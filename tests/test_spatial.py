@@ -6,10 +6,13 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from kerbstone.operators.centres import with_nearest_centre
 from kerbstone.operators.components import connected_components
+from kerbstone.plans.processed import read_clean_collisions
 from kerbstone.preset import COLLISIONS
 from kerbstone.sources.workspace import small_table
 from kerbstone.spatial import raster
+from kerbstone.spatial import zones as zoning
 from kerbstone.spatial.clusters import find_clusters
 from kerbstone.spatial.duplicates import group_reports
 from kerbstone.spatial.history import add_location_history
@@ -128,6 +131,15 @@ def test_zones_are_compact_and_repeatable(spark, odd_dir):
     assert_same_table(assign_zones(zoned.repartition(5)), zoned)
 
 
+def test_one_far_off_point_costs_the_zones_only_a_few_passes(spark, medium_dir, monkeypatch):
+    passes = []
+    monkeypatch.setattr(zoning, "with_nearest_centre", lambda *given: passes.append(1) or with_nearest_centre(*given))
+    placed = read_clean_collisions(spark, medium_dir).select("source_row", "easting", "northing")
+    zoned = assign_zones(placed.union(small_table(spark, [(-1, 40_000_000, 0)], placed.schema)))
+    assert len(passes) <= 5
+    assert assert_sound_zones(zoned, 20) <= 0.06
+
+
 @pytest.mark.parametrize(("points", "zones"), [(3, 4), (60, 20)])
 def test_zones_with_few_points_or_a_remote_one(spark, points, zones):
     events = np.array([(10**9, 0, 0), *[(7 * step, 3, 0) for step in range(points)] * 2])
