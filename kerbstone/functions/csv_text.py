@@ -1,4 +1,4 @@
-"""Strict RFC 4180 handling of single lines.
+"""RFC 4180 handling of single lines and records.
 
 Spark's CSV reader repairs bad quoting silently and takes one header for all files. These expressions judge
 each line on its own, so that it can be rejected with a reason.
@@ -19,17 +19,52 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _RECORD = literal(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
 _FIELD_AND_COMMA = literal(rf"({_FIELD}),")
 
+# Most readers also take a quote in the middle of an unquoted field, such as an inch mark, for itself.
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_LOOSE_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
+_LOOSE_RECORD = literal(rf"\A{_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+\z")
+_LOOSE_FIELD_AND_COMMA = literal(rf"({_LOOSE_FIELD}),")
+_OPENING = literal(rf'\A(?:{_LOOSE_FIELD},)*+"{_QUOTED_TEXT}\z')
+_CLOSING = literal(rf'\A{_QUOTED_TEXT}"(?:,|\r?\z)')
+
 
 def without_byte_order_mark(line: str) -> str:
     """The line less one leading byte-order mark."""
     return f"IF(startswith({line}, {literal(BYTE_ORDER_MARK)}), substr({line}, 2), {line})"
 
 
+def unquoted(field: str) -> str:
+    """The text that a well-formed field stands for."""
+    return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+
+
+def has_odd_quotes(line: str) -> str:
+    """True if the quotes of a line cannot all be paired."""
+    return f"""(contains({line}, '"') AND (octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1)"""
+
+
+def opens_quote(line: str) -> str:
+    """True if a record that starts with the line is inside quotes at its end."""
+    return f"({line} RLIKE {_OPENING})"
+
+
+def closes_quote(line: str) -> str:
+    """True if the line could end a quoted field that began on an earlier one."""
+    return f"({line} RLIKE {_CLOSING})"
+
+
+def raw_fields(record: str) -> str:
+    """The fields of a record with their quotes on; null if a quoted one is not closed or is followed by text."""
+    return f"""CASE
+        WHEN NOT contains({record}, '"') THEN split({record}, ',', -1)
+        WHEN {record} RLIKE {_LOOSE_RECORD} THEN regexp_extract_all(concat({record}, ','), {_LOOSE_FIELD_AND_COMMA}, 1)
+    END"""
+
+
 def split_fields(line: str) -> str:
     """The unquoted fields of a line; null if it is badly quoted."""
-    unquoted = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
         WHEN {line} RLIKE {_RECORD}
-            THEN transform(regexp_extract_all(concat({line}, ','), {_FIELD_AND_COMMA}, 1), f -> {unquoted})
+            THEN transform(regexp_extract_all(concat({line}, ','), {_FIELD_AND_COMMA}, 1), f -> {unquoted("f")})
     END"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from kerbstone.functions.sql import literals, quoted
 from kerbstone.functions.values import FLOAT_TYPES, INTEGER_TYPES, unless_in, unless_nan
 from kerbstone.operators.reshape import derive
-from kerbstone.rules import ROW_ORDER, Box, Domain, Rules
+from kerbstone.rules import DECLARED_TYPE, ROW_ORDER, Box, Domain, Rules
 
 
 def data_columns(rows: DataFrame) -> list[str]:
@@ -30,10 +30,13 @@ def select_present(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.selectExpr(*map(quoted, present(rows, columns)))
 
 
-def sentinels_by_column(rows: DataFrame, rules: Rules) -> dict[str, tuple[int, ...]]:
-    """The unknown-value codes of each integer column that has any."""
-    codes = {name: rules.sentinels_of(name) for name, dtype in rows.dtypes if dtype in INTEGER_TYPES}
-    return {name: values for name, values in codes.items() if values}
+def sentinels_by_column(rows: DataFrame, rules: Rules) -> dict[str, tuple[int | str, ...]]:
+    """The unknown-value codes of each integer column that has any, even if some cells made it a wider one."""
+    codes = {}
+    for field, (name, dtype) in zip(rows.schema, rows.dtypes, strict=True):
+        if field.metadata.get(DECLARED_TYPE, dtype) in INTEGER_TYPES and (values := rules.sentinels_of(name)):
+            codes[name] = tuple(map(str, values)) if dtype == "string" else values
+    return codes
 
 
 def sentinel_cells(rows: DataFrame, rules: Rules) -> str:
@@ -45,7 +48,8 @@ def sentinel_cells(rows: DataFrame, rules: Rules) -> str:
 def null_sentinels(rows: DataFrame, rules: Rules, exclude: Iterable[str] = ()) -> DataFrame:
     """Turn unknown-value codes in integer columns, and NaN in floating-point ones, into nulls."""
     cleaned = {name: unless_in(quoted(name), codes) for name, codes in sentinels_by_column(rows, rules).items()}
-    cleaned |= {name: unless_nan(quoted(name)) for name, dtype in rows.dtypes if dtype in FLOAT_TYPES}
+    floats = [name for name, dtype in rows.dtypes if dtype in FLOAT_TYPES]
+    cleaned |= {name: unless_nan(cleaned.get(name, quoted(name))) for name in floats}
     return derive(rows, **{name: cleaned[name] for name in cleaned.keys() - set(exclude)})
 
 

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.sql import identifiers, literals, quoted
-from kerbstone.operators.dedupe import first_per_key
+from kerbstone.operators.dedupe import first_per_key, top_per_key
 from kerbstone.operators.reshape import aggregate
 from kerbstone.rules import ROW_ORDER
-from kerbstone.session import map_concurrently
 from kerbstone.sources.workspace import checkpointed
 
 # A key is hot if it seems to fill more than one slice. Only the hottest keys are listed.
@@ -25,28 +24,34 @@ MAX_BROADCAST_ROWS = 1_000_000
 # The number of slices that each hot key is cut into, by the hash of the key.
 HotKeys = Mapping[int, int]
 
+# What a name that both sides of a join use ends in, on the left and on the right.
+SUFFIXES = ("_x", "_y")
+
 _SLICE = "_slice"
+_ONE_KEY = ["_hash", "_key"]
 
 
 def _hash_of(keys: Sequence[str]) -> str:
     return f"xxhash64({identifiers(keys)})"
 
 
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    if unlike := [name for name in keys if dict(left.dtypes)[name] != dict(right.dtypes)[name]]:
+        raise TypeError(f"The two sides of a join differ in the type of {', '.join(unlike)}")
+
+
 def join_on(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    suffixes: tuple[str, str] = ("_x", "_y"),
-    hash_column: str | None = None,
+    suffixes: tuple[str, str] = SUFFIXES,
 ) -> DataFrame:
     """Join on columns of the same name and type, nulls equal. Other names on both sides get the suffixes.
 
     Rows meet on a hash of the key, which sorts faster than text, and then the keys themselves are compared.
-    If the left side is already sorted by that hash, ``hash_column`` names it and saves a second sort.
     """
-    if unlike := [name for name in keys if dict(left.dtypes)[name] != dict(right.dtypes)[name]]:
-        raise TypeError(f"The two sides of a join differ in the type of {', '.join(unlike)}")
+    _require_same_types(left, right, keys)
     twins = {name: f"_right_{name}" for name in keys}
     if how in ("left_semi", "left_anti"):
         right = right.selectExpr(*map(quoted, keys))
@@ -55,7 +60,7 @@ def join_on(
         right = right.withColumnsRenamed({name: name + suffixes[1] for name in clashes})
 
     pairs = [(quoted(name), quoted(twin)) for name, twin in twins.items()]
-    same_hash = f"{hash_column or _hash_of(keys)} = {_hash_of(list(twins.values()))}"
+    same_hash = f"{_hash_of(keys)} = {_hash_of(list(twins.values()))}"
     same_key = [f"coalesce({own} = {twin}, {own} IS NULL AND {twin} IS NULL)" for own, twin in pairs]
     joined = left.join(right.withColumnsRenamed(twins), F.expr(" AND ".join([same_hash, *same_key])), how)
     if how in ("right", "full"):
@@ -70,11 +75,22 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     columns alone. A key that does not make the list holds at most a thousandth of the rows, and is left to
     adaptive skew handling.
     """
-    hashes = rows.selectExpr(f"{_hash_of(keys)} AS key").sample(ESTIMATION_SHARE, seed=0)
+    return find_hot_keys_of_each(rows, [keys])[0]
+
+
+def find_hot_keys_of_each(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
+    """``find_hot_keys`` for several keys of a table in one scan."""
+    sampled = rows.selectExpr(f"array({', '.join(map(_hash_of, keys))}) AS hashes").sample(ESTIMATION_SHARE, seed=0)
     seen_per_slice = ROWS_PER_SLICE * ESTIMATION_SHARE
-    crowded = hashes.groupBy("key").count().where(f"count > {seen_per_slice}")
+    counts = sampled.selectExpr("posexplode(hashes) AS (number, key)").groupBy("number", "key").count()
+    crowded = counts.where(f"count > {seen_per_slice}")
     hottest = crowded.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return {key: min(math.ceil(seen / seen_per_slice), MAX_SLICES) for key, seen in hottest}
+    if len(hottest) == MAX_HOT_KEYS and len(keys) > 1:
+        hottest = top_per_key(crowded, ["number"], "count DESC", MAX_HOT_KEYS, "place").drop("place").collect()
+    return [
+        {key: min(math.ceil(seen / seen_per_slice), MAX_SLICES) for number, key, seen in hottest if number == wanted}
+        for wanted in range(len(keys))
+    ]
 
 
 def _sliced(
@@ -99,7 +115,7 @@ def lookup(
     *,
     hot: HotKeys | None = None,
     spread_by: Sequence[str] = (ROW_ORDER,),
-    suffixes: tuple[str, str] = ("_x", "_y"),
+    suffixes: tuple[str, str] = SUFFIXES,
 ) -> DataFrame:
     """Join many rows to a table with one row per key, nulls equal, cutting hot keys into slices.
 
@@ -114,23 +130,67 @@ def lookup(
     return join_on(dealt, copied, [*keys, _SLICE], how, suffixes).drop(_SLICE)
 
 
-def first_with_lookup(rows: DataFrame, row_key: Sequence[str], table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the first row per ``row_key`` and left-join a table on a part of that key, in one shuffle.
+def lookup_first(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
+    """A left ``lookup`` in a table that may repeat keys if it has a row order, in which case the first row counts.
+
+    The table is deduplicated on the join's own partitioning, so it is shuffled once.
+    """
+    hot = find_hot_keys(rows, keys) if hot is None else hot
+    dealt, copied = _sliced(rows, table, keys, hot, (ROW_ORDER,))
+    return _with_first(_under_one_key(dealt, keys), copied, keys, rows.columns)
+
+
+def first_with_lookup(
+    rows: DataFrame, row_key: Sequence[str], table: DataFrame, keys: Sequence[str], probed: Sequence[HotKeys] = ()
+) -> DataFrame:
+    """Keep the first row per ``row_key`` and ``lookup_first`` a part of that key, with one shuffle of each side.
 
     Repeats of a row fall into the same slice, so the join's shuffle and sort serve the deduplication too.
     The repeats of a ``row_key`` that is itself hot would swamp their slice, and are dropped at the scan.
+    ``probed`` has the hot values of ``keys`` and ``row_key``, if they are known already.
     """
-    hot, copies = map_concurrently(rows.sparkSession, lambda key: find_hot_keys(rows, key), [keys, row_key])
+    hot, copies = probed or find_hot_keys_of_each(rows, [keys, row_key])
     if MAX_HOT_KEYS in (len(hot), len(copies)):
         # There may be more hot keys than were listed, and adaptive skew handling needs a shuffle of its own.
-        return lookup(first_per_key(rows, row_key), table, keys, hot=hot)
+        return lookup(first_per_key(rows, row_key), _firsts(table, keys), keys, hot=hot)
     if copies:
         repeated = rows.where(f"{_hash_of(row_key)} IN ({literals(copies)})")
         rows = drop_later_rows(rows, aggregate(repeated, row_key, first_row=f"min({ROW_ORDER})"), row_key)
     dealt, copied = _sliced(rows, table, keys, hot, spread_by=row_key)
-    partition = F.expr(_hash_of([*keys, _SLICE]))
-    kept = first_per_key(dealt.repartition(partition).withColumn("_hash", partition), ["_hash", *row_key])
-    return join_on(kept, copied, [*keys, _SLICE], "left", hash_column="_hash").drop("_hash", _SLICE)
+    rest = [name for name in row_key if name not in keys]
+    kept = first_per_key(_under_one_key(dealt, keys).repartition(*_ONE_KEY), [*_ONE_KEY, *rest])
+    return _with_first(kept, copied, keys, rows.columns)
+
+
+def _under_one_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pack key and slice into a struct, which is never null, behind a hash, which sorts fast.
+
+    Windows and joins can then both name the same two columns, and Spark sees that one shuffle serves both.
+    """
+    parts = [*keys, _SLICE]
+    # The cast makes every field nullable, so that both sides of a join have the very same type.
+    fields = ", ".join(f"{quoted(name)}: {dict(rows.dtypes)[name]}" for name in parts)
+    packed = f"cast(struct({identifiers(parts)}) AS struct<{fields}>)"
+    return rows.selectExpr("*", f"{_hash_of(parts)} AS _hash", f"{packed} AS _key").drop(*parts)
+
+
+def _firsts(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return first_per_key(table, keys).drop(ROW_ORDER) if ROW_ORDER in table.columns else table
+
+
+def _with_first(packed: DataFrame, table: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    firsts = _firsts(_under_one_key(table, keys), _ONE_KEY)
+    _require_same_types(packed, firsts, _ONE_KEY)
+    added = [name for name in firsts.columns if name not in _ONE_KEY]
+    own, theirs = ({name: name + suffix for name in set(added) & set(columns)} for suffix in SUFFIXES)
+    return (
+        packed.withColumnsRenamed(own)
+        .join(firsts.withColumnsRenamed(theirs), _ONE_KEY, "left")
+        .selectExpr(
+            *(f"_key.{quoted(name)}" if name in keys else quoted(own.get(name, name)) for name in columns),
+            *(quoted(theirs.get(name, name)) for name in added),
+        )
+    )
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

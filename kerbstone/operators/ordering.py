@@ -14,6 +14,9 @@ from kerbstone.sources.workspace import checkpointed
 
 _BLOCK = "_block"
 
+# Up to so many row numbers are compared in one place. A later row is found by ranking all of them.
+MAX_GATHERED_ROWS = 100_000
+
 
 def opening_rows(rows: DataFrame, count: int) -> DataFrame:
     """The start of a table: at least its first ``count`` rows, and fewer than twice as many.
@@ -22,6 +25,8 @@ def opening_rows(rows: DataFrame, count: int) -> DataFrame:
     """
     if count < 1:
         return rows.limit(0)
+    if count > MAX_GATHERED_ROWS:
+        return head(rows, count)
     spans = rows.groupBy(F.expr(f"{ROW_ORDER} - pmod({ROW_ORDER}, {count}) AS start")).count()
     seen = end = 0
     for start, size in spans.orderBy("start").limit(count).collect():
@@ -33,7 +38,11 @@ def opening_rows(rows: DataFrame, count: int) -> DataFrame:
 
 def head(rows: DataFrame, count: int) -> DataFrame:
     """Exactly the first ``count`` rows, or all if there are fewer, still spread over their partitions."""
-    first = opening_rows(rows, count).select(ROW_ORDER).orderBy(ROW_ORDER).limit(count)
+    numbers = rows.select(ROW_ORDER)
+    if count > MAX_GATHERED_ROWS:
+        first = ranked(numbers, [ROW_ORDER], "place").where(f"place <= {count}")
+    else:
+        first = numbers.orderBy(ROW_ORDER).limit(max(count, 0))
     (last,) = first.agg(F.max(ROW_ORDER)).first()
     return rows.limit(0) if last is None else rows.where(f"{ROW_ORDER} <= {last}")
 

@@ -73,14 +73,11 @@ def inspect_release(release: Release, out_dir: str, *, row_cap: int | None = Non
     """
     folder = Folder(release.spark, out_dir)
     if row_cap is not None:
-        release = release.map(lambda _, rows: opening_rows(rows, row_cap))
-    with release.loaded() as sizes:
-        if row_cap is not None:
-            release = release.map(lambda spec, rows: head(rows, row_cap) if sizes[spec.name] > row_cap else rows)
-        findings = Findings.gather(release)
-        if samples:
-            sizes = write_samples(release, folder).stack(lambda _, rows: rows.groupBy().count()).collect()
-            findings = replace(findings, metrics=findings.metrics | {(table, "sample_rows"): n for table, n in sizes})
+        release = release.map(lambda _, rows: head(rows, row_cap) if rows.count() > row_cap else rows)
+    findings = Findings.gather(release)
+    if samples:
+        sizes = write_samples(release, folder).stack(lambda _, rows: rows.groupBy().count()).collect()
+        findings = replace(findings, metrics=findings.metrics | {(table, "sample_rows"): n for table, n in sizes})
 
     document = report_document(findings, row_cap, samples)
     write_profile(small_table(release.spark, findings.columns, PROFILE_SCHEMA), folder)

@@ -5,6 +5,7 @@ never adds or removes a row.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,16 +15,16 @@ from kerbstone.operators.cleaning import (
     keep_in_box,
     keys_as_text,
     null_sentinels,
+    present,
     restrict_to_domain,
     select_present,
 )
 from kerbstone.operators.dedupe import first_per_key
-from kerbstone.operators.joins import drop_later_rows, find_hot_keys, first_with_lookup, lookup
+from kerbstone.operators.joins import HotKeys, drop_later_rows, find_hot_keys_of_each, first_with_lookup, lookup_first
 from kerbstone.operators.keys import repeated_keys
 from kerbstone.preset import CASUALTIES, COLLISIONS, ROAD_RULES, VEHICLES
 from kerbstone.release import Release
-from kerbstone.rules import Rules, TableSpec
-from kerbstone.session import concurrently
+from kerbstone.rules import ROW_ORDER, Rules, TableSpec
 from kerbstone.sources.files import Folder
 from kerbstone.sources.parquet import publish, read_table, table_path
 from kerbstone.sources.workspace import checkpointed, new_folder
@@ -32,6 +33,7 @@ log = logging.getLogger(__name__)
 
 OUTPUT_NAMES = {COLLISIONS: "collisions_clean", VEHICLES: "vehicles_enriched", CASUALTIES: "casualties_enriched"}
 REPEATED_KEYS_REPORT = "_audit/repeated_collision_keys"
+MISFITS_REPORT = "_audit/misfit_cells"
 
 
 def clean_collisions(collisions: DataFrame, rules: Rules = ROAD_RULES) -> DataFrame:
@@ -75,11 +77,17 @@ def collision_context(release: Release) -> DataFrame:
     return context_columns(first_collisions(release), release.rules)
 
 
+def context_rows(release: Release) -> DataFrame:
+    """The context of every kept collision, with the row order by which enrichment picks the first of a key."""
+    kept = clean_collisions(release.collisions, release.rules)
+    return select_present(kept, [ROW_ORDER, *COLLISIONS.key, *release.rules.context])
+
+
 def vehicle_types(release: Release) -> DataFrame | None:
-    """The type of each vehicle, unless the release lacks a column needed to copy it onto casualties."""
-    columns = [*VEHICLES.key, "vehicle_type"]
+    """The key, type and order of every vehicle row, unless a column needed to copy it onto casualties is absent."""
+    columns = [ROW_ORDER, *VEHICLES.key, "vehicle_type"]
     if has_columns(release.vehicles, columns) and has_columns(release.casualties, VEHICLES.key):
-        return clean_children(release.vehicles, VEHICLES, release.rules).select(*columns)
+        return null_sentinels(release.vehicles, release.rules).select(*columns)
     return None
 
 
@@ -105,32 +113,31 @@ def enrich_casualties(
 
     if any(types.schema[name].dataType != rows.schema[name].dataType for name in VEHICLES.key):
         rows, types = keys_as_text(rows, VEHICLES.key), keys_as_text(types, VEHICLES.key)
-    typed, hot = concurrently(
-        rows.sparkSession,
-        lambda: _kept_with(rows, CASUALTIES, types, VEHICLES),
-        lambda: find_hot_keys(rows, COLLISIONS.key),
-    )
-    enriched = lookup(typed, context, COLLISIONS.key, hot=hot)
+    hot, *probed = find_hot_keys_of_each(rows, [COLLISIONS.key, VEHICLES.key, present(rows, CASUALTIES.key)])
+    typed = _kept_with(rows, CASUALTIES, types, VEHICLES, probed)
+    enriched = lookup_first(typed, context, COLLISIONS.key, hot)
     type_column = quoted(typed.columns[-1])
     return keys_as_text(enriched.selectExpr(f"* EXCEPT ({type_column})", type_column), CASUALTIES.key)
 
 
-def _kept_with(rows: DataFrame, spec: TableSpec, table: DataFrame, parent: TableSpec) -> DataFrame:
+def _kept_with(
+    rows: DataFrame, spec: TableSpec, table: DataFrame, parent: TableSpec, probed: Sequence[HotKeys] = ()
+) -> DataFrame:
     if has_columns(rows, spec.key):
-        return first_with_lookup(rows, spec.key, table, parent.key)
-    return lookup(rows, table, parent.key)
+        return first_with_lookup(rows, spec.key, table, parent.key, probed)
+    return lookup_first(rows, table, parent.key)
 
 
 def read_enriched_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw vehicles, enriched as they are scanned."""
     release = Release.from_parquet(spark, data_dir, COLLISIONS, VEHICLES)
-    return enrich_vehicles(release.vehicles, collision_context(release))
+    return enrich_vehicles(release.vehicles, context_rows(release))
 
 
 def read_enriched_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw casualties, enriched as they are scanned."""
     release = Release.from_parquet(spark, data_dir)
-    return enrich_casualties(release.casualties, collision_context(release), vehicle_types(release))
+    return enrich_casualties(release.casualties, context_rows(release), vehicle_types(release))
 
 
 def checked_context(release: Release, out_dir: str) -> DataFrame:
@@ -149,16 +156,22 @@ def checked_context(release: Release, out_dir: str) -> DataFrame:
 def write_processed(
     release: Release, spec: TableSpec, out_dir: str | None = None, context: DataFrame | None = None
 ) -> DataFrame:
-    """Write the processed form of one table, replacing an earlier one, and return it as stored."""
+    """Write the processed form of one table, replacing an earlier one, and return it as stored.
+
+    It has ``source_row`` only if its input had. The report on misfit cells is written along with the collisions.
+    """
     out_dir = out_dir or new_folder(release.spark)
+    if context is None and spec is not COLLISIONS:
+        context = checked_context(release, out_dir)
     if spec is COLLISIONS:
-        return publish(clean_collisions(release.collisions, release.rules), out_dir, OUTPUT_NAMES[spec])
-    context = checked_context(release, out_dir) if context is None else context
-    if spec is VEHICLES:
+        rows = clean_collisions(release.collisions, release.rules)
+        if release.misfits:
+            publish(release.misfit_cells().coalesce(1), out_dir, MISFITS_REPORT)
+    elif spec is VEHICLES:
         rows = enrich_vehicles(release.vehicles, context, release.rules)
     else:
         rows = enrich_casualties(release.casualties, context, vehicle_types(release), release.rules)
-    return publish(rows, out_dir, OUTPUT_NAMES[spec])
+    return publish(rows.drop(ROW_ORDER) if spec in release.unnumbered else rows, out_dir, OUTPUT_NAMES[spec])
 
 
 def collisions_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -47,7 +47,7 @@ MARKDOWN = """\
 - Vehicles missing FK -> Collisions: {vehicles_missing_fk}
 - Casualties missing FK -> Collisions: {casualties_missing_fk}
 - Speed limits not in {allowed_speeds}: {speeds}
-
+{misfits}
 ## Top categorical values (previews)
 {top}
 
@@ -117,6 +117,7 @@ def report_document(findings: Findings, row_cap: int | None = None, samples: boo
         },
         "categories_top": {name: {table: top[table, name] for table in TABLES} for name in rules.categorical},
         "years_present": findings.years,
+        **({"misfit_cells": findings.release.misfits} if findings.release.misfits else {}),
         "contracts": {
             "collisions_unique": metrics["Collisions", "surplus_rows"] == 0,
             "vehicles_dup": metrics["Vehicles", "duplicate_rows"],
@@ -186,7 +187,14 @@ def as_markdown(document: dict, allowed_speeds: Iterable[int]) -> str:
         return [f"**{column}**", *(f"- {table}: {', '.join(pairs)}" for table, pairs in shown.items() if pairs)]
 
     checks = document["contracts"]
+    misfits = [
+        f"- **{table}.{column}**: {cells}"
+        for table, columns in document.get("misfit_cells", {}).items()
+        for column, cells in columns.items()
+        if cells
+    ]
     sections = {
+        "misfits": ["", "## Cells that do not fit their type", *misfits, ""] if misfits else [],
         "years": [f"- **{table}**: {', '.join(map(str, years))}" for table, years in document["years_present"].items()],
         "ranges": [f"- **{name}** {rule['bounds']}: {per_table(rule)}" for name, rule in document["ranges"].items()],
         "top": [line for item in document["categories_top"].items() for line in preview(*item)],

@@ -11,7 +11,7 @@ from kerbstone.preset import COLLISIONS, RELEASE_TABLES
 from kerbstone.release import Release
 from kerbstone.rules import ROW_ORDER, Rules, TableSpec
 from kerbstone.sources.parquet import publish
-from kerbstone.sources.workspace import cached, checkpointed, new_folder
+from kerbstone.sources.workspace import checkpointed, new_folder
 
 
 def split_release(release: Release, out_dir: str) -> Release:
@@ -25,10 +25,10 @@ def split_release(release: Release, out_dir: str) -> Release:
     irregular = screened.map(lambda spec, _: checkpointed(_irregular_keys(screened, spec)))
 
     def write(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        with cached(_with_reason(rows, spec, irregular)) as sorted_out:
-            accepted = null_sentinels(sorted_out.where("reason IS NULL").drop("reason"), release.rules)
-            publish(accepted, f"{out_dir}/accepted", spec.name)
-            return publish(sorted_out.where("reason IS NOT NULL"), f"{out_dir}/quarantine", spec.name)
+        sorted_out = _with_reason(rows, spec, irregular)
+        accepted = null_sentinels(sorted_out.where("reason IS NULL").drop("reason"), release.rules)
+        publish(accepted, f"{out_dir}/accepted", spec.name)
+        return publish(sorted_out.where("reason IS NOT NULL"), f"{out_dir}/quarantine", spec.name)
 
     return screened.map(write)
 

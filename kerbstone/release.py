@@ -1,7 +1,6 @@
 """A release: collisions with their vehicles and casualties, and the rules that apply to them."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Self
 
@@ -12,11 +11,11 @@ from kerbstone.operators.reshape import stack_tables
 from kerbstone.preset import CASUALTIES, COLLISIONS, RELEASE_TABLES, ROAD_RULES, TEXT_IDENTIFIERS, VEHICLES
 from kerbstone.rules import Rules, TableSpec
 from kerbstone.session import map_concurrently
-from kerbstone.sources.csv_files import CsvFormat, read_csv
+from kerbstone.sources.csv_files import CsvFormat, CsvTable, parse_csv
 from kerbstone.sources.files import Folder, unglobbed
 from kerbstone.sources.locate import locate_tables
 from kerbstone.sources.parquet import read_table, table_path
-from kerbstone.sources.workspace import cached
+from kerbstone.sources.workspace import small_table
 
 TableStep = Callable[[TableSpec, DataFrame], DataFrame]
 
@@ -29,14 +28,16 @@ class MissingLink(ValueError):
 class Release:
     """The related tables by their spec, each with a ``source_row`` column.
 
-    A job needs only those that it reads. ``paths`` records where they came from, and ``from_text`` that every
-    scan has to parse them.
+    A job needs only those that it reads. ``paths`` records where they came from. For CSV files, ``misfits``
+    counts by table and column the cells that do not fit the declared type, and ``unnumbered`` lists the tables
+    whose ``source_row`` is only their position in the file.
     """
 
     tables: Mapping[TableSpec, DataFrame]
     rules: Rules = ROAD_RULES
     paths: Mapping[str, str] = field(default_factory=dict)
-    from_text: bool = False
+    misfits: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+    unnumbered: Collection[TableSpec] = ()
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str, *only: TableSpec, rules: Rules = ROAD_RULES) -> Self:
@@ -48,13 +49,20 @@ class Release:
     def from_csv(
         cls, spark: SparkSession, data_dir: str, csv: CsvFormat = CsvFormat(), rules: Rules = ROAD_RULES
     ) -> Self:
-        """The raw tables in CSV files anywhere below a folder. Fails naming every missing file."""
+        """The raw tables in CSV files anywhere below a folder, parsed once. Fails naming every missing file."""
         found = locate_tables(spark, data_dir, [spec.name for spec in RELEASE_TABLES])
 
-        def read(spec: TableSpec) -> DataFrame:
-            return read_csv(spark, found[spec.name], spec.columns, csv, TEXT_IDENTIFIERS)
+        def parse(spec: TableSpec) -> tuple[TableSpec, CsvTable]:
+            return spec, parse_csv(spark, found[spec.name], spec.columns, csv, TEXT_IDENTIFIERS, spec.key)
 
-        return replace(cls.assemble(spark, read, rules), paths=_paths(data_dir, found), from_text=True)
+        parsed = map_concurrently(spark, parse, RELEASE_TABLES)
+        return cls(
+            {spec: table.rows for spec, table in parsed},
+            rules,
+            _paths(data_dir, found),
+            {spec.name: table.misfits for spec, table in parsed},
+            [spec for spec, table in parsed if not table.numbered],
+        )
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, csv: CsvFormat = CsvFormat(), rules: Rules = ROAD_RULES) -> Self:
@@ -121,14 +129,14 @@ class Release:
         paths = {spec: table_path(data_dir, spec.name) for spec in self.tables}
         map_concurrently(self.spark, lambda spec: self[spec].write.parquet(paths[spec]), paths)
 
-    @contextmanager
-    def loaded(self) -> Iterator[dict[str, int]]:
-        """Parse text only once for all actions of a block. Yields the number of rows by table name."""
-        with ExitStack() as stack:
-            if self.from_text:
-                for rows in self.tables.values():
-                    stack.enter_context(cached(rows))
-            yield dict(map_concurrently(self.spark, lambda spec: (spec.name, self[spec].count()), self.tables))
+    def row_counts(self) -> dict[str, int]:
+        """The number of rows by table name."""
+        return dict(map_concurrently(self.spark, lambda spec: (spec.name, self[spec].count()), self.tables))
+
+    def misfit_cells(self) -> DataFrame:
+        """The ``misfits`` as one row per table and column."""
+        rows = [(table, *column) for table, columns in self.misfits.items() for column in columns.items()]
+        return small_table(self.spark, rows, "table_name string, column_name string, misfit_cells bigint")
 
 
 def _paths(data_dir: str, found: Mapping[str, str]) -> dict[str, str]:

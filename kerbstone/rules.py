@@ -14,6 +14,9 @@ from kerbstone.functions.values import as_number, as_truncated
 # The unique integer column that orders rows as in their source file. "First" always means its lowest value.
 ROW_ORDER = "source_row"
 
+# The metadata entry in which a column that had to be widened for some of its cells notes its declared type.
+DECLARED_TYPE = "declared_type"
+
 ColumnTypes = Mapping[str, str]
 
 

@@ -1,24 +1,31 @@
 """CSV files read by column name and written without altering a value.
 
 Spark's defaults damage this kind of data: schema inference reads ``20201E12`` as a number and drops leading
-zeros, a given schema binds by position, and the writer trims text.
+zeros, a given schema binds by position and nulls what does not fit, and the writer trims text.
 """
 
-import re
-from collections.abc import Collection, Sequence
+import logging
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
+from csv import reader
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbstone.functions.csv_text import BYTE_ORDER_MARK, MISSING_MARKERS
-from kerbstone.functions.sql import quoted
-from kerbstone.functions.values import narrowest_type, parse_as, unless_in
+from kerbstone.functions.csv_text import BYTE_ORDER_MARK, MISSING_MARKERS, raw_fields, unquoted
+from kerbstone.functions.sql import literal
+from kerbstone.functions.values import INTEGER_TYPES, is_number, narrowest_type, parse_as, unless_in
 from kerbstone.operators.reshape import aggregate, derive, melt
-from kerbstone.rules import ROW_ORDER, ColumnTypes
+from kerbstone.rules import DECLARED_TYPE, ROW_ORDER, ColumnTypes
+from kerbstone.sources.csv_records import EXAMPLES_NAMED, CsvText
 from kerbstone.sources.files import Folder, unglobbed
+from kerbstone.sources.parquet import measured_table
 from kerbstone.sources.workspace import new_folder, small_table
 
+log = logging.getLogger(__name__)
+
 # A code point that Unicode keeps out of text. As the null marker it lets an empty field read as null while ""
 # stays empty text; as the second escape it replaces a default that would swallow NUL characters.
 _NEVER_IN_TEXT = "\uffff"
@@ -27,94 +34,172 @@ _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": _NEVER_I
 READ_OPTIONS = {**_DIALECT, "nullValue": _NEVER_IN_TEXT, "mode": "FAILFAST"}
 WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# monotonically_increasing_id() holds a row's position within its task in the low 33 bits.
-_POSITION_IN_TASK = "monotonically_increasing_id() % shiftleft(1L, 33)"
-
-# Room for the byte offsets of one part of a table, which may so be up to a terabyte long.
-_BITS_PER_PART = 40
-
-# Spark's listings spell the start of a URL in more than one way.
-_SCHEME = "^[^/]*:/+"
-
 
 @dataclass(frozen=True)
 class CsvFormat:
     """How to read the cells of a CSV file.
 
-    ``multiline`` allows line breaks in quoted text, at the price of one task per file. ``ragged`` pads or cuts a
-    line with the wrong number of fields, which otherwise fails the read. ``infer_types`` lets the values, not the
-    declared schema, decide the type of every column but the identifiers. ``rows_needed`` says that only so many
-    first rows will be looked at, which lets the reader of a single file stop there.
+    A cell that spells one of the ``missing_markers`` is null, unless it is declared text and quoted in a file that
+    does not quote everything. ``line_end`` replaces the default of LF or CRLF. ``infer_types`` lets the values, not
+    the declared schema, decide the type of every column but the identifiers. ``rows_needed`` says that only so
+    many first rows will be looked at, which lets the reader of a single file stop there.
     """
 
     missing_markers: tuple[str, ...] = MISSING_MARKERS
-    multiline: bool = False
     line_end: str | None = None
-    ragged: bool = False
     infer_types: bool = False
     rows_needed: int | None = None
 
 
 # The format of files written with WRITE_OPTIONS, in which every text is a value.
-VERBATIM = CsvFormat(missing_markers=(), multiline=True, line_end="\n")
+VERBATIM = CsvFormat(missing_markers=(), line_end="\n")
 
 
-def read_csv(
+@dataclass(frozen=True)
+class CsvTable:
+    """Parsed rows, the cells per declared column that do not fit its type, and whether the file numbers its rows."""
+
+    rows: DataFrame
+    misfits: Mapping[str, int]
+    numbered: bool
+
+
+def parse_csv(
     spark: SparkSession,
     path: str,
     types: ColumnTypes,
     csv: CsvFormat = CsvFormat(),
     identifiers: Collection[str] = (),
-) -> DataFrame:
-    """A CSV file with a header, or a folder of such parts, typed by name and led by its row order.
+    keys: Collection[str] = (),
+) -> CsvTable:
+    """Parse a CSV file with a header, or a folder of such parts, once, into the shared folder.
+
+    Columns bind by name and are led by the row order. Declared ones that the header lacks stay absent, and others
+    pass through with an inferred type. Quoted text may span lines, and fields that a record omits are null.
 
-    Declared columns that the header lacks stay absent. Other columns pass through with an inferred type. Parts
-    whose headers differ fail the read.
+    No cell is erased. A column with cells that do not fit its type widens: to double if they are all numbers and
+    it is none of the ``keys``, else to text. Surplus fields, bad quoting and differing headers raise
+    ``MalformedCsv``.
     """
-    one_file = Folder(spark, path).is_file()
-    options = {**READ_OPTIONS, "lineSep": csv.line_end, "enforceSchema": one_file}
-    options |= {"mode": "PERMISSIVE"} if csv.ragged else {}
-    cells = spark.read.csv(unglobbed(path), multiLine=csv.multiline, **options)
-    names = {name.removeprefix(BYTE_ORDER_MARK): name for name in cells.columns}
-    if ROW_ORDER not in names and one_file and csv.rows_needed is not None:
-        # Read as one split, the file yields its first rows first, and the rest of it is never touched.
-        from_the_top = spark.read.csv(unglobbed(path), cells.schema, multiLine=True, **options)
-        cells = _with_row_order(from_the_top).limit(csv.rows_needed).repartition(ROW_ORDER)
-    elif ROW_ORDER not in names:
-        cells = _with_row_order(cells)
-    names = {ROW_ORDER: ROW_ORDER, **names}
-    cells = cells.selectExpr(
-        *(f"{unless_in(quoted(raw), csv.missing_markers)} AS {quoted(name)}" for name, raw in names.items())
-    )
+    text = CsvText(spark, path, csv.line_end)
+    if (header := text.header()) is None:
+        return CsvTable(small_table(spark, [], f"{ROW_ORDER} bigint"), {}, False)
     known = {**({} if csv.infer_types else types), **dict.fromkeys(identifiers, "string"), ROW_ORDER: "bigint"}
-    known |= infer_types(cells, [name for name in names if name not in known])
-    return derive(cells, **{name: parse_as(quoted(name), known[name], infinite=True) for name in names})
+    columns = [_Column(number, name, known.get(name)) for number, name in enumerate(_names(header))]
+    numbered = any(column.name == ROW_ORDER for column in columns)
+    records = text.records(None if numbered or csv.rows_needed is None else csv.rows_needed + 1)
+    cells, irregular_rows = _checked_cells(text, records, header, columns, csv)
 
+    surveyed = [column for column in columns if column.declared is None or (column.is_typed and irregular_rows)]
+    found = _survey(cells, surveyed, keys)
+    misfits = {column.name: found.get(column, (None, 0))[1] for column in columns if column.is_typed}
+    if misfits.pop(ROW_ORDER, 0):
+        raise text.error(f"has a {ROW_ORDER} column that does not hold whole numbers")
+    for column in surveyed:
+        if misfits.get(column.name):
+            log.warning("%s: %s is read as %s, for %d cells that do not fit", path, column.name, *found[column])
 
-def infer_types(cells: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """The narrowest type of each text column, judged on all of its values in one pass."""
-    if not columns:
-        return {}
-    verdicts = aggregate(melt(cells, columns), ["column_no"], dtype=narrowest_type("value")).collect()
-    return dict.fromkeys(columns, "string") | {columns[row.column_no]: row.dtype for row in verdicts}
+    values = {column.name: column.read_as(found.get(column, [column.declared])[0]) for column in columns}
+    return CsvTable(cells.select(*{ROW_ORDER: F.col(ROW_ORDER), **values}.values()), misfits, numbered)
 
 
-def _with_row_order(cells: DataFrame) -> DataFrame:
-    """Number rows in file order, with gaps, without a shuffle.
+def read_csv(
+    spark: SparkSession, path: str, types: ColumnTypes, csv: CsvFormat = CsvFormat(), identifiers: Collection[str] = ()
+) -> DataFrame:
+    """The rows that ``parse_csv`` finds."""
+    return parse_csv(spark, path, types, csv, identifiers).rows
 
-    A split holds fewer rows than bytes, so its byte offset plus a row's position in it rises through the
-    file. The parts of a folder follow each other in the order of their names.
-    """
-    position = f"_metadata.file_block_start + {_POSITION_IN_TASK}"
-    parts = sorted(re.sub(_SCHEME, "", path) for path in cells.inputFiles())
-    if len(parts) == 1:
-        return cells.selectExpr("*", f"string({position}) AS {ROW_ORDER}")
-    starts = [(name, number << _BITS_PER_PART) for number, name in enumerate(parts)]
-    return (
-        cells.selectExpr("*", f"{position} AS _place", f"regexp_replace(_metadata.file_path, '{_SCHEME}', '') AS _part")
-        .join(small_table(cells.sparkSession, starts, "_part string, _start bigint"), "_part", "left")
-        .selectExpr("*", f"string(nvl(_start, raise_error(_part)) + _place) AS {ROW_ORDER}")
+
+@dataclass(frozen=True)
+class _Column:
+    """A column as it is stored: typed values, and beside them the text of any cell that they do not reproduce."""
+
+    number: int
+    name: str
+    declared: str | None
+
+    @property
+    def is_typed(self) -> bool:
+        return self.declared not in (None, "string")
+
+    @property
+    def text(self) -> str:
+        return f"text_{self.number}"
+
+    @property
+    def value(self) -> str:
+        return f"value_{self.number}"
+
+    def leftover_text(self) -> str:
+        exact = f"string({self.value}) = {self.text}" if self.declared in INTEGER_TYPES else f"{self.value} IS NOT NULL"
+        return f"IF({exact}, NULL, {self.text})"
+
+    def read_as(self, dtype: str) -> Column:
+        parsed = parse_as(self.text, dtype, infinite=True)
+        if not self.is_typed:
+            return F.expr(parsed).alias(self.name)
+        if dtype == self.declared:
+            return F.col(self.value).alias(self.name)
+        widened = F.expr(f"coalesce({parsed}, cast({self.value} AS {dtype}))")
+        return widened.alias(self.name, metadata={DECLARED_TYPE: self.declared})
+
+
+def _names(header: str) -> list[str]:
+    """The header's names. Empty ones and repeats are told apart by their position."""
+    names, seen = [], Counter()
+    for number, name in enumerate(next(reader([header.removeprefix(BYTE_ORDER_MARK)]))):
+        names.append(f"{name or '_c'}{number}" if seen[name.lower()] or not name else name)
+        seen[name.lower()] += 1
+    return names
+
+
+def _checked_cells(
+    text: CsvText, records: DataFrame, header: str, columns: list[_Column], csv: CsvFormat
+) -> tuple[DataFrame, int]:
+    """Store the cells of all records, and count the rows in which a typed column keeps text."""
+
+    def cell(column: _Column) -> str:
+        quotes_protect = column.declared == "string" and not header.startswith('"')
+        markers = {"", *csv.missing_markers, *(f'"{marker}"' for marker in csv.missing_markers if not quotes_protect)}
+        return unless_in(f"get(fields, {column.number})", sorted(markers))
+
+    typed = [column for column in columns if column.is_typed]
+    split = derive(records, is_header=f"text = {literal(header)}", fields=raw_fields("text"))
+    cells = derive(
+        split,
+        text=f"IF(array_size(fields) <= {len(columns)}, NULL, text)",
+        **{column.text: f"IF(is_header, NULL, {cell(column)})" for column in columns},
+    ).drop("fields")
+    cells = derive(cells, **{column.text: unquoted(column.text) for column in columns})
+    cells = derive(cells, **{column.value: parse_as(column.text, column.declared, infinite=True) for column in typed})
+    stored, malformed, headers, headed_parts, irregular_rows = measured_table(
+        derive(cells, **{column.text: column.leftover_text() for column in typed}),
+        "count(text)",
+        "count_if(is_header)",
+        "sum(IF(is_header, part, 0))",
+        f"count(coalesce({', '.join([*(column.text for column in typed), 'NULL'])}))",
     )
+    if (headers, headed_parts) != (len(text.parts), sum(range(len(text.parts)))):
+        raise text.error("has parts whose headers differ, or a header among its records")
+    if malformed:
+        examples = stored.where("text IS NOT NULL").orderBy(ROW_ORDER).select("part", "text").take(EXAMPLES_NAMED)
+        raise text.error(f"has {malformed} records with more fields than its header, or badly quoted ones", examples)
+    return stored.where("NOT is_header"), irregular_rows
+
+
+def _survey(cells: DataFrame, columns: list[_Column], keys: Collection[str]) -> dict[_Column, tuple[str, int]]:
+    """For each column, the type that holds all its cells and the number that have no typed value, in one pass."""
+    found = {column: (column.declared or "string", 0) for column in columns}
+    if not columns:
+        return found
+    untyped = {column.text: f"nvl2({column.value}, NULL, {column.text})" for column in columns if column.is_typed}
+    texts = melt(derive(cells, **untyped), [column.text for column in columns]).where("value IS NOT NULL")
+    measures = {"cells": "count(*)", "numeric": f"bool_and({is_number('value')})", "dtype": narrowest_type("value")}
+    for row in aggregate(texts, ["column_no"], **measures).collect():
+        column = columns[row.column_no]
+        widened = "double" if row.numeric and column.declared in INTEGER_TYPES and column.name not in keys else "string"
+        found[column] = (widened if column.is_typed else row.dtype, row.cells)
+    return found
 
 
 def write_csv_file(rows: DataFrame, folder: Folder, name: str, order: Sequence[str], omit: Sequence[str] = ()) -> None:

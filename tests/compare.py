@@ -1,8 +1,6 @@
 """Comparing Spark results with SQL run by DuckDB."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -21,9 +19,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def physical_plan(rows: DataFrame) -> str:
     """The text of the plan that Spark would run."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def sorted_rows(table: DataFrame | pa.Table) -> list[tuple]:

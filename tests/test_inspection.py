@@ -4,7 +4,7 @@ import csv
 import json
 
 from kerbstone.plans.inspection import JSON_REPORT, MARKDOWN_REPORT, PROFILE_CSV, run_inspection
-from tests.sample_release import FILES, write_files
+from tests.sample_release import FILES, edited, write_files
 
 
 def test_the_reports_and_their_replacement_by_a_capped_run(spark, tmp_path):
@@ -60,6 +60,17 @@ def test_the_reports_and_their_replacement_by_a_capped_run(spark, tmp_path):
     ]
 
 
+def test_fractions_are_checked_as_delivered_and_reported(spark, tmp_path):
+    files = edited("Collisions.csv", ",25,", ",25.5,")
+    files["Vehicles.csv"] = files["Vehicles.csv"].replace(",110,0,", ",110.5,new,")
+    findings = run_inspection(spark, write_files(tmp_path / "raw", files), str(tmp_path))
+    assert findings.metrics["Collisions", "speed_not_allowed"] == 1
+    assert findings.metrics["Vehicles", "range_age_of_vehicle"] == 1
+    assert (findings.metrics["Vehicles", "range_age_of_driver"], findings.metrics["Vehicles", "new_nulls"]) == (2, 6)
+    assert json.loads((tmp_path / JSON_REPORT).read_text(encoding="utf-8"))["misfit_cells"]["Collisions"]["speed_limit"]
+    assert "- **Vehicles.age_of_vehicle**: 1" in (tmp_path / MARKDOWN_REPORT).read_text(encoding="utf-8")
+
+
 def test_files_with_hardly_any_columns_or_rows_are_still_inspected(spark, tmp_path):
     files = {
         "Collisions.csv": "collision_index\n",

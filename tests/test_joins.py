@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from kerbstone.operators import joins
 from kerbstone.operators.dedupe import first_per_key, without_copies
-from kerbstone.operators.joins import find_hot_keys, first_with_lookup, join_on, lookup, lookup_rare
+from kerbstone.operators.joins import find_hot_keys, first_with_lookup, join_on, lookup, lookup_first, lookup_rare
 from kerbstone.operators.keys import key_statistics
+from kerbstone.plans.processed import read_enriched_casualties
 from kerbstone.sources.workspace import small_table
 from tests.compare import assert_same_table, physical_plan, sorted_rows
 
@@ -58,13 +59,27 @@ def test_deduplication_shares_the_joins_shuffle_if_all_hot_keys_are_known(spark,
     assert_same_table(fused, plainly_joined(first, table, "left"))
 
 
+def test_a_table_with_repeated_keys_is_thinned_and_then_shuffled_once(spark):
+    rows, table = skewed(spark, "'hot'"), skewed(spark, "'hot'").toDF("source_row", "key", "id")
+    joined = lookup_first(rows, table, ["key"])
+    assert physical_plan(joined).count("Exchange hashpartitioning") == 2 and "Partial" in physical_plan(joined)
+    assert largest_partition(joined) < ROWS / 5
+    assert_same_table(joined, plainly_joined(rows, table.groupBy("key").agg(F.min("id").alias("id")), "left"))
+
+
+def test_enriching_casualties_shuffles_vehicles_and_collisions_once(spark, large_dir):
+    plan = physical_plan(read_enriched_casualties(spark, large_dir))
+    assert (plan.count("SortMergeJoin"), plan.count("Exchange")) == (2, 4)
+    assert "Generate explode(sequence" in plan, "the holding record is not sliced"
+
+
 def test_repeats_are_thinned_before_the_shuffle(spark):
     assert "Partial" in physical_plan(first_per_key(skewed(spark, "'hot'"), ["key"]))
 
 
 def test_thinning_out_copies_loses_no_key(spark):
     rows = skewed(spark, "NULL", member="nullif(id % 2, 0)").drop("source_row")
-    assert_same_table(without_copies(rows, ["key", "member"]), rows.distinct())
+    assert_same_table(without_copies(rows), rows.distinct())
 
 
 @pytest.mark.parametrize(("bound", "broadcast"), [(4000, True), (3999, False)])

@@ -4,14 +4,15 @@ from itertools import product
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from kerbstone.deliveries.folders import scan_deliveries
 from kerbstone.session import default_settings
-from kerbstone.sources.csv_files import VERBATIM, CsvFormat, read_csv, read_csv_file, write_csv_file
+from kerbstone.sources.csv_files import VERBATIM, CsvFormat, parse_csv, read_csv, read_csv_file, write_csv_file
+from kerbstone.sources.csv_records import MalformedCsv
 from kerbstone.sources.files import Folder
 from kerbstone.sources.journal import Journal
 from kerbstone.sources.locate import MissingTables, locate_tables
+from kerbstone.sources.parquet import working_table, working_tables_removed
 from kerbstone.sources.workspace import new_folder, shared_folder, small_table
 from tests.compare import assert_same_table, sorted_rows
 from tests.odd_rows import ODD_TEXTS
@@ -44,7 +45,7 @@ def test_columns_bind_by_name_and_unknown_ones_are_inferred(spark, tmp_path):
     write_files(tmp_path, {"t.csv": header + "20201E12,30.0,1,1,true,17:30,\n010219808,30.7,NA,2.5,FALSE,09:00,n/a\n"})
     path, types = str(tmp_path / "t.csv"), {"absent": "double", "speed": "bigint", "id": "string"}
     assert sorted_rows(read_csv(spark, path, types).drop("source_row")) == [
-        ("010219808", None, None, 2.5, False, "09:00", None),
+        ("010219808", 30.7, None, 2.5, False, "09:00", None),
         ("20201E12", 30, 1, 1.0, True, "17:30", None),
     ]
     inferred = read_csv(spark, path, types, CsvFormat(infer_types=True), identifiers=["id"])
@@ -59,16 +60,39 @@ def test_a_column_without_a_name_passes_through(spark, tmp_path):
 
 def test_parts_with_different_headers_fail_the_read(spark, tmp_path):
     write_files(tmp_path, {"t.csv/part-0.csv": "a,b\n1,2\n", "t.csv/part-1.csv": "b,a\n2,1\n"})
-    with pytest.raises(Py4JJavaError, match="header"):
+    with pytest.raises(MalformedCsv, match="header"):
         read_csv(spark, str(tmp_path / "t.csv"), {"a": "bigint", "b": "bigint"}).collect()
 
 
-def test_a_line_with_the_wrong_number_of_fields_fails_the_read_unless_allowed(spark, tmp_path):
-    write_files(tmp_path, {"t.csv": "a,b\n1,2,3\n4\n"})
-    path, types = str(tmp_path / "t.csv"), {"a": "bigint", "b": "bigint"}
-    with pytest.raises(Py4JJavaError, match="MALFORMED"):
-        read_csv(spark, path, types).collect()
-    assert sorted_rows(read_csv(spark, path, types, CsvFormat(ragged=True)).drop("source_row")) == [(1, 2), (4, None)]
+@pytest.mark.parametrize(
+    ("record", "problem"), [("1,2,3", "more fields"), ('"1"2,3', "badly quoted"), ('1,"2', "without its partner")]
+)
+def test_a_malformed_record_is_named_and_never_cut(spark, tmp_path, record, problem):
+    write_files(tmp_path, {"t.csv": f"a,b\n{record}\n4,5\n"})
+    with pytest.raises(MalformedCsv, match=f"(?s){problem}.*t.csv: '{record}'"):
+        read_csv(spark, str(tmp_path / "t.csv"), {"a": "bigint", "b": "bigint"})
+
+
+def test_cells_that_do_not_fit_widen_their_column_and_are_counted(spark, tmp_path):
+    write_files(tmp_path, {"t.csv": 'key,age,size,n,note\n1.5,120.5,new,3e1,"NA"\n01,-1,7,"NA",5" nail\n2\n'})
+    types = {**dict.fromkeys(["key", "age", "size", "n"], "bigint"), "note": "string"}
+    parsed = parse_csv(spark, str(tmp_path / "t.csv"), types, keys=["key"])
+    assert parsed.misfits == {"key": 1, "age": 1, "size": 1, "n": 0}
+    assert [row[1:] for row in sorted_rows(parsed.rows)] == [
+        ("1.5", 120.5, "new", 30, "NA"),
+        ("01", -1.0, "7", None, '5" nail'),
+        ("2", None, None, None, None),
+    ]
+
+
+@pytest.mark.parametrize("needed", [None, 200])
+def test_quoted_line_breaks_survive_being_read_in_many_splits(spark, tmp_path, needed):
+    notes = [f'say "{n}",\r\n\n' * (n % 4) + "end\n" * 400 * (n == 50) + "." for n in range(300)]
+    records = "".join(f'{n},"{note.replace('"', '""')}"\r\n' for n, note in enumerate(notes))
+    write_files(tmp_path, {"t.csv": "n,note\r\n" + records})
+    with default_settings(spark, SMALL_SPLITS):
+        rows = read_csv(spark, str(tmp_path / "t.csv"), {"note": "string"}, CsvFormat(rows_needed=needed))
+    assert [row[1:] for row in sorted_rows(rows)] == list(enumerate(notes))[:needed]
 
 
 @pytest.mark.parametrize(
@@ -123,6 +147,14 @@ def test_working_folders_lie_in_the_configured_shared_folder(spark):
     assert new_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_the_working_tables_of_a_block_are_removed(spark):
+    earlier, shared = working_table(spark.range(1)), Folder(spark, shared_folder(spark))
+    names = shared.names()
+    with working_tables_removed(spark):
+        assert working_table(earlier).count() == 1
+    assert shared.names() == names
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

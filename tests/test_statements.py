@@ -14,9 +14,9 @@ UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_query_equals_its_sql_and_has_a_scalable_plan(spark, odd_dir, name):
+def test_query_equals_its_sql_and_has_a_scalable_plan(spark, odd_dir, written_plans, name):
     result = QUERIES[name](spark, odd_dir)
-    assert not UNSCALABLE.search(physical_plan(result))
+    assert not any(map(UNSCALABLE.search, [*written_plans, physical_plan(result)]))
     assert_same_table(result, run_sql(statement(name), odd_dir))
 
 
