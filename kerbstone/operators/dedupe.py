@@ -1,12 +1,11 @@
 """Keeping the first rows of each key. Nulls are equal."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbstone.functions.sql import identifiers
+from kerbstone.operators.reshape import aggregate
 from kerbstone.rules import ROW_ORDER
 
 
@@ -26,18 +25,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = ROW_ORDER)
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key of a stream in which rows with the same key are interchangeable.
+def without_copies(stream: DataFrame) -> DataFrame:
+    """The distinct rows of a narrow stream in update mode, each in the batch that first has it.
 
-    Streaming deduplication has no map-side step, so a flood of copies would all reach one task. Each Arrow
-    batch therefore drops its own copies before the shuffle.
+    Streaming deduplication has no map-side step, so a flood of copies would all reach one task. An aggregation
+    has one, and a row is new as long as all its sightings carry the time of one batch.
     """
-    keys = list(keys)
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch).append_column("_place", [np.arange(batch.num_rows)])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_place", "min")])
-            yield batch.take(firsts["_place_min"].combine_chunks())
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    sighted = stream.selectExpr("*", "current_timestamp() AS _batch")
+    return aggregate(sighted, stream.columns, _is_new="min(_batch) = max(_batch)").where("_is_new").drop("_is_new")

@@ -1,38 +1,49 @@
 """Parquet tables that change without being rewritten, and stay readable while they do.
 
 New rows always go to a new folder, and count only once a journal entry lists that folder. A run that stops
-halfway therefore leaves the earlier table as it was. Superseded folders are kept; ``live_folders`` tells a
-retention policy which ones are still needed.
+halfway therefore leaves the earlier table as it was. Superseded folders are kept until ``expire`` is called.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kerbstone.functions.sql import identifiers, literal, quoted
 from kerbstone.operators.dedupe import first_per_key
-from kerbstone.operators.joins import join_on
-from kerbstone.operators.reshape import union_all
+from kerbstone.operators.joins import join_on, lookup_counted
+from kerbstone.operators.reshape import aggregate, derive, union_all
 from kerbstone.sources.files import Folder, unglobbed
 from kerbstone.sources.journal import Journal
 from kerbstone.sources.workspace import small_table
 
+_BUCKET = "key_bucket"
+_VERSION = "version"
+
 
 class _VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._journal = Journal(self._folder)
+        self._written: list[str] = []
 
     def exists(self) -> bool:
         """Whether the table has been written."""
         return self._journal.latest() is not None
 
     def live_folders(self) -> list[str]:
-        """The folders that make up the table now."""
+        """The folders that make up the table now. A retention policy may remove all others but the journal."""
         return [self._folder / name for name in self._current()["folders"]]
 
+    def expire(self) -> None:
+        """Remove the folders that this object wrote and the table no longer uses. Earlier reads stop working."""
+        live = self._current()["folders"]
+        for name in set(self._written).difference(live):
+            self._folder.remove(name)
+            self._written.remove(name)
+
     def _current(self) -> dict:
         entry = self._journal.latest()
         if entry is None:
@@ -43,23 +54,19 @@ class _VersionedTable:
         if not folders:
             return small_table(self.spark, [], StructType.fromJson(schema))
         paths = [unglobbed(self._folder / name) for name in folders]
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
-
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        name = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder / name, partitionBy=partition_by)
-        return name
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths, recursiveFileLookup=True)
 
 
 class KeyedTable(_VersionedTable):
     """One row per key, stored as a base and the sets of rows that replaced or joined its rows since.
 
-    An upsert writes only its own rows, whatever the size of the table. Rows that fail the SQL condition
-    ``live`` remove their key.
+    An upsert writes only its own rows, and ``matching`` opens only the buckets of the keys asked for, whatever
+    the size of the table. Rows that fail the SQL condition ``live`` remove their key.
     """
 
     MAX_CHANGE_SETS = 8
     MAX_CHANGED_SHARE = 0.2
+    BUCKET_ROWS = 500_000
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], live: str = "true"):
         super().__init__(spark, path)
@@ -71,18 +78,28 @@ class KeyedTable(_VersionedTable):
         if not self.exists():
             self._journal.append({"schema": schema.jsonValue(), "folders": [], "batch_id": None})
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows the whole table."""
-        self._journal.append({"schema": rows.schema.jsonValue(), "folders": [self._write(rows)], "batch_id": None})
+    def replace(self, rows: DataFrame, about: int | None = None) -> None:
+        """Make the rows the whole table. Knowing ``about`` how many there are saves counting them."""
+        name = self._write(rows, rows.count() if about is None else about)
+        self._journal.append({"schema": rows.schema.jsonValue(), "folders": [name], "batch_id": None})
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned rows."""
+        return self._merged(self._current(), lambda name: [name])
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The table's rows for the keys of some stored rows."""
         entry = self._current()
-        rows = self._scan(entry["schema"], entry["folders"][:1])
-        if entry["folders"][1:]:
-            changed_keys = self._scan(entry["schema"], entry["folders"][1:])
-            rows = union_all([join_on(rows, changed_keys, self.keys, "left_anti"), self._latest_changes(entry)])
-        return rows.where(self._live)
+        keys = wanted.selectExpr(*map(quoted, self.keys)).to(self._scan(entry["schema"], []).select(*self.keys).schema)
+
+        def touched(name: str) -> list[str]:
+            if _buckets_in(name) == 1:
+                return [name]
+            buckets = aggregate(self._bucketed(keys, _buckets_in(name)), [_BUCKET], keys="count(*)").collect()
+            present = {f"{_BUCKET}={row[_BUCKET]}" for row in buckets}.intersection(self._folder.names(name))
+            return [f"{name}/{bucket}" for bucket in sorted(present)]
+
+        return lookup_counted(self._merged(entry, touched), keys, keys.count(), self.keys, "left_semi", hot={})
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Insert or replace rows, which must be unique by key, and return them as stored.
@@ -109,25 +126,59 @@ class KeyedTable(_VersionedTable):
             return
         base, *changes = entry["folders"]
         if sum(map(self._folder.size, changes)) > self.MAX_CHANGED_SHARE * self._folder.size(base):
-            folders = [self._write(self.read())]
+            folders = [self._write(self.read(), self._scan(entry["schema"], entry["folders"]).count())]
         else:
-            folders = [base, self._write(self._latest_changes(entry))]
+            latest = self._latest([self._scan(entry["schema"], [name]) for name in changes])
+            folders = [base, self._write(latest, self._scan(entry["schema"], changes).count())]
         self._journal.append({**entry, "folders": folders})
 
-    def _latest_changes(self, entry: dict) -> DataFrame:
-        changes = [self._scan(entry["schema"], [name]) for name in entry["folders"][1:]]
+    def _merged(self, entry: dict, parts_of: Callable[[str], list[str]]) -> DataFrame:
+        parts = [parts_of(name) for name in entry["folders"]] or [[]]
+        rows, *changes = (self._scan(entry["schema"], folders) for folders in parts)
+        if changes:
+            rows = union_all([join_on(rows, union_all(changes), self.keys, "left_anti"), self._latest(changes)])
+        return rows.where(self._live)
+
+    def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
         if len(changes) == 1:
             return changes[0]
         numbered = union_all(rows.selectExpr("*", f"{number} AS _change") for number, rows in enumerate(changes))
         return first_per_key(numbered, self.keys, "_change DESC").drop("_change")
 
+    def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
+        return derive(rows, **{_BUCKET: f"pmod(xxhash64({identifiers(self.keys)}), {buckets})"})
+
+    def _write(self, rows: DataFrame, count: int = 0) -> str:
+        """Write a new folder, with one subfolder per bucket of keys if ``count`` rows need several."""
+        buckets = count // self.BUCKET_ROWS + 1
+        name = f"data-{uuid.uuid4().hex}" + (f"-in-{buckets}" if buckets > 1 else "")
+        self._written.append(name)
+        if buckets > 1:
+            self._bucketed(rows, buckets).repartition(_BUCKET).write.parquet(self._folder / name, partitionBy=_BUCKET)
+        else:
+            rows.write.parquet(self._folder / name)
+        return name
+
+
+def _buckets_in(folder: str) -> int:
+    return int(folder.partition("-in-")[2] or 1)
+
 
 class PartitionedTable(_VersionedTable):
-    """One folder per value of an integer column. Changing some partitions leaves the others' files alone."""
+    """One folder per value of an integer column. Changing some partitions leaves the others' files alone.
+
+    Each write adds a version folder inside the partitions that it changes. Once the superseded ones have expired,
+    any Parquet reader can read the table.
+    """
 
     def __init__(self, spark: SparkSession, path: str, column: str):
         super().__init__(spark, path)
         self.column = column
+        self._opened: set[str] = set()
+
+    def values(self) -> list[int]:
+        """The values that have rows."""
+        return sorted(self._partitions(self._current()["folders"]))
 
     def read(self) -> DataFrame:
         """The table as it is now. A filter on the partition column skips whole folders."""
@@ -142,12 +193,23 @@ class PartitionedTable(_VersionedTable):
         """Make the listed partitions hold exactly their share of the rows, all in one step."""
         if not values:
             return
-        name = self._write(rows.where(rows[self.column].isin(*values)), self.column)
+        version, before = f"v{uuid.uuid4().hex}", self._folder.names()
+        versioned = derive(rows.where(rows[self.column].isin(*values)), **{_VERSION: literal(version)})
+        versioned.write.parquet(self._folder.path, mode="append", partitionBy=[self.column, _VERSION])
+        written = list(filter(self._folder.exists, (f"{self.column}={value}/{_VERSION}={version}" for value in values)))
+        self._written += written
+        self._opened |= {name.partition("/")[0] for name in written}.difference(before)
+
         earlier = self._partitions(self._current()["folders"]) if self.exists() else {}
         folders = [folder for value, folder in earlier.items() if value not in values]
-        folders += [f"{name}/{partition}" for partition in self._folder.names(name)]
-        self._journal.append({"schema": rows.schema.jsonValue(), "folders": folders})
+        self._journal.append({"schema": rows.schema.jsonValue(), "folders": [*folders, *written]})
+
+    def expire(self) -> None:
+        """Remove the superseded versions that this object wrote, and the partitions that it made if now empty."""
+        super().expire()
+        for name in self._opened:
+            if not self._folder.names(name):
+                self._folder.remove(name, with_contents=False)
 
-    @staticmethod
-    def _partitions(folders: Sequence[str]) -> dict[int, str]:
-        return {int(name.rpartition("=")[2]): name for name in folders}
+    def _partitions(self, folders: Sequence[str]) -> dict[int, str]:
+        return {int(name.partition(f"{self.column}=")[2].partition("/")[0]): name for name in folders}

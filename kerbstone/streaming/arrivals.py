@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame
 
 from kerbstone.functions.sql import first_that_applies, quoted
 from kerbstone.operators.cleaning import keep_in_box, null_sentinels
-from kerbstone.operators.dedupe import without_copies
-from kerbstone.operators.joins import narrowing_to
-from kerbstone.operators.reshape import aggregate, union_all
-from kerbstone.plans.processed import collision_context, enrich_casualties, vehicle_types
+from kerbstone.operators.dedupe import first_per_key, without_copies
+from kerbstone.operators.reshape import aggregate, derive, union_all
+from kerbstone.plans.processed import context_rows, enrich_casualties, vehicle_types
 from kerbstone.preset import CASUALTIES, COLLISIONS, ROAD_RULES, VEHICLES
 from kerbstone.release import Release
 from kerbstone.rules import ROW_ORDER, Rules
 from kerbstone.session import concurrently
 from kerbstone.sources.versioned import KeyedTable
 from kerbstone.sources.workspace import checkpointed, small_table
-from kerbstone.streaming.job import StoredAggregate, StreamJob
+from kerbstone.streaming.job import RunningTotals, StreamJob
 
 
 class EnrichCasualties(StreamJob):
@@ -38,55 +37,55 @@ class EnrichCasualties(StreamJob):
         release = Release({COLLISIONS: collisions, VEHICLES: vehicles, CASUALTIES: casualties}, rules)
         self._context, self._types = concurrently(
             self.spark,
-            lambda: self._prepared("collision_context", COLLISIONS.key, collision_context(release)),
+            lambda: self._prepared("collision_context", COLLISIONS.key, context_rows(release)),
             lambda: self._prepared("vehicle_types", VEHICLES.key, vehicle_types(release)),
         )
         self.table = KeyedTable(self.spark, f"{out_dir}/casualties_current", CASUALTIES.key)
         if not self.table.exists():
             nobody = small_table(self.spark, [], casualties.schema)
-            self.table.declare(enrich_casualties(nobody, self._context, self._types, rules).schema)
+            self.table.declare(enrich_casualties(nobody, self._context.read(), self._types.read(), rules).schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = checkpointed(batch)
-        narrow = narrowing_to(batch)
-        context, types = narrow(self._context, COLLISIONS.key), narrow(self._types, VEHICLES.key)
+        context, types = self._context.matching(batch), self._types.matching(batch)
         self.table.upsert(enrich_casualties(batch, context, types, self._rules), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _prepared(self, name: str, keys: tuple[str, ...], rows: DataFrame) -> DataFrame:
+    def _prepared(self, name: str, keys: tuple[str, ...], rows: DataFrame) -> KeyedTable:
         table = KeyedTable(self.spark, f"{self.out_dir}/{name}", keys)
         if not table.exists():
-            table.replace(rows)
-        return table.read()
+            table.replace(first_per_key(rows, keys).drop(ROW_ORDER), about=rows.count())
+        return table
 
 
-class VehicleParity(StoredAggregate):
+class VehicleParity(RunningTotals):
     """Keep the list of collisions whose vehicles do not add up, while both tables arrive in any order.
 
-    The two streams are stacked rather than joined. The state holds one entry per vehicle and two numbers per
-    collision, so a collision with millions of vehicles is spread over all partitions.
+    The two streams are stacked rather than joined. The state holds one entry per vehicle and per collision
+    row, so a collision with millions of vehicles is spread over all partitions.
     """
 
     def __init__(self, collisions: DataFrame, vehicles: DataFrame, out_dir: str, rules: Rules = ROAD_RULES):
         declarations = null_sentinels(keep_in_box(collisions, rules.box), rules)
-        sightings = without_copies(null_sentinels(vehicles, rules).select(*VEHICLES.key), VEHICLES.key)
         evidence = union_all(
             [
-                declarations.select(*COLLISIONS.key, ROW_ORDER, "number_of_vehicles"),
-                sightings.selectExpr(*COLLISIONS.key, "1 AS vehicle"),
+                declarations.selectExpr(*COLLISIONS.key, ROW_ORDER, "number_of_vehicles AS declared", "0L AS found"),
+                null_sentinels(vehicles, rules).selectExpr(*VEHICLES.key, "1L AS found"),
             ]
         )
-        declared, found = f"min_by(number_of_vehicles, {ROW_ORDER})", "count(vehicle)"
+        keyed = evidence.dropna(subset=list(COLLISIONS.key))
+        merges = {"declared": f"min_by(declared, {ROW_ORDER})", "found": "sum(found)", ROW_ORDER: f"min({ROW_ORDER})"}
+        super().__init__(without_copies(keyed), out_dir, "vehicle_counts", COLLISIONS.key, merges)
+
+    def result(self) -> DataFrame:
         status = first_that_applies(
             {
-                "no_collision": f"min({ROW_ORDER}) IS NULL",
-                "not_declared": f"{declared} IS NULL",
-                "waiting": f"{found} < {declared}",
-                "excess": f"{found} > {declared}",
+                "no_collision": f"{ROW_ORDER} IS NULL",
+                "not_declared": "declared IS NULL",
+                "waiting": "found < declared",
+                "excess": "found > declared",
             }
         )
-        keyed = evidence.dropna(subset=list(COLLISIONS.key))
-        counts = aggregate(keyed, COLLISIONS.key, declared=declared, found=found, status=status)
-        super().__init__(counts, out_dir, "open_collisions", list(COLLISIONS.key), live="status IS NOT NULL")
+        return derive(super().result(), status=status).where("status IS NOT NULL").drop(ROW_ORDER)

@@ -1,43 +1,44 @@
 """Streaming jobs that clean the update feed and merge it into the collision table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from kerbstone.operators.dedupe import without_copies
+from kerbstone.operators.dedupe import first_per_key
+from kerbstone.operators.joins import lookup_rare
 from kerbstone.preset import COLLISIONS, ROAD_RULES, UPDATES
 from kerbstone.rules import Rules
 from kerbstone.sources.files import Folder, unglobbed
-from kerbstone.sources.workspace import cached, small_table
+from kerbstone.sources.parquet import working_table
+from kerbstone.sources.versioned import KeyedTable
+from kerbstone.sources.workspace import small_table
 from kerbstone.streaming.job import StreamJob
 from kerbstone.updates.merge import CollisionStore, clean_updates
 
 
-def without_replays(updates: DataFrame) -> DataFrame:
-    """Each update once, however late its replay arrives.
-
-    A replay repeats its original's ``received_at``. Where files come roughly in that order, a watermark on it
-    bounds the state: a row that lies behind the watermark is then taken for a replay.
-    """
-    return without_copies(updates, [*UPDATES.key, "received_at"])
-
-
 class CleanUpdates(StreamJob):
     """Append cleaned updates to ``clean_updates``, and misplaced ones to ``quarantine/misplaced_updates``.
 
-    Withdrawals and replays are dropped. Each batch has a partition of its own, which a repeat overwrites.
+    Withdrawals are dropped, and so are replays, which a stored table of ids tells however late they come. Each
+    batch has a partition of its own, which a repeat overwrites.
     """
 
     CLEAN = "clean_updates"
     MISPLACED = "quarantine/misplaced_updates"
 
     def __init__(self, updates: DataFrame, out_dir: str, rules: Rules = ROAD_RULES):
-        cleaned = clean_updates(without_replays(updates.where("NOT withdrawn")), rules)
+        cleaned = clean_updates(updates.where("NOT withdrawn"), rules)
         super().__init__(cleaned.select("update_id", "changed_at", *COLLISIONS.columns, "misplaced"), out_dir)
+        self._seen = KeyedTable(self.spark, f"{out_dir}/seen_updates", UPDATES.key)
+        self._seen.declare(StructType.fromDDL("update_id bigint, batch_id bigint"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            for name, condition in {self.CLEAN: "NOT misplaced", self.MISPLACED: "misplaced"}.items():
-                rows = batch.where(condition).drop("misplaced")
-                rows.write.parquet(f"{self.out_dir}/{name}/batch={batch_id}", mode="overwrite")
+        distinct = working_table(first_per_key(batch, UPDATES.key, "changed_at"))
+        replays = self._seen.matching(distinct).where(f"batch_id < {batch_id}")
+        fresh = lookup_rare(distinct, replays, UPDATES.key, "left_anti", spread_by=UPDATES.key)
+        for name, condition in {self.CLEAN: "NOT misplaced", self.MISPLACED: "misplaced"}.items():
+            rows = fresh.where(condition).drop("misplaced")
+            rows.write.parquet(f"{self.out_dir}/{name}/batch={batch_id}", mode="overwrite")
+        self._seen.upsert(fresh.selectExpr("update_id", f"{batch_id}L AS batch_id"), batch_id)
 
     def result(self) -> DataFrame:
         return self._read(self.CLEAN)

@@ -1,15 +1,18 @@
 """What all streaming jobs share: a file source, a checkpoint and a stored result."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbstone.operators.reshape import aggregate, derive
 from kerbstone.rules import TableSpec
 from kerbstone.session import default_settings
+from kerbstone.sources.parquet import working_table
 from kerbstone.sources.versioned import KeyedTable
 
-# A replay or a late row may come at any time, so by default no state expires. RocksDB keeps it off the heap.
+# A replay or a late row may come at any time, so no state expires. RocksDB keeps it off the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -60,18 +63,32 @@ class StreamJob(ABC):
         return self.result()
 
 
-class StoredAggregate(StreamJob):
-    """A streaming aggregate whose changed rows are written to a keyed table after every batch."""
+class RunningTotals(StreamJob):
+    """Totals per key over a stream that ``without_copies`` has thinned, kept in a keyed table.
+
+    Every row of ``parts`` is a total of its own, and ``merges`` has the SQL aggregate that combines each column.
+    A batch reads and writes only the keys that it touches, and is skipped if it has been added before.
+    """
 
     output_mode = "update"
 
-    def __init__(self, aggregate: DataFrame, out_dir: str, name: str, keys: list[str], live: str = "true"):
-        super().__init__(aggregate, out_dir)
-        self.table = KeyedTable(self.spark, f"{out_dir}/{name}", keys, live)
-        self.table.declare(aggregate.schema)
+    def __init__(self, parts: DataFrame, out_dir: str, name: str, keys: Sequence[str], merges: Mapping[str, str]):
+        super().__init__(parts.select(*keys, *merges), out_dir)
+        self._merges = merges
+        self.table = KeyedTable(self.spark, f"{out_dir}/{name}", keys)
+        self.table.declare(self.stream.schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id)
+        added = working_table(aggregate(batch, self.table.keys, **self._merges))
+        if not self.table.has_batch(batch_id):
+            both = self.table.matching(added).unionByName(added)
+            self.table.upsert(aggregate(both, self.table.keys, **self._merges), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+
+def counts_of(stream: DataFrame, conditions: Mapping[str, str]) -> tuple[DataFrame, dict[str, str]]:
+    """The parts and merges of ``RunningTotals`` that count the rows meeting each SQL condition."""
+    parts = derive(stream, **{name: f"IF({condition}, 1L, 0L)" for name, condition in conditions.items()})
+    return parts, {name: f"sum({name})" for name in conditions}

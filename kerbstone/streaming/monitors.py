@@ -1,21 +1,20 @@
 """Streaming jobs that keep figures about the update feed."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbstone.functions.dates import utc_day
 from kerbstone.functions.sql import any_of
 from kerbstone.functions.values import floor_div
 from kerbstone.operators.cleaning import null_sentinels
-from kerbstone.operators.joins import join_on, narrowing_to
-from kerbstone.operators.reshape import aggregate
+from kerbstone.operators.dedupe import without_copies
+from kerbstone.operators.joins import join_on
+from kerbstone.operators.reshape import aggregate, derive
 from kerbstone.preset import COLLISIONS, ROAD_RULES, SEVERE_COLLISION, UPDATES
 from kerbstone.rules import Rules
 from kerbstone.sources.versioned import KeyedTable
 from kerbstone.sources.workspace import checkpointed
-from kerbstone.streaming.feed import without_replays
-from kerbstone.streaming.job import StoredAggregate, StreamJob
+from kerbstone.streaming.job import RunningTotals, StreamJob, counts_of
 from kerbstone.updates.merge import PRECEDENCE, deciding_updates
 
 LATE_AFTER_HOURS = 168
@@ -26,7 +25,7 @@ MIN_CELL_COLLISIONS = 2
 _MICROSECONDS_PER_HOUR = 3_600_000_000
 
 
-class DailyCounts(StoredAggregate):
+class DailyCounts(RunningTotals):
     """Count updates per police force and UTC day on which they were made. Late ones count too, and apart."""
 
     def __init__(
@@ -35,26 +34,18 @@ class DailyCounts(StoredAggregate):
         delay = "unix_micros(received_at) - unix_micros(changed_at)"
         facts = null_sentinels(updates, rules, exclude=UPDATES.key).selectExpr(
             "update_id",
-            "received_at",
             f"{utc_day('changed_at')} AS change_date",
             "police_force",
             "withdrawn",
             f"NOT withdrawn AND {SEVERE_COLLISION} AS is_severe",
             f"{delay} > {late_after_hours * _MICROSECONDS_PER_HOUR} AS is_late",
         )
-        keys = ["change_date", "police_force"]
-        counts = aggregate(
-            without_replays(facts),
-            keys,
-            updates="count(*)",
-            withdrawals="count_if(withdrawn)",
-            severe="count_if(is_severe)",
-            late_updates="count_if(is_late)",
-        )
-        super().__init__(counts, out_dir, "daily_counts", keys)
+        counted = {"updates": "true", "withdrawals": "withdrawn", "severe": "is_severe", "late_updates": "is_late"}
+        parts, merges = counts_of(without_copies(facts), counted)
+        super().__init__(parts, out_dir, "daily_counts", ["change_date", "police_force"], merges)
 
 
-class QualityMonitor(StoredAggregate):
+class QualityMonitor(RunningTotals):
     """Count defective updates over sliding periods of arrival that start at every UTC midnight."""
 
     def __init__(self, updates: DataFrame, out_dir: str, rules: Rules = ROAD_RULES, period_days: int = PERIOD_DAYS):
@@ -66,18 +57,18 @@ class QualityMonitor(StoredAggregate):
             "bad_speed": rules.speeds.violated(types),
         }
         flags = null_sentinels(updates.where("NOT withdrawn"), rules, exclude=UPDATES.key).selectExpr(
-            "update_id", "received_at", *(f"{defect} AS {name}" for name, defect in defects.items())
-        )
-        period = F.window("received_at", f"{period_days} days", "1 day")
-        in_periods = without_replays(flags).withColumn("period", period)
-        figures = aggregate(
-            in_periods.withColumn("period_start", F.expr(utc_day("period.start"))),
-            ["period_start"],
-            updates="count(*)",
-            **{name: f"count_if({name})" for name in defects},
-            defect_share=f"count_if({any_of(defects)}) / count(*)",
+            "update_id",
+            f"{utc_day('received_at')} AS day",
+            *(f"{defect} AS {name}" for name, defect in defects.items()),
         )
-        super().__init__(figures, out_dir, "feed_quality", ["period_start"])
+        periods = f"explode(transform(sequence(0, {period_days - 1}), age -> date_sub(day, age)))"
+        in_periods = derive(without_copies(flags), period_start=periods)
+        counted = {"updates": "true", **{name: name for name in defects}, "flawed": any_of(defects)}
+        parts, merges = counts_of(in_periods, counted)
+        super().__init__(parts, out_dir, "feed_quality", ["period_start"], merges)
+
+    def result(self) -> DataFrame:
+        return derive(super().result(), defect_share="flawed / updates").drop("flawed")
 
 
 class HotspotCells(StreamJob):
@@ -112,8 +103,7 @@ class HotspotCells(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         latest = checkpointed(self._places_in(batch))
-        standing = narrowing_to(latest)(self.places.read(), COLLISIONS.key)
-        offered = join_on(latest, standing, COLLISIONS.key, "left", ("", "_before"))
+        offered = join_on(latest, self.places.matching(latest), COLLISIONS.key, "left", ("", "_before"))
         moves = checkpointed(offered.where("precedence_before IS NULL OR precedence > precedence_before"))
         if not self.cells.has_batch(batch_id):
             self.cells.upsert(self._counts_after(moves), batch_id)
@@ -135,9 +125,9 @@ class HotspotCells(StreamJob):
 
     def _counts_after(self, moves: DataFrame) -> DataFrame:
         steps = moves.selectExpr("explode(map(1, place, -1, place_before)) AS (step, spot)").where("spot IS NOT NULL")
-        changes = aggregate(
-            steps.select("step", "spot.*"), self._CELL, more="sum(step)", more_severe="sum(step * severe)"
+        changes = checkpointed(
+            aggregate(steps.select("step", "spot.*"), self._CELL, more="sum(step)", more_severe="sum(step * severe)")
         )
-        return join_on(changes, self.cells.read(), self._CELL, "left").selectExpr(
+        return join_on(changes, self.cells.matching(changes), self._CELL, "left").selectExpr(
             *self._CELL, "coalesce(collisions, 0) + more AS collisions", "coalesce(severe, 0) + more_severe AS severe"
         )

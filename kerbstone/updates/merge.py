@@ -65,12 +65,14 @@ class CollisionStore:
         if not self.table.exists():
             collisions = unique_collisions(raw_collisions, self._rules)
             untouched = ["bigint(NULL) AS update_id", "timestamp(NULL) AS changed_at", "false AS removed"]
-            self.table.replace(collisions.selectExpr(*COLLISIONS.columns, *untouched))
+            self.table.replace(collisions.selectExpr(*COLLISIONS.columns, *untouched), about=raw_collisions.count())
 
     def merge(self, updates: DataFrame) -> DataFrame:
         """Apply raw updates, writing only the rows that they change, and return the decisions that took effect."""
-        standing = self.decisions().selectExpr(*COLLISIONS.key, f"{PRECEDENCE} AS _standing")
-        offered = deciding_updates(updates, self._rules).join(standing, list(COLLISIONS.key), "left")
+        latest = working_table(deciding_updates(updates, self._rules))
+        decided = self.table.matching(latest).where("update_id IS NOT NULL")
+        standing = decided.selectExpr(*COLLISIONS.key, f"{PRECEDENCE} AS _standing")
+        offered = latest.join(standing, list(COLLISIONS.key), "left")
         return self.table.upsert(offered.where(f"_standing IS NULL OR {PRECEDENCE} > _standing").drop("_standing"))
 
     def decisions(self) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.functions.dates import in_years
+from kerbstone.operators.joins import lookup_rare
 from kerbstone.operators.reshape import aggregate, union_all
 from kerbstone.preset import COLLISIONS, RELEASE_YEARS
+from kerbstone.sources.parquet import working_table
 from kerbstone.sources.versioned import PartitionedTable
 from kerbstone.sources.workspace import new_folder, small_table
 from kerbstone.updates.merge import apply_decisions, read_release_and_decisions
@@ -12,16 +14,26 @@ from kerbstone.updates.merge import apply_decisions, read_release_and_decisions
 YEAR = "collision_year"
 
 
-def roll_window(store: PartitionedTable, collisions: DataFrame, old_years: range, new_years: range) -> DataFrame:
+def roll_window(
+    store: PartitionedTable, collisions: DataFrame, old_years: range, new_years: range, updated: DataFrame | None = None
+) -> DataFrame:
     """Make a store of the old years hold exactly the collisions of the new ones; report per year what moved.
 
-    Years without a difference keep their files. An expired year leaves the store in the same step as the
-    changed ones are replaced.
+    Years that leave or enter are only counted. In those that stay, rows are compared: all of them, or just those
+    whose key is in ``updated``, if no others can differ. Years without a difference keep their files. An expired
+    year leaves the store in the same step as the changed ones are replaced.
     """
     before = store.read()
     wanted = collisions.where(in_years(YEAR, new_years)).select(*before.columns)
     signed = union_all([before.selectExpr("*", "-1 AS _sign"), wanted.selectExpr("*", "1 AS _sign")])
-    balance = aggregate(signed, before.columns, surplus="sum(_sign)").where("surplus != 0")
+    stays = signed[YEAR].isin([year for year in store.values() if year in new_years])
+    compared = signed.where(stays)
+    if updated is not None:
+        compared = lookup_rare(compared, updated.select(*COLLISIONS.key), COLLISIONS.key, "left_semi", COLLISIONS.key)
+    balance = union_all(
+        aggregate(rows, keys, surplus="sum(_sign)").select(YEAR, "surplus").where("surplus != 0")
+        for rows, keys in ((compared, before.columns), (signed.where(~stays), [YEAR]))
+    )
     totals = aggregate(balance, [YEAR], removed="sum(greatest(-surplus, 0))", added="sum(greatest(surplus, 0))")
     moves = totals.collect()
     store.replace_partitions(wanted, [row[YEAR] for row in moves])
@@ -53,4 +65,6 @@ def roll_five_year_window(
     if not store.exists():
         store.replace_partitions(collisions, years)
     merged = apply_decisions(collisions, decisions).select(*COLLISIONS.columns)
-    return roll_window(store, merged, years, range(years.start + 1, years.stop + 1))
+    report = working_table(roll_window(store, merged, years, range(years.start + 1, years.stop + 1), decisions))
+    store.expire()
+    return report

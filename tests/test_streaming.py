@@ -77,6 +77,7 @@ def through_the_feed(inbox, make_job):
 
 def test_cleaning_the_feed(inbox, out):
     job = through_the_feed(inbox, lambda updates: CleanUpdates(updates, out))
+    assert "Arrow" not in job.stream._jdf.queryExecution().analyzed().toString()
     speeds = sorted_rows(job.result().select("update_id", "speed_limit"))
     assert speeds == [(1, 30), (2, None), (3, 30), (5, 30), (6, 30), (7, 30)]
     assert sorted_rows(job.misplaced().select("update_id")) == [(8,)]
@@ -98,13 +99,9 @@ def test_daily_counts_go_by_the_utc_day_of_the_change(inbox, out):
 
 
 @pytest.mark.parametrize(("job_type", "periods"), [(DailyCounts, 1), (QualityMonitor, 7)])
-def test_a_watermark_expires_old_ids_and_their_replays_still_count_once(inbox, out, job_type, periods):
-    updates = inbox(UPDATES, [update(1, "a"), update(2, "b", hour=24 * 40)]).withWatermark("received_at", "30 days")
-    query = job_type(updates, out).start()
-    query.awaitTermination()
-    assert sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators) == 1
-
-    inbox(UPDATES, [update(1, "a"), update(3, "c", delay=timedelta(days=41))])
+def test_a_long_delayed_file_adds_its_new_updates_and_not_its_replays(inbox, out, job_type, periods):
+    job_type(inbox(UPDATES, [update(1, "a"), update(1, "a"), update(2, "b", hour=24 * 400)]), out).catch_up()
+    updates = inbox(UPDATES, [update(1, "a"), update(3, "c")])
     assert sum(row.updates for row in job_type(updates, out).catch_up().collect()) == 3 * periods
 
 

@@ -73,6 +73,17 @@ def test_small_changes_are_folded_together_without_rewriting_the_base(spark, tmp
     assert sorted_rows(keyed.read().where("id IS NULL OR id < 10")) == [(9, 9), (None, 8)]
 
 
+def test_a_few_keys_are_read_from_a_few_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "BUCKET_ROWS", 100)
+    keyed = KeyedTable(spark, str(tmp_path), ["id"])
+    keyed.replace(spark.range(1_999).selectExpr("nullif(id, 0) AS id", "id AS value"))
+    keyed.upsert(small_table(spark, [(7, -7), (8, -8)], "id bigint, value bigint"))
+    found = keyed.matching(small_table(spark, [(7,), (None,), (5_000,)], "id int"))
+    assert sorted_rows(found) == [(7, -7), (None, 0)]
+    assert len(list(tmp_path.glob("*/key_bucket*"))) == 20
+    assert sum("key_bucket" in name for name in found.inputFiles()) <= 3
+
+
 def test_rolling_the_window_touches_only_changed_years(spark, tmp_path):
     def collisions(years: dict[str, int]):
         rows = [collision(key, collision_year=year) for key, year in years.items()]
@@ -81,21 +92,26 @@ def test_rolling_the_window_touches_only_changed_years(spark, tmp_path):
     old, new = range(2020, 2024), range(2021, 2025)
     store = PartitionedTable(spark, str(tmp_path), "collision_year")
     store.replace_partitions(collisions({"a": 2020, "b": 2021, "c": 2022, "d": 2023, "e": 2024}), old)
-    (unchanged,) = (folder for folder in store.live_folders() if folder.endswith("2021"))
+    (unchanged,) = (folder for folder in store.live_folders() if "=2021/" in folder)
     files = file_states(unchanged)
 
     wanted = collisions({"a": 2020, "b": 2021, "c": 2023, "d": 2023, "e": 2024})
-    assert sorted_rows(roll_window(store, wanted, old, new)) == [
+    assert sorted_rows(roll_window(store, wanted, old, new, updated=collisions({"c": 2023}))) == [
         (2020, 1, 0, 1, 0),
         (2021, 1, 1, 0, 0),
         (2022, 1, 0, 1, 0),
         (2023, 1, 2, 0, 1),
         (2024, 0, 1, 0, 1),
     ]
-    assert sorted(Path(folder).name[-4:] for folder in store.live_folders()) == ["2021", "2023", "2024"]
+    assert sorted(Path(folder).parent.name[-4:] for folder in store.live_folders()) == ["2021", "2023", "2024"]
     assert unchanged in store.live_folders()
     assert file_states(unchanged) == files
 
     everything = file_states(tmp_path)
     assert roll_window(store, wanted, old, new).where("rows_removed + rows_added > 0").isEmpty()
     assert file_states(tmp_path) == everything
+
+    store.expire()
+    assert sorted(folder.parent.name[-4:] for folder in tmp_path.glob("collision_year=*/*")) == ["2021", "2023", "2024"]
+    assert len(list(tmp_path.glob("collision_year=*"))) == 3 and file_states(unchanged) == files
+    assert spark.read.parquet(str(tmp_path)).count() == 4
