@@ -15,6 +15,7 @@ from kerbstone.analytics.trends import daily_spikes, hour_weekday_profile, month
 from kerbstone.deliveries.build import deliveries_clean_enrich
 from kerbstone.deliveries.checks import csv_header_check, csv_text_rule_checks, csv_type_inference
 from kerbstone.deliveries.parsing import csv_ingest_collisions, csv_rejected_lines, locate_input_files
+from kerbstone.deliveries.store import append_deliveries
 from kerbstone.models.anomalies import unusual_vehicle_records
 from kerbstone.models.archetypes import collision_archetypes
 from kerbstone.models.forecast import monthly_forecast
@@ -25,6 +26,7 @@ from kerbstone.models.severity import (
     severity_backtest,
     severity_odds_ratios,
 )
+from kerbstone.models.summaries import narrative_summaries
 from kerbstone.models.topics import narrative_topics
 from kerbstone.plans.figures import example_values, quality_gate, rule_matrix, table_sizes, top_values
 from kerbstone.plans.inspection import (
@@ -77,6 +79,7 @@ _ALL = (
     casualties_enriched,
     inspect_then_build_restart,
     deliveries_clean_enrich,
+    append_deliveries,
     locate_input_files,
     csv_ingest_collisions,
     csv_rejected_lines,
@@ -154,6 +157,7 @@ _ALL = (
     collision_archetypes,
     unusual_vehicle_records,
     narrative_topics,
+    narrative_summaries,
 )
 
 QUERIES = {query.__name__: query for query in _ALL}

@@ -5,6 +5,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from kerbstone.catalog import QUERIES
 from kerbstone.config import parse_rules
 from kerbstone.deliveries.build import build_deliveries
 from kerbstone.deliveries.folders import scan_deliveries
+from kerbstone.deliveries.store import DeliveryStore
 from kerbstone.functions.csv_text import MISSING_MARKERS
 from kerbstone.plans.build import BuildRefused, build_release
 from kerbstone.plans.figures import issues_among, key_metrics
@@ -24,8 +26,9 @@ from kerbstone.release import MissingLink, Release
 from kerbstone.rules import Rules, TableSpec
 from kerbstone.session import build_session
 from kerbstone.sources.csv_files import CsvFormat
+from kerbstone.sources.csv_records import MalformedCsv
 from kerbstone.sources.locate import MissingTables
-from kerbstone.sources.parquet import publish, read_table
+from kerbstone.sources.parquet import publish, read_table, working_tables_removed
 from kerbstone.streaming.arrivals import EnrichCasualties, VehicleParity
 from kerbstone.streaming.feed import CleanUpdates, MergeUpdates
 from kerbstone.streaming.job import file_stream
@@ -53,15 +56,17 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("kerbstone").setLevel(logging.INFO)
-    try:
-        return options.command(spark or build_session(options.master), options)
-    except BuildRefused as refusal:
-        log.error("%s", refusal)
-        _show(refusal.offenders)
-        return CHECK_FAILED
-    except (MissingTables, MissingLink, SchemaMismatch) as problem:
-        log.error("%s", problem)
-        return BAD_INPUT
+    spark = spark or build_session(options.master)
+    with working_tables_removed(spark) if options.clean_up else nullcontext():
+        try:
+            return options.command(spark, options)
+        except BuildRefused as refusal:
+            log.error("%s", refusal)
+            _show(refusal.offenders)
+            return CHECK_FAILED
+        except (MalformedCsv, MissingTables, MissingLink, SchemaMismatch) as problem:
+            log.error("%s", problem)
+            return BAD_INPUT
 
 
 def _inspect(spark: SparkSession, options: Namespace) -> int:
@@ -109,6 +114,15 @@ def _deliveries(spark: SparkSession, options: Namespace) -> int:
     return _show(build_deliveries(scan_deliveries(spark, options.data), options.out, options.rules))
 
 
+def _append(spark: SparkSession, options: Namespace) -> int:
+    """Add the folders below DELIVERIES that are new to a store, which starts from the release in the data folder."""
+    store = DeliveryStore(spark, options.out, options.rules)
+    if not store.exists():
+        store.start(_release(spark, options))
+    store.load(scan_deliveries(spark, options.deliveries))
+    return _show(store.summary())
+
+
 def _query(spark: SparkSession, options: Namespace) -> int:
     """Run a named query on a folder of Parquet tables, and store its result."""
     query = QUERIES[options.name]
@@ -122,10 +136,7 @@ def _stream(spark: SparkSession, options: Namespace) -> int:
     job_type, arriving, at_rest = STREAM_JOBS[options.name]
 
     def stream(spec: TableSpec) -> DataFrame:
-        rows = file_stream(spark, f"{options.inbox}/{spec.name.lower()}", spec, options.files_per_batch)
-        if spec is UPDATES and options.forget_after:
-            return rows.withWatermark("received_at", options.forget_after)
-        return rows
+        return file_stream(spark, f"{options.inbox}/{spec.name.lower()}", spec, options.files_per_batch)
 
     stored = [read_table(spark, options.data, spec) for spec in at_rest]
     job = job_type(*map(stream, arriving), *stored, options.out, options.rules)
@@ -136,8 +147,6 @@ def _stream(spark: SparkSession, options: Namespace) -> int:
 def _release(spark: SparkSession, options: Namespace, rows_needed: int | None = None) -> Release:
     csv = CsvFormat(
         missing_markers=() if options.keep_markers else MISSING_MARKERS,
-        multiline=options.multiline,
-        ragged=options.ragged,
         infer_types=options.infer_types,
         rows_needed=rows_needed,
     )
@@ -159,6 +168,7 @@ def _show(result: DataFrame) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbstone", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
+    parser.add_argument("--clean-up", action="store_true", help="remove this run's working tables at its end")
     parser.set_defaults(rules=ROAD_RULES)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -166,8 +176,6 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--data", default="data/raw", help="input folder (default: %(default)s)")
     out.add_argument("--out", default="data/processed", help="output folder (default: %(default)s)")
     rules.add_argument("--rules", type=_rules_file, default=ROAD_RULES, help="TOML file that changes the preset rules")
-    csv.add_argument("--multiline", action="store_true", help="allow line breaks in quoted text; one task per file")
-    csv.add_argument("--ragged", action="store_true", help="pad short lines and cut long ones instead of failing")
     csv.add_argument("--infer-types", action="store_true", help="type columns by their values, not by the schema")
     csv.add_argument("--keep-markers", action="store_true", help="read NA, null and the like as text")
     strict.add_argument("--fail-on-issues", action="store_true", help="exit with status 1 if a check fails")
@@ -194,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     validation.add_argument("--all-columns", action="store_true", help="require the optional declared columns too")
     command(_convert, data, csv).add_argument("target", help="folder for the Parquet tables")
     command(_deliveries, data, out, rules)
+    command(_append, data, out, rules, csv).add_argument("deliveries", help="folder with one subfolder per delivery")
 
     query = command(_query, data, out)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
@@ -204,6 +213,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("inbox", help="folder with one subfolder per arriving table")
     stream.add_argument("--interval", help='keep running, and look for files this often, such as "1 minute"')
-    stream.add_argument("--forget-after", help='take updates received this long ago for replays, such as "30 days"')
     stream.add_argument("--files-per-batch", type=int, help="most files that one batch takes")
     return parser

@@ -5,7 +5,14 @@ The delivery is part of every key, so all of them go through the same few shuffl
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbstone.deliveries.parsing import EXPECTED_NAMES, KEY_COMPLETE, Deliveries, quarantine_lines, typed_rows
+from kerbstone.deliveries.parsing import (
+    EXPECTED_NAMES,
+    EXTRA_COLUMNS,
+    KEY_COMPLETE,
+    Deliveries,
+    quarantine_lines,
+    typed_rows,
+)
 from kerbstone.functions.sql import first_that_applies, literal
 from kerbstone.operators.cleaning import keys_as_text, null_sentinels
 from kerbstone.operators.dedupe import first_per_key
@@ -17,7 +24,7 @@ from kerbstone.preset import CASUALTIES, COLLISIONS, RELEASE_TABLES, ROAD_RULES,
 from kerbstone.release import Release
 from kerbstone.rules import ROW_ORDER, Rules, TableSpec
 from kerbstone.sources.parquet import publish, working_table
-from kerbstone.sources.workspace import cached, checkpointed, new_folder
+from kerbstone.sources.workspace import checkpointed, new_folder
 
 STATUS_TABLE = "delivery_status"
 
@@ -35,13 +42,22 @@ def build_deliveries(deliveries: Deliveries, out_dir: str, rules: Rules = ROAD_R
     or if its kept collisions repeat a key (``refused``). Within a built one, a step that needs an absent
     column is skipped. Malformed lines of all deliveries are quarantined.
     """
+    return _summary(*write_deliveries(deliveries, out_dir, out_dir, rules))
+
+
+def write_deliveries(
+    deliveries: Deliveries, report_dir: str, table_dir: str, rules: Rules = ROAD_RULES
+) -> tuple[DataFrame, Release]:
+    """The stored status of every delivery, and the stored tables of those that were built.
+
+    Columns that the schema does not know are kept as text in the map ``extra_columns``.
+    """
     headers = checkpointed(deliveries.headers())
-    raw = _parse(deliveries, headers, out_dir, rules)
-    status = publish(_statuses(deliveries, headers, raw), out_dir, STATUS_TABLE)
+    raw = _parse(deliveries, headers, report_dir, rules)
+    status = publish(_statuses(deliveries, headers, raw), report_dir, STATUS_TABLE)
     turned_down = status.where("status != 'built'")
     sound = raw.map(lambda _, rows: lookup_rare(rows, turned_down, ["delivery"], "left_anti"))
-    stored = sound.map(lambda spec, _: publish(_processed(sound, spec), out_dir, OUTPUT_NAMES[spec]))
-    return _summary(status, stored)
+    return status, sound.map(lambda spec, _: publish(_processed(sound, spec), table_dir, OUTPUT_NAMES[spec]))
 
 
 def _parse(deliveries: Deliveries, headers: DataFrame, out_dir: str, rules: Rules) -> Release:
@@ -53,14 +69,14 @@ def _parse(deliveries: Deliveries, headers: DataFrame, out_dir: str, rules: Rule
         first_use="table_name = min(table_name) OVER (PARTITION BY file_id)",
     )
     carried = ("delivery", "table_name", "first_use", *_FILE_FLAGS)
-    with cached(deliveries.bound_records(flagged, EXPECTED_NAMES, *carried)) as records:
-        quarantine_lines(records.where("first_use"), out_dir)
+    records = working_table(deliveries.bound_records(flagged, EXPECTED_NAMES, *carried))
+    quarantine_lines(records.where("first_use"), out_dir)
 
-        def typed(spec: TableSpec) -> DataFrame:
-            own = records.where(f"table_name = {literal(spec.name)}")
-            return working_table(typed_rows(own, spec, "delivery", f"line_no AS {ROW_ORDER}", *_FILE_FLAGS))
+    def typed(spec: TableSpec) -> DataFrame:
+        own = records.where(f"table_name = {literal(spec.name)}")
+        return working_table(typed_rows(own, spec, "delivery", f"line_no AS {ROW_ORDER}", EXTRA_COLUMNS, *_FILE_FLAGS))
 
-        return Release.assemble(records.sparkSession, typed, rules)
+    return Release.assemble(records.sparkSession, typed, rules)
 
 
 def _statuses(deliveries: Deliveries, headers: DataFrame, raw: Release) -> DataFrame:

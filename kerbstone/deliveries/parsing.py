@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone.functions.csv_text import MISSING_MARKERS, split_fields, without_byte_order_mark
 from kerbstone.functions.sql import first_that_applies, literal, literals
 from kerbstone.functions.values import parse_as, unless_in
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import find_hot_keys, lookup
 from kerbstone.operators.reshape import derive
 from kerbstone.preset import COLLISIONS, DELIVERY_FILES, DELIVERY_LINES, RELEASE_TABLES
 from kerbstone.rules import TableSpec
 from kerbstone.sources.locate import choose_files
-from kerbstone.sources.parquet import publish, read_table
-from kerbstone.sources.workspace import cached, new_folder
+from kerbstone.sources.parquet import publish, read_table, working_table
+from kerbstone.sources.workspace import new_folder
 
 REJECTED_LINES = "quarantine/rejected_lines"
 ACCEPTED = "reason IS NULL"
+EXTRA_COLUMNS = "extra_columns"
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,8 @@ class Deliveries:
         """
         layouts = headers.selectExpr("file_id", "bigint(array_size(names)) AS header_fields", *keep)
         data_lines = self.lines.where("line_no > 1 AND line_text != ''")
-        lines = lookup(data_lines, layouts, ["file_id"], "inner", spread_by=["line_no"])
+        hot = find_hot_keys(self.lines, ["file_id"])
+        lines = lookup(data_lines, layouts, ["file_id"], "inner", hot=hot, spread_by=["line_no"])
         reason = first_that_applies(
             {
                 "no_header": "header_fields IS NULL",
@@ -73,14 +75,17 @@ class Deliveries:
         """``records`` with the ``cells`` of the columns named by the SQL array ``wanted``, in its order.
 
         A name binds to its first place in the header. Cells of absent columns, and those that spell a missing
-        value, are null. Only accepted lines have cells, and only rejected ones keep their text.
+        value, are null. Only accepted lines have cells, and only rejected ones keep their text. The cells of
+        all other columns are in the map ``extra_columns``.
         """
         positions = f"transform({wanted}, name -> int(array_position(names, name)) - 1) AS positions"
+        others = f"transform(array_except(names, {wanted}), name -> (name, int(array_position(names, name)) - 1))"
         cell = unless_in("get(fields, position)", MISSING_MARKERS)
         return derive(
-            self.records(headers, positions, *keep),
+            self.records(headers, positions, f"map_from_entries({others}) AS {EXTRA_COLUMNS}", *keep),
             cells=f"IF({ACCEPTED}, transform(positions, position -> {cell}), NULL)",
             line_text=f"IF({ACCEPTED}, NULL, line_text)",
+            **{EXTRA_COLUMNS: f"IF({ACCEPTED}, transform_values({EXTRA_COLUMNS}, (name, position) -> {cell}), NULL)"},
         ).drop("fields", "positions")
 
 
@@ -120,9 +125,9 @@ def ingest_table(deliveries: Deliveries, spec: TableSpec, out_dir: str) -> DataF
     Columns bind by name: unknown ones are ignored and absent ones are null. Text is kept exactly, and
     nothing is cleaned or deduplicated.
     """
-    with cached(deliveries.bound_records(deliveries.headers([spec]), EXPECTED_NAMES)) as records:
-        quarantine_lines(records, out_dir)
-        return publish(typed_rows(records, spec, "file_id", "line_no"), out_dir, f"delivered_{spec.name}")
+    records = working_table(deliveries.bound_records(deliveries.headers([spec]), EXPECTED_NAMES).drop(EXTRA_COLUMNS))
+    quarantine_lines(records, out_dir)
+    return publish(typed_rows(records, spec, "file_id", "line_no"), out_dir, f"delivered_{spec.name}")
 
 
 def locate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:

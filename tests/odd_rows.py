@@ -40,6 +40,9 @@ _COLLISIONS = [
     collision(None, collision_severity=2, light_conditions=4, district_code="ODD2"),
     collision(None, police_force=None),
     collision("", collision_year=2020),
+    collision("said", police_force=None, narrative="Éa b!  Éa c? b.c d . 12. "),
+    collision("said", police_force=None, narrative="b éA. Z", latitude=0.0),
+    collision("told", police_force=None, narrative="b éA. Z"),
     collision("eve", collision_date="31/12/2021", collision_time="23:45", easting=5000, northing=5000),
     collision("day", collision_date="01/01/2022", collision_time="00:15", easting=5060, northing=5080),
     collision("late", collision_date="01/01/2022", collision_time="00:46", easting=5060, northing=5080),

@@ -31,6 +31,14 @@ def test_a_build_fails_on_missing_files_and_on_repeated_keys(spark, tmp_path, ca
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("command", ["gate", "inspect", "build", "workflow"])
+def test_all_commands_name_a_malformed_record(spark, tmp_path, caplog, command):
+    data = ["--data", write_files(tmp_path / "raw", edited("Vehicles.csv", "50,10,1200", "50,10,1200,surplus"))]
+    out = [] if command == "gate" else ["--out", str(tmp_path / "out")]
+    assert main(["--clean-up", command, *data, *out], spark) == BAD_INPUT
+    assert "1200,surplus" in caplog.text and not (tmp_path / "out").exists()
+
+
 def test_a_converted_release_can_be_queried_built_and_validated(spark, tmp_path):
     tables, out = str(tmp_path / "tables"), ["--out", str(tmp_path / "out")]
     assert main(["convert", "--data", write_files(tmp_path / "raw", FILES), tables], spark) == OK
