@@ -82,7 +82,9 @@ def find_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
     """The rows that ``find_contamination`` does not call contaminated, unchanged and with all their columns."""
     found = unused_name(docs, "_found")
     searched = _with_findings(docs, found, benchmark, rule, BLOCK_BYTES)
@@ -132,8 +134,8 @@ class _Windows(NamedTuple):
         ]
         order = np.lexsort(spelled)
         runs = run_offsets(*(column[order] for column in spelled))
-        firsts = order[runs[:-1]]
-        return cls(vocabulary, codes, starts[firsts], lengths[firsts], runs, holders[order], items["item_id"].to_pylist())
+        firsts, item_ids = order[runs[:-1]], items["item_id"].to_pylist()
+        return cls(vocabulary, codes, starts[firsts], lengths[firsts], runs, holders[order], item_ids)
 
     def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every occurrence in a shard: the number of the window, of the text, and of the word in the text."""

@@ -62,7 +62,8 @@ def _templates(outlines: DataFrame, subtrees: DataFrame, rule: TemplateRule) ->
     counted = aggregate(subtrees, ["site", "digest", "in_article"], holders="count(DISTINCT content)")
     recurring = working_table(counted.where(f"holders >= {rule.min_pages}"))
     needed = f"pages * IF(in_article, {rule.min_article_share}, {rule.min_share})"
-    return lookup(recurring, sites, ["site"], spread_by=["digest"]).where(f"holders >= {needed}").select("site", "digest")
+    compared = lookup(recurring, sites, ["site"], spread_by=["digest"])
+    return compared.where(f"holders >= {needed}").select("site", "digest")
 
 
 def _outlines(markup: pa.Array) -> list[dict]:

@@ -101,7 +101,8 @@ class Page:
         else:
             whole = "".join(text for text, _ in pieces).split(_BREAK)
             unlinked = "".join(text for text, holder in pieces if text == _BREAK or not holder.in_link).split(_BREAK)
-            blocks = [block for block, rest in zip(whole, unlinked, strict=True) if block == rest or re.search(r"\w", rest)]
+            both = zip(whole, unlinked, strict=True)
+            blocks = [block for block, rest in both if block == rest or re.search(r"\w", rest)]
         return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
 
     def _add_text(self, text: str) -> None:
@@ -159,7 +160,8 @@ class Page:
 def _marks(attributes: str, is_article: bool) -> tuple[bool, bool]:
     """Whether attributes mark their element as furniture, and whether it is part of the article."""
     values = {name: "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes.lower())}
-    if "hidden" in values or values.get("aria-hidden") == "true" or re.search("display: *none", values.get("style", "")):
+    undisplayed = re.search("display: *none", values.get("style", ""))
+    if undisplayed or "hidden" in values or values.get("aria-hidden") == "true":
         return True, False
     is_article = is_article or values.get("role") in ("main", "article") or values.get("itemprop") == "articlebody"
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))

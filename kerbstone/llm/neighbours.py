@@ -64,7 +64,7 @@ def nearest_neighbours(
     else:
         found, reach, recall = points.selectExpr("point AS asker", "ids", "0D AS score").limit(0), 0, 1.0
 
-    finds = aggregate(found.selectExpr("asker", "explode(ids) AS vec_id", "score"), ["asker", "vec_id"], score="min(score)")
+    finds = aggregate(derive(found, vec_id="explode(ids)"), ["asker", "vec_id"], score="min(score)")
     best = top_per_key(finds, ["asker"], "score, vec_id", count + 1, "rank")
     answers = aggregate(best, ["asker"], finds="collect_list(struct(vec_id, score))")
     by_vector = answers.join(points.where("asks").selectExpr("point AS asker", "vector"), "asker")
@@ -111,8 +111,10 @@ def _positions(points: DataFrame, width: int, search: CurveSearch) -> DataFrame:
         return lists(curves.keys(_matrix(vectors, width)).ravel(), np.arange(len(vectors) + 1) * search.curves)
 
     keyed = working_table(points.select("point", "draw", batch_function(keys, "array<bigint>")("vector").alias("keys")))
-    ordered = ranked(keyed.selectExpr("point", "draw", "posexplode(keys) AS (curve, key)"), ["curve", "key", "draw"], "rank")
-    return working_table(points.join(aggregate(ordered, ["point"], positions="sort_array(collect_list(rank - 1))"), "point"))
+    on_curves = keyed.selectExpr("point", "draw", "posexplode(keys) AS (curve, key)")
+    ordered = ranked(on_curves, ["curve", "key", "draw"], "rank")
+    positions = aggregate(ordered, ["point"], positions="sort_array(collect_list(rank - 1))")
+    return working_table(points.join(positions, "point"))
 
 
 def _nearest(queries: np.ndarray, block: pa.RecordBatch, count: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -141,7 +143,7 @@ def _nearest(queries: np.ndarray, block: pa.RecordBatch, count: int) -> Iterator
 
 def _needed_reach(points: DataFrame, width: int, count: int, search: CurveSearch) -> tuple[int, float]:
     """How far to each side a window must reach for the wanted recall on the probes, and the recall that gives."""
-    probes = points.where("asks").orderBy(F.desc("draw")).limit(search.probe_rows).select("vector", "positions").toArrow()
+    probes = points.where("asks").orderBy(F.desc("draw")).limit(search.probe_rows).toArrow()
     vectors, positions = _matrix(probes["vector"], width), _matrix(probes["positions"], search.curves)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +170,8 @@ def _window_search(points: DataFrame, width: int, count: int, reach: int, total:
     placed = points.selectExpr("*", "posexplode(positions) AS (curve, position)")
 
     def block(step: int) -> str:
-        return f"curve * {per_curve}L + least(greatest(position - curve * {total}L + {step}, 0), {total - 1}) DIV {size}"
+        along = f"least(greatest(position - curve * {total}L + {step}, 0), {total - 1})"
+        return f"curve * {per_curve}L + {along} DIV {size}"
 
     indexed = placed.where("size(ids) > 0").selectExpr(f"{block(0)} AS block", "vector", "ids")
     touched = f"explode(sequence({block(-reach)}, {block(reach)})) AS block"

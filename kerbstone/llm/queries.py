@@ -58,7 +58,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes, with equal texts kept together."""
     docs = read_corpus_table(spark, data_dir, "documents")
     placed = assign_shards(docs.selectExpr("doc_id", "text", "crc32(coalesce(text, '')) AS text_crc32"))
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies by four-word shingles, and whether it is the one to keep."""
-    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"), MinHash(shingle_words=4)).drop("digest")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_near_duplicates(docs, MinHash(shingle_words=4)).drop("digest")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

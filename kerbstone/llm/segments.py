@@ -70,7 +70,8 @@ def logistic_fit(values: np.ndarray, labels: np.ndarray, counts: np.ndarray) ->
     for _ in range(200):
         chances = (1 + np.tanh(features @ weights / 2)) / 2
         gradient = features.T @ (counts * (labels - chances)) - pull * (weights - prior)
-        step = np.linalg.solve((features.T * (counts * chances * (1 - chances))) @ features + pull * np.eye(2), gradient)
+        curvature = (features.T * (counts * chances * (1 - chances))) @ features + pull * np.eye(2)
+        step = np.linalg.solve(curvature, gradient)
         weights += step / max(np.abs(step).max(), 1)
         if np.abs(step).max() < 1e-9:
             break

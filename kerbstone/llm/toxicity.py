@@ -63,7 +63,8 @@ class ToxicityModel:
         an empty one.
         """
         scanned = docs.select("doc_id", self.lexicon.scan(F.lit(_UNLABELLED)).alias("scan"))
-        return scanned.selectExpr("doc_id", f"{self._score('scan')} AS score", f"{_passages(self.law, 'scan')} AS passages")
+        score, passages = self._score("scan"), _passages(self.law, "scan")
+        return scanned.selectExpr("doc_id", f"{score} AS score", f"{passages} AS passages")
 
     def drop_toxic(self, docs: DataFrame, max_score: float = 0.5) -> DataFrame:
         """The rows that score below the limit, unchanged and with all their columns."""
@@ -84,7 +85,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     known = aggregate(labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)"), ["doc_id"], toxic="max(int(toxic))")
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     texts = docs.select("doc_id", "text")
-    marked = texts.join(F.broadcast(chosen), "doc_id").withColumn("mark", text_function(_fingerprints, "bigint")("text"))
+    fingerprint = text_function(_fingerprints, "bigint")
+    marked = texts.join(F.broadcast(chosen), "doc_id").withColumn("mark", fingerprint("text"))
     firsts = aggregate(marked, ["mark", "toxic"], doc_id="min(doc_id)").select("doc_id", "toxic").distinct()
     examples = texts.join(F.broadcast(working_table(firsts)), "doc_id").select("text", "toxic")
 
@@ -94,7 +96,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     scanned, *in_clean_texts = measured_table(scanned, *(f"sum((1 - toxic) * {figure})" for figure in sums))
     law = ExtremeValueLaw.fitted(*map(round, in_clean_texts))
 
-    patterns = scanned.selectExpr(f"round({_evidence(law, 'scan')}, 2) AS evidence", "toxic").groupBy("evidence", "toxic")
+    patterns = scanned.groupBy(F.expr(f"round({_evidence(law, 'scan')}, 2) AS evidence"), "toxic")
     counted = patterns.count().toArrow().sort_by([("evidence", "ascending"), ("toxic", "ascending")])
     return ToxicityModel(lexicon, law, *logistic_fit(*(column.to_numpy() for column in counted.columns)))
 
@@ -127,7 +129,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for terms in _terms(words):
                 encoded = pa.array(terms).dictionary_encode()
                 pairs = distinct(encoded.indices.to_numpy().astype(np.int64) << 32 | owners_of(words.counts))
-                counts = np.bincount(2 * (pairs >> 32) + toxic[pairs & 0xFFFFFFFF], minlength=2 * len(encoded.dictionary))
+                cells = 2 * (pairs >> 32) + toxic[pairs & 0xFFFFFFFF]
+                counts = np.bincount(cells, minlength=2 * len(encoded.dictionary))
                 tables.append(pa.table({"term": encoded.dictionary, "clean": counts[::2], "toxic": counts[1::2]}))
         grouped = pa.concat_tables(tables).group_by("term", use_threads=False)
         yield from grouped.aggregate([("clean", "sum"), ("toxic", "sum")]).to_batches()
