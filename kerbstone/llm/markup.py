@@ -126,8 +126,9 @@ class Page:
         parent = self._open[-1]
         is_article = tag in ("article", "main")
         own_heading = tag == "header" and parent.in_article
-        dropped = parent.dropped or (tag in FURNITURE and not own_heading)
-        if attributes and not dropped and tag not in ("html", "body"):
+        # Some sites wrap everything in a form or in a box named after its sidebar, which must not hide the main part.
+        dropped = (parent.dropped and tag != "main") or (tag in FURNITURE and not own_heading)
+        if attributes and not dropped and tag not in ("html", "body", "main"):
             dropped, is_article = _marks(attributes, is_article or own_heading)
         content = [] if tag in BLOCKS else parent.content
         in_article, in_link = parent.in_article or is_article, parent.in_link or tag == "a"

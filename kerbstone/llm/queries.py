@@ -144,3 +144,17 @@ def cyclic_mixture(docs: DataFrame) -> Mixture:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the ``cyclic_mixture`` takes from each document."""
     return cyclic_mixture(read_corpus_table(spark, data_dir, "documents")).usage()
+
+
+JOBS = (
+    main_texts,
+    url_verdicts,
+    secret_spans,
+    toxicity_scores,
+    language_model_scores,
+    near_duplicate_groups,
+    benchmark_overlap,
+    nearest_embeddings,
+    source_mix,
+    balanced_shards,
+)

@@ -26,7 +26,10 @@ from kerbstone.sources.parquet import working_table
 
 @dataclass(frozen=True)
 class SecretPattern:
-    """A kind of secret. It is the last group of a match, or the whole match, if that is long enough."""
+    """A kind of secret: the last group of a match, or the whole match, if that is long enough.
+
+    The pattern must do without look-around and back-references.
+    """
 
     kind: str
     pattern: str

@@ -28,9 +28,10 @@ SCRAPS = "<p> </p> <li> </body> <nav> <article> </article> <a> <!-- < > ' = &#0;
         ("<ul><li class=menu>no<li>a<ul><li>b</ul></ul><table><tr><td>c<td>d</table>", "a\nb\nc\nd"),
         ("<svg/><p>see <a href='x'>this</a></p></div><p>cut <a href='", "see this\ncut"),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<form><div class=sidebar-wrap>no<main><p>a<form>no</form></main></div></form>", "a"),
         (None, ""),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_markup_alone(markup, text):
     assert Page(markup).text() == text

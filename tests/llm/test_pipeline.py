@@ -2,8 +2,11 @@
 
 from collections import Counter
 
-from corpus_pipeline import STAGES
-from kerbstone.sources.parquet import working_table
+import pyarrow.parquet as pq
+
+from corpus_pipeline import STAGES, run
+from kerbstone.llm.__main__ import main
+from kerbstone.sources.parquet import table_path, working_table
 from tests.llm.texts import prose, spaced_words, stored, table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -44,3 +47,15 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, medium_dir):
     assert all(row.n_chars == len(row.text) for row in kept["mixing"])
     assert Counter(row[:5] for row in kept["sharding"]) == Counter(row[:5] for row in kept["mixing"])
     assert {row.shard for row in kept["sharding"]} == set(range(8))
+
+
+def test_empty_tables_pass_through_all_stages(spark, small_dir, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        pq.write_table(pq.read_table(table_path(small_dir, name))[:0], table_path(str(tmp_path), name))
+    result = run(spark, str(tmp_path))
+    assert result.columns[-3:] == ["size", "shard", "slot"] and result.isEmpty()
+
+
+def test_a_single_job_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["main_texts", "--data", small_dir, "--out", str(tmp_path)], spark)
+    assert len(stored(str(tmp_path), "main_texts")) == len(stored(small_dir, "pages"))
