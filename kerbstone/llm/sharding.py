@@ -49,11 +49,11 @@ def assign_shards(docs: DataFrame, links: DataFrame | None = None, plan: Propaga
 
     A size is the text's UTF-8 bytes plus one, and slots number a shard's rows from 0 in pseudorandom order.
     ``links`` pairs ids ``a`` and ``b``; without it, equal texts are linked. Even sizes come first, so a group
-    that outgrows a shard is split. A null text has size 1 and equals no other. Rows that repeat both id, even a
+    that outgrows a shard is split. A null text counts as an empty one. Rows that repeat both id, even a
     null one, and text count as one larger document and get adjacent slots. Ties go by hash, so reruns agree. An
     empty table gives an empty one.
     """
-    rows = derive(docs.select("doc_id", "text"), node=_NODE, content="nvl2(text, xxhash64(text), NULL)", size=SIZE)
+    rows = derive(docs.select("doc_id", "text"), node=_NODE, content="xxhash64(coalesce(text, ''))", size=SIZE)
     nodes = aggregate(rows, ["node"], doc_id="min(doc_id)", content="min(content)", size="sum(size)", copies="count(*)")
     nodes = working_table(nodes)
     edges = _between_equal_texts(nodes) if links is None else _between_ids(nodes, links)
@@ -70,7 +70,7 @@ def assign_shards(docs: DataFrame, links: DataFrame | None = None, plan: Propaga
 
 def _between_equal_texts(nodes: DataFrame) -> DataFrame:
     """A star for each group of equal texts, so that the edges grow with its size and not with the square."""
-    texts = nodes.where("content IS NOT NULL").selectExpr("node AS a", "content")
+    texts = nodes.selectExpr("node AS a", "content")
     return with_group_totals(texts, ["content"], "a", b="min(a)")
 
 
