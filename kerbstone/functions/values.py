@@ -10,7 +10,7 @@ FLOAT_TYPES = frozenset({"float", "double"})
 # Spark's own casts also accept "30d", "Infinity" and tabs, so text is screened before it is cast.
 _DIGITS = literal(r"\A *[+-]?[0-9]++ *\z")
 _NUMBER = literal(r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z")
-_INFINITY = literal(r"(?i)\A[+-]?inf(?:inity)?\z")
+_NOT_FINITE = literal(r"(?i)\A(?:[+-]?inf(?:inity)?|nan)\z")
 
 
 def unless_in(value: str, markers: Collection[str | int]) -> str:
@@ -68,14 +68,14 @@ def _spelled_integer(text: str) -> str:
 def parse_as(text: str, dtype: str, infinite: bool = False) -> str:
     """A text read as the given type. What does not fit becomes null instead of failing the job.
 
-    With ``infinite``, the spellings ``inf`` and ``Infinity`` count as floating-point values.
+    With ``infinite``, the spellings ``inf``, ``Infinity`` and ``NaN`` count as floating-point values.
     """
     if dtype == "string":
         return text
     if dtype in INTEGER_TYPES:
         text = parse_integer(text)
     elif dtype in FLOAT_TYPES:
-        named = f"IF({text} RLIKE {_INFINITY}, double({text}), NULL)"
+        named = f"IF({text} RLIKE {_NOT_FINITE}, double({text}), NULL)"
         text = f"coalesce({parse_number(text)}, {named})" if infinite else parse_number(text)
     return f"try_cast({text} AS {dtype})"
 

@@ -54,10 +54,11 @@ class CsvText:
 
         If only the first records of a single file are ``needed``, the rest of it is not read.
         """
-        lines = self._lines()
+        lines, probed = self._lines(), self._read(self.path)
         if needed is not None and len(self.parts) == 1:
-            lines = self._opening(lines, needed).repartition(ROW_ORDER)
-        if not lines.where(f"{has_odd_quotes('text')} AND {opens_quote('text')}").isEmpty():
+            probed = self._opening(lines, needed)
+            lines = probed.repartition(ROW_ORDER)
+        if not probed.where(f"{has_odd_quotes('text')} AND {opens_quote('text')}").isEmpty():
             lines = self._joined(working_table(derive(lines, turn=_TURN)))
         return self._filled(lines.select("text", "part", ROW_ORDER))
 

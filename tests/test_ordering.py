@@ -6,6 +6,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from kerbstone.operators import ordering
 from kerbstone.operators.ordering import head, ranked, state_versions
 from kerbstone.operators.profiling import first_values
 from kerbstone.sources.workspace import small_table
@@ -53,3 +54,9 @@ def test_versions_of_a_busy_key_are_stitched_across_ranges(spark):
 def test_examples_of_a_sparse_column_are_found_at_the_end_of_the_table(spark):
     rows = spark.range(9000).selectExpr("id AS source_row", "id AS dense", "IF(id > 8998, 'x', NULL) AS rare")
     assert sorted_rows(first_values(rows, 2)) == [("dense", 1, 0, "0"), ("dense", 2, 1, "1"), ("rare", 1, 8999, "x")]
+
+
+def test_a_head_too_long_to_gather_is_found_by_ranking(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_GATHERED_ROWS", 10)
+    rows = spark.range(0, 900, 3).toDF("source_row")
+    assert sorted_rows(ordering.opening_rows(rows, 100)) == [(number,) for number in range(0, 300, 3)]

@@ -58,6 +58,11 @@ def test_a_column_without_a_name_passes_through(spark, tmp_path):
     assert sorted_rows(rows) == [(0, 5.0), (1, float("-inf"))]
 
 
+def test_nan_fits_a_double_column_where_it_is_no_marker(spark, tmp_path):
+    write_files(tmp_path, {"t.csv": "a\nNaN\n"})
+    assert parse_csv(spark, str(tmp_path / "t.csv"), {"a": "double"}, VERBATIM).misfits == {"a": 0}
+
+
 def test_parts_with_different_headers_fail_the_read(spark, tmp_path):
     write_files(tmp_path, {"t.csv/part-0.csv": "a,b\n1,2\n", "t.csv/part-1.csv": "b,a\n2,1\n"})
     with pytest.raises(MalformedCsv, match="header"):
