@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions.sql import literal, literals, quoted, rows_of
 from kerbstone.operators.cleaning import data_columns
 from kerbstone.operators.keys import key_counts
-from kerbstone.operators.reshape import aggregate
+from kerbstone.operators.reshape import aggregate, derive
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -18,6 +18,9 @@ _REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 5_000
 _TRACKED_VALUES = 10_000
 
+# The quantiles that stand for a first-level merge. They add half of one part in this many to the error.
+_QUANTILE_MARKS = 2_000
+
 # A split-block Bloom filter: a key sets one bit in each word of its block. About 0.02% of absent keys pass.
 _WORDS_PER_BLOCK = 8
 _KEYS_PER_BLOCK = 24
@@ -25,12 +28,16 @@ _KEYS_PER_BLOCK = 24
 # A block takes under 100 bytes, so this bounds a broadcast filter at 100 MB.
 MAX_BROADCAST_BLOCKS = 1_000_000
 
-# One task merges the sketches of all the others, so their number is bounded.
-MAX_PARTIAL_SKETCHES = 8_192
+# Sketches are merged in two levels. The first takes those of so many scan tasks at a time.
+TASKS_PER_MERGE = 1_024
+
+
+def _partial(rows: DataFrame, measures: dict[str, str]) -> DataFrame:
+    return aggregate(derive(rows, _merger=f"spark_partition_id() DIV {TASKS_PER_MERGE}"), ["_merger"], **measures)
 
 
-def _summarise(rows: DataFrame, measures: dict[str, str]) -> DataFrame:
-    return aggregate(rows.coalesce(MAX_PARTIAL_SKETCHES), [], **measures)
+def _total(count: str) -> str:
+    return f"coalesce(sum({count}), 0)"
 
 
 def distinct_sketch(column: str) -> str:
@@ -41,48 +48,57 @@ def distinct_sketch(column: str) -> str:
 def estimate_profile(rows: DataFrame) -> DataFrame:
     """Exact null counts and an estimated number of distinct values per column, in one pass."""
     columns = data_columns(rows)
-    measures = {"total": "count(*)"}
+    measures, per_column = {"total": "count(*)"}, []
     for number, name in enumerate(columns):
         measures[f"filled_{number}"] = f"count({quoted(name)})"
-        measures[f"distinct_{number}"] = f"hll_sketch_estimate({distinct_sketch(name)})"
-    per_column = [
-        (literal(name), f"filled_{number}", f"total - filled_{number}", f"least(distinct_{number}, filled_{number})")
-        for number, name in enumerate(columns)
-    ]
+        measures[f"sketch_{number}"] = distinct_sketch(name)
+        filled, distinct = _total(f"filled_{number}"), f"hll_sketch_estimate(hll_union_agg(sketch_{number}))"
+        per_column.append((literal(name), filled, f"{_total('total')} - {filled}", f"least({distinct}, {filled})"))
     names = ("column_name", "non_null", "null_count", "approx_distinct")
-    return _summarise(rows, measures).selectExpr(rows_of(per_column, *names))
+    return _partial(rows, measures).selectExpr(rows_of(per_column, *names))
 
 
 def estimate_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Per column and percent, a value of the column that stands close to that position."""
-    fractions = f"array({literals(percent / 100 for percent in percents)})"
+    """Per column and percent, a value of the column that stands close to that position.
+
+    Each first-level merge gives evenly spaced quantiles, and every one of them stands for its share of the rows.
+    """
+    marks = f"array({literals((mark + 0.5) / _QUANTILE_MARKS for mark in range(_QUANTILE_MARKS))})"
     measures = {}
     for number, name in enumerate(columns):
         measures[f"count_{number}"] = f"count({quoted(name)})"
-        measures[f"values_{number}"] = f"percentile_approx(double({quoted(name)}), {fractions}, {_QUANTILE_ACCURACY})"
-    estimates = [
-        (literal(name), f"{percent}L", f"count_{number}", f"values_{number}[{place}]")
+        measures[f"marks_{number}"] = f"percentile_approx(double({quoted(name)}), {marks}, {_QUANTILE_ACCURACY})"
+    per_column = [
+        (literal(name), _total(f"count_{number}"), f"flatten(collect_list({_weighed(number)}))")
         for number, name in enumerate(columns)
-        for place, percent in enumerate(percents)
     ]
-    names = ("column_name", "percent", "value_count", "estimate")
-    return _summarise(rows, measures).selectExpr(rows_of(estimates, *names))
+    merged = _partial(rows, measures).selectExpr(rows_of(per_column, "column_name", "value_count", "marks"))
+    wanted = f"percent / 100 * value_count * {_QUANTILE_MARKS}"
+    step = f"IF(seen.rows < greatest({wanted}, 1), struct(mark.value, seen.rows + mark.rows AS rows), seen)"
+    estimate = f"aggregate(sort_array(marks), struct(double(NULL) AS value, 0D AS rows), (seen, mark) -> {step}).value"
+    asked = derive(merged, percent=f"explode(cast(array({literals(percents)}) AS array<bigint>))")
+    return asked.selectExpr("column_name", "percent", "value_count", f"{estimate} AS estimate")
+
+
+def _weighed(number: int) -> str:
+    return f"transform(marks_{number}, value -> struct(value AS value, count_{number} AS rows))"
 
 
 def estimate_heavy_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The values that make up about ``min_share`` or more of a column's non-null cells."""
     most = math.ceil(1 / min_share)
     tracked = max(_TRACKED_VALUES, 20 * most)
-    measures = {}
+    measures, per_column = {}, []
     for number, name in enumerate(columns):
         measures[f"count_{number}"] = f"count({quoted(name)})"
-        measures[f"top_{number}"] = (
-            f"approx_top_k(string({quoted(name)}), {2 * most}, {tracked}) FILTER (WHERE {quoted(name)} IS NOT NULL)"
+        measures[f"sketch_{number}"] = (
+            f"approx_top_k_accumulate(string({quoted(name)}), {tracked}) FILTER (WHERE {quoted(name)} IS NOT NULL)"
         )
-    per_column = [(literal(name), f"top_{number}", f"count_{number}") for number, name in enumerate(columns)]
+        top = f"approx_top_k_estimate(approx_top_k_combine(sketch_{number}, {tracked}), {2 * most})"
+        per_column.append((literal(name), top, _total(f"count_{number}")))
+    merged = _partial(rows, measures).groupBy(F.lit(True))
     return (
-        _summarise(rows, measures)
-        .selectExpr(rows_of(per_column, "column_name", "top", "non_null"))
+        merged.agg(F.expr(rows_of(per_column, "column_name", "top", "non_null")))
         .selectExpr("column_name", "inline(top) AS (value_text, approx_count)", "non_null")
         .where(f"approx_count >= {literal(min_share)} * non_null")
     )
