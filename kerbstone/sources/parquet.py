@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +10,8 @@ from kerbstone.rules import TableSpec
 from kerbstone.sources.files import Folder, unglobbed
 from kerbstone.sources.workspace import new_folder
 
-# For each open ``working_tables_removed`` block, the folders made since it began.
-_LEDGERS: list[list[str]] = []
+# The folders made in the innermost open ``working_tables_removed`` block, if there is one.
+_LEDGER: ContextVar[list[str]] = ContextVar("working_folders")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -41,19 +42,20 @@ def working_table(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result is read column by column, and Spark knows its true size.
     """
     folder = new_folder(rows.sparkSession)
-    for made in _LEDGERS:
-        made.append(folder)
+    _LEDGER.get([]).append(folder)
     return publish(rows, folder, "working")
 
 
 @contextmanager
 def working_tables_removed(spark: SparkSession) -> Iterator[None]:
-    """Remove the working tables that this process writes during the block. Store results before it ends."""
-    _LEDGERS.append([])
+    """Remove the working tables that the block writes, and no others. Store results before it ends."""
+    made: list[str] = []
+    token = _LEDGER.set(made)
     try:
         yield
     finally:
-        for folder in _LEDGERS.pop():
+        _LEDGER.reset(token)
+        for folder in made:
             Folder(spark, folder).remove()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbstone.operators.reshape import aggregate, derive
 from kerbstone.rules import TableSpec
 from kerbstone.session import default_settings
-from kerbstone.sources.parquet import working_table
+from kerbstone.sources.parquet import working_table, working_tables_removed
 from kerbstone.sources.versioned import KeyedTable
 
 # A replay or a late row may come at any time, so no state expires. RocksDB keeps it off the heap.
@@ -54,10 +54,14 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"1 minute"``; without one, stop when none are left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.apply).trigger(**trigger)
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._run).trigger(**trigger)
         with default_settings(self.spark, STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{self.out_dir}/_checkpoints/{type(self).__name__}")
 
+    def _run(self, batch: DataFrame, batch_id: int) -> None:
+        with working_tables_removed(self.spark):
+            self.apply(batch, batch_id)
+
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
         self.start().awaitTermination()
