@@ -90,12 +90,12 @@ def parse_csv(
     records = text.records(None if numbered or csv.rows_needed is None else csv.rows_needed + 1)
     cells, irregular_rows = _checked_cells(text, records, header, columns, csv)
 
-    surveyed = [column for column in columns if column.declared is None or (column.is_typed and irregular_rows)]
-    found = _survey(cells, surveyed, keys)
+    undecided = [column for column in columns if column.declared is None or (column.is_typed and irregular_rows)]
+    found = _fitting_types(cells, undecided, keys)
     misfits = {column.name: found.get(column, (None, 0))[1] for column in columns if column.is_typed}
     if misfits.pop(ROW_ORDER, 0):
         raise text.error(f"has a {ROW_ORDER} column that does not hold whole numbers")
-    for column in surveyed:
+    for column in undecided:
         if misfits.get(column.name):
             log.warning("%s: %s is read as %s, for %d cells that do not fit", path, column.name, *found[column])
 
@@ -187,7 +187,7 @@ def _checked_cells(
     return stored.where("NOT is_header"), irregular_rows
 
 
-def _survey(cells: DataFrame, columns: list[_Column], keys: Collection[str]) -> dict[_Column, tuple[str, int]]:
+def _fitting_types(cells: DataFrame, columns: list[_Column], keys: Collection[str]) -> dict[_Column, tuple[str, int]]:
     """For each column, the type that holds all its cells and the number that have no typed value, in one pass."""
     found = {column: (column.declared or "string", 0) for column in columns}
     if not columns:

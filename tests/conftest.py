@@ -10,6 +10,7 @@ import pytest
 from hypothesis import settings
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from kerbstone.operators import joins
 from kerbstone.session import build_session, default_settings
 from kerbstone.sources.parquet import table_path
 from tests.compare import physical_plan
@@ -47,6 +48,13 @@ def as_at_scale(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch) -> None:
+    """Run a test once with the tables within the bound for broadcasts, and once with all beyond it."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+
+
 @pytest.fixture
 def written_plans(monkeypatch) -> list[str]:
     """The plans of all tables that are written during a test, working tables included."""

@@ -104,7 +104,7 @@ def test_groups_of_duplicate_reports(spark, metres, minutes, scouts):
     assert sorted_rows(group_reports(as_collisions(spark, events), scouts=scouts)) == expected
 
 
-def test_a_long_chain_and_a_large_star_are_each_one_component(spark):
+def test_a_long_chain_and_a_large_star_are_each_one_component(spark, either_join):
     chain = random.Random(3).sample(range(2000), 2000)
     edges = [*zip(chain, chain[1:], strict=False), *((5000, leaf) for leaf in range(3000, 4000)), (7000, 7000)]
     found = dict(sorted_rows(connected_components(small_table(spark, edges, "a bigint, b bigint"))))
