@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -45,7 +46,7 @@ def test_any_markup_gives_trimmed_lines(pieces):
         assert text == "\n".join(line.strip() for line in text.splitlines() if line.strip())
 
 
-def test_what_recurs_on_a_host_goes_and_copies_of_an_article_stay(spark):
+def test_what_recurs_on_a_host_goes_and_copies_of_an_article_stay(spark, either_join):
     def page(story: str) -> str:
         return f"<div><div><p>Open daily</p><p>Call us</p></div><div>Head <b>line</b></div><p>{story}</p></div>"
 
@@ -60,7 +61,7 @@ def test_what_recurs_on_a_host_goes_and_copies_of_an_article_stay(spark):
         ("https://a.test/null", None, ""),
     ]
     found = extract_main_text(table(spark, [(None, url, markup) for url, markup, _ in cases], PAGES))
-    assert [(row.url, row.text) for row in found.collect()] == [(url, text) for url, _, text in cases]
+    assert Counter((row.url, row.text) for row in found.collect()) == Counter((url, text) for url, _, text in cases)
 
 
 def test_an_empty_table(spark):

@@ -48,7 +48,7 @@ def hard_texts() -> list[str | None]:
     ]
 
 
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, either_join):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2_000)
     texts = hard_texts()
     random.Random(0).shuffle(texts)
