@@ -49,7 +49,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def split_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a ``size``, one of eight even shards and a ``slot`` in it. Equal texts stay together."""
+    """Give every row a ``size``, one of eight even shards and a ``slot`` in it, replacing columns so named.
+
+    Equal texts stay together, and so do repeated rows. A null text counts as empty.
+    """
     return assign_shards(docs)
 
 

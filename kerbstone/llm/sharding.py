@@ -49,9 +49,9 @@ def assign_shards(docs: DataFrame, links: DataFrame | None = None, plan: Propaga
 
     A size is the text's UTF-8 bytes plus one, and slots number a shard's rows from 0 in pseudorandom order.
     ``links`` pairs ids ``a`` and ``b``; without it, equal texts are linked. Even sizes come first, so a group
-    that outgrows a shard is split. A null text counts as an empty one. Rows that repeat both id, even a
-    null one, and text count as one larger document and get adjacent slots. Ties go by hash, so reruns agree. An
-    empty table gives an empty one.
+    that outgrows a shard is split. A single text never is, however long, and a null one counts as empty. Rows
+    that repeat both id, even a null one, and text count as one larger document and get adjacent slots. Ties go by
+    hash, so reruns agree. Other columns stay, and an empty table gives an empty one.
     """
     rows = derive(docs.select("doc_id", "text"), node=_NODE, content="xxhash64(coalesce(text, ''))", size=SIZE)
     nodes = aggregate(rows, ["node"], doc_id="min(doc_id)", content="min(content)", size="sum(size)", copies="count(*)")
