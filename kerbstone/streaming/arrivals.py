@@ -78,14 +78,23 @@ class VehicleParity(RunningTotals):
         keyed = evidence.dropna(subset=list(COLLISIONS.key))
         merges = {"declared": f"min_by(declared, {ROW_ORDER})", "found": "sum(found)", ROW_ORDER: f"min({ROW_ORDER})"}
         super().__init__(without_copies(keyed), out_dir, "vehicle_counts", COLLISIONS.key, merges)
+        self.open = KeyedTable(self.spark, f"{out_dir}/open_collisions", COLLISIONS.key, live="status IS NOT NULL")
+        self.open.declare(_with_status(self.stream).schema)
+
+    def after_adding(self, added: DataFrame, batch_id: int) -> None:
+        self.open.upsert(_with_status(self.table.matching(added)), batch_id)
 
     def result(self) -> DataFrame:
-        status = first_that_applies(
-            {
-                "no_collision": f"{ROW_ORDER} IS NULL",
-                "not_declared": "declared IS NULL",
-                "waiting": "found < declared",
-                "excess": "found > declared",
-            }
-        )
-        return derive(super().result(), status=status).where("status IS NOT NULL").drop(ROW_ORDER)
+        return self.open.read()
+
+
+def _with_status(counts: DataFrame) -> DataFrame:
+    status = first_that_applies(
+        {
+            "no_collision": f"{ROW_ORDER} IS NULL",
+            "not_declared": "declared IS NULL",
+            "waiting": "found < declared",
+            "excess": "found > declared",
+        }
+    )
+    return derive(counts, status=status).drop(ROW_ORDER)

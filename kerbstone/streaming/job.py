@@ -88,6 +88,10 @@ class RunningTotals(StreamJob):
         if not self.table.has_batch(batch_id):
             both = self.table.matching(added).unionByName(added)
             self.table.upsert(aggregate(both, self.table.keys, **self._merges), batch_id)
+        self.after_adding(added, batch_id)
+
+    def after_adding(self, added: DataFrame, batch_id: int) -> None:
+        """Bring whatever follows from the totals up to date, for the keys that a batch added to."""
 
     def result(self) -> DataFrame:
         return self.table.read()
