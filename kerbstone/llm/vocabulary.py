@@ -85,27 +85,34 @@ class Encoder:
 
     def known_trigrams(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Trigrams]:
         """The trigrams of texts that need no further id."""
-        for _, (ids, places, keys) in self._trigrams(batches):
-            known = slice(None) if self.complete else (ids > 0)[places].all(axis=0)
-            yield Trigrams(ids, np.stack([row[known] for row in places]), keys[known])
+        return map(self._known, _sliced(batches))
 
     def open_trigrams(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The other trigrams, each as a row with its text's ``key``, its ``ids`` and the ``hashes`` that lack one."""
-        for hashes, (ids, places, keys) in self._trigrams(batches):
-            lacking = np.flatnonzero((ids == 0)[places].any(axis=0))
-            own, thirds = places[:, lacking].T.ravel(), 3 * np.arange(len(lacking) + 1)
-            wanted = pa.array(hashes[own], mask=ids[own] > 0)
-            columns = [keys[lacking], lists(ids[own], thirds), lists(wanted, thirds)]
-            yield pa.record_batch(columns, ["key", "ids", "hashes"])
-
-    def _trigrams(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Trigrams]]:
-        for batch in batches:
-            for part in text_slices(batch["text"], _SLICE_BYTES):
-                hashes, ids, tokens, offsets = self.encode(batch["text"][part])
-                # Every text closes with the end token, so rolling puts one in front of every text too.
-                places = np.stack([np.roll(tokens, 1), tokens, np.roll(tokens, 2)])
-                places[2, offsets[:-1]] = tokens[-1]
-                yield hashes, Trigrams(ids, places, np.repeat(batch["key"][part].to_numpy(), np.diff(offsets)))
+        return map(self._open, _sliced(batches))
+
+    def _known(self, texts: pa.RecordBatch) -> Trigrams:
+        _, (ids, places, keys) = self._trigrams(texts)
+        known = slice(None) if self.complete else (ids > 0)[places].all(axis=0)
+        return Trigrams(ids, np.stack([row[known] for row in places]), keys[known])
+
+    def _open(self, texts: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, (ids, places, keys) = self._trigrams(texts)
+        lacking = np.flatnonzero((ids == 0)[places].any(axis=0))
+        own, thirds = places[:, lacking].T.ravel(), 3 * np.arange(len(lacking) + 1)
+        wanted = pa.array(hashes[own], mask=ids[own] > 0)
+        return pa.record_batch({"key": keys[lacking], "ids": lists(ids[own], thirds), "hashes": lists(wanted, thirds)})
+
+    def _trigrams(self, texts: pa.RecordBatch) -> tuple[np.ndarray, Trigrams]:
+        hashes, ids, tokens, offsets = self.encode(texts["text"])
+        # Every text closes with the end token, so rolling puts one in front of every text too.
+        places = np.stack([np.roll(tokens, 1), tokens, np.roll(tokens, 2)], dtype=np.int32)
+        places[2, offsets[:-1]] = tokens[-1]
+        return hashes, Trigrams(ids, places, np.repeat(texts["key"].to_numpy(), np.diff(offsets)))
+
+
+def _sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES))
 
 
 def listed_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[Trigrams]:
