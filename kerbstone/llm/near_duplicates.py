@@ -22,7 +22,7 @@ from kerbstone.llm.groups import unused_name, with_group_totals
 from kerbstone.llm.minhash import MinHash
 from kerbstone.llm.stars import star_components
 from kerbstone.operators.dedupe import first_per_key
-from kerbstone.operators.joins import lookup, lookup_counted
+from kerbstone.operators.joins import find_hot_keys, lookup, lookup_counted
 from kerbstone.operators.reshape import aggregate, derive
 from kerbstone.session import concurrently
 from kerbstone.sources.parquet import measured_table, working_table
@@ -74,6 +74,11 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return single.union(marked.where(stays).dropDuplicates([key]).drop(key, stays))
 
 
+def _for_nodes(wide: DataFrame, wanted: DataFrame, at_most: int) -> DataFrame:
+    """Join a wide row per node to a few narrow ones for some nodes. If those are few, nothing wide is shuffled."""
+    return lookup_counted(wide, wanted, at_most, ["node"], "inner", hot={})
+
+
 def _with_components(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return derive(nodes.join(roots, "node", "left"), component="coalesce(root, node)").drop("root")
 
@@ -97,7 +102,7 @@ def _linked_texts(docs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFr
     doubtful, count = measured_table(search.doubtful(_with_components(members.where("members > 2"), roots)))
     if not count:
         return roots
-    links, count = measured_table(search.links_in_tiles(doubtful))
+    links, count = measured_table(search.links_in_tiles(doubtful, count))
     return star_components(links.union(roots)) if count else roots
 
 
@@ -132,9 +137,10 @@ class _Search:
             (self.nodes.select("node", "signature"), self.minhash.signatures_agree),
             (self.sets, self.minhash.sets_agree),
         ):
-            pairs = working_table(pairs)
-            with_pivot = lookup(pairs, values.toDF("b", "theirs"), ["b"], "inner", spread_by=["a"])
-            with_both = with_pivot.join(values.toDF("a", "own"), "a")
+            pairs, count = measured_table(pairs)
+            with_own = _for_nodes(values, pairs.toDF("node", "b"), count).toDF("a", "own", "b")
+            pivots = _for_nodes(values, pairs.selectExpr("b AS node").distinct(), count).toDF("b", "theirs")
+            with_both = lookup(with_own, pivots, ["b"], "inner", hot=find_hot_keys(pairs, ["b"]), spread_by=["a"])
             pairs = with_both.where(batch_function(agree, "boolean")("own", "theirs")).select("a", "b")
         return pairs
 
@@ -146,16 +152,16 @@ class _Search:
         """
         mixed = "min(component) < max(component)"
         summed = with_group_totals(members, ["bucket"], "node", mixed=mixed, fewest="min(n_shingles)")
-        unsettled = working_table(summed.where("mixed").select("bucket", "node", "component", "n_shingles", "fewest"))
+        unsettled, count = measured_table(summed.where("mixed").drop("mixed", "members", "pivot"))
 
-        sets = self.sets.join(unsettled.select("node", "component").distinct(), "node")
+        sets = _for_nodes(self.sets, unsettled.select("node", "component").distinct(), count)
         shingles = sets.selectExpr("node", "component", "explode(shingles) AS shingle")
         spread = with_group_totals(shingles, ["shingle"], "node", mixed=mixed).where("mixed")
         bounded = unsettled.join(aggregate(spread, ["node"], shared="count(*)"), "node")
         smallest_union = "n_shingles + greatest(fewest - shared, 0)"
         return bounded.where(f"100 * shared >= {self.minhash.min_percent} * ({smallest_union})")
 
-    def links_in_tiles(self, members: DataFrame) -> DataFrame:
+    def links_in_tiles(self, members: DataFrame, count: int) -> DataFrame:
         """Links between components, enough to connect all that the members' near copies connect."""
         minhash = self.minhash
 
@@ -170,7 +176,7 @@ class _Search:
                     links.append(np.stack(np.broadcast_arrays(joined[1:], joined[0])))
             return pa.table(list(np.concatenate(links, axis=1)), ["a", "b"])
 
-        tiles = derive(_blocks(members).join(self.sets, "node"), other="explode(sequence(0, partners - 1))")
+        tiles = derive(_for_nodes(self.sets, _blocks(members), count), other="explode(sequence(0, partners - 1))")
         sided = tiles.selectExpr(
             "crowd",
             "least(block, other) AS left_block",
@@ -197,7 +203,7 @@ def _blocks(members: DataFrame) -> DataFrame:
         "coalesce(root, node) AS crowd",
         f"greatest(n_shingles, {BLOCK_SHINGLES // BLOCK_TEXTS}) AS weight",
     )
-    texts = working_table(texts)
+    texts, count = measured_table(texts)
     crowds = aggregate(
         aggregate(texts, ["crowd", "component"], weight="sum(weight)"),
         ["crowd"],
@@ -205,7 +211,7 @@ def _blocks(members: DataFrame) -> DataFrame:
         early=f"ceil((sum(weight) - max(weight)) / {BLOCK_SHINGLES})",
         late=f"ceil(max(weight) / {BLOCK_SHINGLES})",
     )
-    return lookup(texts, crowds.where("early > 0"), ["crowd"], "inner", spread_by=["node"]).selectExpr(
+    return lookup_counted(texts, crowds.where("early > 0"), count, ["crowd"], "inner", spread_by=["node"]).selectExpr(
         "node",
         "component",
         "crowd",
