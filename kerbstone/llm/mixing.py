@@ -9,6 +9,7 @@ counts and indices are shuffled until the passages themselves are asked for.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbstone.llm.groups import unused_name, with_offsets
 from kerbstone.operators.joins import lookup_counted
@@ -142,9 +143,10 @@ class Mixture:
         A document that is taken whole is unchanged, and repeats with every epoch. Otherwise ``text`` is the
         stretch, with its own white space. All other columns stay, and documents without words are never taken.
         """
-        key, cuts, words = (unused_name(docs, name) for name in ("_key", "_cuts", "_words"))
-        taken = docs.selectExpr("*", f"{_KEY} AS {key}").join(self._stretches().toDF(key, cuts), key)
-        copy = unused_name(docs, "_copy")
+        key, cuts, words, copy = (unused_name(docs, name) for name in ("_key", "_cuts", "_words", "_copy"))
+        # With the very type of the stored keys, the join and the window share one shuffle of the texts.
+        keyed = docs.withColumn(key, F.expr(_KEY).cast(self.documents.schema["key"].dataType))
+        taken = keyed.join(self._stretches().toDF(key, cuts), key)
         numbered = taken.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {key}) AS {copy}")
 
         split = f"regexp_extract_all(IF(array_min({cuts}.whole), NULL, text), '[^{_SPACE}]+[{_SPACE}]*', 0)"
