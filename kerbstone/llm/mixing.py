@@ -76,7 +76,11 @@ def capped_targets(sources: DataFrame, budget: float = 1.0, max_epochs: int = 3)
 
 @dataclass(frozen=True)
 class Mixture:
-    """A mix of documents: their places in their sources, and the blocks that the output shards draw."""
+    """A mix of documents: their places in their sources, and the blocks that the output shards draw.
+
+    A long text spans as many blocks as it needs. Columns other than ``doc_id``, ``source`` and ``text`` play no
+    part, and an empty table gives an empty mix.
+    """
 
     documents: DataFrame
     slots: DataFrame
