@@ -72,11 +72,6 @@ def context_columns(collisions: DataFrame, rules: Rules = ROAD_RULES) -> DataFra
     return select_present(collisions, [*COLLISIONS.key, *rules.context])
 
 
-def collision_context(release: Release) -> DataFrame:
-    """One row of context per kept collision key."""
-    return context_columns(first_collisions(release), release.rules)
-
-
 def context_rows(release: Release) -> DataFrame:
     """The context of every kept collision, with the row order by which enrichment picks the first of a key."""
     kept = clean_collisions(release.collisions, release.rules)
