@@ -188,7 +188,7 @@ class _Shards:
     def answer(self, batches: Iterator[pa.RecordBatch], desks: int) -> Iterator[pa.RecordBatch]:
         """Parcels of keys, tokens asked for and summed scores. All that concerns a key goes to one desk."""
         for sums in self._sums(batches):
-            addresses, parts = dealt((scrambled(sums[0]) % np.uint64(desks)).astype(np.int64))
+            addresses, parts = dealt(scrambled(sums[0]) % np.uint64(desks))
             yield pa.record_batch({"desk": addresses, "sums": [pack(sums[:, part], rising=1) for part in parts]})
 
     def _sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -209,7 +209,8 @@ class _Shards:
     def _routed(self, portions: Iterable[Trigrams]) -> Iterator[tuple[np.ndarray, list, np.ndarray, np.ndarray]]:
         """For each portion: its shards, the places of each shard's trigrams, their ids and their keys."""
         for ids, places, keys in portions:
-            slices = self.unigrams.counts(ids) * SLICES_PER_SHARD // self.shard_tokens + 1
-            homes, (previous, tokens, _) = (scrambled(ids) >> np.uint64(2)).astype(np.int64), places
+            slices = (self.unigrams.counts(ids) * SLICES_PER_SHARD // self.shard_tokens + 1).astype(np.uint32)
+            homes, (previous, tokens, _) = scrambled(ids).astype(np.uint32), places
+            shards = (homes.take(previous) + homes.take(tokens) % slices.take(previous)) % self.number
             if len(keys):
-                yield *dealt((homes[previous] + homes[tokens] % slices[previous]) % self.number), ids[places], keys
+                yield *dealt(shards), ids.take(places), keys

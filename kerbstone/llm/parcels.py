@@ -55,7 +55,7 @@ def dealt(addresses: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The addresses that occur, and for each its ascending places."""
     order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
     offsets = run_offsets(addresses[order])
-    return addresses[order[offsets[:-1]]], np.split(order, offsets[1:])[:-1]
+    return addresses[order[offsets[:-1]]].astype(np.int64), np.split(order, offsets[1:])[:-1]
 
 
 def summed(rows: np.ndarray, keys: int) -> np.ndarray:

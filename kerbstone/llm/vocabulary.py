@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ BROADCAST_TOKENS = 3_000_000
 
 _END_HASH = 0
 _SLICE_BYTES = 4 << 20
+_BATCHES_AT_ONCE = 32
 
 
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,12 +95,12 @@ class Encoder:
 
     def _known(self, texts: pa.RecordBatch) -> Trigrams:
         _, (ids, places, keys) = self._trigrams(texts)
-        known = slice(None) if self.complete else (ids > 0)[places].all(axis=0)
+        known = slice(None) if self.complete else (ids > 0).take(places).all(axis=0)
         return Trigrams(ids, np.stack([row[known] for row in places]), keys[known])
 
     def _open(self, texts: pa.RecordBatch) -> pa.RecordBatch:
         hashes, (ids, places, keys) = self._trigrams(texts)
-        lacking = np.flatnonzero((ids == 0)[places].any(axis=0))
+        lacking = np.flatnonzero((ids == 0).take(places).any(axis=0))
         own, thirds = places[:, lacking].T.ravel(), 3 * np.arange(len(lacking) + 1)
         wanted = pa.array(hashes[own], mask=ids[own] > 0)
         return pa.record_batch({"key": keys[lacking], "ids": lists(ids[own], thirds), "hashes": lists(wanted, thirds)})
@@ -116,8 +118,8 @@ def _sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def listed_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[Trigrams]:
-    """The trigrams of rows with a ``key`` and three ``ids``."""
-    for batch in batches:
+    """The trigrams of rows with a ``key`` and three ``ids``, in portions large enough to fill parcels."""
+    for batch in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
         ids, places = coded(batch["ids"].flatten().to_numpy())
         yield Trigrams(ids, places.reshape(-1, 3).T, batch["key"].to_numpy())
 
