@@ -3,13 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbstone.functions.sql import identifiers
+from kerbstone.operators.joins import fits_broadcast, join_on
 from kerbstone.operators.reshape import aggregate
+from kerbstone.sources.parquet import working_table
 
 # A group is cut into this many parts for every shuffle partition, so that the parts even out over the tasks.
 PARTS_PER_PARTITION = 4
 
+# Rows that no key can tell apart are handled in bundles of at most this many.
+BUNDLE_ROWS = 8
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
@@ -51,3 +57,27 @@ def with_offsets(rows: DataFrame, keys: Sequence[str], identity: str, weight: st
     within = f"PARTITION BY {identifiers(part)} ORDER BY {draw}, {identity} ROWS UNBOUNDED PRECEDING"
     offset = f"_start + sum({weight}) OVER ({within}) - {weight} AS offset"
     return ranged.join(starts, part).selectExpr(*rows.columns, offset)
+
+
+def with_bundles(rows: DataFrame, key: str, crowded: DataFrame, name: str) -> DataFrame:
+    """Cut the rows of each key into bundles of ``BUNDLE_ROWS``, numbered from 0 in a new last column.
+
+    ``crowded`` lists, once each, the keys with more rows than that. They are not null, and as a rule there are
+    none, which costs no pass over the rows. If they are few enough to broadcast, only their rows are shuffled.
+    Which row joins which bundle is open, but every run gives a key the same bundles of the same sizes.
+    """
+    if crowded.isEmpty():
+        return rows.selectExpr("*", f"0L AS {name}")
+    if not fits_broadcast(crowded):
+        return _bundled(rows, key, name)
+    rare, frequent = (join_on(rows, F.broadcast(crowded.toDF(key)), [key], how) for how in ("left_anti", "left_semi"))
+    return rare.selectExpr("*", f"0L AS {name}").union(_bundled(frequent, key, name))
+
+
+def _bundled(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """No hash can spread equal rows, so they are stored with an id each, which a retried task then reads again."""
+    row_id = unused_name(rows, f"{name}_row")
+    stored = working_table(rows.withColumn(row_id, F.monotonically_increasing_id()))
+    lined_up = with_offsets(stored.select(key, row_id).toDF("key", "row_id"), ["key"], "row_id", "1")
+    bundles = lined_up.selectExpr(f"row_id AS {row_id}", f"offset DIV {BUNDLE_ROWS} AS {name}")
+    return stored.join(bundles, row_id).drop(row_id)

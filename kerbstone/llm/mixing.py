@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm.groups import unused_name, with_offsets
+from kerbstone.llm.groups import BUNDLE_ROWS, unused_name, with_bundles, with_offsets
 from kerbstone.operators.joins import lookup_counted
 from kerbstone.operators.reshape import aggregate, derive
 from kerbstone.sources.parquet import measured_table, working_table
@@ -19,7 +19,7 @@ from kerbstone.sources.parquet import measured_table, working_table
 SWAP_ROUNDS = 32
 
 _SPACE = " \t\n\v\f\r"
-_KEY = "struct(doc_id AS doc_id, xxhash64(source, text IS NULL, text) AS content)"
+_KEY = "struct(doc_id AS doc_id, xxhash64(source, text IS NULL, text) AS content, 0L AS bundle)"
 _DRAWS_PER_ROW = 4_096
 
 
@@ -46,11 +46,22 @@ def measure(docs: DataFrame) -> DataFrame:
     """A stored table of each document's ``key``, ``source``, ``size`` in words and number of ``copies``.
 
     Words are split at ASCII white space, and a null text has none. Rows that repeat id, source and text are
-    copies, all of which count. Null is an id and a source like any other.
+    copies, all of which count. A key stands for at most ``BUNDLE_ROWS`` of them, so that no later step gathers
+    more in one place. Null is an id and a source like any other.
     """
     size = f"bigint(coalesce(regexp_count(text, '[^{_SPACE}]+'), 0)) AS size"
     sized = docs.selectExpr(f"{_KEY} AS key", "source", size)
-    return working_table(aggregate(sized, sized.columns, copies="count(*)"))
+    measured, most_copies = measured_table(aggregate(sized, sized.columns, copies="count(*)"), "max(copies)")
+    if most_copies <= BUNDLE_ROWS:
+        return measured
+    bundled = _keyed_by_bundle(sized, "key", measured.where(f"copies > {BUNDLE_ROWS}").select("key"))
+    return working_table(aggregate(bundled, sized.columns, copies="count(*)"))
+
+
+def _keyed_by_bundle(rows: DataFrame, key: str, crowded: DataFrame) -> DataFrame:
+    bundle = unused_name(rows, "_bundle")
+    bundled = with_bundles(rows, key, crowded, bundle)
+    return bundled.withColumn(key, F.col(key).withField("bundle", F.col(bundle))).drop(bundle)
 
 
 def source_sizes(measured: DataFrame) -> DataFrame:
@@ -148,8 +159,11 @@ class Mixture:
         stretch, with its own white space. All other columns stay, and documents without words are never taken.
         """
         key, cuts, words, copy = (unused_name(docs, name) for name in ("_key", "_cuts", "_words", "_copy"))
+        overflowing = self.documents.where("key.bundle = 1 AND copy = 1")
+        crowded = overflowing.select(F.col("key").withField("bundle", F.expr("0L")))
+        keyed = _keyed_by_bundle(docs.withColumn(key, F.expr(_KEY)), key, crowded)
         # With the very type of the stored keys, the join and the window share one shuffle of the texts.
-        keyed = docs.withColumn(key, F.expr(_KEY).cast(self.documents.schema["key"].dataType))
+        keyed = keyed.withColumn(key, F.col(key).cast(self.documents.schema["key"].dataType))
         taken = keyed.join(self._stretches().toDF(key, cuts), key)
         numbered = taken.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {key}) AS {copy}")
 

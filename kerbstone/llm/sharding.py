@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from kerbstone.functions.sql import literals, pick
-from kerbstone.llm.groups import unused_name, with_group_totals, with_offsets
+from kerbstone.llm.groups import BUNDLE_ROWS, unused_name, with_bundles, with_group_totals, with_offsets
 from kerbstone.operators.joins import HotKeys, find_hot_keys, lookup
 from kerbstone.operators.reshape import aggregate, derive, union_all
 from kerbstone.sources.parquet import measured_table, working_table
@@ -50,24 +50,32 @@ def assign_shards(docs: DataFrame, links: DataFrame | None = None, plan: Propaga
     A size is the text's UTF-8 bytes plus one, and slots number a shard's rows from 0 in pseudorandom order.
     ``links`` pairs ids ``a`` and ``b``; without it, equal texts are linked. Even sizes come first, so a group
     that outgrows a shard is split. A single text never is, however long, and a null one counts as empty. Rows
-    that repeat both id, even a null one, and text count as one larger document and get adjacent slots. Ties go by
-    hash, so reruns agree. Other columns stay, and an empty table gives an empty one.
+    that repeat both id, even a null one, and text travel in bundles of at most ``BUNDLE_ROWS`` with adjacent slots,
+    so shards stay even however many they are. Links to a repeated id hold one of its bundles. Ties go by hash, so
+    reruns agree. Other columns stay, and an empty table gives an empty one.
     """
-    rows = derive(docs.select("doc_id", "text"), node=_NODE, content="xxhash64(coalesce(text, ''))", size=SIZE)
-    nodes = aggregate(rows, ["node"], doc_id="min(doc_id)", content="min(content)", size="sum(size)", copies="count(*)")
-    nodes = working_table(nodes)
+    node, bundle, place = (unused_name(docs, name) for name in ("_node", "_bundle", "_place"))
+    sized = docs.drop("size", "shard", "slot").selectExpr("*", f"{SIZE} AS size", f"{_NODE} AS {node}")
+    nodes, most_copies = measured_table(_nodes(sized, node), "max(copies)")
+    if most_copies > BUNDLE_ROWS:
+        bundled = with_bundles(sized, node, nodes.where(f"copies > {BUNDLE_ROWS}").select("node"), bundle)
+        sized = derive(bundled, **{node: f"IF({bundle} = 0, {node}, xxhash64({node}, {bundle}))"}).drop(bundle)
+        nodes = working_table(_nodes(sized, node))
     edges = _between_equal_texts(nodes) if links is None else _between_ids(nodes, links)
     placed = balanced_labels(nodes.select("node", "size", "copies"), edges, plan)
 
-    node, place = unused_name(docs, "_node"), unused_name(docs, "_place")
     slotted = with_offsets(placed, ["shard"], "node", "copies", seed=1)
     places = slotted.selectExpr(f"node AS {node}", f"struct(shard, offset) AS {place}")
-    sized = docs.drop("size", "shard", "slot").selectExpr("*", f"{SIZE} AS size", f"{_NODE} AS {node}")
     joined = sized.join(places, node)
     copy = f"row_number() OVER (PARTITION BY {node} ORDER BY {node}) - 1"
     return joined.selectExpr("*", f"{place}.shard AS shard", f"{place}.offset + {copy} AS slot").drop(node, place)
 
 
+def _nodes(sized: DataFrame, node: str) -> DataFrame:
+    rows = sized.selectExpr(f"{node} AS node", "doc_id", "xxhash64(coalesce(text, '')) AS content", "size")
+    return aggregate(rows, ["node"], doc_id="min(doc_id)", content="min(content)", size="sum(size)", copies="count(*)")
+
+
 def _between_equal_texts(nodes: DataFrame) -> DataFrame:
     """A star for each group of equal texts, so that the edges grow with its size and not with the square."""
     texts = nodes.selectExpr("node AS a", "content")

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from kerbstone.llm.groups import BUNDLE_ROWS
 from kerbstone.llm.mixing import Mixture, Packing, capped_targets, measure, permuted, source_sizes
 from kerbstone.llm.queries import cyclic_mixture
 from kerbstone.sources.workspace import small_table
@@ -79,6 +80,20 @@ def test_blocks_fill_the_shards_and_passages_hold_the_words_taken(spark):
     assert taken == sum((Counter({piece.key.doc_id: piece.end_word - piece.first_word}) for piece in pieces), Counter())
 
 
+def test_one_row_repeated_for_a_third_of_the_table_is_never_gathered(spark, written_plans):
+    rows = [(at, prose(at, 20), "varied") for at in range(1_000)] + [(None, "one two three four five", "flood")] * 501
+    docs = table(spark, rows, DOCS)
+    mixture = cyclic_mixture(docs)
+    assert mixture.documents.selectExpr("max(copy)", "count(*)").first() == (BUNDLE_ROWS, len(rows))
+
+    passages, words = mixture.passages(docs), Counter()
+    for row in passages.collect():
+        words[row.source] += len(spaced_words(row.text))
+    assert passages.columns == docs.columns
+    assert [words["flood"], words["varied"]] == [round(target) for target in reshared([2_505, 20_000], [1, 2])]
+    assert not re.search("Python|Arrow|Pandas", "".join([*written_plans, physical_plan(passages)]))
+
+
 def test_sources_without_weight_get_nothing_even_if_the_rest_fall_short(spark):
     rows = [("a", 10, 1.0), ("b", 100, 0.0), ("c", 100, None)]
     targets = capped_targets(small_table(spark, rows, "source string, source_size bigint, weight double"))

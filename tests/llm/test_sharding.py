@@ -34,6 +34,17 @@ def test_equal_texts_stay_together_unless_they_outgrow_a_shard(spark):
     assert len(places) <= len(set(groups)) + 4
 
 
+def test_one_row_repeated_for_a_third_of_the_table_leaves_the_shards_even(spark):
+    given = [*((seed, prose(seed, 10)) for seed in range(4_000)), *[(7, prose(7, 10))] * 2_000, *[(None, None)] * 50]
+    docs = table(spark, given)
+    sharded = assign_shards(docs)
+    rows = sharded.collect()
+    assert set(sharded.columns) == {*docs.columns, "slot"}
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(given)
+    loads = loads_of(rows)
+    assert len(loads) == 8 and loads[-1] - loads[0] <= 0.02 * loads[0]
+
+
 def test_planted_communities_cut_few_links(spark):
     draw = random.Random(0)
     links = [(node, node // 20 * 20 + draw.randrange(20)) for node in range(800) for _ in range(6)]
