@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kerbstone.llm.arrays import flattened, lists, owners_of, ranges
 from kerbstone.llm.batches import batch_function, runs_by
 from kerbstone.llm.hilbert import Curves
-from kerbstone.operators.dedupe import top_per_key
+from kerbstone.operators.dedupe import first_per_key, top_per_key
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.ordering import ranked
 from kerbstone.operators.reshape import aggregate, derive, union_all
@@ -28,6 +28,9 @@ MIN_BLOCK, MAX_BLOCK = 64, 8_192
 
 _QUERIES_AT_ONCE = 256
 
+# Two independent hashes name a vector, so that ids are grouped and joined without it.
+_DIGEST = ["draw", "checksum"]
+
 
 @dataclass(frozen=True)
 class CurveSearch:
@@ -53,9 +56,10 @@ def nearest_neighbours(
     Shorter vectors are padded with zeros. An id that repeats counts once, at its smallest distance. Other
     columns are ignored, and without vectors or queries the result is empty.
     """
-    queries = _usable(queries)
+    single = all(dict(rows.dtypes)["embedding"] == "array<float>" for rows in (vectors, queries))
+    vectors, queries = (_usable(rows, "float" if single else "double") for rows in (vectors, queries))
     points, width, total, askers = measured_table(
-        _points(_usable(vectors), queries, count + 1), "max(size(vector))", "count(*)", "count_if(asks)"
+        _points(vectors, queries, count + 1), "max(size(vector))", "count(*)", "count_if(asks)"
     )
     if askers:
         placed = _positions(points, width, search)
@@ -67,8 +71,9 @@ def nearest_neighbours(
     finds = aggregate(derive(found, vec_id="explode(ids)"), ["asker", "vec_id"], score="min(score)")
     best = top_per_key(finds, ["asker"], "score, vec_id", count + 1, "rank")
     answers = aggregate(best, ["asker"], finds="collect_list(struct(vec_id, score))")
-    by_vector = answers.join(points.where("asks").selectExpr("point AS asker", "vector"), "asker")
-    asked = lookup(queries.toDF("query_id", "vector"), by_vector, ["vector"], "inner", spread_by=["query_id"])
+    by_vector = answers.join(points.where("asks").selectExpr("point AS asker", *_DIGEST), "asker")
+    asking = queries.selectExpr("vec_id AS query_id", *_DIGEST)
+    asked = lookup(asking.distinct(), by_vector, _DIGEST, "inner", spread_by=["query_id"])
     others = asked.selectExpr("query_id", "inline(finds)").where("vec_id != query_id")
     closest = aggregate(others, ["query_id", "vec_id"], score="min(score)")
     return top_per_key(closest, ["query_id"], "score, vec_id", count, "rank").selectExpr(
@@ -81,23 +86,26 @@ def nearest_neighbours(
     )
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    vectors = rows.selectExpr("bigint(vec_id) AS vec_id", "transform(embedding, x -> double(x) + 0D) AS vector")
+def _usable(rows: DataFrame, component: str) -> DataFrame:
+    """The rows that take part. Vectors travel in the given precision, and tasks widen them to double."""
+    typed = rows.selectExpr("bigint(vec_id) AS vec_id", f"cast(embedding AS array<{component}>) AS vector")
     finite = "forall(vector, x -> abs(x) < double('infinity'))"
-    return vectors.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
+    usable = typed.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
+    return derive(usable, draw="xxhash64(vector)", checksum="xxhash64(1, vector)")
 
 
 def _points(vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame:
     """The distinct vectors, whether each ``asks``, and its smallest ``ids``: later copies lose every tie to them."""
-    winners = top_per_key(vectors.distinct(), ["vector"], "vec_id", count, "rank").select("vector", "vec_id")
-    both = union_all([winners, queries.select("vector")])
-    points = aggregate(both, ["vector"], ids="sort_array(collect_list(vec_id))", asks="bool_or(vec_id IS NULL)")
-    return derive(points, point="monotonically_increasing_id()", draw="xxhash64(vector)")
+    winners = top_per_key(vectors.drop("vector").distinct(), _DIGEST, "vec_id", count, "rank")
+    both = union_all([winners, queries.select(*_DIGEST)])
+    roles = aggregate(both, _DIGEST, ids="sort_array(collect_list(vec_id))", asks="bool_or(vec_id IS NULL)")
+    points = first_per_key(vectors.union(queries), _DIGEST, "vec_id").drop("vec_id").join(roles, _DIGEST)
+    return derive(points, point="monotonically_increasing_id()")
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float64) -> np.ndarray:
     values, offsets = flattened(vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors)
-    matrix = np.zeros((len(vectors), width), values.dtype)
+    matrix = np.zeros((len(vectors), width), dtype)
     matrix.ravel()[ranges(np.arange(len(vectors)) * width, np.diff(offsets))] = values
     return matrix
 
@@ -144,11 +152,11 @@ def _nearest(queries: np.ndarray, block: pa.RecordBatch, count: int) -> Iterator
 def _needed_reach(points: DataFrame, width: int, count: int, search: CurveSearch) -> tuple[int, float]:
     """How far to each side a window must reach for the wanted recall on the probes, and the recall that gives."""
     probes = points.where("asks").orderBy(F.desc("draw")).limit(search.probe_rows).toArrow()
-    vectors, positions = _matrix(probes["vector"], width), _matrix(probes["positions"], search.curves)
+    vectors, positions = _matrix(probes["vector"], width), _matrix(probes["positions"], search.curves, np.int64)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            theirs = _matrix(batch["positions"], search.curves)
+            theirs = _matrix(batch["positions"], search.curves, np.int64)
             for probe, row, score in _nearest(vectors, batch, count):
                 gap = np.abs(theirs[row] - positions[probe]).min(axis=1)
                 yield pa.record_batch({"probe": probe, "ids": batch["ids"].take(row), "score": score, "gap": gap})
