@@ -1,4 +1,4 @@
-"""Hilbert curves through shifted random projections of vectors."""
+"""Hilbert curves through shifted projections of vectors."""
 
 from dataclasses import dataclass
 
@@ -6,6 +6,9 @@ import numpy as np
 
 KEY_BITS = 62
 
+# Each step turns a random projection further towards the directions in which the vectors spread most.
+POWER_STEPS = 2
+
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     """The place of each row of grid coordinates along the Hilbert curve (Skilling, 2004)."""
@@ -37,11 +40,19 @@ class Curves:
 
     @classmethod
     def fitted(cls, sample: np.ndarray, count: int, dimensions: int, seed: int) -> "Curves":
-        """Draw orthogonal projections and shifts, scaled so that the sample's bulk fills half of each axis."""
+        """Draw orthogonal projections and shifts, scaled so that the sample's bulk fills half of each axis.
+
+        Power steps (Halko, Martinsson and Tropp, 2011) make the projections keep structure and shed noise, while
+        their random starts keep them unlike each other. Only bearings count there, so outliers weigh no more.
+        """
         random, centre = np.random.default_rng(seed), np.median(sample, axis=0)
         dimensions = min(dimensions, sample.shape[1])
-        projections = np.linalg.qr(random.normal(size=(count, sample.shape[1], dimensions))).Q
-        reach = np.quantile(np.abs((sample - centre) @ projections), 0.99) or 1.0
+        moved = sample - centre
+        bearings = moved / np.hypot.reduce(moved, axis=1, keepdims=True, initial=np.finfo(float).tiny)
+        projections = random.normal(size=(count, sample.shape[1], dimensions))
+        for _ in range(POWER_STEPS):
+            projections = np.linalg.qr(bearings.T @ (bearings @ projections)).Q
+        reach = np.quantile(np.abs(moved @ projections), 0.99) or 1.0
         return cls(centre, projections / (4 * reach), random.uniform(0.25, 0.75, (count, dimensions)))
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from kerbstone.llm.hilbert import hilbert_keys
+from kerbstone.llm.hilbert import Curves, hilbert_keys
 from kerbstone.llm.neighbours import CurveSearch, nearest_neighbours
 from tests.llm.texts import table
 
@@ -21,6 +21,17 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_projections_keep_the_structure_despite_noise_and_outliers():
+    draw = np.random.default_rng(0)
+    structure = np.linalg.qr(draw.normal(size=(64, 4))).Q.T
+    sample = draw.normal(size=(2_000, 4)) @ structure + 0.15 * draw.normal(size=(2_000, 64))
+    sample[:10] = 1e100 * draw.normal(size=(10, 64))
+    for projection in Curves.fitted(sample, count=4, dimensions=8, seed=0).projections:
+        axes = projection / np.linalg.norm(projection, axis=0)
+        assert np.allclose(axes.T @ axes, np.eye(8))
+        assert (np.linalg.norm(structure @ axes, axis=1) > 0.99).all()
+
+
 @pytest.mark.parametrize(("true_dimensions", "widest"), [(3, 0.1), (32, 0.9)])
 def test_recall_holds_beyond_the_probes_and_structure_narrows_the_window(spark, true_dimensions, widest):
     draw = np.random.default_rng(0)
@@ -47,6 +58,17 @@ def test_copies_ties_and_unusable_vectors(spark):
     ]
 
 
+@pytest.mark.parametrize("query_type", ["float", "double"])
+def test_single_precision_vectors_are_measured_in_double(spark, query_type):
+    points = np.random.default_rng(0).normal(size=(20, 5)).astype(np.float32).astype(float)
+    vectors = table(spark, enumerate(points.tolist()), "vec_id bigint, embedding array<float>")
+    queries = table(spark, [(99, [0.1] * 5)] * 2, f"vec_id bigint, embedding array<{query_type}>")
+    distances = np.linalg.norm(points - queries.first().embedding, axis=1)
+    found = sorted(nearest_neighbours(vectors, queries).collect())
+    assert [row.vec_id for row in found] == np.argsort(distances)[:10].tolist()
+    assert all(math.isclose(row.score, distances[row.vec_id], rel_tol=1e-12) for row in found)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_too_few_vectors_have_no_neighbours(spark, rows):
     assert nearest_neighbours(table(spark, rows, VECTORS), table(spark, rows, VECTORS)).collect() == []
