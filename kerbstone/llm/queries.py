@@ -1,5 +1,7 @@
 """Ready-made jobs over a folder with the tables documents, labels, benchmark, pages and embeddings."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.llm.decontamination import find_contamination
@@ -35,8 +37,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that patterns found."""
-    found = find_secrets(read_corpus_table(spark, data_dir, "documents"))
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that patterns found.
+
+    A pattern's span is its whole match, so that of an assignment begins at the keyword.
+    """
+    patterns = tuple(replace(pattern, whole_match=True) for pattern in PATTERNS)
+    found = find_secrets(read_corpus_table(spark, data_dir, "documents"), patterns)
 
     def counted(kind: str) -> str:
         return f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}"

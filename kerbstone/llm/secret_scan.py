@@ -28,12 +28,14 @@ from kerbstone.sources.parquet import working_table
 class SecretPattern:
     """A kind of secret: the last group of a match, or the whole match, if that is long enough.
 
+    With ``whole_match``, the span covers all of the match, though only the last group counts for the length.
     The pattern must do without look-around and back-references.
     """
 
     kind: str
     pattern: str
     min_length: int = 1
+    whole_match: bool = False
 
 
 PATTERNS = (
@@ -107,6 +109,7 @@ def _scan(texts: pa.Array, patterns: tuple[SecretPattern, ...]) -> list[dict]:
         for row, match in _matches(texts, pattern.pattern):
             start, end = match.span(match.re.groups)
             if end - start >= pattern.min_length:
+                start, end = match.span() if pattern.whole_match else (start, end)
                 found[row]["matches"].append({"start": start, "rank": rank, "end": end})
     for row, match in _matches(texts, _TOKEN):
         found[row]["candidates"].extend(_graded(match.string, *match.span()))
