@@ -60,7 +60,8 @@ def near_pairs(
     """
     keys = [*same, *BLOCK]
     near = f"struct({identifiers(others.columns)}) AS near"
-    visitors = in_reached_blocks(others, reach, width).selectExpr(*keys, near)
+    # Spark's estimate of the size leaves the copies out, so it would broadcast millions of them.
+    visitors = in_reached_blocks(others, reach, width).selectExpr(*keys, near).hint("merge")
     candidates = lookup(in_own_block(points, reach, width), visitors, keys, "inner", hot=hot, spread_by=["x", "y"])
     distance = "(x - near.x) * (x - near.x) + (y - near.y) * (y - near.y)"
     return derive(candidates.drop(*BLOCK), squared_distance=distance).where(f"squared_distance <= {reach * reach}")

@@ -8,6 +8,7 @@ import pytest
 
 from kerbstone.operators.centres import with_nearest_centre
 from kerbstone.operators.components import connected_components
+from kerbstone.operators.proximity import NONE_HOT, near_pairs
 from kerbstone.plans.processed import read_clean_collisions
 from kerbstone.preset import COLLISIONS
 from kerbstone.sources.workspace import small_table
@@ -17,7 +18,7 @@ from kerbstone.spatial.clusters import find_clusters
 from kerbstone.spatial.duplicates import group_reports
 from kerbstone.spatial.history import add_location_history
 from kerbstone.spatial.zones import assign_zones, collision_zones
-from tests.compare import assert_same_table, sorted_rows
+from tests.compare import assert_same_table, physical_plan, sorted_rows
 from tests.rows import collision, table
 
 
@@ -144,3 +145,10 @@ def test_one_far_off_point_costs_the_zones_only_a_few_passes(spark, medium_dir,
 def test_zones_with_few_points_or_a_remote_one(spark, points, zones):
     events = np.array([(10**9, 0, 0), *[(7 * step, 3, 0) for step in range(points)] * 2])
     assert_sound_zones(assign_zones(as_collisions(spark, events)), zones)
+
+
+def test_the_copies_of_points_are_never_broadcast(spark):
+    points = spark.range(100).selectExpr("id * 40 AS x", "id % 2 AS y")
+    pairs = near_pairs(points, points, 50, hot=NONE_HOT)
+    assert "Broadcast" not in physical_plan(pairs)
+    assert pairs.count() == 100 + 2 * 99
