@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbstone.operators import joins
-from kerbstone.plans import parity
+from kerbstone.plans import build, parity
 from tests.compare import assert_same_table, physical_plan
 from tests.rows import casualty, collision, release, vehicle
 
@@ -40,3 +40,7 @@ def test_tasks_follow_the_rows_and_a_flood_is_summed_at_the_scan(spark, monkeypa
 
 def test_the_tally_of_a_build(monkeypatch, raw):
     assert_same_in_portions(monkeypatch, parity.tally_by_collision, raw, 2)
+
+
+def test_the_keys_that_refuse_a_build(monkeypatch, raw):
+    assert_same_in_portions(monkeypatch, build.ambiguous_collisions, raw, 1)
