@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from kerbstone.functions.sql import identifiers, literal, quoted
 from kerbstone.operators.dedupe import first_per_key
-from kerbstone.operators.joins import join_on, lookup_counted
+from kerbstone.operators.joins import MAX_BROADCAST_ROWS, join_on, lookup_counted
 from kerbstone.operators.reshape import aggregate, derive, union_all
+from kerbstone.operators.screens import KeyScreen
 from kerbstone.sources.files import Folder, unglobbed
 from kerbstone.sources.journal import Journal
 from kerbstone.sources.workspace import small_table
@@ -67,6 +68,7 @@ class KeyedTable(_VersionedTable):
     MAX_CHANGE_SETS = 8
     MAX_CHANGED_SHARE = 0.2
     BUCKET_ROWS = 500_000
+    SMALL_CHANGE_BYTES = 16 << 20
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], live: str = "true"):
         super().__init__(spark, path)
@@ -84,11 +86,24 @@ class KeyedTable(_VersionedTable):
         self._journal.append({"schema": rows.schema.jsonValue(), "folders": [name], "batch_id": None})
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later changes do not affect the returned rows."""
-        return self._merged(self._current(), lambda name: [name])
+        """The table as it is now. Later changes do not affect the returned rows.
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The table's rows for the keys of some stored rows."""
+        After large changes, only the rows whose key may have been written twice are shuffled.
+        """
+        entry = self._current()
+        sets = self._sets(entry, lambda name: [name])
+        if sum(map(self._folder.size, entry["folders"][1:])) <= self.SMALL_CHANGE_BYTES:
+            return self._merged(sets)
+        repeats = KeyScreen.of_repeats(union_all(sets), self.keys)
+        settled = self._merged([repeats.candidates(rows) for rows in sets])
+        return union_all([settled, repeats.others(union_all(sets)).where(self._live)])
+
+    def matching(self, wanted: DataFrame, *, for_join: bool = False) -> DataFrame:
+        """The table's rows for the keys of some stored rows.
+
+        Pass ``for_join`` if they are joined to those rows next. With too many keys to broadcast, that join then
+        makes the exact comparison, so some rows of other keys come along and none is shuffled twice.
+        """
         entry = self._current()
         keys = wanted.selectExpr(*map(quoted, self.keys)).to(self._scan(entry["schema"], []).select(*self.keys).schema)
 
@@ -99,7 +114,12 @@ class KeyedTable(_VersionedTable):
             present = {f"{_BUCKET}={row[_BUCKET]}" for row in buckets}.intersection(self._folder.names(name))
             return [f"{name}/{bucket}" for bucket in sorted(present)]
 
-        return lookup_counted(self._merged(entry, touched), keys, keys.count(), self.keys, "left_semi", hot={})
+        sets, count = self._sets(entry, touched), keys.count()
+        if count > MAX_BROADCAST_ROWS:
+            sets = list(map(KeyScreen.of(keys, self.keys).candidates, sets))
+            if for_join:
+                return self._merged(sets)
+        return lookup_counted(self._merged(sets), keys, count, self.keys, "left_semi", hot={})
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Insert or replace rows, which must be unique by key, and return them as stored.
@@ -132,9 +152,12 @@ class KeyedTable(_VersionedTable):
             folders = [base, self._write(latest, self._scan(entry["schema"], changes).count())]
         self._journal.append({**entry, "folders": folders})
 
-    def _merged(self, entry: dict, parts_of: Callable[[str], list[str]]) -> DataFrame:
+    def _sets(self, entry: dict, parts_of: Callable[[str], list[str]]) -> list[DataFrame]:
         parts = [parts_of(name) for name in entry["folders"]] or [[]]
-        rows, *changes = (self._scan(entry["schema"], folders) for folders in parts)
+        return [self._scan(entry["schema"], folders) for folders in parts]
+
+    def _merged(self, sets: Sequence[DataFrame]) -> DataFrame:
+        rows, *changes = sets
         if changes:
             rows = union_all([join_on(rows, union_all(changes), self.keys, "left_anti"), self._latest(changes)])
         return rows.where(self._live)

@@ -6,6 +6,7 @@ from kerbstone.functions.sql import first_that_applies, quoted
 from kerbstone.operators.cleaning import keep_in_box, null_sentinels
 from kerbstone.operators.dedupe import first_per_key, without_copies
 from kerbstone.operators.reshape import aggregate, derive, union_all
+from kerbstone.operators.screens import KeyScreen
 from kerbstone.plans.processed import context_rows, enrich_casualties, vehicle_types
 from kerbstone.preset import CASUALTIES, COLLISIONS, ROAD_RULES, VEHICLES
 from kerbstone.release import Release
@@ -47,7 +48,7 @@ class EnrichCasualties(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = checkpointed(batch)
-        context, types = self._context.matching(batch), self._types.matching(batch)
+        context, types = self._context.matching(batch, for_join=True), self._types.matching(batch, for_join=True)
         self.table.upsert(enrich_casualties(batch, context, types, self._rules), batch_id)
 
     def result(self) -> DataFrame:
@@ -56,7 +57,13 @@ class EnrichCasualties(StreamJob):
     def _prepared(self, name: str, keys: tuple[str, ...], rows: DataFrame) -> KeyedTable:
         table = KeyedTable(self.spark, f"{self.out_dir}/{name}", keys)
         if not table.exists():
-            table.replace(first_per_key(rows, keys).drop(ROW_ORDER), about=rows.count())
+            if (count := rows.count()) < table.BUCKET_ROWS:
+                firsts = first_per_key(rows, keys)
+            else:
+                # Filling the buckets shuffles all rows, so only possible repeats are shuffled for deduplication.
+                repeats = KeyScreen.of_repeats(rows, keys)
+                firsts = union_all([repeats.others(rows), first_per_key(repeats.candidates(rows), keys)])
+            table.replace(firsts.drop(ROW_ORDER), about=count)
         return table
 
 

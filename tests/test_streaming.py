@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbstone.preset import CASUALTIES, COLLISIONS, UPDATES, VEHICLES
+from kerbstone.sources import versioned
 from kerbstone.streaming.arrivals import EnrichCasualties, VehicleParity
 from kerbstone.streaming.feed import CleanUpdates, MergeUpdates
 from kerbstone.streaming.job import file_stream
@@ -141,3 +142,15 @@ def test_a_collision_leaves_the_open_list_when_its_vehicles_are_complete(inbox,
     inbox(VEHICLES, [vehicle("a"), vehicle("a", None), vehicle("a", -1)])
     result = interrupted(lambda: VehicleParity(*streams, out)).result()
     assert sorted_rows(result) == [("b", None, 1, "not_declared"), ("c", 0, 1, "excess")]
+
+
+def test_screened_tables_at_rest_give_the_first_row_of_each_key(spark, inbox, out, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(versioned.KeyedTable, "BUCKET_ROWS", 2)
+    collisions = [collision("a"), collision("a", speed_limit=60), collision(None, speed_limit=20)]
+    vehicles = [vehicle("a", vehicle_type=3), vehicle(None, vehicle_type=4), vehicle(None, vehicle_type=5)]
+    at_rest = table(spark, COLLISIONS, collisions), table(spark, VEHICLES, vehicles)
+    casualties = inbox(CASUALTIES, [casualty("a"), casualty(None), casualty("b")])
+    result = EnrichCasualties(casualties, *at_rest, out).catch_up()
+    shown = result.select("collision_index", "speed_limit", "vehicle_type")
+    assert sorted_rows(shown) == [("a", 30, 3), ("b", None, None), (None, 20, 4)]

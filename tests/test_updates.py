@@ -5,14 +5,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from kerbstone.operators import screens
 from kerbstone.plans.processed import context_columns, enrich_vehicles
 from kerbstone.preset import COLLISIONS, UPDATES, VEHICLES
+from kerbstone.sources import versioned
 from kerbstone.sources.versioned import KeyedTable, PartitionedTable
 from kerbstone.sources.workspace import small_table
 from kerbstone.updates.merge import CollisionStore
 from kerbstone.updates.refresh import refresh_context
 from kerbstone.updates.window import roll_window
-from tests.compare import assert_same_table, sorted_rows
+from tests.compare import assert_same_table, physical_plan, sorted_rows
 from tests.rows import collision, table, update, vehicle
 from tests.sample_release import file_states
 
@@ -115,3 +117,28 @@ def test_rolling_the_window_touches_only_changed_years(spark, tmp_path):
     assert sorted(folder.parent.name[-4:] for folder in tmp_path.glob("collision_year=*/*")) == ["2021", "2023", "2024"]
     assert len(list(tmp_path.glob("collision_year=*"))) == 3 and file_states(unchanged) == files
     assert spark.read.parquet(str(tmp_path)).count() == 4
+
+
+def test_many_keys_thin_a_table_without_shuffling_it(spark, tmp_path, monkeypatch, as_at_scale):
+    monkeypatch.setattr(versioned, "MAX_BROADCAST_ROWS", -1)
+    keyed = KeyedTable(spark, str(tmp_path), ["id"])
+    rows = spark.range(5_000).selectExpr("nullif(id, 0) AS id", "id AS value")
+    keyed.replace(rows)
+    wanted = rows.where("value % 10 = 0")
+    thinned = keyed.matching(wanted, for_join=True)
+    assert "Exchange hashpartitioning" not in physical_plan(thinned)
+    assert wanted.exceptAll(thinned).isEmpty() and thinned.count() < 510
+    monkeypatch.setattr(screens, "WORD_BITS", 2)
+    assert_same_table(keyed.matching(wanted), wanted)
+
+
+@pytest.mark.parametrize("word_bits", [2, 20])
+def test_large_changes_read_like_small_ones(spark, tmp_path, monkeypatch, word_bits):
+    keyed = KeyedTable(spark, str(tmp_path), ["id"], live="value IS NOT NULL")
+    keyed.replace(spark.range(1_000).selectExpr("nullif(id, 950) AS id", "id AS value"))
+    for start in (900, 940):
+        keyed.upsert(spark.range(start, start + 200).selectExpr("nullif(id, 950) AS id", f"nullif({start}, id) AS value"))
+    expected = keyed.read()
+    monkeypatch.setattr(KeyedTable, "SMALL_CHANGE_BYTES", 0)
+    monkeypatch.setattr(screens, "WORD_BITS", word_bits)
+    assert_same_table(keyed.read(), expected)
