@@ -4,10 +4,13 @@ Unknown-value codes are nulled first. Nothing is deduplicated or filtered, so th
 as it was delivered.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.functions.sql import literal, pick, rows_of
 from kerbstone.operators.cleaning import data_columns, has_columns, null_sentinels, present, sentinel_cells
+from kerbstone.operators.joins import group_in_portions
 from kerbstone.operators.keys import key_counts
 from kerbstone.operators.profiling import (
     column_profile,
@@ -70,7 +73,8 @@ def key_metrics(release: Release) -> DataFrame:
         rows, repeats = f"{spec.name}_rows", f"{spec.name}_repeats"
         metrics |= {(spec, "missing_fk"): "0L", (spec, "duplicate_rows"): f"{NOT_CHECKED}L"}
         if has_columns(nulled[spec], COLLISIONS.key):
-            counts = key_counts(nulled[spec], present(nulled[spec], spec.key))
+            keys = present(nulled[spec], spec.key)
+            counts = group_in_portions(nulled[spec].select(*keys), keys, partial(key_counts, keys=keys))
             parts.append(
                 counts.selectExpr(*COLLISIONS.key, f"key_rows AS {rows}", f"nullif(key_rows, 1) AS {repeats}")
             )

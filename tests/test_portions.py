@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbstone.operators import joins
-from kerbstone.plans import build, parity
+from kerbstone.plans import build, figures, parity
 from tests.compare import assert_same_table, physical_plan
 from tests.rows import casualty, collision, release, vehicle
 
@@ -44,3 +44,7 @@ def test_the_tally_of_a_build(monkeypatch, raw):
 
 def test_the_keys_that_refuse_a_build(monkeypatch, raw):
     assert_same_in_portions(monkeypatch, build.ambiguous_collisions, raw, 1)
+
+
+def test_the_key_metrics(monkeypatch, raw):
+    assert_same_in_portions(monkeypatch, figures.key_metrics, raw, 2)
