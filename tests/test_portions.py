@@ -48,3 +48,7 @@ def test_the_keys_that_refuse_a_build(monkeypatch, raw):
 
 def test_the_key_metrics(monkeypatch, raw):
     assert_same_in_portions(monkeypatch, figures.key_metrics, raw, 2)
+
+
+def test_the_count_mismatches(monkeypatch, raw):
+    assert_same_in_portions(monkeypatch, parity.count_mismatches, raw, 2)
