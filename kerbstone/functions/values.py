@@ -9,6 +9,7 @@ FLOAT_TYPES = frozenset({"float", "double"})
 
 # Spark's own casts also accept "30d", "Infinity" and tabs, so text is screened before it is cast.
 _DIGITS = literal(r"\A *[+-]?[0-9]++ *\z")
+_PLAIN_INTEGER = literal(r"\A-?[0-9]{1,18}\z")
 _NUMBER = literal(r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z")
 _NOT_FINITE = literal(r"(?i)\A(?:[+-]?inf(?:inity)?|nan)\z")
 
@@ -47,10 +48,13 @@ def parse_integer(text: str) -> str:
     """The whole 64-bit value that a text spells (``30``, ``30.0``, ``3e1``), or null.
 
     Plain digits take a cast alone. The rare other spellings are handled in a lambda, which keeps their long
-    expression out of the generated code.
+    expression out of the generated code. No cast is tried blindly: one that fails throws and catches an exception,
+    which takes longer than parsing a whole record.
     """
-    plain = f"try_cast({text} AS BIGINT)"
-    return f"IF(string({plain}) <=> {text}, {plain}, transform(array({text}), t -> {_spelled_integer('t')})[0])"
+    return f"""CASE
+        WHEN {text} RLIKE {_PLAIN_INTEGER} THEN try_cast({text} AS BIGINT)
+        WHEN {text} IS NOT NULL THEN transform(array({text}), t -> {_spelled_integer("t")})[0]
+    END"""
 
 
 def _spelled_integer(text: str) -> str:

@@ -10,7 +10,7 @@ from kerbstone.operators.cleaning import null_sentinels
 from kerbstone.operators.reshape import stack_tables
 from kerbstone.preset import CASUALTIES, COLLISIONS, RELEASE_TABLES, ROAD_RULES, TEXT_IDENTIFIERS, VEHICLES
 from kerbstone.rules import Rules, TableSpec
-from kerbstone.session import map_concurrently
+from kerbstone.session import SHORT_METHODS, default_settings, map_concurrently
 from kerbstone.sources.csv_files import CsvFormat, CsvTable, parse_csv
 from kerbstone.sources.files import Folder, unglobbed
 from kerbstone.sources.locate import locate_tables
@@ -55,7 +55,8 @@ class Release:
         def parse(spec: TableSpec) -> tuple[TableSpec, CsvTable]:
             return spec, parse_csv(spark, found[spec.name], spec.columns, csv, TEXT_IDENTIFIERS, spec.key)
 
-        parsed = map_concurrently(spark, parse, RELEASE_TABLES)
+        with default_settings(spark, SHORT_METHODS):
+            parsed = map_concurrently(spark, parse, RELEASE_TABLES)
         return cls(
             {spec: table.rows for spec, table in parsed},
             rules,

@@ -32,6 +32,9 @@ LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
+# The JVM never compiles a method of over 8,000 bytes. With this, Spark splits up a stage that would need one.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 

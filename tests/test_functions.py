@@ -86,3 +86,10 @@ def test_division_rounds_down_over_the_whole_range(spark):
 def test_any_name_or_text_can_be_quoted(spark):
     awkward = "it's `a.b` \\ c"
     assert spark.range(1).selectExpr(f"{literal(awkward)} AS {quoted(awkward)}").first().asDict() == {awkward: awkward}
+
+
+def test_only_plain_digits_reach_the_integer_cast(spark):
+    strict = parse_integer("value").replace("try_cast(value AS BIGINT)", "cast(value AS BIGINT)")
+    assert strict != parse_integer("value")
+    texts = ["A", "new", "30.5", "30.0", "-007", str(2**63 - 1), str(-(2**63)), str(2**63), "7\n", None]
+    assert evaluate(spark, strict, texts) == [None, None, None, 30, -7, 2**63 - 1, -(2**63), None, None, None]
