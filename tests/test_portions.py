@@ -1,11 +1,15 @@
-"""Key checks that group children in portions of a fixed number of rows."""
+"""Key checks that work in portions of a fixed number of rows."""
+
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbstone.operators import joins
 from kerbstone.plans import build, figures, parity
-from tests.compare import assert_same_table, physical_plan
+from kerbstone.preset import COLLISIONS
+from kerbstone.sources.parquet import working_table
+from tests.compare import assert_same_table, physical_plan, sorted_rows
 from tests.rows import casualty, collision, release, vehicle
 
 PORTIONED = "REPARTITION_BY_NUM"
@@ -52,3 +56,32 @@ def test_the_key_metrics(monkeypatch, raw):
 
 def test_the_count_mismatches(monkeypatch, raw):
     assert_same_in_portions(monkeypatch, parity.count_mismatches, raw, 2)
+
+
+def largest_task(rows) -> int:
+    return max(Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()).values())
+
+
+@pytest.fixture
+def crowded(spark):
+    """Made-up tables of 40,000 collisions. The first also has 20,000 more vehicles, each with one casualty."""
+    one = release(spark, [collision("0", number_of_vehicles=2)], [vehicle("0")], [casualty("0")])
+    keys = spark.range(60_000).selectExpr(
+        "id AS source_row",
+        "string(IF(id < 40000, id, 0)) AS collision_index",
+        "IF(id < 40000, 1, id) AS vehicle_reference",
+    )
+
+    def repeat(spec, row):
+        own = keys.where("source_row < 40000") if spec is COLLISIONS else keys
+        return working_table(own.crossJoin(F.broadcast(row.drop(*keys.columns))).select(*row.columns))
+
+    return one.map(repeat)
+
+
+def test_no_task_of_the_tally_holds_more_collisions_than_a_portion(monkeypatch, crowded):
+    monkeypatch.setattr(joins, "GROUPED_ROWS_PER_TASK", 4_000)
+    tally = parity.tally_by_collision(crowded)
+    assert largest_task(tally) <= 4_000
+    figures = tally.groupBy("Vehicles_declared", "Vehicles_found", "Casualties_rows", "Casualties_found").count()
+    assert sorted_rows(figures) == [(2, 1, 1, 1, 39_999), (2, 20_001, 20_001, 1, 1)]
