@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.functions.values import floor_div
 from kerbstone.operators.cleaning import null_sentinels
-from kerbstone.operators.joins import first_with_lookup
+from kerbstone.operators.joins import first_with_lookup, total_rows
 from kerbstone.operators.reshape import aggregate, derive
 from kerbstone.plans.processed import clean_children, first_collisions, read_enriched_vehicles
 from kerbstone.preset import CASUALTIES, COLLISIONS, GRADED_COLLISION, ON_FOOT, ROAD_RULES, SEVERE_COLLISION, VEHICLES
@@ -79,8 +79,9 @@ def count_by_other_vehicle(release: Release) -> DataFrame:
     """
     vehicles = _linked_vehicles(release)
     casualties = null_sentinels(release.casualties, release.rules).where("collision_index IS NOT NULL")
+    size = total_rows(release.casualties, release.vehicles)
     groups = aggregate(
-        first_with_lookup(casualties, CASUALTIES.key, vehicles, VEHICLES.key),
+        first_with_lookup(casualties, CASUALTIES.key, vehicles, VEHICLES.key, size=size),
         [*COLLISIONS.key, "casualty_type", "vehicle_type"],
         casualties="count(*)",
         fatal="count_if(casualty_severity = 1)",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.sql import identifiers, literals, quoted
 from kerbstone.operators.dedupe import first_per_key, top_per_key
-from kerbstone.operators.reshape import aggregate
+from kerbstone.operators.reshape import aggregate, union_all
 from kerbstone.rules import ROW_ORDER
 from kerbstone.sources.workspace import checkpointed
 
@@ -24,6 +24,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 # The rows that one task groups, where nearly every row is a group of its own.
 GROUPED_ROWS_PER_TASK = 250_000
 
+# The whole rows that one task sorts, counting both sides of a join.
+SORTED_ROWS_PER_TASK = 500_000
+
 # The number of slices that each hot key is cut into, by the hash of the key.
 HotKeys = Mapping[int, int]
 
@@ -159,18 +162,31 @@ def lookup(
     return join_on(dealt, copied, [*keys, _SLICE], how, suffixes).drop(_SLICE)
 
 
-def lookup_first(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
+def total_rows(*tables: DataFrame) -> int:
+    """The rows of all tables together, counted in one job."""
+    return union_all(table.select() for table in tables).count()
+
+
+def lookup_first(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None = None, size: int | None = None
+) -> DataFrame:
     """A left ``lookup`` in a table that may repeat keys if it has a row order, in which case the first row counts.
 
-    The table is deduplicated on the join's own partitioning, so it is shuffled once.
+    The table is deduplicated on the join's own partitioning, so it is shuffled once. The number of tasks follows
+    ``size``, the rows of both sides, which are counted unless it is given.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
-    dealt, copied = _sliced(rows, table, keys, hot, (ROW_ORDER,))
-    return _with_first(_under_one_key(dealt, keys), copied, keys, rows.columns)
+    dealt, copied = _packed_sides(rows, table, keys, hot, (ROW_ORDER,), _join_tasks(rows, table, size))
+    return _with_first(dealt, copied, keys, rows.columns)
 
 
 def first_with_lookup(
-    rows: DataFrame, row_key: Sequence[str], table: DataFrame, keys: Sequence[str], probed: Sequence[HotKeys] = ()
+    rows: DataFrame,
+    row_key: Sequence[str],
+    table: DataFrame,
+    keys: Sequence[str],
+    probed: Sequence[HotKeys] = (),
+    size: int | None = None,
 ) -> DataFrame:
     """Keep the first row per ``row_key`` and ``lookup_first`` a part of that key, with one shuffle of each side.
 
@@ -179,18 +195,46 @@ def first_with_lookup(
     ``probed`` has the hot values of ``keys`` and ``row_key``, if they are known already.
     """
     hot, copies = probed or find_hot_keys_of_each(rows, [keys, row_key])
-    if MAX_HOT_KEYS in (len(hot), len(copies)):
+    tasks = _join_tasks(rows, table, size)
+    if max(map(_unlisted_rows, (hot, copies))) > (SORTED_ROWS_PER_TASK if tasks else 0):
         # There may be more hot keys than were listed, and adaptive skew handling needs a shuffle of its own.
         return lookup(first_per_key(rows, row_key), _firsts(table, keys), keys, hot=hot)
-    if copies:
-        repeated = rows.where(f"{_hash_of(row_key)} IN ({literals(copies)})")
-        rows = drop_later_rows(rows, aggregate(repeated, row_key, first_row=f"min({ROW_ORDER})"), row_key)
-    dealt, copied = _sliced(rows, table, keys, hot, spread_by=row_key)
+    dealt, copied = _packed_sides(_thinned(rows, row_key, copies), table, keys, hot, row_key, tasks)
     rest = [name for name in row_key if name not in keys]
-    kept = first_per_key(_under_one_key(dealt, keys).repartition(*_ONE_KEY), [*_ONE_KEY, *rest])
+    kept = first_per_key(dealt if tasks else dealt.repartition(*_ONE_KEY), [*_ONE_KEY, *rest])
     return _with_first(kept, copied, keys, rows.columns)
 
 
+def _join_tasks(rows: DataFrame, table: DataFrame, size: int | None) -> int:
+    return tasks_for(rows.sparkSession, total_rows(rows, table) if size is None else size, SORTED_ROWS_PER_TASK)
+
+
+def _unlisted_rows(hot: HotKeys) -> int:
+    """The most rows that a hot key may hold for which the list had no room."""
+    return min(hot.values()) * ROWS_PER_SLICE if len(hot) == MAX_HOT_KEYS else 0
+
+
+def _thinned(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Drop all but the first row of each hot key, at the scan."""
+    if not hot:
+        return rows
+    repeated = rows.where(f"{_hash_of(keys)} IN ({literals(hot)})")
+    return drop_later_rows(rows, aggregate(repeated, keys, first_row=f"min({ROW_ORDER})"), keys)
+
+
+def _packed_sides(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys, spread_by: Sequence[str], tasks: int
+) -> list[DataFrame]:
+    """Both sides of a join, sliced and under one key, and dealt to ``tasks`` unless that is 0.
+
+    Spark does not thin out repeats ahead of a shuffle that it is told to make, so the table's worst go first.
+    """
+    if tasks and ROW_ORDER in table.columns:
+        table = _thinned(table, keys, find_hot_keys(table, keys))
+    sides = [_under_one_key(side, keys) for side in _sliced(rows, table, keys, hot, spread_by)]
+    return [side.repartition(tasks, *_ONE_KEY) for side in sides] if tasks else sides
+
+
 def _under_one_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pack key and slice into a struct, which is never null, behind a hash, which sorts fast.
 
@@ -208,7 +252,7 @@ def _firsts(table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _with_first(packed: DataFrame, table: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    firsts = _firsts(_under_one_key(table, keys), _ONE_KEY)
+    firsts = _firsts(table, _ONE_KEY)
     _require_same_types(packed, firsts, _ONE_KEY)
     added = [name for name in firsts.columns if name not in _ONE_KEY]
     own, theirs = ({name: name + suffix for name in set(added) & set(columns)} for suffix in SUFFIXES)

@@ -20,7 +20,14 @@ from kerbstone.operators.cleaning import (
     select_present,
 )
 from kerbstone.operators.dedupe import first_per_key
-from kerbstone.operators.joins import HotKeys, drop_later_rows, find_hot_keys_of_each, first_with_lookup, lookup_first
+from kerbstone.operators.joins import (
+    HotKeys,
+    drop_later_rows,
+    find_hot_keys_of_each,
+    first_with_lookup,
+    lookup_first,
+    total_rows,
+)
 from kerbstone.operators.keys import repeated_keys
 from kerbstone.preset import CASUALTIES, COLLISIONS, ROAD_RULES, VEHICLES
 from kerbstone.release import Release
@@ -96,31 +103,42 @@ def enrich_vehicles(vehicles: DataFrame, context: DataFrame, rules: Rules = ROAD
 
 
 def enrich_casualties(
-    casualties: DataFrame, context: DataFrame, types: DataFrame | None, rules: Rules = ROAD_RULES
+    casualties: DataFrame,
+    context: DataFrame,
+    types: DataFrame | None,
+    rules: Rules = ROAD_RULES,
+    size: int | None = None,
 ) -> DataFrame:
     """One row per raw casualty key, with its collision's context and its vehicle's type, or nulls.
 
-    The type is joined first, while rows are narrow, so the wide result is never shuffled.
+    The type is joined first, while rows are narrow, so the wide result is never shuffled. The number of tasks follows
+    ``size``, the rows of the three tables, which are counted unless it is given.
     """
     rows = null_sentinels(casualties, rules)
     if types is None:
-        return keys_as_text(_kept_with(rows, CASUALTIES, context, COLLISIONS), CASUALTIES.key)
+        return keys_as_text(_kept_with(rows, CASUALTIES, context, COLLISIONS, size=size), CASUALTIES.key)
 
     if any(types.schema[name].dataType != rows.schema[name].dataType for name in VEHICLES.key):
         rows, types = keys_as_text(rows, VEHICLES.key), keys_as_text(types, VEHICLES.key)
     hot, *probed = find_hot_keys_of_each(rows, [COLLISIONS.key, VEHICLES.key, present(rows, CASUALTIES.key)])
-    typed = _kept_with(rows, CASUALTIES, types, VEHICLES, probed)
-    enriched = lookup_first(typed, context, COLLISIONS.key, hot)
+    size = total_rows(rows, types, context) if size is None else size
+    typed = _kept_with(rows, CASUALTIES, types, VEHICLES, probed, size)
+    enriched = lookup_first(typed, context, COLLISIONS.key, hot, size)
     type_column = quoted(typed.columns[-1])
     return keys_as_text(enriched.selectExpr(f"* EXCEPT ({type_column})", type_column), CASUALTIES.key)
 
 
 def _kept_with(
-    rows: DataFrame, spec: TableSpec, table: DataFrame, parent: TableSpec, probed: Sequence[HotKeys] = ()
+    rows: DataFrame,
+    spec: TableSpec,
+    table: DataFrame,
+    parent: TableSpec,
+    probed: Sequence[HotKeys] = (),
+    size: int | None = None,
 ) -> DataFrame:
     if has_columns(rows, spec.key):
-        return first_with_lookup(rows, spec.key, table, parent.key, probed)
-    return lookup_first(rows, table, parent.key)
+        return first_with_lookup(rows, spec.key, table, parent.key, probed, size)
+    return lookup_first(rows, table, parent.key, size=size)
 
 
 def read_enriched_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ class EnrichCasualties(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = checkpointed(batch)
         context, types = self._context.matching(batch, for_join=True), self._types.matching(batch, for_join=True)
-        self.table.upsert(enrich_casualties(batch, context, types, self._rules), batch_id)
+        # A casualty brings one collision and one vehicle at most, which saves scanning those to count them.
+        self.table.upsert(enrich_casualties(batch, context, types, self._rules, size=3 * batch.count()), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -1,4 +1,4 @@
-"""Key checks that work in portions of a fixed number of rows."""
+"""Key checks and joins that work in portions of a fixed number of rows."""
 
 from collections import Counter
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.operators import joins
 from kerbstone.plans import build, figures, parity
+from kerbstone.plans.processed import context_rows, enrich_casualties, enrich_vehicles, vehicle_types
 from kerbstone.preset import COLLISIONS
 from kerbstone.sources.parquet import working_table
 from tests.compare import assert_same_table, physical_plan, sorted_rows
@@ -85,3 +86,30 @@ def test_no_task_of_the_tally_holds_more_collisions_than_a_portion(monkeypatch,
     assert largest_task(tally) <= 4_000
     figures = tally.groupBy("Vehicles_declared", "Vehicles_found", "Casualties_rows", "Casualties_found").count()
     assert sorted_rows(figures) == [(2, 1, 1, 1, 39_999), (2, 20_001, 20_001, 1, 1)]
+
+
+def test_no_task_of_the_enrichment_sorts_more_than_a_portion(monkeypatch, crowded):
+    monkeypatch.setattr(joins, "SORTED_ROWS_PER_TASK", 6_000)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 400)
+    context = context_rows(crowded)
+    for rows in (
+        enrich_vehicles(crowded.vehicles, context),
+        enrich_casualties(crowded.casualties, context, vehicle_types(crowded)),
+    ):
+        assert largest_task(rows) <= 6_000
+        assert rows.groupBy("vehicle_type", "speed_limit").count().collect() == [(9, 30, 60_000)]
+
+
+@pytest.mark.usefixtures("as_at_scale")
+@pytest.mark.parametrize("listed", [1, 9])
+def test_a_join_in_portions_keeps_the_first_rows_of_floods_on_both_sides(spark, monkeypatch, listed):
+    monkeypatch.setattr(joins, "SORTED_ROWS_PER_TASK", 20_000)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", listed)
+    keys = spark.range(30_000).selectExpr("-id AS source_row", "IF(id % 3 = 0, NULL, id % 5000) AS key", "id")
+    rows = keys.selectExpr("source_row", "key", "IF(key IS NULL, NULL, id % 7) AS member")
+    joined = joins.first_with_lookup(rows, ["key", "member"], keys, ["key"])
+    plan = physical_plan(joined)
+    assert plan.count("Exchange hashpartitioning") == plan.count(PORTIONED) == 2
+    first = rows.groupBy("key", "member").agg(F.min("source_row").alias("source_row")).select(*rows.columns)
+    table = keys.groupBy(F.col("key").alias("other")).agg(F.max("id").alias("id"))
+    assert_same_table(joined, first.join(table, F.expr("key <=> other"), "left").drop("other"))
