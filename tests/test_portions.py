@@ -9,6 +9,7 @@ from kerbstone.operators import joins
 from kerbstone.plans import build, figures, parity
 from kerbstone.plans.processed import context_rows, enrich_casualties, enrich_vehicles, vehicle_types
 from kerbstone.preset import COLLISIONS
+from kerbstone.sources import csv_records
 from kerbstone.sources.parquet import working_table
 from tests.compare import assert_same_table, physical_plan, sorted_rows
 from tests.rows import casualty, collision, release, vehicle
@@ -113,3 +114,21 @@ def test_a_join_in_portions_keeps_the_first_rows_of_floods_on_both_sides(spark,
     first = rows.groupBy("key", "member").agg(F.min("source_row").alias("source_row")).select(*rows.columns)
     table = keys.groupBy(F.col("key").alias("other")).agg(F.max("id").alias("id"))
     assert_same_table(joined, first.join(table, F.expr("key <=> other"), "left").drop("other"))
+
+
+@pytest.mark.parametrize(("bound", "size"), [("SORTED_ROWS_PER_TASK", 500), ("SORTED_BYTES_PER_TASK", 30_000)])
+def test_records_with_line_breaks_are_joined_in_portions(spark, monkeypatch, tmp_path, bound, size):
+    monkeypatch.setattr(joins, bound, size)
+    monkeypatch.setattr(csv_records, "LINES_PER_BLOCK", 8)
+    # Made-up notes of one to twenty lines, so that records start, end and lie across the edges of blocks.
+    notes = ["\n".join(['a ""long"" skid mark'] * lines) for lines in (1, 2, 1, 3, 1, 1, 20, 1)]
+    written = ["id,note", *(f'{number},"{notes[number % len(notes)]}"' for number in range(2_400))]
+    path = tmp_path / "notes.csv"
+    path.write_text("\n".join(written))
+    records = csv_records.CsvText(spark, str(path)).records()
+    assert largest_task(records) <= 500
+    assert [row.text for row in records.orderBy("source_row").collect()] == written
+
+    path.write_text("\n".join([*written, '2400,"never closed', "2401,plain"]))
+    with pytest.raises(csv_records.MalformedCsv, match="never closed"):
+        csv_records.CsvText(spark, str(path)).records()
